@@ -92,14 +92,18 @@ def with_target_statistics(
     return with_constant(attached, "train_mean", mean)
 
 
+def mean_outside_fold(key: str) -> Column:
+    """The mean label of the row's category in the other folds, or in all if ``fold`` is null."""
+    return F.expr(f"{key}_label_means[coalesce(fold + 1, 0)]")
+
+
 def target_means(encoded: Collection[Level] = TARGET_LEVELS) -> dict[str, Column]:
-    """The category's mean label outside the row's fold, or in all folds if ``fold`` is null.
+    """Each category's ``mean_outside_fold``, or ``train_mean`` where it has no such labels.
 
-    A category without such labels gets ``train_mean``. A location never leaves its fold, so that
-    is what ``geohash_te`` holds on every train row.
+    A location never leaves its fold, so ``geohash_te`` is ``train_mean`` on every train row.
     """
     return {
-        f"{key}_te": F.expr(f"coalesce({key}_label_means[coalesce(fold + 1, 0)], train_mean)")
+        f"{key}_te": F.coalesce(mean_outside_fold(key), "train_mean")
         for (key,) in (level.keys for level in encoded)
     }
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.functions import clock
 from panelcast.functions.numeric import difference, ratio
 from panelcast.operators import levels
-from panelcast.operators.levels import Statistic, named
+from panelcast.operators.levels import Statistic, levels_of, named
 from panelcast.operators.lookup import FALLBACK_LEVELS, attach, store_profile
 from panelcast.operators.profiles import build_profile
 from panelcast.operators.rows import history_until
@@ -53,6 +53,13 @@ DAILY_MEAN = {"daily_geo_mean": Statistic(levels.LOCATION, "daily_mean")}
 LOOKED_UP = LONG_RUN | RECENT | SAME_WEEKDAY | DAY_TO_DAY
 STATISTICS = LOOKED_UP | DAILY_MEAN
 
+# A store that outlives the run also describes all its levels in the same terms.
+_AT_EVERY_LEVEL = ("cnt", "mean", "std", "recent_mean", "weekday_mean")
+STORED = (
+    *STATISTICS.values(),
+    *(Statistic(lv, name) for lv in levels_of(STATISTICS.values()) for name in _AT_EVERY_LEVEL),
+)
+
 FALLBACK_MEANS = {
     column: statistic
     for level in FALLBACK_LEVELS

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import clock, geohash
 from panelcast.functions.categories import composite_code, flag, ordinal
+from panelcast.sources.schemas import ROAD_TYPES, WEATHER_TYPES
 
 # First and last hour of each flagged part of the day.
 DAY_PARTS = {
@@ -19,10 +20,6 @@ DAY_PARTS = {
     "is_midday": (11, 14),
 }
 
-# The known categories, in the order of their codes.
-ROAD_TYPES = ("Residential", "Street", "Highway")
-WEATHER_TYPES = ("Sunny", "Rainy", "Foggy", "Snowy")
-
 
 def time_features() -> dict[str, Column]:
     """Twelve views of the time of day, all null for an invalid clock. Needs ``with_keys``."""

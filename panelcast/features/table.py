@@ -80,7 +80,7 @@ def store_history_profile(
     readings: DataFrame, folder: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> StoredTable:
     """Store every history statistic of the features, so that forecasts need not read history."""
-    profile = history.profile(readings, timeline=timeline)
+    profile = history.profile(readings, history.STORED, timeline)
     return store_profile(profile, folder, cutoff_day=timeline.cutoff_day, timeline=asdict(timeline))
 
 
@@ -122,9 +122,9 @@ def feature_names(table: DataFrame, without: Sequence[str] = ()) -> list[str]:
     return sorted(set(table.columns) - {*NON_FEATURES, *without})
 
 
-def pack_features(names: Sequence[str]) -> Column:
-    """The named features as one single-precision array, with missing ones as null elements."""
-    return F.expr(f"array({', '.join(f'cast({name} AS float)' for name in names)})")
+def pack_features(names: Sequence[str], dtype: str = "float") -> Column:
+    """The named features as one array, with missing ones as null elements."""
+    return F.expr(f"array({', '.join(f'cast({name} AS {dtype})' for name in names)})")
 
 
 def _history_profile(past: DataFrame | StoredTable, timeline: Timeline) -> DataFrame:

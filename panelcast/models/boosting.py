@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -20,18 +21,31 @@ _LARGEST = "3e38F"
 _GROWTH = 4
 
 
+class TrainingSet(NamedTuple):
+    """Rows of ``(fold, demand, features)``, and how many there are in each fold that has any."""
+
+    rows: DataFrame
+    fold_sizes: Mapping[int, int]
+
+
 @dataclass(frozen=True)
 class FoldModel:
     """A model that never saw ``fold``, with its error on that fold after every round tried."""
 
     fold: int
     model: GBTRegressionModel
+    n_valid: int = 0
     valid_rmse: Sequence[float] = ()
 
     @property
     def rounds_kept(self) -> int:
         return self.model.getNumTrees
 
+    def importances(self, names: Sequence[str]) -> list[tuple[str, float]]:
+        """Each feature's share of the squared error that the splits remove, highest first."""
+        shares = zip(names, self.model.featureImportances.toArray().tolist(), strict=True)
+        return sorted(shares, key=lambda entry: (-entry[1], entry[0]))
+
 
 def feature_vector(names: Sequence[str]) -> Column:
     """The named columns in single precision, as the vector ``features``.
@@ -43,10 +57,12 @@ def feature_vector(names: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(finite)})")).alias("features")
 
 
-def fit_without_fold(training: DataFrame, fold: int, booster: Booster) -> FoldModel:
-    """Fit on the other folds of ``(fold, demand, features)`` and keep the best round's trees."""
-    held_out, rest = training.where(F.col("fold") == fold), training.where(F.col("fold") != fold)
-    if booster.patience is None or held_out.isEmpty():
+def fit_without_fold(training: TrainingSet, fold: int, booster: Booster) -> FoldModel:
+    """Fit on the other folds, and keep the trees up to the round that does best on this one."""
+    in_fold = F.col("fold") == fold
+    held_out, rest = training.rows.where(in_fold), training.rows.where(~in_fold)
+    n_valid = training.fold_sizes.get(fold, 0)
+    if booster.patience is None or not n_valid:
         return FoldModel(fold, _regressor(booster, booster.max_rounds).fit(rest))
 
     rounds = booster.patience
@@ -56,8 +72,8 @@ def fit_without_fold(training: DataFrame, fold: int, booster: Booster) -> FoldMo
         errors = [math.sqrt(mse) for mse in model.evaluateEachIteration(held_out, "squared")]
         best = best_round(errors, booster.patience)
         if best + booster.patience <= rounds or rounds == booster.max_rounds:
-            kept = _first_trees(training.sparkSession, model, best)
-            return FoldModel(fold, kept, errors[: best + booster.patience])
+            kept = _first_trees(rest.sparkSession, model, best)
+            return FoldModel(fold, kept, n_valid, errors[: best + booster.patience])
 
 
 def best_round(errors: Sequence[float], patience: int) -> int:

@@ -1,73 +1,98 @@
-"""Cross-fitting: one model per left-out fold, so that every labelled row has an honest prediction."""
+"""Cross-fitting: one model per left-out fold, so every labelled row has an honest prediction."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import map_concurrently
 from panelcast.features.table import NON_FEATURES, feature_names
-from panelcast.models.boosting import FoldModel, feature_vector, fit_without_fold
-from panelcast.settings import Booster
-from panelcast.sources.scratch import cached
+from panelcast.models.boosting import FoldModel, TrainingSet, feature_vector, fit_without_fold
+from panelcast.operators.folds import own_fold_or_mean
+from panelcast.settings import ForecastSettings
+from panelcast.sources.scratch import cached, materialize
 
-# Every task sends a histogram per tree node, so tasks should be few and full: about 100 MB each.
-ROWS_PER_TASK = 100_000
+# Every task sends a histogram per tree node, so tasks should be few and full. Within these bounds
+# there is one per core.
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 1_000_000
 
+# The fold models of each booster, by its name.
+Models = Mapping[str, Sequence[FoldModel]]
 
-@contextmanager
-def training_rows(table: DataFrame) -> Iterator[DataFrame]:
-    """The rows of a feature table that have a fold, cached as vectors for any number of fits."""
-    rows = table.where(F.col("fold").isNotNull())
-    fold_sizes = [size for _, size in rows.groupBy("fold").count().collect()]
-    if len(fold_sizes) < 2:
-        raise ValueError("cross-fitting needs labelled rows in at least two folds")
-    vectors = rows.select("fold", "demand", feature_vector(feature_names(table)))
-    with cached(vectors.repartition(math.ceil(sum(fold_sizes) / ROWS_PER_TASK))) as training:
-        yield training
+
+class CrossFit(NamedTuple):
+    """Fold models, and their stored predictions for every row of a feature table."""
+
+    models: Models
+    predictions: DataFrame
 
 
-def fit_folds(
-    table: DataFrame, boosters: Mapping[str, Booster], folds: Iterable[int], at_once: int
-) -> dict[str, list[FoldModel]]:
-    """Fit every booster without every fold, with ``at_once`` distributed fits in flight."""
-    fits = list(product(boosters, folds))
-    models: dict[str, list[FoldModel]] = {name: [] for name in boosters}
-    with training_rows(table) as training:
+def cross_fit(table: DataFrame, settings: ForecastSettings) -> CrossFit:
+    """Fit every booster without every fold, and predict all rows."""
+    models = fit_folds(table, settings)
+    return CrossFit(models, materialize(predict(table, models), "predictions"))
+
+
+def fit_folds(table: DataFrame, settings: ForecastSettings) -> Models:
+    """Fit every booster without every fold. Each fit is distributed, and several run at once."""
+    fits = list(product(settings.boosters, range(settings.n_folds)))
+    with training_set(table) as training:
 
         def fit(task: tuple[str, int]) -> FoldModel:
             name, fold = task
-            return fit_without_fold(training, fold, boosters[name])
+            return fit_without_fold(training, fold, settings.boosters[name])
 
-        fitted = map_concurrently(table.sparkSession, fit, fits, at_once)
+        fitted = map_concurrently(table.sparkSession, fit, fits, settings.parallel_fits)
+    models: dict[str, list[FoldModel]] = {name: [] for name in settings.boosters}
     for (name, _), model in zip(fits, fitted, strict=True):
         models[name].append(model)
     return models
 
 
-def predict(table: DataFrame, models: Mapping[str, Sequence[FoldModel]]) -> DataFrame:
-    """``NON_FEATURES`` and one unclipped prediction per name, in a single pass without a shuffle.
+@contextmanager
+def training_set(table: DataFrame) -> Iterator[TrainingSet]:
+    """The rows of a feature table that have a fold, cached as vectors for any number of fits."""
+    rows = table.where(F.col("fold").isNotNull())
+    fold_sizes = dict(rows.groupBy("fold").count().collect())
+    if len(fold_sizes) < 2:
+        raise ValueError("cross-fitting needs labelled rows of at least two locations")
+    n_rows, cores = sum(fold_sizes.values()), table.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_rows / MAX_ROWS_PER_TASK, min(n_rows / MIN_ROWS_PER_TASK, cores))
+    # Row sampling goes by position. Placing the rows by their key makes a fit repeatable, also
+    # when a lost partition has to be computed again.
+    vectors = (
+        rows.repartition(math.ceil(n_tasks), "role", "row_index")
+        .sortWithinPartitions("role", "row_index")
+        .select("fold", "demand", feature_vector(feature_names(table)))
+    )
+    with cached(vectors):
+        yield TrainingSet(vectors, fold_sizes)
+
+
+def predict(table: DataFrame, models: Models, names: Sequence[str] | None = None) -> DataFrame:
+    """``NON_FEATURES`` and one unclipped prediction per booster, in one pass without a shuffle.
 
     A row with a fold gets the model that never saw it, any other row the mean of all fold models.
+    ``names`` are the features in the order of training; by default, those of the table.
     """
-    rows = table.select(*NON_FEATURES, feature_vector(feature_names(table)))
+    rows = table.select(*NON_FEATURES, feature_vector(names or feature_names(table)))
     predictions = []
     for name, fold_models in models.items():
         columns = {each.fold: f"{name}_without_{each.fold}" for each in fold_models}
         for each in fold_models:
             rows = each.model.transform(rows).withColumnRenamed("prediction", columns[each.fold])
-        own = " ".join(f"WHEN {fold} THEN {column}" for fold, column in columns.items())
-        mean = f"({' + '.join(columns.values())}) / {len(columns)}"
-        predictions.append(f"if(fold IS NULL, {mean}, CASE fold {own} END) AS `{name}`")
-    return rows.selectExpr(*NON_FEATURES, *predictions)
+        by_fold = {fold: F.col(column) for fold, column in columns.items()}
+        predictions.append(own_fold_or_mean(by_fold).alias(name))
+    return rows.select(*NON_FEATURES, *predictions)
 
 
-def importances(fold_model: FoldModel, names: Sequence[str]) -> list[tuple[str, float]]:
-    """Each feature's share of the squared error that the splits remove, highest first."""
-    shares = zip(names, fold_model.model.featureImportances.toArray().tolist(), strict=True)
-    return sorted(shares, key=lambda entry: (-entry[1], entry[0]))
+def rounds_kept(models: Models) -> dict[str, list[int]]:
+    """How many trees early stopping has left in each fold model."""
+    return {name: [each.rounds_kept for each in folds] for name, folds in models.items()}

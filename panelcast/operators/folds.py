@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.rows import TRAIN_ROLE
@@ -42,7 +44,7 @@ def balanced_folds(rows: DataFrame, group: str = "geohash", n_folds: int = N_FOL
     return (
         ordered.join(literal_table(rows.sparkSession, stretches, _STRETCH_SCHEMA), ["block", "n_rows"])
         .where("position >= start AND position < stop")
-        .selectExpr(group, "n_rows", "turn[(position - start) % size(turn)] AS fold")
+        .selectExpr(group, "n_rows", "turn[pmod(position - start, size(turn))] AS fold")
     )
 
 
@@ -87,5 +89,14 @@ def with_train_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
     return with_folds(rows, folds).withColumn("fold", on_train)
 
 
+def own_fold_or_mean(predictions: Mapping[int, Column]) -> Column:
+    """Of predictions made without each fold, that of the row's ``fold``, or else their mean."""
+    mean = reduce(add, predictions.values()) / len(predictions)
+    choice = F.when(F.col("fold").isNull(), mean)
+    for fold, prediction in predictions.items():
+        choice = choice.when(F.col("fold") == fold, prediction)
+    return choice
+
+
 def _group_sizes(rows: DataFrame, group: str) -> DataFrame:
     return rows.groupBy(group).agg(F.count("*").alias("n_rows"))

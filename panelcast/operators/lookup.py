@@ -76,6 +76,12 @@ def fit_lookup(
     return store_profile(profile, folder, **properties)
 
 
+def fit_lookup_once(readings: DataFrame, folder: str, **properties: Any) -> StoredTable:
+    """The lookup that a folder holds; it is fitted only if there is none yet."""
+    store = StoredTable(readings.sparkSession, folder)
+    return store if store.exists else fit_lookup(readings, folder=folder, **properties)
+
+
 def look_up(
     rows: DataFrame,
     store: StoredTable,

@@ -64,6 +64,11 @@ class Moments:
         """Several statistics, as columns named ``<prefix>_<name>``."""
         return [self.statistic(name).alias(f"{prefix}_{name}") for name in names]
 
+    def squared_errors(self, forecast: Column) -> Column:
+        """The sum of squared errors if every summarised value is given the same forecast."""
+        bias = self.statistic("mean") - forecast
+        return self.statistic("sst") + self.statistic("cnt") * bias * bias
+
     def _columns(
         self, formulas: dict[str, str], over: str = "", into: Moments | None = None
     ) -> list[Column]:

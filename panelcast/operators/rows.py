@@ -70,3 +70,8 @@ def reading_fault() -> Column:
 def usable_readings(readings: DataFrame) -> DataFrame:
     """The readings with a location, a day, a valid clock and a demand, with their coarser keys."""
     return with_keys(readings.where(reading_fault().isNull()))
+
+
+def unusable_readings(readings: DataFrame) -> DataFrame:
+    """The other readings, each with its ``fault``."""
+    return readings.withColumn("fault", reading_fault()).where(F.isnotnull("fault"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ POOLED = -1
 # Scores are compared at this many decimals, so that the order of summation picks no winner.
 SCORE_DECIMALS = 12
 
+Choice = TypeVar("Choice")
+
 
 def accuracy(prediction: str = "prediction", label: str = "demand") -> list[Column]:
     """Aggregates ``n_rows``, ``bias``, ``rmse``, ``sse``, ``sst`` and ``r2``.
@@ -34,18 +38,23 @@ def accuracy(prediction: str = "prediction", label: str = "demand") -> list[Colu
     return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
 
 
-def by_method(rows: DataFrame, methods: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(method, prediction)`` row per row and method; ``methods`` maps names to columns."""
-    columns = [F.col(column).alias(method) for method, column in methods.items()]
-    return rows.unpivot([*keep, "demand"], columns, "method", "prediction")
-
+def score_methods(rows: DataFrame, methods: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``accuracy`` of several prediction columns in one pass, per ``method`` and group."""
+    predictions = rows.unpivot([*by, "demand"], list(methods), "method", "prediction")
+    return predictions.groupBy(*by, "method").agg(*accuracy())
 
-def score_methods(rows: DataFrame, methods: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
-    """The ``accuracy`` of several prediction columns in one pass, per method and group."""
-    return by_method(rows, methods, by).groupBy(*by, "method").agg(*accuracy())
 
-
-def score_folds(rows: DataFrame, methods: Mapping[str, str]) -> DataFrame:
+def score_folds(rows: DataFrame, methods: Sequence[str]) -> DataFrame:
     """The ``accuracy`` per method and fold, and over all rows together as fold ``POOLED``."""
     both = rows.withColumn("fold", F.explode(F.array("fold", F.lit(POOLED))))
     return score_methods(both, methods, ["fold"])
+
+
+def best_of(scores: Mapping[Choice, float | None]) -> Choice:
+    """The choice with the highest score. Ties go to the earlier one, and None comes last."""
+
+    def rank(choice: Choice) -> float:
+        score = scores[choice]
+        return -math.inf if score is None else round(score, SCORE_DECIMALS)
+
+    return max(scores, key=rank)

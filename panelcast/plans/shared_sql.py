@@ -1,12 +1,12 @@
 """DuckDB common table expressions that several of the SQL restatements start from."""
 
-_VALID_CLOCK = """regexp_full_match(clock, '[0-9]{1,2}:[0-9]{1,2}')
+VALID_CLOCK = """regexp_full_match(clock, '[0-9]{1,2}:[0-9]{1,2}')
     AND TRY_CAST(split_part(clock, ':', 1) AS INT) < 24
     AND TRY_CAST(split_part(clock, ':', 2) AS INT) < 60"""
 
 KEYS = f"""
-    CASE WHEN {_VALID_CLOCK} THEN TRY_CAST(split_part(clock, ':', 1) AS INT) END AS hour,
-    CASE WHEN {_VALID_CLOCK} THEN TRY_CAST(split_part(clock, ':', 2) AS INT) END AS minute,
+    CASE WHEN {VALID_CLOCK} THEN TRY_CAST(split_part(clock, ':', 1) AS INT) END AS hour,
+    CASE WHEN {VALID_CLOCK} THEN TRY_CAST(split_part(clock, ':', 2) AS INT) END AS minute,
     hour * 4 + minute // 15 AS time_slot,
     left(geohash, 5) AS geo_prefix5,
     left(geohash, 4) AS geo_prefix4"""
@@ -139,3 +139,12 @@ def dealt_folds(source: str, name: str = "folds") -> str:
 
 
 FOLDS = dealt_folds("demand_train")
+
+LATEST_MESSAGES = f"""
+{MESSAGES},
+latest AS (
+    SELECT geohash, day_no, time_slot, message_id, demand FROM messages
+    QUALIFY row_number() OVER (
+        PARTITION BY geohash, day_no, time_slot ORDER BY sent_at DESC, message_id DESC, demand DESC
+    ) = 1
+)"""

@@ -90,16 +90,31 @@ class ForecastSettings:
     pseudo_share: float = 0.4
     parallel_fits: int = 15
 
+    def __post_init__(self) -> None:
+        if self.n_folds < 2:
+            raise ValueError("cross-fitting needs at least two folds")
+        if not self.refit_weights.keys() <= self.boosters.keys():
+            raise ValueError("refit_weights must name some of the boosters")
+
     def with_budget(self, **changes: float | None) -> ForecastSettings:
         """These settings with the same ``Booster`` fields changed in every model."""
         boosters = {name: replace(booster, **changes) for name, booster in self.boosters.items()}
         return replace(self, boosters=boosters)
 
+    def only(self, name: str) -> ForecastSettings:
+        """These settings with a single one of their boosters."""
+        return replace(self, boosters={name: self.boosters[name]}, refit_weights={name: 1.0})
+
 
 DEFAULT_TIMELINE = Timeline()
 
-# Thousands of small steps. MLlib runs one Spark job per tree level, so this takes hours.
+# Thousands of small steps. MLlib runs one Spark job per tree level, so this takes many hours.
 THOROUGH = ForecastSettings()
 
-# A few large steps: most of the accuracy in a small fraction of the time.
-QUICK = THOROUGH.with_budget(max_rounds=10, patience=3, max_depth=5, learning_rate=0.5)
+# Nearly all of the accuracy in minutes.
+STANDARD = THOROUGH.with_budget(max_rounds=80, patience=20, max_depth=5, learning_rate=0.25)
+
+# A few large steps, for trying things out. The ready-made jobs use this unless told otherwise.
+QUICK = THOROUGH.with_budget(max_rounds=5, patience=2, max_depth=5, learning_rate=0.6)
+
+PRESETS = {"quick": QUICK, "standard": STANDARD, "thorough": THOROUGH}

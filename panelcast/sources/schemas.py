@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Texts that stand for a missing value in a CSV field.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
+# The known categories, in the order of their codes.
+ROAD_TYPES = ("Residential", "Street", "Highway")
+WEATHER_TYPES = ("Sunny", "Rainy", "Foggy", "Snowy")
+
 
 @dataclass(frozen=True)
 class Field:
-    """A column, with the names it goes by in Parquet and in CSV where those differ."""
+    """A column, with the names it goes by in Parquet and in CSV where those differ.
+
+    A delivered line is rejected if it has no value for a ``required`` column.
+    """
 
     name: str
     dtype: str
     parquet_name: str | None = None
     csv_name: str | None = None
+    required: bool = False
 
     @property
     def column(self) -> str:
@@ -33,16 +41,22 @@ class InputTable:
     name: str
     fields: tuple[Field, ...]
 
+    @property
+    def names(self) -> list[str]:
+        return [field.name for field in self.fields]
+
     @property
     def parquet_schema(self) -> str:
         return ", ".join(f"{field.column} {field.dtype}" for field in self.fields)
 
 
-_DAY = Field("day_no", "int", csv_name="day")
-_CLOCK = Field("clock", "string", csv_name="timestamp")
+_INDEX = Field("row_index", "bigint", csv_name="Index", required=True)
+_CELL = Field("geohash", "string", required=True)
+_DAY = Field("day_no", "int", csv_name="day", required=True)
+_CLOCK = Field("clock", "string", csv_name="timestamp", required=True)
 _DEMAND = Field("demand", "double")
-_READING = (Field("geohash", "string", parquet_name="geohash6"), _DAY, _CLOCK, _DEMAND)
-_ROW = (Field("row_index", "bigint", csv_name="Index"), Field("geohash", "string"), _DAY, _CLOCK)
+_READING = (replace(_CELL, parquet_name="geohash6"), _DAY, _CLOCK, _DEMAND)
+_ROW = (_INDEX, _CELL, _DAY, _CLOCK)
 _COVARIATES = (
     Field("road_type", "string", csv_name="RoadType"),
     Field("lanes", "int", csv_name="NumberofLanes"),
@@ -53,7 +67,7 @@ _COVARIATES = (
 )
 
 HISTORY = InputTable("demand_history", _READING)
-TRAIN = InputTable("demand_train", (*_ROW, _DEMAND, *_COVARIATES))
+TRAIN = InputTable("demand_train", (*_ROW, replace(_DEMAND, required=True), *_COVARIATES))
 TEST = InputTable("demand_test", (*_ROW, *_COVARIATES))
 FEED = InputTable(
     "history_feed", (Field("message_id", "bigint"), Field("sent_at", "timestamp"), *_READING)

@@ -1,8 +1,8 @@
-"""A Parquet table whose partitions are replaced all at once."""
+"""A Parquet table whose changes appear all at once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ class StoredTable:
     """A versioned Parquet table, with properties that change together with its rows.
 
     ``partition_by`` is a SQL expression with few values, each an integer or a plain word. A
-    version holds only the partitions that it wrote; its manifest says where the others lie.
+    version holds only what it wrote; its manifest says in which versions each partition lies.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: str = "0") -> None:
@@ -43,22 +43,29 @@ class StoredTable:
         schema = StructType.fromJson(self._manifest["schema"])
         if columns is not None:
             schema = StructType([schema[name] for name in columns])
-        homes = self._manifest["partitions"]
-        wanted = homes.keys() if partitions is None else homes.keys() & set(map(str, partitions))
+        wanted = self._homes if partitions is None else set(map(str, partitions))
         paths = [
-            f"{version_path(self.folder, homes[value])}/{_PARTITION}={value}"
+            f"{version_path(self.folder, number)}/{_PARTITION}={value}"
             for value in sorted(wanted)
+            for number in self._homes.get(value, [])
         ]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, **properties: Any) -> StoredTable:
         """Make these rows and properties the whole table."""
-        return self._write(rows, {}, properties)
+        return self._write(rows, properties, lambda written: {})
+
+    def append(self, rows: DataFrame, **properties: Any) -> StoredTable:
+        """Add these rows."""
+        return self._write(rows, self.properties | properties, lambda written: self._homes)
 
     def replace_partitions(self, rows: DataFrame, **properties: Any) -> StoredTable:
         """Replace the partitions that these rows fall in, and keep the others."""
-        kept = self._manifest["partitions"] if self.exists else {}
-        return self._write(rows, kept, self.properties | properties)
+
+        def untouched(written: list[str]) -> Mapping[str, list[int]]:
+            return {value: home for value, home in self._homes.items() if value not in written}
+
+        return self._write(rows, self.properties | properties, untouched)
 
     def merge(
         self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], **properties: Any
@@ -82,19 +89,28 @@ class StoredTable:
             raise FileNotFoundError(f"{self.folder} holds no complete table")
         return self._version.manifest
 
+    @property
+    def _homes(self) -> Mapping[str, list[int]]:
+        return self._manifest["partitions"] if self.exists else {}
+
     def _write(
-        self, rows: DataFrame, kept: dict[str, int], properties: dict[str, Any]
+        self,
+        rows: DataFrame,
+        properties: dict[str, Any],
+        kept: Callable[[list[str]], Mapping[str, list[int]]],
     ) -> StoredTable:
         with new_version(self.spark, self.folder) as version:
             marked = rows.withColumn(_PARTITION, F.expr(self.partition_by))
             marked.write.partitionBy(_PARTITION).parquet(version.path)
-            written = {
-                name.removeprefix(f"{_PARTITION}="): version.number
+            written = [
+                name.removeprefix(f"{_PARTITION}=")
                 for name in files.list_names(self.spark, version.path)
                 if name.startswith(f"{_PARTITION}=")
-            }
+            ]
+            homes = dict(kept(written))
+            homes |= {value: [*homes.get(value, []), version.number] for value in written}
             version.manifest.update(
-                properties=properties, partitions=kept | written, schema=rows.schema.jsonValue()
+                properties=properties, partitions=homes, schema=rows.schema.jsonValue()
             )
         self._version = version
         return self

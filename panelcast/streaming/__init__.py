@@ -1 +1,6 @@
-"""Structured Streaming jobs over the reading feed, CSV deliveries and forecast requests."""
+"""Structured Streaming jobs over the reading feed, CSV deliveries and forecast requests.
+
+Each job takes in the files that have arrived, stops, and returns its result so far. Run again
+with the same ``output_dir``, after a failure or when more has arrived, it carries on from its
+checkpoint with nothing lost or counted twice.
+"""
