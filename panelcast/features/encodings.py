@@ -52,27 +52,22 @@ def target_profile(
 ) -> DataFrame:
     """The labels of every category, from one aggregation for all levels and folds.
 
-    ``label_means`` starts with the mean over all rows and goes on with the mean without each fold.
-    Those are summed directly, so that not even rounding lets a fold's own labels in. With
-    ``n_folds`` 0 the rows need no ``fold``.
+    Beside the mean and deviation over all rows there is the mean without each fold. Those are
+    summed directly, so that not even rounding lets a fold's own labels in. With ``n_folds`` 0 the
+    rows need no ``fold``.
     """
-    without = [f"avg(if(fold = {fold}, NULL, demand))" for fold in range(n_folds)]
-    return (
-        spread(train, encoded)
-        .groupBy(*PROFILE_KEY)
-        .agg(
-            F.expr(f"array({', '.join(['avg(demand)', *without])})").alias("label_means"),
-            F.stddev_samp("demand").alias("label_std"),
-        )
-    )
+    aggregates = (F.expr(f"{formula} AS {name}") for name, formula in _formulas(n_folds).items())
+    return spread(train, encoded).groupBy(*PROFILE_KEY).agg(*aggregates)
 
 
-def target_statistics(encoded: Collection[Level] = TARGET_LEVELS) -> dict[str, Statistic]:
+def target_statistics(
+    encoded: Collection[Level] = TARGET_LEVELS, n_folds: int = N_FOLDS
+) -> dict[str, Statistic]:
     """What ``target_means`` and ``target_spreads`` need attached."""
     return {
         f"{level.keys[0]}_{name}": Statistic(level, name)
         for level in encoded
-        for name in ("label_means", "label_std")
+        for name in _formulas(n_folds)
     }
 
 
@@ -88,22 +83,26 @@ def with_target_statistics(
         lambda: store_profile(target_profile(with_categories(train), encoded, n_folds)),
         lambda: mean_label(train),
     )
-    attached = attach(with_categories(rows), store, target_statistics(encoded))
+    attached = attach(with_categories(rows), store, target_statistics(encoded, n_folds))
     return with_constant(attached, "train_mean", mean)
 
 
-def mean_outside_fold(key: str) -> Column:
-    """The mean label of the row's category in the other folds, or in all if ``fold`` is null."""
-    return F.expr(f"{key}_label_means[coalesce(fold + 1, 0)]")
+def mean_outside_fold(key: str, n_folds: int = N_FOLDS) -> Column:
+    """The mean label of the row's category in the other folds, or in all if it is in no fold."""
+    cases = " ".join(f"WHEN {fold} THEN {key}_label_mean_without_{fold}" for fold in range(n_folds))
+    overall = f"{key}_label_mean"
+    return F.expr(f"CASE fold {cases} ELSE {overall} END" if n_folds else overall)
 
 
-def target_means(encoded: Collection[Level] = TARGET_LEVELS) -> dict[str, Column]:
+def target_means(
+    encoded: Collection[Level] = TARGET_LEVELS, n_folds: int = N_FOLDS
+) -> dict[str, Column]:
     """Each category's ``mean_outside_fold``, or ``train_mean`` where it has no such labels.
 
     A location never leaves its fold, so ``geohash_te`` is ``train_mean`` on every train row.
     """
     return {
-        f"{key}_te": F.coalesce(mean_outside_fold(key), "train_mean")
+        f"{key}_te": F.coalesce(mean_outside_fold(key, n_folds), "train_mean")
         for (key,) in (level.keys for level in encoded)
     }
 
@@ -114,3 +113,11 @@ def target_spreads(encoded: Collection[Level] = TARGET_LEVELS) -> dict[str, Colu
         f"{key}_te_std": F.expr(f"coalesce({key}_label_std, 0)")
         for (key,) in (level.keys for level in encoded)
     }
+
+
+def _formulas(n_folds: int) -> dict[str, str]:
+    return {
+        "label_mean": "avg(demand)",
+        "label_std": "stddev_samp(demand)",
+        **{f"label_mean_without_{f}": f"avg(if(fold = {f}, NULL, demand))" for f in range(n_folds)},
+    }

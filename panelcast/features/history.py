@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import clock
 from panelcast.functions.numeric import difference, ratio
-from panelcast.operators import levels
-from panelcast.operators.levels import Statistic, levels_of, named
+from panelcast.operators import levels, profiles
+from panelcast.operators.levels import Statistic, named
 from panelcast.operators.lookup import FALLBACK_LEVELS, attach, store_profile
-from panelcast.operators.profiles import build_profile
 from panelcast.operators.rows import history_until
 from panelcast.settings import DEFAULT_TIMELINE, Timeline
 
@@ -53,13 +52,6 @@ DAILY_MEAN = {"daily_geo_mean": Statistic(levels.LOCATION, "daily_mean")}
 LOOKED_UP = LONG_RUN | RECENT | SAME_WEEKDAY | DAY_TO_DAY
 STATISTICS = LOOKED_UP | DAILY_MEAN
 
-# A store that outlives the run also describes all its levels in the same terms.
-_AT_EVERY_LEVEL = ("cnt", "mean", "std", "recent_mean", "weekday_mean")
-STORED = (
-    *STATISTICS.values(),
-    *(Statistic(lv, name) for lv in levels_of(STATISTICS.values()) for name in _AT_EVERY_LEVEL),
-)
-
 FALLBACK_MEANS = {
     column: statistic
     for level in FALLBACK_LEVELS
@@ -82,13 +74,20 @@ def windows(timeline: Timeline) -> dict[str, Column]:
     }
 
 
-def profile(
+def profile_parts(
     readings: DataFrame,
     statistics: Collection[Statistic] = STATISTICS.values(),
     timeline: Timeline = DEFAULT_TIMELINE,
-) -> DataFrame:
+) -> list[DataFrame]:
     """Profile the readings up to the cut-off day; later ones never reach a feature."""
-    return build_profile(history_until(readings, timeline), statistics, windows(timeline))
+    return profiles.profile_parts(history_until(readings, timeline), statistics, windows(timeline))
+
+
+def profile(
+    readings: DataFrame, statistics: Collection[Statistic], timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
+    """The ``profile_parts`` as one table."""
+    return profiles.combine(profile_parts(readings, statistics, timeline))
 
 
 def with_statistics(

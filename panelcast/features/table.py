@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import run_concurrently
-from panelcast.features import encodings, history, previous_day, row
+from panelcast.features import encodings, history, previous_day, profile_store, row
 from panelcast.operators.folds import balanced_folds, with_folds, with_train_folds
 from panelcast.operators.lookup import attach, store_profile
 from panelcast.operators.profiles import combine
@@ -42,7 +42,7 @@ COVARIATE_FEATURES = (
 
 
 def fit_features(
-    past: DataFrame | StoredTable,
+    past: profile_store.Past,
     train: DataFrame,
     test: DataFrame,
     timeline: Timeline = DEFAULT_TIMELINE,
@@ -51,14 +51,14 @@ def fit_features(
 ) -> tuple[StoredTable, DataFrame]:
     """Fit every statistic, and return their store and the feature table of train and test.
 
-    ``past`` is the history's readings, or a store of its profiles from ``store_history_profile``.
+    ``past`` is the history's readings, or a store of its profiles.
     History, lag day, frequencies and label encodings are put side by side before they are stored,
     so the rows are joined once per level and not once per level and family.
     """
     rows = stack_roles(train, test)
-    past_profile, lag_profile, folds, train_mean, median = run_concurrently(
+    past_parts, lag_profile, folds, train_mean, median = run_concurrently(
         train.sparkSession,
-        lambda: _history_profile(past, timeline),
+        lambda: profile_store.profile_parts(past, timeline),
         lambda: previous_day.profile(train, timeline=timeline),
         lambda: balanced_folds(train, n_folds=n_folds),
         lambda: mean_label(train),
@@ -67,23 +67,16 @@ def fit_features(
     categories = encodings.with_categories(with_folds(train, folds))
     labels = encodings.target_profile(categories, n_folds=n_folds)
     store = store_profile(
-        combine([past_profile, lag_profile, encodings.frequency_profile(rows), labels]),
+        combine([*past_parts, lag_profile, encodings.frequency_profile(rows), labels]),
         folder,
         timeline=asdict(timeline),
+        n_folds=n_folds,
         train_mean=train_mean,
         temperature_median=median,
     )
     return store, build_features(with_train_folds(rows, folds), store)
 
 
-def store_history_profile(
-    readings: DataFrame, folder: str, timeline: Timeline = DEFAULT_TIMELINE
-) -> StoredTable:
-    """Store every history statistic of the features, so that forecasts need not read history."""
-    profile = history.profile(readings, history.STORED, timeline)
-    return store_profile(profile, folder, cutoff_day=timeline.cutoff_day, timeline=asdict(timeline))
-
-
 def build_features(rows: DataFrame, store: StoredTable) -> DataFrame:
     """``NON_FEATURES`` and the features of stacked rows with folds, from the store alone."""
     fitted = store.properties
@@ -91,7 +84,7 @@ def build_features(rows: DataFrame, store: StoredTable) -> DataFrame:
         history.STATISTICS
         | previous_day.STATISTICS
         | encodings.FREQUENCIES
-        | encodings.target_statistics()
+        | encodings.target_statistics(n_folds=fitted["n_folds"])
     )
     formulas = (
         row.time_features()
@@ -100,7 +93,7 @@ def build_features(rows: DataFrame, store: StoredTable) -> DataFrame:
         | encodings.frequency_features()
         | history.derived()
         | previous_day.features(Timeline(**fitted["timeline"]))
-        | encodings.target_means()
+        | encodings.target_means(n_folds=fitted["n_folds"])
         | encodings.target_spreads()
     )
     as_they_are = ["day_no", "lanes", "temperature", *row.category_codes(), *history.LOOKED_UP]
@@ -125,11 +118,3 @@ def feature_names(table: DataFrame, without: Sequence[str] = ()) -> list[str]:
 def pack_features(names: Sequence[str], dtype: str = "float") -> Column:
     """The named features as one array, with missing ones as null elements."""
     return F.expr(f"array({', '.join(f'cast({name} AS {dtype})' for name in names)})")
-
-
-def _history_profile(past: DataFrame | StoredTable, timeline: Timeline) -> DataFrame:
-    if isinstance(past, DataFrame):
-        return history.profile(past, timeline=timeline)
-    if past.properties.get("timeline") != asdict(timeline):
-        raise ValueError(f"{past.folder} holds no history profiles for {timeline}")
-    return past.read()

@@ -88,6 +88,11 @@ def finest_keys(levels: Iterable[Level]) -> list[str]:
     return [key for key in keys if key not in implied]
 
 
+def unparsed(keys: Iterable[str], rows: DataFrame) -> list[str]:
+    """Group by clock text in place of the slot: hardly more groups, and each is parsed only once."""
+    return ["clock" if key == "time_slot" and "clock" in rows.columns else key for key in keys]
+
+
 def spread(rows: DataFrame, levels: Collection[Level]) -> DataFrame:
     """Repeat each row, under ``PROFILE_KEY``, for every level whose key it has."""
 

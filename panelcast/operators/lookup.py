@@ -41,7 +41,8 @@ def attach(rows: DataFrame, store: StoredTable, statistics: Mapping[str, Statist
     There is one left join per level, and the rows may be a stream. A stored level has a known
     size, so Spark broadcasts it only while it is small. Beyond that both sides are plain shuffles,
     which lets adaptive execution split the partition of a hot location. Levels with few columns
-    go first and bounded ones last, which keeps the shuffled rows narrow.
+    go first and bounded ones last, which keeps the shuffled rows narrow. A level travels as one
+    struct, which the later joins copy in one piece.
     """
     by_level: dict[Level, dict[str, Statistic]] = {}
     for column, statistic in statistics.items():
@@ -52,9 +53,10 @@ def attach(rows: DataFrame, store: StoredTable, statistics: Mapping[str, Statist
     for level in sorted(by_level, key=lambda level: (level.bounded, len(by_level[level]))):
         names = dict.fromkeys(statistic.name for statistic in by_level[level].values())
         stored = store.read([level.name], ["geo_key", "time_key", *names])
-        table = keyed_like(stored, level, by_level[level], types)
+        packed = f"struct({', '.join(by_level[level])}) AS at_{level.name}"
+        table = keyed_like(stored, level, by_level[level], types).selectExpr(*level.keys, packed)
         rows = rows.join(F.broadcast(table) if level.bounded else table, level.keys, "left")
-    return rows
+    return rows.selectExpr(*types, *(f"at_{level.name}.*" for level in by_level))
 
 
 def level_means(

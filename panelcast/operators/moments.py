@@ -55,10 +55,16 @@ class Moments:
         """Window expressions that give each summary the merged one of all that share ``keys``."""
         return self._columns(_FROM_SUMMARIES, f"OVER (PARTITION BY {', '.join(keys)})", into)
 
+    def formula(self, name: str) -> str:
+        """SQL for ``cnt``, ``mean``, ``min``, ``max``, the sample ``std`` or ``sst``.
+
+        The last is the sum of squared deviations from the mean.
+        """
+        return _STATISTICS[name].format(m=self.measure)
+
     def statistic(self, name: str) -> Column:
-        """``cnt``, ``mean``, ``min``, ``max``, the sample ``std`` or ``sst``, the squared
-        deviations from the mean."""
-        return F.expr(_STATISTICS[name].format(m=self.measure))
+        """A ``formula`` as a column."""
+        return F.expr(self.formula(name))
 
     def statistics(self, prefix: str, *names: str) -> list[Column]:
         """Several statistics, as columns named ``<prefix>_<name>``."""

@@ -14,6 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.grouping import collect_groups, crowded_keys
 from panelcast.operators.levels import (
     PROFILE_KEY,
     Level,
@@ -21,25 +22,20 @@ from panelcast.operators.levels import (
     finest_keys,
     levels_of,
     spread,
+    unparsed,
     with_keys,
 )
 from panelcast.operators.moments import Moments
-from panelcast.operators.quantiles import GROUP_LIMIT, grouped_quantiles
+from panelcast.operators.quantiles import GROUP_LIMIT, quantiles_of_lists, quantiles_of_pieces
+from panelcast.sources.scratch import materialize
 
 QUANTILES = {"q25": 0.25, "med": 0.5, "q75": 0.75, "q90": 0.9}
 
-_DAILY = "daily"
-_UNMERGEABLE = {*QUANTILES, "skew"}
-_AGGREGATES = {
-    "cnt": "count({m})",
-    "mean": "avg({m})",
-    "std": "stddev_samp({m})",
-    "min": "min({m})",
-    "max": "max({m})",
-    # Spark's skewness is the population form; this is the bias-corrected sample form.
-    "skew": """CASE WHEN count({m}) < 3 THEN NULL WHEN min({m}) = max({m}) THEN 0
-        ELSE skewness({m}) * sqrt(count({m}) * (count({m}) - 1D)) / (count({m}) - 2) END""",
-}
+_DAILY = {"daily_cnt": F.count, "daily_mean": F.avg, "daily_std": F.stddev_samp}
+
+# Spark's skewness is the population form; this is the bias-corrected sample form.
+_SKEW = """CASE WHEN count({0}) < 3 THEN NULL WHEN min({0}) = max({0}) THEN 0
+    ELSE skewness({0}) * sqrt(count({0}) * (count({0}) - 1D)) / (count({0}) - 2) END AS skew"""
 
 
 def build_profile(
@@ -52,25 +48,38 @@ def build_profile(
     """One row per level and key that occurs, with a column for each statistic's name.
 
     ``windows`` gives the condition of each window. A column is null at the levels that it was
-    not asked for. Readings are shuffled at most three times, however many levels there are: for
-    the levels that need their single values, for all other levels, and for daily means.
+    not asked for. No task gathers more than about ``group_limit`` values of one key.
     """
-    windowed = {_measure(name): F.when(rule, F.col(value)) for name, rule in (windows or {}).items()}
-    measured = readings.withColumns({_measure(""): F.col(value), **windowed})
+    return combine(profile_parts(readings, statistics, windows, value, group_limit))
 
-    daily = [s for s in statistics if _window(s.name) == _DAILY]
-    plain = [s for s in statistics if s not in daily]
-    ordered_levels = levels_of(s for s in plain if s.name in _UNMERGEABLE)
-    mergeable = [s for s in plain if s.level not in ordered_levels]
 
-    parts = [_from_moments(measured, mergeable)] if mergeable else []
-    for unit in dict.fromkeys(level.keys[0] for level in ordered_levels):
-        below = [s for s in plain if s.level in ordered_levels and s.level.keys[0] == unit]
-        parts.append(_from_values(measured, below, unit, group_limit))
-    profiles = [_union(parts)] if parts else []
-    if daily:
-        profiles.append(_from_daily_means(measured, daily))
-    return combine(profiles)
+def profile_parts(
+    readings: DataFrame,
+    statistics: Collection[Statistic],
+    windows: Mapping[str, Column] | None = None,
+    value: str = "demand",
+    group_limit: int = GROUP_LIMIT,
+) -> list[DataFrame]:
+    """What ``build_profile`` combines, for callers that have more to ``combine`` with it."""
+    windowed = {_measure(name): F.when(rule, F.col(value)) for name, rule in (windows or {}).items()}
+    measured = with_keys(readings).withColumns({_measure(""): F.col(value), **windowed})
+
+    daily = [s for s in statistics if s.name in _DAILY]
+    skews = [s for s in statistics if s.name == "skew"]
+    mergeable = [s for s in statistics if s not in daily + skews]
+    by_levels = []
+    for unit in dict.fromkeys(s.level.keys[0] for s in statistics if s.name in QUANTILES):
+        below = [s for s in mergeable if s.level.keys[0] == unit]
+        mergeable = [s for s in mergeable if s not in below]
+        by_levels.append(_from_values(measured, below, unit, group_limit))
+    if mergeable:
+        by_levels.append(_from_moments(measured, mergeable))
+    parts = (
+        by_levels,
+        [_from_daily_means(measured, level, daily) for level in levels_of(daily)],
+        [_skew(measured, level) for level in levels_of(skews)],
+    )
+    return [_union(part) for part in parts if part]
 
 
 def combine(profiles: Sequence[DataFrame]) -> DataFrame:
@@ -120,55 +129,92 @@ def nested_moments(
 def _from_moments(measured: DataFrame, statistics: list[Statistic]) -> DataFrame:
     """Summarise the readings once at the finest grain, then merge upwards to every level."""
     levels = levels_of(statistics)
-    moments = {window: Moments(_measure(window)) for window in map(_window, _names(statistics))}
-    summaries = (
-        with_keys(measured)
-        .groupBy(*finest_keys(levels))
-        .agg(*(column for each in moments.values() for column in each.summarise()))
-    )
-    groups = spread(summaries, levels)
-    if len(levels) > 1:
-        groups = groups.groupBy(*PROFILE_KEY).agg(
-            *(column for each in moments.values() for column in each.merge())
-        )
-    columns = {name: moments[_window(name)].statistic(_kind(name)) for name in _names(statistics)}
-    return _as_asked(groups.withColumns(columns), statistics)
+    finest = finest_keys(levels)
+    if len(levels) == 1:
+        groups = spread(measured.groupBy(*finest).agg(*_summaries(statistics)), levels)
+    else:
+        cells = measured.groupBy(*unparsed(finest, measured)).agg(*_summaries(statistics))
+        groups = spread(cells, levels).groupBy(*PROFILE_KEY).agg(*_merged(statistics))
+    return _described(groups, statistics)
 
 
 def _from_values(
-    measured: DataFrame, statistics: list[Statistic], unit: str, group_limit: int
+    measured: DataFrame, statistics: list[Statistic], unit: str, limit: int
 ) -> DataFrame:
-    """Describe levels that share their first key, ``unit``, from the readings themselves."""
-    levels, names = levels_of(statistics), _names(statistics)
-    measures = dict.fromkeys(_measure(_window(name)) for name in names)
-    groups = grouped_quantiles(
-        with_keys(measured).select(*finest_keys(levels), *measures),
-        keys=[unit, *PROFILE_KEY],
-        value=_measure(""),
-        quantiles={name: QUANTILES[name] for name in names if name in QUANTILES},
-        aggregates=[_aggregate(name) for name in names if name not in QUANTILES],
-        subdivide=partial(spread, levels=levels),
-        limit=group_limit,
-    )
-    return _as_asked(groups, statistics)
-
+    """Like ``_from_moments``, with the values carried along for levels below one key, ``unit``.
 
-def _from_daily_means(measured: DataFrame, statistics: list[Statistic]) -> DataFrame:
+    After one shuffle by that key, all its levels are formed in place. The rows of a crowded key
+    are dealt out in parts instead, and its quantiles are found without bringing those together.
+    """
+    levels = levels_of(statistics)
+    finest = finest_keys(levels)
+    quantiles = {name: QUANTILES[name] for name in _names(statistics) if name in QUANTILES}
+    rows = measured.select(*finest, *(each.measure for each in _moments(statistics)))
+    rows = rows.where(F.isnotnull(unit))
+    values = F.collect_list(_measure("")).alias("values")
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        cells = collect_groups(rows.repartition(unit), finest, values, *_summaries(statistics))
+        groups = spread(cells, levels)
+        if len(levels) > 1:
+            joined = F.flatten(F.collect_list("values")).alias("values")
+            groups = collect_groups(groups, [unit, *PROFILE_KEY], joined, *_merged(statistics))
+        return _described(quantiles_of_lists(groups, quantiles), statistics)
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        # Consecutive rows of a task form a part, so nothing is shuffled.
+        parted = rows.withColumn("part", F.expr(f"monotonically_increasing_id() div {limit}"))
+        cells = collect_groups(parted, [*finest, "part"], values, *_summaries(statistics))
+        pieces = spread(materialize(cells, "crowded-cells"), levels)
+        found = quantiles_of_pieces(pieces, PROFILE_KEY, quantiles, limit)
+        groups = pieces.groupBy(*PROFILE_KEY).agg(*_merged(statistics))
+        return _described(groups.join(found, list(PROFILE_KEY), "left"), statistics)
+
+    crowded = crowded_keys(rows, unit, limit)
+    if crowded is None:
+        return in_place(rows)
+    ordinary = in_place(rows.join(crowded, unit, "left_anti"))
+    return ordinary.unionByName(in_parts(rows.join(crowded, unit, "left_semi")))
+
+
+def _from_daily_means(measured: DataFrame, level: Level, daily: list[Statistic]) -> DataFrame:
     """Describe each group's daily means; a day without a value is skipped, not zero."""
+    names = _names(statistic for statistic in daily if statistic.level == level)
     groups = (
-        spread(measured, levels_of(statistics))
-        .groupBy(*PROFILE_KEY, "day_no")
-        .agg(F.avg(_measure("")).alias(_measure(_DAILY)))
-        .groupBy(*PROFILE_KEY)
-        .agg(*map(_aggregate, _names(statistics)))
+        measured.groupBy(*level.keys, "day_no")
+        .agg(F.avg(_measure("")).alias("day_mean"))
+        .groupBy(*level.keys)
+        .agg(*(_DAILY[name]("day_mean").alias(name) for name in names))
     )
-    return _as_asked(groups, statistics)
+    return spread(groups, [level]).select(*PROFILE_KEY, *names)
+
+
+def _skew(measured: DataFrame, level: Level) -> DataFrame:
+    """Taken from the readings, since merged third moments lose too much to rounding."""
+    groups = measured.groupBy(*level.keys).agg(F.expr(_SKEW.format(_measure(""))))
+    return spread(groups, [level]).select(*PROFILE_KEY, "skew")
+
+
+def _moments(statistics: list[Statistic]) -> list[Moments]:
+    windows = dict.fromkeys(map(_window, _names(statistics)))
+    return [Moments(_measure(window)) for window in windows]
+
 
+def _summaries(statistics: list[Statistic]) -> list[Column]:
+    return [column for each in _moments(statistics) for column in each.summarise()]
+
+
+def _merged(statistics: list[Statistic]) -> list[Column]:
+    return [column for each in _moments(statistics) for column in each.merge()]
+
+
+def _described(groups: DataFrame, statistics: list[Statistic]) -> DataFrame:
+    """The profile of groups that have their moments and quantiles."""
 
-def _as_asked(groups: DataFrame, statistics: list[Statistic]) -> DataFrame:
     def where_asked(name: str) -> str:
         levels = ", ".join(f"'{s.level.name}'" for s in statistics if s.name == name)
-        return f"CASE WHEN profile_level IN ({levels}) THEN {name} END AS {name}"
+        value = name if name in QUANTILES else Moments(_measure(_window(name))).formula(_kind(name))
+        return f"CASE WHEN profile_level IN ({levels}) THEN {value} END AS {name}"
 
     return groups.selectExpr(*PROFILE_KEY, *map(where_asked, _names(statistics)))
 
@@ -177,10 +223,6 @@ def _union(profiles: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), profiles)
 
 
-def _aggregate(name: str) -> Column:
-    return F.expr(f"{_AGGREGATES[_kind(name)].format(m=_measure(_window(name)))} AS {name}")
-
-
 def _names(statistics: Iterable[Statistic]) -> list[str]:
     return list(dict.fromkeys(statistic.name for statistic in statistics))
 

@@ -1,4 +1,4 @@
-"""Exact quantiles per group, without ever holding a large group in one task.
+"""Exact quantiles, without ever holding a large group in one task.
 
 Spark's ``percentile`` gathers a group's values in a single task. Here only groups known to hold
 at most ``GROUP_LIMIT`` values are sorted that way. In larger ones, distributed histograms narrow
@@ -8,57 +8,64 @@ Either way a quantile is interpolated linearly at the zero-based position ``p *
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.sources.scratch import checkpoint, materialize
+from panelcast.sources.scratch import materialize
 
-GROUP_LIMIT = 250_000
+GROUP_LIMIT = 500_000
 
 _BUCKETS = 4096
 
 
-def grouped_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    aggregates: Sequence[Column] = (),
-    subdivide: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    limit: int = GROUP_LIMIT,
+def quantiles_of_lists(groups: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """Turn the array ``values`` of each row into a column for each of ``quantiles``."""
+    ordered = groups.withColumns({"by_rank": F.sort_array("values"), "n_sorted": F.size("values")})
+    return ordered.withColumns(_interpolated(quantiles)).drop("values", "by_rank", "n_sorted")
+
+
+def quantiles_of_pieces(
+    pieces: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], limit: int = GROUP_LIMIT
 ) -> DataFrame:
-    """One row per group, with a column for each of ``quantiles`` and any other ``aggregates``.
+    """The quantiles of groups of any size, whose values lie in the arrays ``values`` of many rows.
 
-    Null values are skipped and null keys form no group. Rows are counted and shuffled by the
-    first key. ``subdivide`` runs after that shuffle and may add the other keys, repeating rows as
-    it likes, so that several groupings below the first key share one shuffle.
+    The values at the wanted ``ranks`` are found through a shrinking table of ranges. A range holds
+    the ``n_within`` values of its group from ``low`` to ``high``, which start at rank ``n_below``.
+    The pieces are read once per step, and a step divides a range by some thousands.
     """
-    unit = keys[0]
-
-    def grouped(part: DataFrame) -> DataFrame:
-        return subdivide(part).dropna(subset=list(keys))
-
-    rows = rows.where(F.col(unit).isNotNull())
-    sizes = rows.groupBy(unit).count()
-    crowded = checkpoint(sizes.where(F.col("count") > limit).select(unit))
-    if crowded.isEmpty():
-        return _by_sorting(grouped(rows.repartition(unit)), keys, value, quantiles, aggregates)
-
-    crowded = materialize(crowded, "crowded-keys")
-    small = rows.join(crowded, unit, "left_anti").repartition(unit)
-    large = materialize(rows.join(crowded, unit, "left_semi"), "crowded-rows")
-    return _by_sorting(grouped(small), keys, value, quantiles, aggregates).unionByName(
-        _by_narrowing(grouped(large), list(keys), value, quantiles, aggregates, limit)
+    keys = list(keys)
+    ranks = ", ".join(f"floor({p}), ceil({p})" for p in map(_position, quantiles.values()))
+    ranges = (
+        pieces.where(F.size("values") > 0)
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.size("values")).alias("n_sorted"),
+            F.min(F.array_min("values")).alias("low"),
+            F.max(F.array_max("values")).alias("high"),
+        )
+        .selectExpr(
+            "*", f"array_distinct(array({ranks})) AS ranks", "0L AS n_below", "n_sorted AS n_within"
+        )
     )
+    too_wide = (F.col("n_within") > limit) & (F.col("low") < F.col("high"))
+    while True:
+        narrower = _split_ranges(pieces, ranges.where(too_wide), keys)
+        ranges = materialize(ranges.where(~too_wide).unionByName(narrower), "value-ranges")
+        if ranges.where(too_wide).isEmpty():
+            found = _values_by_rank(pieces, ranges, keys)
+            return found.withColumns(_interpolated(quantiles)).drop("by_rank", "n_sorted")
 
 
-def exact_median(rows: DataFrame, value: str, limit: int = GROUP_LIMIT) -> float | None:
-    """The exact median of a whole column; None if it has no values."""
-    whole = rows.select(F.lit(0).alias("everything"), value)
-    medians = grouped_quantiles(whole, ["everything"], value, {"median": 0.5}, limit=limit)
-    return next((row["median"] for row in medians.collect()), None)
+def exact_median(rows: DataFrame, value: str) -> float | None:
+    """The exact median of a whole column; None if it has no values. No row is ever shuffled."""
+    values = rows.select(F.col(value).alias("value"))
+    n_values, low, high = values.selectExpr("count(value)", "min(value)", "max(value)").first()
+    if not n_values:
+        return None
+    middle = _select_ranks(values, {(n_values - 1) // 2, n_values // 2}, low, high)
+    return sum(each / len(middle) for each in middle)
 
 
 def approximate_median(rows: DataFrame, value: str, accuracy: int = 10_000) -> float | None:
@@ -81,99 +88,62 @@ def _interpolated(quantiles: Mapping[str, float]) -> dict[str, Column]:
     return {name: at(_position(probability)) for name, probability in quantiles.items()}
 
 
-def _by_sorting(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    aggregates: Sequence[Column],
-) -> DataFrame:
-    groups = rows.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(value)).alias("by_rank"),
-        F.count(value).alias("n_sorted"),
-        *aggregates,
-    )
-    return groups.withColumns(_interpolated(quantiles)).drop("by_rank", "n_sorted")
-
-
-def _by_narrowing(
-    rows: DataFrame,
-    keys: list[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    aggregates: Sequence[Column],
-    limit: int,
-) -> DataFrame:
-    """Find the values at the wanted ``ranks`` through a shrinking table of ranges.
-
-    A range holds the ``n_within`` values of its group from ``low`` to ``high``, which start at
-    rank ``n_below``. Only ranges that hold a wanted rank are kept.
-    """
-    groups = rows.groupBy(*keys).agg(
-        F.count(value).alias("n_sorted"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-        *aggregates,
-    )
-    groups = materialize(groups, "crowded-groups")
-    ranks = ", ".join(f"floor({p}), ceil({p})" for p in map(_position, quantiles.values()))
-    ranges = groups.where("n_sorted > 0").selectExpr(
-        *keys,
-        f"cast(array_distinct(array({ranks})) AS array<bigint>) AS ranks",
-        "low",
-        "high",
-        "0L AS n_below",
-        "n_sorted AS n_within",
-    )
-    values = rows.select(*keys, F.col(value).alias("reading"))
-    too_wide = (F.col("n_within") > limit) & (F.col("low") < F.col("high"))
-    while not ranges.where(too_wide).isEmpty():
-        narrower = _split_ranges(values, ranges.where(too_wide), keys)
-        ranges = materialize(ranges.where(~too_wide).unionByName(narrower), "value-ranges")
-
-    found = groups.join(_values_by_rank(values, ranges, keys), keys, "left")
-    return found.withColumns(_interpolated(quantiles)).drop("by_rank", "n_sorted", "low", "high")
-
-
-def _in_ranges(values: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
-    return values.join(ranges, keys).where("reading BETWEEN low AND high")
-
-
-def _split_ranges(values: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
+def _histogram(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Split each range from ``low`` to ``high`` into narrower ones, with their ``n_within``."""
     # Both ends get a bucket of their own, so every split makes progress, even at infinity.
     bucket = F.expr(
-        "CASE reading WHEN low THEN -1 WHEN high THEN -2"
-        f" ELSE width_bucket(reading, low, high, {_BUCKETS}) END AS bucket"
+        "CASE value WHEN low THEN -1 WHEN high THEN -2"
+        f" ELSE width_bucket(value, low, high, {_BUCKETS}) END AS bucket"
     )
-    histogram = (
-        _in_ranges(values, ranges, keys)
-        .groupBy(*keys, "ranks", "n_below", bucket)
+    return (
+        values.where("value BETWEEN low AND high")
+        .groupBy(*keys, bucket)
         .agg(
-            F.min("reading").alias("low"),
-            F.max("reading").alias("high"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
             F.count("*").alias("n_within"),
         )
+        .drop("bucket")
     )
+
+
+def _select_ranks(values: DataFrame, ranks: set[int], low: float, high: float) -> list[float]:
+    """The values at these ranks among those from ``low`` to ``high``."""
+    if low == high:
+        return [low] * len(ranks)
+    buckets = _histogram(values.withColumns({"low": F.lit(low), "high": F.lit(high)}))
+    found, n_below = [], 0
+    for bucket_low, bucket_high, n_within in sorted(buckets.collect()):
+        if inside := {rank - n_below for rank in ranks if 0 <= rank - n_below < n_within}:
+            found += _select_ranks(values, inside, bucket_low, bucket_high)
+        n_below += n_within
+    return found
+
+
+def _split_ranges(pieces: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """The narrower ranges that hold a wanted rank."""
+    values = pieces.join(ranges, keys).withColumn("value", F.explode("values"))
     up_to_here = F.sum("n_within").over(Window.partitionBy(*keys, "n_below").orderBy("low"))
     return (
-        histogram.withColumn("n_below", F.col("n_below") + up_to_here - F.col("n_within"))
+        _histogram(values, [*keys, "n_sorted", "ranks", "n_below"])
+        .withColumn("n_below", F.col("n_below") + up_to_here - F.col("n_within"))
         .where("exists(ranks, rank -> rank >= n_below AND rank < n_below + n_within)")
-        .drop("bucket")
     )
 
 
-def _values_by_rank(values: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
+def _values_by_rank(pieces: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
     """Sort the final ranges; one that holds a single repeated value is not even read."""
+    inside = F.expr("filter(values, value -> value BETWEEN low AND high)")
     contents = (
-        _in_ranges(values, ranges.where("low < high"), keys)
+        pieces.join(ranges.where("low < high"), keys)
         .groupBy(*keys, "n_below")
-        .agg(F.sort_array(F.collect_list("reading")).alias("content"))
+        .agg(F.sort_array(F.flatten(F.collect_list(inside))).alias("content"))
     )
-    entry = "struct(rank, if(low = high, low, content[rank - n_below]))"
+    entry = "struct(rank, if(low = high, low, get(content, int(rank - n_below))))"
     return (
         ranges.join(contents, [*keys, "n_below"], "left")
         .withColumn("rank", F.explode("ranks"))
         .where("rank >= n_below AND rank < n_below + n_within")
-        .groupBy(*keys)
+        .groupBy(*keys, "n_sorted")
         .agg(F.expr(f"map_from_entries(collect_list({entry})) AS by_rank"))
     )

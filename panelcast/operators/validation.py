@@ -1,4 +1,4 @@
-"""Counting what is wrong with an input, before a forecast quietly works around it."""
+"""Counting what an input holds and what is wrong with it, before a forecast works around that."""
 
 from __future__ import annotations
 
@@ -6,11 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import clock, geohash
+from panelcast.settings import Timeline
 from panelcast.sources.schemas import ROAD_TYPES, WEATHER_TYPES
 
 _READING_KEY = ("geohash", "day_no", "clock")
 
 
+def summarise_history(readings: DataFrame, timeline: Timeline) -> DataFrame:
+    """One row with the rows, values, locations and days up to the cut-off, and the rows beyond."""
+    kept = F.col("day_no") <= timeline.cutoff_day
+    locations = readings.groupBy(F.when(kept, F.col("geohash")).alias("location")).agg(
+        F.count("*").alias("n_read"),
+        F.count_if(kept).alias("n_rows"),
+        F.count(F.when(kept, F.col("demand"))).alias("n_values"),
+        F.min(F.when(kept, F.col("day_no"))).alias("first_day"),
+        F.max(F.when(kept, F.col("day_no"))).alias("last_day"),
+    )
+    return locations.selectExpr(
+        "coalesce(sum(n_rows), 0) AS n_rows",
+        "coalesce(sum(n_values), 0) AS n_values",
+        "count(location) AS n_locations",
+        "min(first_day) AS first_day",
+        "max(last_day) AS last_day",
+        "coalesce(sum(n_read - n_rows), 0) AS n_excluded",
+    )
+
+
 def count_faults(rows: DataFrame) -> DataFrame:
     """One row with ``n_rows`` and the number of rows that have each fault.
 

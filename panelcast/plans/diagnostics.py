@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,8 +132,13 @@ def fold_leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = encoded.groupBy("scheme", F.col("profile_level").alias("key_level")).agg(
         F.sum(matched).alias("n_matched"), F.sum(errors).alias("sse"), *labels.merge()
     )
+    cases = product(("by_location", "by_row"), (level.name for level in PLACE_LEVELS))
     r2 = 1 - F.try_divide("sse", labels.statistic("sst"))
-    return scores.select("scheme", "key_level", "n_matched", r2.alias("r2"))
+    return (
+        literal_table(spark, cases, "scheme string, key_level string")
+        .join(scores, ["scheme", "key_level"], "left")
+        .select("scheme", "key_level", F.zeroifnull("n_matched").alias("n_matched"), r2.alias("r2"))
+    )
 
 
 def leakage_audit(
@@ -162,9 +169,8 @@ def train_test_feature_shift(
     ]
     shift = (F.col("test_mean") - F.col("train_mean")) / F.col("train_std")
     return (
-        values.groupBy("at")
-        .agg(*map(F.expr, statistics))
-        .select(F.lit(names)[F.col("at")].alias("feature"), "*")
+        literal_table(spark, enumerate(names), "at int, feature string")
+        .join(values.groupBy("at").agg(*map(F.expr, statistics)), "at", "left")
         .withColumn("mean_shift", F.when(F.col("train_std") >= LEAST_DEVIATION, shift))
         .drop("at")
     )

@@ -94,9 +94,8 @@ def target_encoding_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame
 def target_encoding_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each row to forecast, the mean label of its nine categories over all labelled rows."""
     train, test = read_tables(spark, data_dir, TRAIN, TEST)
-    in_no_fold = test.withColumn("fold", F.lit(None).cast("int"))
-    encoded = encodings.with_target_statistics(in_no_fold, train, n_folds=0)
-    return encoded.select("row_index", *_aliased(encodings.target_means()))
+    encoded = encodings.with_target_statistics(test, train, n_folds=0)
+    return encoded.select("row_index", *_aliased(encodings.target_means(n_folds=0)))
 
 
 def target_spread_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,10 +164,13 @@ def previous_day_features(
 
 
 def feature_table_build(
-    spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
+    spark: SparkSession,
+    data_dir: str,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    profile_dir: str | None = None,
 ) -> DataFrame:
     """Key, location, label, fold and all 122 features as columns."""
-    _, table = fit_features(*read_inputs(spark, data_dir), timeline)
+    _, table = fit_features(*read_inputs(spark, data_dir, profile_dir), timeline)
     return table
 
 

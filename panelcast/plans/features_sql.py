@@ -192,7 +192,7 @@ unmasked AS (
 )
 SELECT * FROM (SELECT role, row_index FROM stacked) LEFT JOIN unmasked USING (role, row_index)"""
 
-FEATURE_TABLE = f"""
+FEATURE_TABLE_BUILD = f"""
 SELECT * EXCLUDE (geo_prefix4, geo_prefix5, geo_char5, geo_char6, was_missing)
 FROM (SELECT role, row_index, geohash, demand, day_no, lanes FROM ({STACK_TRAIN_TEST}))
 JOIN ({TIME_FEATURES}) USING (role, row_index)
@@ -216,7 +216,7 @@ FEATURE_VALUES = f"""
 SELECT * FROM (
     SELECT role, row_index, demand,
         COLUMNS(* EXCLUDE (role, row_index, geohash, demand, fold))::DOUBLE
-    FROM ({FEATURE_TABLE})
+    FROM ({FEATURE_TABLE_BUILD})
 ) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (role, row_index, demand))))"""
 
 FEATURE_MATRIX = f"""

@@ -7,16 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.concurrency import map_concurrently
+from panelcast.features.profile_store import Past
 from panelcast.operators.rows import history_until, stack_roles
 from panelcast.settings import DEFAULT_TIMELINE, Timeline
 from panelcast.sources.schemas import HISTORY, TEST, TRAIN, InputTable
+from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_table
 
 
 class ForecastInputs(NamedTuple):
-    """Readings of all days, labelled rows and rows to forecast."""
+    """Readings of all days or their stored profiles, labelled rows and rows to forecast."""
 
-    readings: DataFrame
+    past: Past
     train: DataFrame
     test: DataFrame
 
@@ -26,9 +28,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: InputTable) -> list
     return map_concurrently(spark, lambda table: read_table(spark, data_dir, table), tables)
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> ForecastInputs:
-    """The three inputs of a forecast."""
-    return ForecastInputs(*read_tables(spark, data_dir, HISTORY, TRAIN, TEST))
+def read_inputs(
+    spark: SparkSession, data_dir: str, profile_dir: str | None = None
+) -> ForecastInputs:
+    """The three inputs of a forecast. Given a profile store, the history need not be there."""
+    if profile_dir is None:
+        return ForecastInputs(*read_tables(spark, data_dir, HISTORY, TRAIN, TEST))
+    train, test = read_tables(spark, data_dir, TRAIN, TEST)
+    return ForecastInputs(StoredTable(spark, profile_dir), train, test)
 
 
 def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:

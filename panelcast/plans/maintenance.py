@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import run_concurrently
+from panelcast.features import profile_store
 from panelcast.features.point_in_time import hourly_means_as_known
-from panelcast.features.table import store_history_profile
 from panelcast.operators.levels import PROFILE_KEY
 from panelcast.operators.rows import unusable_readings
 from panelcast.plans.inputs import read_tables
@@ -31,7 +31,7 @@ def profile_store_build(
     The store holds all that the features need, so a forecast can use it in place of the history.
     """
     folder = output_folder(spark, output_dir, "profile-store")
-    store = store_history_profile(read_table(spark, data_dir, HISTORY), folder, timeline)
+    store = profile_store.build(read_table(spark, data_dir, HISTORY), folder, timeline)
     return store.read().selectExpr(
         *PROFILE_KEY,
         "cnt AS n_values",

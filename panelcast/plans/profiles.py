@@ -19,6 +19,7 @@ from panelcast.operators.profiles import build_profile, level_profile, nested_mo
 from panelcast.operators.ranking import top
 from panelcast.operators.rows import lag_day_rows
 from panelcast.operators.scoring import SCORE_DECIMALS
+from panelcast.operators.validation import summarise_history
 from panelcast.plans.inputs import read_history
 from panelcast.settings import DAYS_PER_WEEK, DEFAULT_TIMELINE, Timeline
 from panelcast.sources.schemas import HISTORY, TRAIN
@@ -32,26 +33,7 @@ def history_summary(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """One row that says how much history the cut-off leaves, and how many rows it excludes."""
-    kept = F.col("day_no") <= timeline.cutoff_day
-    locations = (
-        read_table(spark, data_dir, HISTORY)
-        .groupBy(F.when(kept, F.col("geohash")).alias("location"))
-        .agg(
-            F.count("*").alias("n_read"),
-            F.count_if(kept).alias("n_rows"),
-            F.count(F.when(kept, F.col("demand"))).alias("n_values"),
-            F.min(F.when(kept, F.col("day_no"))).alias("first_day"),
-            F.max(F.when(kept, F.col("day_no"))).alias("last_day"),
-        )
-    )
-    return locations.selectExpr(
-        "coalesce(sum(n_rows), 0) AS n_rows",
-        "coalesce(sum(n_values), 0) AS n_values",
-        "count(location) AS n_locations",
-        "min(first_day) AS first_day",
-        "max(last_day) AS last_day",
-        "coalesce(sum(n_read - n_rows), 0) AS n_excluded",
-    )
+    return summarise_history(read_table(spark, data_dir, HISTORY), timeline)
 
 
 def location_profile(
