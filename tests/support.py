@@ -3,15 +3,69 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.settings import QUICK
+from panelcast.sources.schemas import DELIVERIES, EVENTS, FEED, HISTORY, TEST, TRAIN
+
+# The smallest models that still learn the town.
+TINY = QUICK.with_budget(max_rounds=3, patience=1, max_depth=3)
+
+_SCHEMAS = {table.name: table for table in (HISTORY, TRAIN, TEST, FEED, DELIVERIES, EVENTS)}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def local_session(warehouse: Path) -> SparkSession:
+    """A session in a time zone other than UTC, so that a result that depends on it shows."""
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "Asia/Kolkata")
+        .config("spark.sql.warehouse.dir", str(warehouse))
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.driver.memory", "6g")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
+    """Add a Parquet file with these rows to each named input table of a folder."""
+    for name, rows in tables.items():
+        schema = pa.schema([(f.column, _ARROW_TYPES[f.dtype]) for f in _SCHEMAS[name].fields])
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        target = folder / f"{name}.parquet"
+        target.mkdir(parents=True, exist_ok=True)
+        file = target / f"part-{len(list(target.iterdir()))}.parquet"
+        pq.write_table(pa.Table.from_pylist(records, schema), file)
+    return str(folder)
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    return sorted(map(tuple, result.collect()))
+
+
+def r2_of(labels: np.ndarray, predictions: np.ndarray) -> float:
+    return 1 - np.mean((labels - predictions) ** 2) / np.var(labels)
+
 
 def supplied_data(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
