@@ -66,7 +66,8 @@ def _train(options: argparse.Namespace) -> None:
 
 def _score(options: argparse.Namespace) -> None:
     spark = _session()
-    forecasts = load_forecaster(spark, options.model).forecast(read_table(spark, options.input, TEST))
+    requests = read_table(spark, options.input, TEST)
+    forecasts = load_forecaster(spark, options.model).forecast(requests)
     write_forecasts(forecasts, {"forecast": "forecast"}, options.output)
 
 

@@ -56,7 +56,8 @@ def check_history_cutoff(rows: DataFrame, readings: DataFrame, timeline: Timelin
 
     def with_feature(rows: DataFrame, source: DataFrame) -> DataFrame:
         attached = history.with_statistics(rows, source, history.FALLBACK_MEANS, timeline)
-        return attached.withColumns({"value": history.contrasts()["h_lookup"], "guarded": F.lit(True)})
+        value = history.contrasts()["h_lookup"]
+        return attached.withColumns({"value": value, "guarded": F.lit(True)})
 
     too_late = F.col("day_no") > timeline.cutoff_day
     return _compare("history_cutoff", rows, with_feature, readings, too_late)
@@ -75,7 +76,7 @@ def check_lag_mask(rows: DataFrame, timeline: Timeline) -> Finding:
 
 
 def check_out_of_fold(rows: DataFrame, fold: int = 0) -> Finding:
-    """A fold's labels must not reach its ``hour_te``, unless that falls back to the overall mean."""
+    """A fold's labels must not reach its ``hour_te``, unless that is the overall mean."""
     rows = with_train_folds(rows, balanced_folds(labelled(rows)))
     in_fold = F.col("fold").eqNullSafe(fold)
 

@@ -53,15 +53,17 @@ def optimal_blend(moments: JointMoments) -> Combination:
     products = moments.error_products()
     products /= np.trace(products) or 1.0
     cases = product(*((np.nan, low, high) for low, high in bounds))
-    feasible = [
-        weights
-        for weights in (_least_error(products, np.array(case)) for case in cases)
-        if abs(weights.sum() - 1) < _SLACK and np.allclose(weights, weights.clip(*bounds.T), 0, _SLACK)
-    ]
+    solutions = (_least_error(products, np.array(case)) for case in cases)
+    feasible = [weights for weights in solutions if _is_allowed(weights, bounds)]
     best = min(feasible, key=lambda weights: weights @ products @ weights)
     return Combination(dict(zip(moments.members, best.tolist(), strict=True)))
 
 
+def _is_allowed(weights: np.ndarray, bounds: np.ndarray) -> bool:
+    excess = np.abs(weights - weights.clip(*bounds.T)).max()
+    return excess < _SLACK and abs(weights.sum() - 1) < _SLACK
+
+
 def _least_error(products: np.ndarray, pinned: np.ndarray) -> np.ndarray:
     """Choose the weights that are NaN in ``pinned``, so that all sum to one."""
     free = np.isnan(pinned)

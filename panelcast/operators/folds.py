@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.rows import TRAIN_ROLE
 from panelcast.settings import N_FOLDS
-from panelcast.sources.scratch import checkpoint
+from panelcast.sources.scratch import checkpoint, materialize
 from panelcast.sources.tables import literal_table
 
 _STRETCH_SCHEMA = "block int, n_rows bigint, start bigint, stop bigint, turn array<int>"
@@ -41,11 +41,13 @@ def balanced_folds(rows: DataFrame, group: str = "geohash", n_folds: int = N_FOL
             stretches.append((block, size, start, start + length, turn))
             start += length
 
-    return (
-        ordered.join(literal_table(rows.sparkSession, stretches, _STRETCH_SCHEMA), ["block", "n_rows"])
+    turns = literal_table(rows.sparkSession, stretches, _STRETCH_SCHEMA)
+    dealt = (
+        ordered.join(turns, ["block", "n_rows"])
         .where("position >= start AND position < stop")
         .selectExpr(group, "n_rows", "turn[pmod(position - start, size(turn))] AS fold")
     )
+    return materialize(dealt, "folds")
 
 
 def deal_equal_groups(

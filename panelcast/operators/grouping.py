@@ -23,6 +23,15 @@ def crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
     return literal_table(rows.sparkSession, listed, crowded.schema) if listed else None
 
 
+def with_parts(rows: DataFrame, limit: int) -> DataFrame:
+    """Add ``part``, which no more than ``limit`` rows share, even if all rows are equal.
+
+    A task numbers its rows in an order of their content, so a retry forms the same parts.
+    """
+    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    return ordered.withColumn("part", F.expr(f"monotonically_increasing_id() div {limit}"))
+
+
 def collect_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for aggregates such as ``collect_list``, over very many groups.
 

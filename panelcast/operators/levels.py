@@ -89,7 +89,7 @@ def finest_keys(levels: Iterable[Level]) -> list[str]:
 
 
 def unparsed(keys: Iterable[str], rows: DataFrame) -> list[str]:
-    """Group by clock text in place of the slot: hardly more groups, and each is parsed only once."""
+    """Group by clock text in place of the slot: hardly more groups, each parsed only once."""
     return ["clock" if key == "time_slot" and "clock" in rows.columns else key for key in keys]
 
 

@@ -9,12 +9,12 @@ window of them, as in ``recent_mean``. The kinds are ``cnt``, ``mean``, ``std``,
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.grouping import collect_groups, crowded_keys
+from panelcast.operators.grouping import collect_groups, crowded_keys, with_parts
 from panelcast.operators.levels import (
     PROFILE_KEY,
     Level,
@@ -61,8 +61,9 @@ def profile_parts(
     group_limit: int = GROUP_LIMIT,
 ) -> list[DataFrame]:
     """What ``build_profile`` combines, for callers that have more to ``combine`` with it."""
-    windowed = {_measure(name): F.when(rule, F.col(value)) for name, rule in (windows or {}).items()}
-    measured = with_keys(readings).withColumns({_measure(""): F.col(value), **windowed})
+    rules = {"": F.lit(True), **(windows or {})}
+    measures = {_measure(window): F.when(rule, F.col(value)) for window, rule in rules.items()}
+    measured = with_keys(readings).withColumns(measures)
 
     daily = [s for s in statistics if s.name in _DAILY]
     skews = [s for s in statistics if s.name == "skew"]
@@ -162,8 +163,7 @@ def _from_values(
         return _described(quantiles_of_lists(groups, quantiles), statistics)
 
     def in_parts(rows: DataFrame) -> DataFrame:
-        # Consecutive rows of a task form a part, so nothing is shuffled.
-        parted = rows.withColumn("part", F.expr(f"monotonically_increasing_id() div {limit}"))
+        parted = with_parts(rows, limit)
         cells = collect_groups(parted, [*finest, "part"], values, *_summaries(statistics))
         pieces = spread(materialize(cells, "crowded-cells"), levels)
         found = quantiles_of_pieces(pieces, PROFILE_KEY, quantiles, limit)

@@ -169,10 +169,8 @@ def pseudo_labelled_rows(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """The self-training set: test rows labelled with the winner's forecast, all in new folds."""
-    readings, stacked = _all_rows(spark, data_dir)
-    rows = _with_members_and_folds(readings, stacked, timeline)
-    candidates = fit_ensemble(labelled(rows), MEMBERS).apply(rows)
-    return pseudo_label(candidates, stacked).select(*ROW_KEY, "geohash", "demand", "fold")
+    rows = _with_members_and_folds(*_all_rows(spark, data_dir), timeline)
+    return pseudo_label(fit_ensemble(labelled(rows), MEMBERS).apply(rows))
 
 
 def _all_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -197,7 +195,7 @@ def _with_members(readings: DataFrame, rows: DataFrame, timeline: Timeline) -> D
         lambda: mean_label(labelled(rows)),
     )
     long_run = F.coalesce("hgh_mean", F.lit(train_mean))
-    members = (long_run, F.coalesce("recent_gh_mean", long_run), F.coalesce("same_dow_gh", long_run))
+    members = (F.coalesce(mean, long_run) for mean in statistics)
     return attached.withColumns(dict(zip(MEMBERS, members, strict=True)))
 
 

@@ -73,9 +73,8 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: StoredTable(spark, f"{folder}/quarantine").replace(unusable),
     )
     history.merge(messages)
-    outcome = (
-        F.when(F.isnull("message_id"), "kept").when(F.col("seeded"), "updated").otherwise("inserted")
-    )
+    changed = F.when(F.col("seeded"), "updated").otherwise("inserted")
+    outcome = F.when(F.isnull("message_id"), "kept").otherwise(changed)
     return history.table.read().select(*SLOT_KEY, "demand", "message_id", outcome.alias("outcome"))
 
 

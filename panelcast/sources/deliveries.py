@@ -27,7 +27,7 @@ from panelcast.sources.schemas import HISTORY, MISSING_TOKENS, TEST, TRAIN, Fiel
 from panelcast.sources.scratch import materialize
 from panelcast.sources.stored_table import StoredTable
 
-KINDS = {"history": HISTORY, "train": TRAIN, "test": TEST}
+KINDS = {table.kind: table for table in (HISTORY, TRAIN, TEST)}
 LINE_KEY = ("file_id", "line_no")
 OK = "ok"
 

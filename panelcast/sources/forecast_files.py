@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.concurrency import map_concurrently
 from panelcast.functions.numeric import clip
-from panelcast.sources.scratch import checkpoint
+from panelcast.sources.scratch import cached, checkpoint
 from panelcast.sources.versions import current_version, new_version
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,9 @@ def write_forecasts(
     that are in Index order when taken by name, so no single task has to write it all. The rows
     are sorted once for all outputs, which appear together with the report or not at all.
     """
-    ordered = checkpoint(rows.orderBy("row_index"))
+    # A sort samples its input before it reads it, and these rows may be costly to compute.
+    with cached(rows):
+        ordered = checkpoint(rows.orderBy("row_index"))
     with new_version(rows.sparkSession, folder) as version:
 
         def write(name: str) -> None:

@@ -36,10 +36,15 @@ class Field:
 
 @dataclass(frozen=True)
 class InputTable:
-    """An input, found in a folder as ``<name>.parquet`` or ``<name>.csv``."""
+    """An input and its columns. One that is also delivered as CSV files has a ``kind``."""
 
     name: str
     fields: tuple[Field, ...]
+    kind: str | None = None
+
+    @property
+    def file_names(self) -> list[str]:
+        return [f"{self.name}.parquet", *(f"{stem}.csv" for stem in (self.name, self.kind) if stem)]
 
     @property
     def names(self) -> list[str]:
@@ -66,9 +71,9 @@ _COVARIATES = (
     Field("weather", "string", csv_name="Weather"),
 )
 
-HISTORY = InputTable("demand_history", _READING)
-TRAIN = InputTable("demand_train", (*_ROW, replace(_DEMAND, required=True), *_COVARIATES))
-TEST = InputTable("demand_test", (*_ROW, *_COVARIATES))
+HISTORY = InputTable("demand_history", _READING, "history")
+TRAIN = InputTable("demand_train", (*_ROW, replace(_DEMAND, required=True), *_COVARIATES), "train")
+TEST = InputTable("demand_test", (*_ROW, *_COVARIATES), "test")
 FEED = InputTable(
     "history_feed", (Field("message_id", "bigint"), Field("sent_at", "timestamp"), *_READING)
 )

@@ -69,6 +69,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in Spark's cache for the length of a ``with`` block."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         rows.count()

@@ -13,6 +13,7 @@ from panelcast.sources import files
 from panelcast.sources.versions import find_version, new_version, version_path
 
 _PARTITION = "part"
+_WHOLE = "0"
 
 
 class StoredTable:
@@ -22,7 +23,7 @@ class StoredTable:
     version holds only what it wrote; its manifest says in which versions each partition lies.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str = "0") -> None:
+    def __init__(self, spark: SparkSession, folder: str, partition_by: str = _WHOLE) -> None:
         self.spark = spark
         self.folder = folder
         self.partition_by = partition_by
@@ -76,7 +77,8 @@ class StoredTable:
         content. The changes are read twice, so cache them if they are costly.
         """
         if self.exists:
-            changes = self.read(self.partitions_of(changes)).unionByName(changes)
+            touched = None if self.partition_by == _WHOLE else self.partitions_of(changes)
+            changes = self.read(touched).unionByName(changes)
         return self.replace_partitions(resolve(changes), **properties)
 
     def partitions_of(self, rows: DataFrame) -> set[int | str]:

@@ -32,13 +32,12 @@ class InputError(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
-    """Read ``<name>.parquet`` from a folder, or else ``<name>.csv``; either may be a folder."""
-    stem = f"{data_dir}/{table.name}"
-    if files.exists(spark, f"{stem}.parquet"):
-        return read_parquet(spark, f"{stem}.parquet", table)
-    if files.exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", table)
-    raise InputError(f"{data_dir} holds neither {table.name}.parquet nor {table.name}.csv")
+    """Read the first of the table's ``file_names`` that a folder has; it may be a folder itself."""
+    for name in table.file_names:
+        if files.exists(spark, f"{data_dir}/{name}"):
+            read = read_csv if name.endswith(".csv") else read_parquet
+            return read(spark, f"{data_dir}/{name}", table)
+    raise InputError(f"{data_dir} holds none of {', '.join(table.file_names)}")
 
 
 def read_parquet(spark: SparkSession, path: str, table: InputTable) -> DataFrame:

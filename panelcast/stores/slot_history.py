@@ -44,4 +44,5 @@ class SlotHistory:
         changes = usable_readings(messages).selectExpr(
             *SLOT_KEY, "false AS seeded", "sent_at", "message_id", "demand"
         )
-        self.table.merge(changes, lambda rows: latest_per_slot(rows, F.max("seeded").alias("seeded")))
+        seeded = F.max("seeded").alias("seeded")
+        self.table.merge(changes, lambda rows: latest_per_slot(rows, seeded))

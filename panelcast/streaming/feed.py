@@ -123,10 +123,14 @@ def stream_forecast_accuracy(
     scores = StoredTable(spark, f"{folder}/scores")
 
     def summarise(batch: DataFrame) -> DataFrame:
-        error = difference("forecast", "demand")
-        scored = look_up(batch, lookup).where(F.isnotnull("forecast")).groupBy("day_no")
-        sums = F.sum(error).alias("error_sum"), F.sum(error * error).alias("sse")
-        return scored.agg(*_DEMAND.summarise(), *sums)
+        # Condensed first, so that a busy location reaches the joins as a few rows.
+        cells = batch.groupBy("geohash", "clock", "day_no").agg(*_DEMAND.summarise())
+        forecast = F.col("forecast")
+        errors = {
+            "error_sum": (forecast - _DEMAND.statistic("mean")) * _DEMAND.statistic("cnt"),
+            "sse": _DEMAND.squared_errors(forecast),
+        }
+        return resolve(look_up(cells, lookup).where(forecast.isNotNull()).withColumns(errors))
 
     def resolve(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("error_sum", "sse"))

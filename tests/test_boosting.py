@@ -58,7 +58,8 @@ def test_a_row_is_predicted_without_the_labels_of_its_fold(table):
     settings = TINY.only("row_column_sampled").with_budget(patience=None)
     altered = table.withColumn("demand", F.expr("if(fold = 0, 1 - demand, demand)")).repartition(3)
 
-    before, after = (cross_fit(each, settings).predictions.drop("demand") for each in (table, altered))
+    before = cross_fit(table, settings).predictions.drop("demand")
+    after = cross_fit(altered, settings).predictions.drop("demand")
 
     assert rows_of(before.where("fold = 0")) == rows_of(after.where("fold = 0"))
     assert rows_of(before.where("fold = 1")) != rows_of(after.where("fold = 1"))

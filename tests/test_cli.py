@@ -26,13 +26,13 @@ def test_a_job_runs_on_another_day_and_saves_its_rows(spark, town_dir, tmp_path)
 
 def test_an_absent_input_is_explained_in_one_line(spark, tmp_path, capsys):
     assert main(["run", "history_summary", "--input", str(tmp_path)]) == 1
-    assert "holds neither demand_history.parquet" in capsys.readouterr().err
+    assert "holds none of demand_history.parquet" in capsys.readouterr().err
 
 
 def test_a_trained_ensemble_scores_a_csv_file_without_the_other_inputs(spark, town_dir, tmp_path):
     model, output = f"{tmp_path}/model", f"{tmp_path}/output"
     requests = [row for row in town.tables()["demand_test"] if "\n" not in row[3]]
-    with open(tmp_path / "demand_test.csv", "w", newline="") as file:
+    with open(tmp_path / "test.csv", "w", newline="") as file:
         csv.writer(file).writerows([[field.header for field in TEST.fields], *requests])
 
     assert main(["train", "--input", town_dir, "--model", model, "--max-depth", "2"]) == 0

@@ -63,7 +63,7 @@ def test_the_stack_is_a_ridge_fit_on_the_other_folds(spark):
 
 @pytest.mark.parametrize(
     "errors",
-    [NOISE * [0.1, 0.11, 0.12], NOISE * [1, 1, 0], NOISE * [0, 1, 1], NOISE[:, [0, 0, 1]], NOISE * 0],
+    [NOISE / 10, NOISE * [1, 1, 0], NOISE * [0, 1, 1], NOISE[:, [0, 0, 1]], NOISE * 0],
     ids=["inside", "corner", "edge", "twin members", "no errors"],
 )
 def test_no_weighting_on_a_fine_grid_beats_the_optimal_blend(spark, errors):

@@ -60,8 +60,8 @@ def test_clipping_keeps_null(check):
 
 
 def test_a_carriage_return_ends_a_line_only_before_a_line_feed(check):
-    check(csv_text.lines, {"a\r\nb\n": ["a", "b", ""], "a\rb\r": ["a\rb\r"], "a\r\r\n": ["a\r", ""]})
-    check(csv_text.header_line, {"﻿a,b\r\nc": "a,b", "a\r": "a\r", "": "", "\na": ""})
+    check(csv_text.lines, {"a\r\nb\n": ["a", "b", ""], "a\rb\r": ["a\rb\r"], "\r\r\n": ["\r", ""]})
+    check(csv_text.header_line, {"\ufeffa,b\r\nc": "a,b", "a\r": "a\r", "": "", "\na": ""})
 
 
 def test_quoted_fields_may_hold_commas_and_quotes(check):

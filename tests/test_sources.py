@@ -18,7 +18,7 @@ from tests.support import rows_of, spark_settings
 
 def test_csv_columns_are_bound_by_name_and_nothing_is_inferred(spark, tmp_path):
     (tmp_path / "demand_history.csv").write_text(
-        '﻿demand,remark,timestamp,day,geohash6\r\n0.5,"a, b",02:15,3,3e0433\r\nNA,,2:15,4,"x"'
+        '\ufeffdemand,remark,timestamp,day,geohash6\r\n0.5,"a, b",02:15,3,3e0433\r\nNA,,2:15,4,"x"'
     )
     assert rows_of(read_table(spark, str(tmp_path), HISTORY)) == [
         ("3e0433", 3, "02:15", 0.5),
@@ -34,7 +34,7 @@ def test_text_in_a_numeric_csv_column_stops_the_job(spark, tmp_path):
 
 
 def test_an_input_that_does_not_fit_its_schema_is_refused_by_name(spark, tmp_path):
-    with pytest.raises(InputError, match="neither demand_history.parquet nor demand_history.csv"):
+    with pytest.raises(InputError, match="none of demand_history.parquet, demand_history.csv"):
         read_table(spark, str(tmp_path), HISTORY)
 
     (tmp_path / "demand_history.csv").write_text("geohash6,demand\n")

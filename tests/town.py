@@ -110,22 +110,23 @@ def _deliveries(chance: random.Random, *contents: list[tuple]) -> list[tuple]:
                 fields[0] = _mostly(chance, fields[0], ["4x", "NA", "1e999", "0,31", "-7"])
                 line = ["" if fields[at] == "None" else fields[at] for at in order]
                 lines.append(_mostly(chance, line, [line[1:], [*line, ""], lines[0], []]))
-            text = io.StringIO(chance.choice(["", "﻿"]))
+            text = io.StringIO(chance.choice(["", "\ufeff"]))
             text.seek(0, io.SEEK_END)
             csv.writer(
                 text,
                 lineterminator=chance.choice(["\n", "\r\n"]),
                 quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
             ).writerows(lines)
-            files.append((len(files), table.name.removeprefix("demand_"), text.getvalue()))
+            files.append((len(files), table.kind, text.getvalue()))
     return files
 
 
 def _events(chance: random.Random) -> list[tuple]:
+    start = datetime(2024, 1, 27)
     return [
         (
             _mostly(chance, chance.randint(1, 40), [None]),
-            _mostly(chance, datetime(2024, 1, chance.randint(27, 31), chance.randint(0, 23)), [None]),
+            _mostly(chance, start + timedelta(hours=chance.randint(0, 119)), [None]),
             _mostly(chance, chance.uniform(-5, 500), [None, NAN, math.inf, -math.inf]),
         )
         for _ in range(250)
