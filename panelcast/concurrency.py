@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that small stages share the cluster."""
+"""Keeping all cores busy: independent jobs side by side, and small inputs spread out."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -31,3 +31,11 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run unrelated steps at the same time and return their results in order."""
     return map_concurrently(spark, lambda step: step(), steps)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows just read from too few files, ahead of costly work. Large inputs stay put."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores)

@@ -12,7 +12,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.concurrency import run_concurrently
+from panelcast.concurrency import on_all_cores, run_concurrently
 from panelcast.features import encodings, history, previous_day, profile_store, row
 from panelcast.operators.folds import balanced_folds, with_folds, with_train_folds
 from panelcast.operators.lookup import attach, store_profile
@@ -67,14 +67,14 @@ def fit_features(
     categories = encodings.with_categories(with_folds(train, folds))
     labels = encodings.target_profile(categories, n_folds=n_folds)
     store = store_profile(
-        combine([*past_parts, lag_profile, encodings.frequency_profile(rows), labels]),
+        combine([lag_profile, *past_parts, encodings.frequency_profile(rows), labels]),
         folder,
         timeline=asdict(timeline),
         n_folds=n_folds,
         train_mean=train_mean,
         temperature_median=median,
     )
-    return store, build_features(with_train_folds(rows, folds), store)
+    return store, build_features(with_train_folds(on_all_cores(rows), folds), store)
 
 
 def build_features(rows: DataFrame, store: StoredTable) -> DataFrame:
@@ -107,7 +107,7 @@ def build_features(rows: DataFrame, store: StoredTable) -> DataFrame:
 def request_features(requests: DataFrame, store: StoredTable) -> DataFrame:
     """The features of raw rows to forecast, which may be a stream."""
     unknown = {"demand": F.lit(None).cast("double"), "fold": F.lit(None).cast("int")}
-    return build_features(with_role(requests, TEST_ROLE).withColumns(unknown), store)
+    return build_features(with_role(on_all_cores(requests), TEST_ROLE).withColumns(unknown), store)
 
 
 def feature_names(table: DataFrame, without: Sequence[str] = ()) -> list[str]:

@@ -42,7 +42,7 @@ class FoldModel:
         return self.model.getNumTrees
 
     def importances(self, names: Sequence[str]) -> list[tuple[str, float]]:
-        """Each feature's share of the squared error that the splits remove, highest first."""
+        """Each feature's share of the gain of all splits, highest first and then by name."""
         shares = zip(names, self.model.featureImportances.toArray().tolist(), strict=True)
         return sorted(shares, key=lambda entry: (-entry[1], entry[0]))
 

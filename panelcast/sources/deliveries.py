@@ -22,6 +22,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import on_all_cores
 from panelcast.functions import clock, csv_text
 from panelcast.sources.schemas import HISTORY, MISSING_TOKENS, TEST, TRAIN, Field
 from panelcast.sources.scratch import materialize
@@ -65,12 +66,12 @@ def ingest(deliveries: DataFrame, kinds: Sequence[str], folder: str) -> Ingested
 def parse_lines(
     deliveries: DataFrame, kinds: Sequence[str], keep_headers: bool = False
 ) -> DataFrame:
-    """``LINE_KEY``, ``kind``, ``status``, ``line`` and the typed values, without a shuffle.
+    """``LINE_KEY``, ``kind``, ``status``, ``line`` and the typed values of every line.
 
     The deliveries may be a stream. A header that is kept is never ``ok``.
     """
     columns = _fields_by_name(kinds)
-    files = deliveries.where(F.col("kind").isin(*kinds)).withColumn(
+    files = on_all_cores(deliveries.where(F.col("kind").isin(*kinds))).withColumn(
         "header", csv_text.fields(csv_text.header_line(F.col("csv_text")))
     )
     places = {f"{name}_at": _place(by_kind) for name, by_kind in columns.items()}

@@ -73,6 +73,12 @@ def test_intake_stores_every_line_once_after_a_failure(spark, town_dir, tmp_path
     assert_matches_sql(lines, ingestion_sql.INGEST_HISTORY_CSV, town_dir)
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, town_dir, tmp_path):
+    StoredTable(spark, f"{tmp_path}/pairs").replace(spark.range(1), batch_id=5)
+    with pytest.raises(StreamingQueryException, match="is at batch 5, but its stream at 0"):
+        feed.stream_previous_day_lag(spark, town_dir, str(tmp_path))
+
+
 def test_a_late_reading_revises_the_next_day_across_a_partition_border(spark, tmp_path):
     def pairs_after(number, demands):
         sent_at = feed.START_OF_DAY_ONE
