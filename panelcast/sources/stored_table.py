@@ -15,6 +15,9 @@ from panelcast.sources.versions import find_version, new_version, version_path
 _PARTITION = "part"
 _WHOLE = "0"
 
+# For each partition, the versions that hold its rows.
+_Homes = Mapping[str, list[int]]
+
 
 class StoredTable:
     """A versioned Parquet table, with properties that change together with its rows.
@@ -41,16 +44,13 @@ class StoredTable:
         self, partitions: Iterable[int | str] | None = None, columns: Sequence[str] | None = None
     ) -> DataFrame:
         """The current rows, or only some of their partitions or columns."""
-        schema = StructType.fromJson(self._manifest["schema"])
-        if columns is not None:
-            schema = StructType([schema[name] for name in columns])
         wanted = self._homes if partitions is None else set(map(str, partitions))
-        paths = [
-            f"{version_path(self.folder, number)}/{_PARTITION}={value}"
-            for value in sorted(wanted)
-            for number in self._homes.get(value, [])
-        ]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._scan({value: self._homes.get(value, []) for value in wanted}, columns)
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the current version wrote."""
+        last = self._version.number
+        return self._scan({value: [last] for value, home in self._homes.items() if last in home})
 
     def replace(self, rows: DataFrame, **properties: Any) -> StoredTable:
         """Make these rows and properties the whole table."""
@@ -63,7 +63,7 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, **properties: Any) -> StoredTable:
         """Replace the partitions that these rows fall in, and keep the others."""
 
-        def untouched(written: list[str]) -> Mapping[str, list[int]]:
+        def untouched(written: list[str]) -> _Homes:
             return {value: home for value, home in self._homes.items() if value not in written}
 
         return self._write(rows, self.properties | properties, untouched)
@@ -92,14 +92,22 @@ class StoredTable:
         return self._version.manifest
 
     @property
-    def _homes(self) -> Mapping[str, list[int]]:
+    def _homes(self) -> _Homes:
         return self._manifest["partitions"] if self.exists else {}
 
+    def _scan(self, homes: _Homes, columns: Sequence[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(self._manifest["schema"])
+        if columns is not None:
+            schema = StructType([schema[name] for name in columns])
+        paths = [
+            f"{version_path(self.folder, number)}/{_PARTITION}={value}"
+            for value, numbers in sorted(homes.items())
+            for number in numbers
+        ]
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _write(
-        self,
-        rows: DataFrame,
-        properties: dict[str, Any],
-        kept: Callable[[list[str]], Mapping[str, list[int]]],
+        self, rows: DataFrame, properties: dict[str, Any], kept: Callable[[list[str]], _Homes]
     ) -> StoredTable:
         with new_version(self.spark, self.folder) as version:
             marked = rows.withColumn(_PARTITION, F.expr(self.partition_by))

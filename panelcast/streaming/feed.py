@@ -7,7 +7,6 @@ is ever too late, so there is no watermark, and neither arrival order nor batch
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +23,13 @@ from panelcast.sources.scratch import output_folder
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_stream, read_table
 from panelcast.stores.slot_history import BY_WEEK, SLOT_KEY, latest_per_slot
-from panelcast.streaming.sinks import TableUpdate, appended_to, merged_into, update_tables
+from panelcast.streaming.sinks import (
+    TableUpdate,
+    appended_to,
+    merged_into,
+    update_tables,
+    update_tables_without_repeats,
+)
 
 START_OF_DAY_ONE = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -43,10 +48,10 @@ def stream_location_hour_profile(
     profile = StoredTable(spark, f"{folder}/profile", "hour div 6")
     update = merged_into(
         profile,
-        lambda batch: batch.groupBy(*LOCATION_HOUR.keys).agg(*_DEMAND.summarise()),
+        lambda batch: with_keys(batch).groupBy(*LOCATION_HOUR.keys).agg(*_DEMAND.summarise()),
         lambda rows: rows.groupBy(*LOCATION_HOUR.keys).agg(*_DEMAND.merge()),
     )
-    update_tables(distinct_messages(read_stream(spark, data_dir, FEED)), folder, update)
+    follow_messages(read_stream(spark, data_dir, FEED), folder, update)
     return profile.read().select(
         *LOCATION_HOUR.keys,
         _DEMAND.statistic("cnt").alias("n_values"),
@@ -72,15 +77,16 @@ def stream_area_hourly_demand(
         "n_late": F.count_if(late),
         "demand_sum": F.sum(F.when(~late, F.col("demand"))),
     }
-    update_tables(
-        distinct_messages(read_stream(spark, data_dir, FEED)),
+    counted = [total.alias(name) for name, total in totals.items()]
+    follow_messages(
+        read_stream(spark, data_dir, FEED),
         folder,
         merged_into(
             hourly,
-            lambda batch: batch.groupBy(*key).agg(*(v.alias(name) for name, v in totals.items())),
+            lambda batch: with_keys(batch).groupBy(*key).agg(*counted),
             lambda rows: rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in totals)),
         ),
-        appended_to(late_messages, lambda batch: batch.where(late).select(*FEED.names)),
+        appended_to(late_messages, lambda batch: with_keys(batch).where(late).select(*FEED.names)),
     )
     mean = F.try_divide("demand_sum", "n_on_time").alias("mean_demand")
     return hourly.read().select(*key, "n_on_time", "n_late", mean)
@@ -94,15 +100,16 @@ def stream_previous_day_lag(
     pairs = StoredTable(spark, f"{folder}/pairs", BY_WEEK)
     columns = [*SLOT_KEY, "sent_at", "message_id", "demand"]
 
-    def revise(batch: DataFrame, **properties: Any) -> None:
+    def revise(batch: DataFrame, batch_id: int) -> None:
         if not pairs.exists:
-            pairs.replace(with_previous_demand(latest_per_slot(batch)), **properties)
+            pairs.replace(with_previous_demand(latest_per_slot(batch)), batch_id=batch_id)
             return
+        # A reading changes its own row and the next day's. Each week needs the day before it.
         next_days = batch.withColumn("day_no", F.col("day_no").cast("bigint") + 1)
         weeks = pairs.partitions_of(batch.union(next_days))
         known = pairs.read(weeks | {week - 1 for week in weeks}, columns)
         revised = with_previous_demand(latest_per_slot(known.unionByName(batch)))
-        pairs.replace_partitions(revised.where(F.expr(BY_WEEK).isin(*weeks)), **properties)
+        pairs.replace_partitions(revised.where(F.expr(BY_WEEK).isin(*weeks)), batch_id=batch_id)
 
     messages = usable_readings(read_stream(spark, data_dir, FEED)).select(*columns)
     update_tables(messages, folder, TableUpdate(pairs, revise))
@@ -137,7 +144,7 @@ def stream_forecast_accuracy(
         return rows.groupBy("day_no").agg(*_DEMAND.merge(), *sums)
 
     later = read_stream(spark, data_dir, FEED).where(F.col("day_no") > timeline.cutoff_day)
-    update_tables(distinct_messages(later), folder, merged_into(scores, summarise, resolve))
+    follow_messages(later, folder, merged_into(scores, summarise, resolve))
     n_scored = _DEMAND.statistic("cnt")
     return scores.read().select(
         "day_no",
@@ -148,9 +155,11 @@ def stream_forecast_accuracy(
     )
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """The usable messages with their coarser keys; those equal in all columns come only once."""
-    return with_keys(usable_readings(feed).select(*FEED.names).dropDuplicates())
+def follow_messages(feed: DataFrame, folder: str, *updates: TableUpdate) -> None:
+    """Apply each usable message once. A repeat is sought among those sent on the same day."""
+    day_sent = f"unix_seconds(sent_at) div {timedelta(days=1) // timedelta(seconds=1)}"
+    messages = usable_readings(feed).select(*FEED.names)
+    update_tables_without_repeats(messages, folder, day_sent, *updates)
 
 
 def is_late(day_one: datetime, deadline: timedelta) -> Column:
