@@ -1,7 +1,8 @@
-"""Keeping all cores busy: independent jobs side by side, and small inputs spread out."""
+"""Keeping all cores busy: independent jobs side by side, and tasks of a fitting size."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -39,3 +40,10 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores)
+
+
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: tuple[int, int]) -> int:
+    """One task per core, as far as that leaves each between the fewest and the most rows."""
+    fewest, most = rows_per_task
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(max(1, n_rows / most, min(n_rows / fewest, cores)))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from panelcast.concurrency import on_all_cores, run_concurrently
 from panelcast.features import encodings, history, previous_day, profile_store, row
-from panelcast.operators.folds import balanced_folds, with_folds, with_train_folds
+from panelcast.operators.folds import balanced_folds, fold_if_train, with_folds
+from panelcast.operators.levels import LOCATION, PROFILE_KEY, Statistic, spread
 from panelcast.operators.lookup import attach, store_profile
 from panelcast.operators.profiles import combine
 from panelcast.operators.quantiles import exact_median
@@ -52,7 +53,7 @@ def fit_features(
     """Fit every statistic, and return their store and the feature table of train and test.
 
     ``past`` is the history's readings, or a store of its profiles.
-    History, lag day, frequencies and label encodings are put side by side before they are stored,
+    History, lag day, frequencies, encodings and folds are put side by side before they are stored,
     so the rows are joined once per level and not once per level and family.
     """
     rows = stack_roles(train, test)
@@ -66,25 +67,27 @@ def fit_features(
     )
     categories = encodings.with_categories(with_folds(train, folds))
     labels = encodings.target_profile(categories, n_folds=n_folds)
+    dealt = spread(folds, [LOCATION]).select(*PROFILE_KEY, "fold")
     store = store_profile(
-        combine([lag_profile, *past_parts, encodings.frequency_profile(rows), labels]),
+        combine([lag_profile, *past_parts, encodings.frequency_profile(rows), labels, dealt]),
         folder,
         timeline=asdict(timeline),
         n_folds=n_folds,
         train_mean=train_mean,
         temperature_median=median,
     )
-    return store, build_features(with_train_folds(on_all_cores(rows), folds), store)
+    return store, build_features(rows, store)
 
 
 def build_features(rows: DataFrame, store: StoredTable) -> DataFrame:
-    """``NON_FEATURES`` and the features of stacked rows with folds, from the store alone."""
+    """``NON_FEATURES`` and the features of stacked rows, from the store alone."""
     fitted = store.properties
     statistics = (
         history.STATISTICS
         | previous_day.STATISTICS
         | encodings.FREQUENCIES
         | encodings.target_statistics(n_folds=fitted["n_folds"])
+        | {"fold": Statistic(LOCATION, "fold")}
     )
     formulas = (
         row.time_features()
@@ -98,16 +101,16 @@ def build_features(rows: DataFrame, store: StoredTable) -> DataFrame:
     )
     as_they_are = ["day_no", "lanes", "temperature", *row.category_codes(), *history.LOOKED_UP]
 
-    rows = row.fill_missing(rows, "temperature", fitted["temperature_median"])
+    rows = row.fill_missing(on_all_cores(rows), "temperature", fitted["temperature_median"])
     rows = attach(encodings.with_categories(rows), store, statistics)
+    rows = rows.withColumn("fold", fold_if_train())
     rows = with_constant(rows, "train_mean", fitted["train_mean"]).withColumns(formulas)
     return rows.selectExpr(*NON_FEATURES, *sorted([*as_they_are, *formulas]))
 
 
 def request_features(requests: DataFrame, store: StoredTable) -> DataFrame:
     """The features of raw rows to forecast, which may be a stream."""
-    unknown = {"demand": F.lit(None).cast("double"), "fold": F.lit(None).cast("int")}
-    return build_features(with_role(on_all_cores(requests), TEST_ROLE).withColumns(unknown), store)
+    return build_features(with_constant(with_role(requests, TEST_ROLE), "demand", None), store)
 
 
 def feature_names(table: DataFrame, without: Sequence[str] = ()) -> list[str]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import product
@@ -11,17 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.concurrency import map_concurrently
+from panelcast.concurrency import map_concurrently, task_count
 from panelcast.features.table import NON_FEATURES, feature_names
 from panelcast.models.boosting import FoldModel, TrainingSet, feature_vector, fit_without_fold
 from panelcast.operators.folds import own_fold_or_mean
 from panelcast.settings import ForecastSettings
 from panelcast.sources.scratch import cached, materialize
 
-# Every task sends a histogram per tree node, so tasks should be few and full. Within these bounds
-# there is one per core.
-MIN_ROWS_PER_TASK = 50_000
-MAX_ROWS_PER_TASK = 1_000_000
+# Every task sends a histogram per tree node, so tasks should be few and full.
+_ROWS_PER_TASK = (50_000, 1_000_000)
 
 # The fold models of each booster, by its name.
 Models = Mapping[str, Sequence[FoldModel]]
@@ -63,12 +60,11 @@ def training_set(table: DataFrame) -> Iterator[TrainingSet]:
     fold_sizes = dict(rows.groupBy("fold").count().collect())
     if len(fold_sizes) < 2:
         raise ValueError("cross-fitting needs labelled rows of at least two locations")
-    n_rows, cores = sum(fold_sizes.values()), table.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_rows / MAX_ROWS_PER_TASK, min(n_rows / MIN_ROWS_PER_TASK, cores))
+    n_tasks = task_count(table.sparkSession, sum(fold_sizes.values()), _ROWS_PER_TASK)
     # Row sampling goes by position. Placing the rows by their key makes a fit repeatable, also
     # when a lost partition has to be computed again.
     vectors = (
-        rows.repartition(math.ceil(n_tasks), "role", "row_index")
+        rows.repartition(n_tasks, "role", "row_index")
         .sortWithinPartitions("role", "row_index")
         .select("fold", "demand", feature_vector(feature_names(table)))
     )

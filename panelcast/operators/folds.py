@@ -9,6 +9,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import Dimension, left_join_all
 from panelcast.operators.rows import TRAIN_ROLE
 from panelcast.settings import N_FOLDS
 from panelcast.sources.scratch import checkpoint, materialize
@@ -82,13 +83,17 @@ def hashed_folds(rows: DataFrame, group: str = "geohash", n_folds: int = N_FOLDS
 
 def with_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
     """Give each row the fold of its location."""
-    return rows.join(folds.select("geohash", "fold"), "geohash", "left")
+    return left_join_all(rows, [Dimension(folds.select("geohash", "fold"), ["geohash"])])
 
 
 def with_train_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
     """Give the train rows of a stacked table their fold; test rows get null."""
-    on_train = F.when(F.col("role") == TRAIN_ROLE, F.col("fold"))
-    return with_folds(rows, folds).withColumn("fold", on_train)
+    return with_folds(rows, folds).withColumn("fold", fold_if_train())
+
+
+def fold_if_train() -> Column:
+    """A test row is in no fold, even if its location is."""
+    return F.when(F.col("role") == TRAIN_ROLE, F.col("fold"))
 
 
 def own_fold_or_mean(predictions: Mapping[int, Column]) -> Column:

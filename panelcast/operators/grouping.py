@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,25 @@ from panelcast.sources.tables import literal_table
 _LISTED_KEYS = 1000
 
 
-def crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
-    """The keys that have more than ``limit`` rows, as a table of known size; None without any."""
-    crowded = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
-    listed = crowded.orderBy(key).take(_LISTED_KEYS + 1)
+class Census(NamedTuple):
+    """The keys with too many rows as a table of known size, if any, and the others' row count."""
+
+    crowded: DataFrame | None
+    n_ordinary_rows: int
+
+
+def take_census(rows: DataFrame, key: str, limit: int) -> Census:
+    """Find the values of a key, which is never null, that have more than ``limit`` rows."""
+    # All ordinary keys are counted together, under null.
+    if_crowded = F.when(F.col("count") > limit, F.col(key)).alias(key)
+    sizes = rows.groupBy(key).count().groupBy(if_crowded).sum("count")
+    listed = dict(sizes.orderBy(F.asc_nulls_first(key)).take(_LISTED_KEYS + 2))
+    n_ordinary_rows = listed.pop(None, 0)
+    crowded = sizes.select(key).dropna()
     if len(listed) > _LISTED_KEYS:
-        return materialize(crowded, "crowded-keys")
-    return literal_table(rows.sparkSession, listed, crowded.schema) if listed else None
+        return Census(materialize(crowded, "crowded-keys"), n_ordinary_rows)
+    few = literal_table(rows.sparkSession, zip(listed), crowded.schema) if listed else None
+    return Census(few, n_ordinary_rows)
 
 
 def with_parts(rows: DataFrame, limit: int) -> DataFrame:

@@ -8,7 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import map_concurrently
 from panelcast.functions.numeric import first_present_position
+from panelcast.operators.joins import Dimension, left_join_all
 from panelcast.operators.levels import (
     HOUR,
     LARGE_AREA_HOUR,
@@ -38,25 +40,26 @@ def store_profile(profile: DataFrame, folder: str | None = None, **properties: A
 def attach(rows: DataFrame, store: StoredTable, statistics: Mapping[str, Statistic]) -> DataFrame:
     """Add a column for each named statistic, null where the store lacks the row's key.
 
-    There is one left join per level, and the rows may be a stream. A stored level has a known
-    size, so Spark broadcasts it only while it is small. Beyond that both sides are plain shuffles,
-    which lets adaptive execution split the partition of a hot location. Levels with few columns
-    go first and bounded ones last, which keeps the shuffled rows narrow. A level travels as one
+    There is one left join per level, and the rows may be a stream. Levels with few columns go
+    first and bounded ones last, which keeps the shuffled rows narrow. A level travels as one
     struct, which the later joins copy in one piece.
     """
     by_level: dict[Level, dict[str, Statistic]] = {}
     for column, statistic in statistics.items():
         by_level.setdefault(statistic.level, {})[column] = statistic
-
     rows = with_keys(rows)
     types = dict(rows.dtypes)
-    for level in sorted(by_level, key=lambda level: (level.bounded, len(by_level[level]))):
+
+    def dimension(level: Level) -> Dimension:
         names = dict.fromkeys(statistic.name for statistic in by_level[level].values())
         stored = store.read([level.name], ["geo_key", "time_key", *names])
         packed = f"struct({', '.join(by_level[level])}) AS at_{level.name}"
         table = keyed_like(stored, level, by_level[level], types).selectExpr(*level.keys, packed)
-        rows = rows.join(F.broadcast(table) if level.bounded else table, level.keys, "left")
-    return rows.selectExpr(*types, *(f"at_{level.name}.*" for level in by_level))
+        return Dimension(table, level.keys, level.bounded)
+
+    in_order = sorted(by_level, key=lambda level: (level.bounded, len(by_level[level])))
+    joined = left_join_all(rows, map_concurrently(rows.sparkSession, dimension, in_order))
+    return joined.selectExpr(*types, *(f"at_{level.name}.*" for level in by_level))
 
 
 def level_means(

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.grouping import collect_groups, crowded_keys, with_parts
+from panelcast.concurrency import task_count
+from panelcast.operators.grouping import collect_groups, take_census, with_parts
 from panelcast.operators.levels import (
     PROFILE_KEY,
     Level,
@@ -31,6 +32,9 @@ from panelcast.sources.scratch import materialize
 
 QUANTILES = {"q25": 0.25, "med": 0.5, "q75": 0.75, "q90": 0.9}
 
+# Readings are small but costly to collect, so their tasks are sized by rows and not by bytes.
+_ROWS_PER_TASK = (25_000, 1_000_000)
+
 _DAILY = {"daily_cnt": F.count, "daily_mean": F.avg, "daily_std": F.stddev_samp}
 
 # Spark's skewness is the population form; this is the bias-corrected sample form.
@@ -153,9 +157,12 @@ def _from_values(
     rows = measured.select(*finest, *(each.measure for each in _moments(statistics)))
     rows = rows.where(F.isnotnull(unit))
     values = F.collect_list(_measure("")).alias("values")
+    crowded, n_ordinary_rows = take_census(rows, unit, limit)
 
     def in_place(rows: DataFrame) -> DataFrame:
-        cells = collect_groups(rows.repartition(unit), finest, values, *_summaries(statistics))
+        n_tasks = task_count(rows.sparkSession, n_ordinary_rows, _ROWS_PER_TASK)
+        placed = rows.repartition(n_tasks, unit)
+        cells = collect_groups(placed, finest, values, *_summaries(statistics))
         groups = spread(cells, levels)
         if len(levels) > 1:
             joined = F.flatten(F.collect_list("values")).alias("values")
@@ -170,7 +177,6 @@ def _from_values(
         groups = pieces.groupBy(*PROFILE_KEY).agg(*_merged(statistics))
         return _described(groups.join(found, list(PROFILE_KEY), "left"), statistics)
 
-    crowded = crowded_keys(rows, unit, limit)
     if crowded is None:
         return in_place(rows)
     ordinary = in_place(rows.join(crowded, unit, "left_anti"))

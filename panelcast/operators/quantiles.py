@@ -49,13 +49,15 @@ def quantiles_of_pieces(
             "*", f"array_distinct(array({ranks})) AS ranks", "0L AS n_below", "n_sorted AS n_within"
         )
     )
+    # Written down, the ranges have a known small size and travel to the pieces.
+    ranges = materialize(ranges, "value-ranges")
     too_wide = (F.col("n_within") > limit) & (F.col("low") < F.col("high"))
-    while True:
+    while not ranges.where(too_wide).isEmpty():
         narrower = _split_ranges(pieces, ranges.where(too_wide), keys)
         ranges = materialize(ranges.where(~too_wide).unionByName(narrower), "value-ranges")
-        if ranges.where(too_wide).isEmpty():
-            found = _values_by_rank(pieces, ranges, keys)
-            return found.withColumns(_interpolated(quantiles)).drop("by_rank", "n_sorted")
+
+    found = _values_by_rank(pieces, ranges, keys)
+    return found.withColumns(_interpolated(quantiles)).drop("by_rank", "n_sorted")
 
 
 def exact_median(rows: DataFrame, value: str) -> float | None:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.operators.lookup import fit_lookup, look_up
-from panelcast.plans import features, profiles
+from panelcast.operators.levels import LOCATION
+from panelcast.operators.lookup import FALLBACK_LEVELS, fit_lookup, look_up
+from panelcast.plans import features, features_sql, profiles
 from panelcast.sources.scratch import materialize
-from tests.support import executed_plan, spark_settings
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, spark_settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -37,27 +39,48 @@ def test_a_job_shuffles_no_more_than_it_must(spark, town_dir, job, n_shuffles):
 
 def test_only_levels_of_fixed_size_are_broadcast_unchecked(spark, town_dir):
     with spark_settings(spark, NOTHING_IS_SMALL):
-        plan = executed_plan(features.feature_table_build(spark, town_dir))
+        table = features.feature_table_build(spark, town_dir)
+        plan = executed_plan(table)
+        assert_matches_sql(table, features_sql.FEATURE_TABLE_BUILD, town_dir)
 
     broadcast_keys = set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan))
     assert broadcast_keys == {"hour", "time_slot", "period", "road_type_enc", "weather_enc"}
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
-def test_every_join_of_a_lookup_splits_a_hot_location(spark):
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """Readings of which a third share one location and one clock."""
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr(
+        "id AS row_index",
         "if(id % 3 = 0, 'u10b00', substring(md5(string(id % 500)), 1, 6)) AS geohash",
         "'2:15' AS clock",
         "rand(1) AS demand",
     )
-    rows = materialize(rows, "skewed")
-    store = fit_lookup(rows)
+    return materialize(rows, "skewed")
+
+
+def test_a_hot_location_is_salted_long_before_spark_would_split_it(spark, skewed):
+    store = fit_lookup(skewed.where("geohash > '4'"), [LOCATION])
+    expected = look_up(skewed, store, [LOCATION]).toArrow()
+
+    with spark_settings(spark, NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"}):
+        salted = look_up(skewed, store, [LOCATION]).withColumn("task", F.spark_partition_id())
+        actual = salted.toArrow()
+
+    assert_same_rows(actual.drop_columns("task"), expected)
+    assert actual["task"].to_pandas().value_counts(normalize=True).max() < 0.2
+
+
+def test_what_a_second_key_leaves_of_a_hot_location_is_split_by_spark(spark, skewed):
+    levels = [level for level in FALLBACK_LEVELS if len(level.keys) == 2]
+    store = fit_lookup(skewed, levels)
     scaled_down = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with spark_settings(spark, NOTHING_IS_SMALL | scaled_down):
-        plan = executed_plan(look_up(rows, store).selectExpr("sum(forecast - demand)"))
+        plan = executed_plan(look_up(skewed, store, levels).selectExpr("sum(forecast - demand)"))
 
-    assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") == 5
+    assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") == 4

@@ -60,8 +60,14 @@ def test_crowded_locations_get_the_same_profile_at_every_level(spark, town_dir):
 
 def test_very_many_crowded_keys_are_all_found(spark):
     rows = spark.range(9001).selectExpr("id div 3 AS key")
-    assert grouping.crowded_keys(rows, "key", 2).count() == 3000
-    assert grouping.crowded_keys(rows, "key", 3) is None
+    crowded, n_ordinary_rows = grouping.take_census(rows, "key", 2)
+    assert (crowded.count(), n_ordinary_rows) == (3000, 1)
+    assert grouping.take_census(rows, "key", 3) == (None, 9001)
+
+
+def test_equal_rows_are_still_split_into_small_parts(spark):
+    rows = spark.range(0, 1000, numPartitions=2).selectExpr("'a' AS key", "0D AS value")
+    assert max(n for _, n in grouping.with_parts(rows, 64).groupBy("part").count().collect()) == 64
 
 
 def test_quantiles_do_not_depend_on_how_values_are_split_into_pieces(spark):
