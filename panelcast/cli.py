@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from panelcast.jobs import all_jobs, options_of, purpose_of
 from panelcast.models.forecaster import load_forecaster, train_forecaster
 from panelcast.plans.inputs import read_inputs
-from panelcast.settings import DEFAULT_TIMELINE, PRESETS, ForecastSettings, Timeline
+from panelcast.settings import DEFAULT_TIMELINE, PRESETS, ForecastSettings, SettingsError, Timeline
 from panelcast.sources.forecast_files import write_forecasts
 from panelcast.sources.schemas import TEST
 from panelcast.sources.tables import InputError, read_table
@@ -29,15 +29,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("panelcast").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (InputError, FileNotFoundError) as error:
+    except (InputError, SettingsError, FileNotFoundError) as error:
         print(f"panelcast: {error}", file=sys.stderr)
         return 1
     return 0
 
 
 def _list(options: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name}: {purpose_of(job)}")
+    sys.stdout.write("".join(f"{name}: {purpose_of(job)}\n" for name, job in all_jobs().items()))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -50,7 +49,7 @@ def _run(options: argparse.Namespace) -> None:
     }
     for name, flag in (("output_dir", "--output"), ("profile_dir", "--profiles")):
         if offered[name] and name not in options_of(job):
-            raise InputError(f"{options.job} takes no {flag}")
+            raise SettingsError(f"{options.job} takes no {flag}")
     taken = {name: value for name, value in offered.items() if name in options_of(job)}
     result = job(_session(), options.input, **taken)
     if options.result:

@@ -52,7 +52,6 @@ def fit_features(
 ) -> tuple[StoredTable, DataFrame]:
     """Fit every statistic, and return their store and the feature table of train and test.
 
-    ``past`` is the history's readings, or a store of its profiles.
     History, lag day, frequencies, encodings and folds are put side by side before they are stored,
     so the rows are joined once per level and not once per level and family.
     """
@@ -113,9 +112,9 @@ def request_features(requests: DataFrame, store: StoredTable) -> DataFrame:
     return build_features(with_constant(with_role(requests, TEST_ROLE), "demand", None), store)
 
 
-def feature_names(table: DataFrame, without: Sequence[str] = ()) -> list[str]:
+def feature_names(table: DataFrame) -> list[str]:
     """The features of a table in matrix order, which is by name."""
-    return sorted(set(table.columns) - {*NON_FEATURES, *without})
+    return sorted(set(table.columns) - set(NON_FEATURES))
 
 
 def pack_features(names: Sequence[str], dtype: str = "float") -> Column:

@@ -23,6 +23,7 @@ from panelcast.operators.levels import (
     with_keys,
 )
 from panelcast.operators.profiles import build_profile, keyed_like
+from panelcast.settings import SettingsError
 from panelcast.sources.scratch import scratch_path
 from panelcast.sources.stored_table import StoredTable
 
@@ -81,10 +82,16 @@ def fit_lookup(
     return store_profile(profile, folder, **properties)
 
 
-def fit_lookup_once(readings: DataFrame, folder: str, **properties: Any) -> StoredTable:
-    """The lookup that a folder holds; it is fitted only if there is none yet."""
+def fit_lookup_once(
+    readings: DataFrame, folder: str, last_day: int, **properties: Any
+) -> StoredTable:
+    """A folder's lookup, fitted if there is none; its readings end on ``last_day``."""
     store = StoredTable(readings.sparkSession, folder)
-    return store if store.exists else fit_lookup(readings, folder=folder, **properties)
+    if not store.exists:
+        return fit_lookup(readings, folder=folder, last_day=last_day, **properties)
+    if store.properties["last_day"] != last_day:
+        raise SettingsError(f"{folder} ends on day {store.properties['last_day']}, not {last_day}")
+    return store
 
 
 def look_up(

@@ -2,8 +2,8 @@
 
 A statistic is named ``<kind>`` if it covers all readings and ``<window>_<kind>`` if it covers a
 window of them, as in ``recent_mean``. The kinds are ``cnt``, ``mean``, ``std``, ``min`` and
-``max``; over all readings there are also ``skew`` and the exact ``QUANTILES``. The window
-``daily`` is built in and describes a group's daily means instead of its readings.
+``max``; over all readings there are also ``skew`` and the exact ``QUANTILES``. ``daily_cnt``,
+``daily_mean`` and ``daily_std`` describe a group's daily means instead of its readings.
 """
 
 from __future__ import annotations
@@ -126,9 +126,8 @@ def nested_moments(
     The readings are aggregated once. A parent has few children: the small areas of a large one,
     or the slots of an hour.
     """
-    groups = with_keys(readings).groupBy(*level.keys).agg(*own.summarise())
-    keyed = with_keys(groups.dropna(subset=level.keys))
-    return keyed.select("*", *own.merge_within(parent.keys, into=around))
+    groups = with_keys(with_keys(readings).groupBy(*level.keys).agg(*own.summarise()))
+    return groups.select("*", *own.merge_within(parent.keys, into=around)).dropna(subset=level.keys)
 
 
 def _from_moments(measured: DataFrame, statistics: list[Statistic]) -> DataFrame:

@@ -9,6 +9,10 @@ DAYS_PER_WEEK = 7
 N_FOLDS = 5
 
 
+class SettingsError(ValueError):
+    """Settings contradict each other, or the stored work that they are to carry on."""
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Which days play which part in the forecast of one day.
@@ -58,7 +62,7 @@ class Booster:
 
     def __post_init__(self) -> None:
         if self.patience is not None and not 0 < self.patience < self.max_rounds:
-            raise ValueError("patience must be positive and below max_rounds")
+            raise SettingsError("patience must be positive and below max_rounds")
 
 
 def _default_boosters() -> dict[str, Booster]:
@@ -92,9 +96,9 @@ class ForecastSettings:
 
     def __post_init__(self) -> None:
         if self.n_folds < 2:
-            raise ValueError("cross-fitting needs at least two folds")
+            raise SettingsError("cross-fitting needs at least two folds")
         if not self.refit_weights.keys() <= self.boosters.keys():
-            raise ValueError("refit_weights must name some of the boosters")
+            raise SettingsError("refit_weights must name some of the boosters")
 
     def with_budget(self, **changes: float | None) -> ForecastSettings:
         """These settings with the same ``Booster`` fields changed in every model."""
@@ -111,10 +115,10 @@ DEFAULT_TIMELINE = Timeline()
 # Thousands of small steps. MLlib runs one Spark job per tree level, so this takes many hours.
 THOROUGH = ForecastSettings()
 
-# Nearly all of the accuracy in minutes.
+# A closer fit that still trains in minutes.
 STANDARD = THOROUGH.with_budget(max_rounds=80, patience=20, max_depth=5, learning_rate=0.25)
 
-# A few large steps, for trying things out. The ready-made jobs use this unless told otherwise.
+# A few large steps. The ready-made jobs use this unless told otherwise.
 QUICK = THOROUGH.with_budget(max_rounds=5, patience=2, max_depth=5, learning_rate=0.6)
 
 PRESETS = {"quick": QUICK, "standard": STANDARD, "thorough": THOROUGH}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.levels import LOCATION_HOUR, with_keys
 from panelcast.operators.moments import Moments
-from panelcast.settings import DEFAULT_TIMELINE
+from panelcast.settings import DEFAULT_TIMELINE, SettingsError
 from panelcast.sources.stored_table import StoredTable
 
 _DEMAND = Moments("demand")
@@ -27,7 +27,7 @@ class RollingProfile:
         self.table = StoredTable(spark, folder)
         self.recent_days = self.table.properties.get("recent_days", recent_days)
         if self.recent_days != recent_days:
-            raise ValueError(f"{folder} keeps {self.recent_days} recent days, not {recent_days}")
+            raise SettingsError(f"{folder} keeps {self.recent_days} recent days, not {recent_days}")
 
     @property
     def cutoff_day(self) -> int | None:

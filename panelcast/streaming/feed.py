@@ -36,6 +36,8 @@ START_OF_DAY_ONE = datetime(2024, 1, 1, tzinfo=UTC)
 # A reading sent later than this after the start of its hour misses the next day's forecast.
 DEADLINE = timedelta(hours=24)
 
+_BY_DAY_SENT = "unix_seconds(sent_at) div (24 * 60 * 60)"
+_MICROS_PER_HOUR = 60 * 60 * 10**6
 _DEMAND = Moments("demand")
 
 
@@ -126,7 +128,7 @@ def stream_forecast_accuracy(
     """Score the history lookup, frozen at the cut-off, against each later day's messages."""
     folder = output_folder(spark, output_dir, "live-accuracy")
     past = history_until(read_table(spark, data_dir, HISTORY), timeline)
-    lookup = fit_lookup_once(past, f"{folder}/lookup", cutoff_day=timeline.cutoff_day)
+    lookup = fit_lookup_once(past, f"{folder}/lookup", timeline.cutoff_day)
     scores = StoredTable(spark, f"{folder}/scores")
 
     def summarise(batch: DataFrame) -> DataFrame:
@@ -157,16 +159,15 @@ def stream_forecast_accuracy(
 
 def follow_messages(feed: DataFrame, folder: str, *updates: TableUpdate) -> None:
     """Apply each usable message once. A repeat is sought among those sent on the same day."""
-    day_sent = f"unix_seconds(sent_at) div {timedelta(days=1) // timedelta(seconds=1)}"
     messages = usable_readings(feed).select(*FEED.names)
-    update_tables_without_repeats(messages, folder, day_sent, *updates)
+    update_tables_without_repeats(messages, folder, _BY_DAY_SENT, *updates)
 
 
 def is_late(day_one: datetime, deadline: timedelta) -> Column:
     """Whether a message was sent more than ``deadline`` after the start of the hour it reports."""
     hours = (F.col("day_no").cast("decimal(10)") - 1) * HOURS_PER_DAY + F.col("hour")
     overdue = F.unix_micros("sent_at") - F.unix_micros(F.lit(day_one + deadline))
-    return overdue > hours * (timedelta(hours=1) // timedelta(microseconds=1))
+    return overdue > hours * _MICROS_PER_HOUR
 
 
 def with_previous_demand(slots: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from panelcast.models.boosting import best_round, fit_without_fold
 from panelcast.models.cross_fit import cross_fit, predict, training_set
-from panelcast.models.resumable import ResumableCrossFit, SettingsChanged
-from panelcast.settings import Booster
+from panelcast.models.resumable import ResumableCrossFit
+from panelcast.settings import Booster, SettingsError
 from panelcast.sources.scratch import materialize
 from tests.support import TINY, r2_of, rows_of
 
@@ -97,7 +97,7 @@ def test_a_resumed_cross_fit_does_only_what_is_missing(spark, table, tmp_path):
     assert rows_of(second.predictions().where("attempt = 1")) == kept
     at_once = cross_fit(table, FULL).predictions.where("role = 'train'").select("row_index", "full")
     assert rows_of(second.predictions().select("row_index", "prediction")) == rows_of(at_once)
-    with pytest.raises(SettingsChanged):
+    with pytest.raises(SettingsError):
         ResumableCrossFit(spark, str(tmp_path), replace(FULL, n_folds=4), "full")
-    with pytest.raises(SettingsChanged):
+    with pytest.raises(SettingsError):
         ResumableCrossFit(spark, str(tmp_path), FULL.with_budget(seed=1), "full")

@@ -29,6 +29,11 @@ def test_an_absent_input_is_explained_in_one_line(spark, tmp_path, capsys):
     assert "holds none of demand_history.parquet" in capsys.readouterr().err
 
 
+def test_contradictory_settings_are_explained_in_one_line(town_dir, capsys):
+    assert main(["run", "model_scoreboard", "--input", town_dir, "--patience", "99"]) == 1
+    assert "patience must be positive and below max_rounds" in capsys.readouterr().err
+
+
 def test_a_trained_ensemble_scores_a_csv_file_without_the_other_inputs(spark, town_dir, tmp_path):
     model, output = f"{tmp_path}/model", f"{tmp_path}/output"
     requests = [row for row in town.tables()["demand_test"] if "\n" not in row[3]]

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from panelcast.jobs import all_jobs
 from panelcast.plans import ingestion_sql
+from panelcast.settings import SettingsError
 from panelcast.sources import files
 from panelcast.sources.deliveries import IngestedLines
 from panelcast.sources.stored_table import StoredTable
@@ -79,6 +80,12 @@ def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, town_di
         feed.stream_previous_day_lag(spark, town_dir, str(tmp_path))
 
 
+def test_a_stream_cannot_be_resumed_with_another_cut_off(spark, town_dir, tmp_path):
+    StoredTable(spark, f"{tmp_path}/lookup").replace(spark.range(1), last_day=40)
+    with pytest.raises(SettingsError, match="ends on day 40, not 47"):
+        feed.stream_forecast_accuracy(spark, town_dir, str(tmp_path))
+
+
 def test_a_late_reading_revises_the_next_day_across_a_partition_border(spark, tmp_path):
     def pairs_after(number, demands):
         sent_at = feed.START_OF_DAY_ONE
