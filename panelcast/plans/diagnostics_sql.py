@@ -1,6 +1,11 @@
 """The diagnostic reports, restated as DuckDB SQL."""
 
-from panelcast.plans.features_sql import FEATURE_VALUES
+from panelcast.plans.features_sql import (
+    FEATURE_VALUES,
+    HISTORY_CONTRAST_FEATURES,
+    PREVIOUS_DAY_FEATURES,
+    TARGET_MEANS,
+)
 from panelcast.plans.profiles_sql import DAILY_STABILITY
 from panelcast.plans.shared_sql import FOLDS, READINGS, ROWS, looked_up, r2, rmse
 
@@ -57,6 +62,54 @@ dealt AS MATERIALIZED (
     for level, key in _PLACE_KEYS.items()
 )
 
+
+def _audited(guard: str, features: str, column: str, table: str, altered: str, guarded: str) -> str:
+    """Count the rows whose feature moves when some demand of an input table is mirrored."""
+    mirrored = f"(SELECT * REPLACE (if({altered}, 1 - demand, demand) AS demand) FROM {table})"
+    return f"""
+    SELECT '{guard}' AS guard, count(*) FILTER (guarded) AS n_guarded,
+        count(*) FILTER (changed AND guarded) AS guarded_changed,
+        count(*) FILTER (changed AND NOT guarded) AS other_changed
+    FROM (
+        SELECT ({guarded}) IS TRUE AS guarded, abs(a.{column} - b.{column}) > 1e-9
+            OR (a.{column} IS NULL) <> (b.{column} IS NULL) AS changed
+        FROM stacked JOIN ({features}) a USING (role, row_index)
+        JOIN ({features.replace(table, mirrored)}) b USING (role, row_index)
+    )"""
+
+
+_IN_FIRST_FOLD = "geohash IN (FROM first_fold)"
+_AUDITS = (
+    _audited(
+        "history_cutoff",
+        HISTORY_CONTRAST_FEATURES,
+        "h_lookup",
+        "demand_history",
+        altered="day_no > 47",
+        guarded="true",
+    ),
+    _audited(
+        "lag_mask",
+        PREVIOUS_DAY_FEATURES,
+        "lag48_lookup",
+        "demand_train",
+        altered="day_no = 48",
+        guarded="role = 'train' AND day_no = 48",
+    ),
+    _audited(
+        "out_of_fold",
+        TARGET_MEANS,
+        "hour_te",
+        "demand_train",
+        altered=_IN_FIRST_FOLD,
+        guarded=f"a.fold = 0 AND hour IN (SELECT hour FROM train WHERE NOT {_IN_FIRST_FOLD})",
+    ),
+)
+
+LEAKAGE_AUDIT = f"""
+WITH RECURSIVE {ROWS}, {FOLDS}, first_fold AS (SELECT geohash FROM folds WHERE fold = 0)
+{" UNION ALL ".join(_AUDITS)}"""
+
 TRAIN_TEST_FEATURE_SHIFT = f"""
 SELECT feature, avg((value IS NULL)::INT) FILTER (role = 'train') AS train_missing,
     avg((value IS NULL)::INT) FILTER (role = 'test') AS test_missing,

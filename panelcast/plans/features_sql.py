@@ -103,6 +103,10 @@ SELECT row_index, fold, {_OTHER_FOLDS_MEANS} FROM dealt r"""
 
 TARGET_ENCODING_TEST = f"WITH {ROWS} SELECT row_index, {_TRAIN_MEANS} FROM test r"
 
+TARGET_MEANS = f"""
+SELECT 'train' AS role, * FROM ({TARGET_ENCODING_OUT_OF_FOLD})
+UNION ALL BY NAME SELECT 'test' AS role, * FROM ({TARGET_ENCODING_TEST})"""
+
 TARGET_SPREAD_ENCODING = f"WITH {ROWS} SELECT role, row_index, {_TRAIN_SPREADS} FROM stacked r"
 
 
@@ -207,10 +211,7 @@ JOIN ({SAME_WEEKDAY_FEATURES}) USING (role, row_index)
 JOIN ({STABILITY_SUPPORT_FEATURES}) USING (role, row_index)
 JOIN ({PREVIOUS_DAY_FEATURES}) USING (role, row_index)
 JOIN ({TARGET_SPREAD_ENCODING}) USING (role, row_index)
-JOIN (
-    SELECT 'train' AS role, * FROM ({TARGET_ENCODING_OUT_OF_FOLD})
-    UNION ALL BY NAME SELECT 'test' AS role, * FROM ({TARGET_ENCODING_TEST})
-) USING (role, row_index)"""
+JOIN ({TARGET_MEANS}) USING (role, row_index)"""
 
 FEATURE_VALUES = f"""
 SELECT * FROM (

@@ -65,6 +65,7 @@ def _odd_readings() -> list[tuple]:
         *(("silent", day, "2:15", 0.0) for day in range(35, 48)),
         *(("absent", day, "2:15", missing) for day in (6, 45) for missing in (None, NAN)),
         ("single", 41, "2:15", 1.0),
+        *(("seldom", 30, "noon", 0.9), ("seldom", 31, "1:0", 0.2), ("seldom", 47, "5:0", 0.2)),
         *((BUSY, day, "2:15", 0.9) for day in (None, -1, 0, 2**31 - 1, -(2**31))),
         *[(None, 45, "2:15", 0.3), (BUSY, 45, None, 0.3), (BUSY, 45, "2:15", NAN)] * 2,
         (None, None, None, None),
