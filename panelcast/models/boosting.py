@@ -20,12 +20,20 @@ _LARGEST = "3e38F"
 # MLlib cannot add trees to a model, so one that needs more is fitted again, this much longer.
 _GROWTH = 4
 
+_QUEUED_TASKS_PER_CORE = 5
+
 
 class TrainingSet(NamedTuple):
     """Rows of ``(fold, demand, features)``, and how many there are in each fold that has any."""
 
     rows: DataFrame
     fold_sizes: Mapping[int, int]
+    n_tasks: int
+
+    def fits_at_once(self, at_most: int) -> int:
+        """Enough fits to keep all cores busy, and no more: each caches its own copy of the rows."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(at_most, math.ceil(_QUEUED_TASKS_PER_CORE * cores / self.n_tasks))
 
 
 @dataclass(frozen=True)

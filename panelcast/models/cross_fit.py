@@ -46,7 +46,8 @@ def fit_folds(table: DataFrame, settings: ForecastSettings) -> Models:
             name, fold = task
             return fit_without_fold(training, fold, settings.boosters[name])
 
-        fitted = map_concurrently(table.sparkSession, fit, fits, settings.parallel_fits)
+        at_once = training.fits_at_once(settings.parallel_fits)
+        fitted = map_concurrently(table.sparkSession, fit, fits, at_once)
     models: dict[str, list[FoldModel]] = {name: [] for name in settings.boosters}
     for (name, _), model in zip(fits, fitted, strict=True):
         models[name].append(model)
@@ -69,7 +70,7 @@ def training_set(table: DataFrame) -> Iterator[TrainingSet]:
         .select("fold", "demand", feature_vector(feature_names(table)))
     )
     with cached(vectors):
-        yield TrainingSet(vectors, fold_sizes)
+        yield TrainingSet(vectors, fold_sizes, n_tasks)
 
 
 def predict(table: DataFrame, models: Models, names: Sequence[str] | None = None) -> DataFrame:

@@ -83,7 +83,7 @@ class ForecastSettings:
 
     ``refit_weights`` names the boosters that self-training fits again and their shares in its
     forecast; ``pseudo_share`` is the share of that forecast in the final mix. ``parallel_fits``
-    is how many fold models are trained at the same time.
+    is the most fold models that are trained at the same time.
     """
 
     timeline: Timeline = Timeline()

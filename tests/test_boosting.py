@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.models.boosting import best_round, fit_without_fold
+from panelcast.models.boosting import TrainingSet, best_round, fit_without_fold
 from panelcast.models.cross_fit import cross_fit, predict, training_set
 from panelcast.models.resumable import ResumableCrossFit
 from panelcast.settings import Booster, SettingsError
@@ -42,6 +42,11 @@ def test_the_best_round_is_the_earliest_lowest_before_patience_runs_out(errors,
     assert best_round(errors, patience=2) == expected
 
 
+def test_fits_run_side_by_side_only_while_one_leaves_cores_idle(table):
+    assert TrainingSet(table, {}, n_tasks=1).fits_at_once(at_most=5) == 5
+    assert TrainingSet(table, {}, n_tasks=100_000).fits_at_once(at_most=5) == 1
+
+
 def test_missing_features_are_learnt_from_and_no_row_is_dropped(table):
     models, predictions = cross_fit(table, FULL)
     rows = predictions.toPandas().sort_values("row_index")
