@@ -38,11 +38,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, which appears under its name whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears under its name whole or not at all."""
     file_system, location = _resolve(spark, path)
     draft = location.suffix(".draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):
