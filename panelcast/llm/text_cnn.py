@@ -19,6 +19,12 @@ N_BUCKETS = (1 << 31) - 1
 
 _WINDOWS_AT_ONCE = 4096
 
+# For the first guess at each word: the chance of label 1 without any cause, and how many harmless
+# texts a word is taken to be in besides those seen.
+_UNEXPLAINED = 0.01
+_DOUBT = 2
+_EVIDENCE_ROUNDS = 30
+
 
 @dataclass(frozen=True)
 class CnnSettings:
@@ -32,6 +38,7 @@ class CnnSettings:
     batch_size: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.05
+    label_noise: float = 0.1
     seed: int = 42
 
 
@@ -86,7 +93,10 @@ def fit_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSettin
     for _ in range(settings.n_steps):
         batch = np.concatenate([random.choice(each, settings.batch_size // 2) for each in by_label])
         pooled, windows = map(np.stack, zip(*(model.pool(rows[at]) for at in batch)))
-        errors = (sigmoid(pooled @ model.output + model.output_bias) - labels[batch]) / len(batch)
+        predicted = sigmoid(pooled @ model.output + model.output_bias)
+        # A label 1 that nothing in its text accounts for is believed only in part.
+        believed = labels[batch] * predicted / (predicted + settings.label_noise * (1 - predicted))
+        errors = (predicted - believed) / len(batch)
         at_filters = errors[:, None] * model.output * (pooled > 0)
         inputs = model.embeddings[windows].reshape(len(batch), *model.filters.shape)
         at_words = (at_filters[:, :, None] * model.filters).reshape(windows.size, -1)
@@ -109,21 +119,22 @@ def _untrained(
 ) -> TextCnn:
     """Max pooling sends gradients to few words, so a start from noise finds telling ones slowly.
 
-    Instead the first dimension starts as each word's evidence, and the filters as readers of it.
+    Instead one dimension starts as each word's evidence, which the narrowest filters read.
     """
     buckets, evidence = _evidence(texts, labels, settings.max_embeddings)
-    embeddings = random.normal(0, 0.02, (len(buckets) + 1, settings.n_dimensions))
-    embeddings[1:, 0], embeddings[0] = evidence, 0
+    embeddings = random.normal(0, 0.05, (len(buckets) + 1, settings.n_dimensions))
+    embeddings[1:, 0], embeddings[0] = 2 * evidence, 0
     widths = np.repeat(settings.widths, settings.filters_per_width)
+    reads_evidence = widths == widths.min()
     filters = random.normal(0, 0.1, (len(widths), widths.max(), settings.n_dimensions))
-    filters[:, :, 0] += 1
+    filters[reads_evidence, :, 0] += 1
     filters[np.arange(widths.max()) >= widths[:, None]] = 0
     weights = (
         embeddings,
         filters.reshape(len(widths), -1),
-        -random.uniform(0, 1, len(widths)),
-        np.full(len(widths), 4 / len(widths)),
-        np.array([-2.0]),
+        np.where(reads_evidence, -random.uniform(0, 1, len(widths)), 0.1),
+        np.where(reads_evidence, 8 / settings.filters_per_width, random.normal(0, 0.1, len(widths))),
+        np.array([-3.0]),
     )
     return TextCnn(buckets, *(each.astype(np.float32) for each in weights))
 
@@ -131,16 +142,23 @@ def _untrained(
 def _evidence(
     texts: Sequence[np.ndarray], labels: np.ndarray, at_most: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets found in the most texts, and a cautious log odds ratio for label 1 of each."""
+    """The buckets found in the most texts, and the share of label 1 among the texts of each.
+
+    The share counts as far as the word earns credit for labels, in a noisy OR fitted by
+    expectation maximisation. Words that merely stand beside a telling one earn none.
+    """
     sets = [sorted_distinct(text) for text in texts]
     buckets, n_texts = np.unique(np.concatenate(sets), return_counts=True)
     common = np.sort(np.argsort(-n_texts, kind="stable")[:at_most])
     common = common[n_texts[common] > 1]
-    buckets, n_texts = buckets[common], n_texts[common]
-    in_ones = np.sort(np.concatenate([each for each, label in zip(sets, labels) if label]))
-    n_ones = np.searchsorted(in_ones, buckets, "right") - np.searchsorted(in_ones, buckets)
-
-    # The lower end of Wilson's interval at two standard errors, so that chance counts for little.
-    share = (n_ones + 2 - 2 * np.sqrt(n_ones * (1 - n_ones / n_texts) + 1)) / (n_texts + 4)
-    share, overall = np.maximum(share, labels.mean()), labels.mean()
-    return buckets, np.log(share / (1 - share) * (1 - overall) / overall) / 2
+
+    ones = [np.searchsorted(buckets, each) for each, label in zip(sets, labels) if label]
+    words, owners = np.concatenate(ones), np.repeat(np.arange(len(ones)), list(map(len, ones)))
+    chances = np.zeros(len(buckets))
+    chances[common] = _UNEXPLAINED
+    for _ in range(_EVIDENCE_ROUNDS):
+        missed = (1 - _UNEXPLAINED) * np.exp(np.bincount(owners, np.log1p(-chances)[words]))
+        credit = chances * np.bincount(words, (1 / (1 - missed))[owners], len(buckets))
+        chances = credit / (n_texts + _DOUBT)
+    share = np.bincount(words, minlength=len(buckets)) / (n_texts + _DOUBT)
+    return buckets[common], (share * credit / (credit + _DOUBT))[common]
