@@ -25,6 +25,7 @@ _PATH_BUCKETS, _PATH_SIZE = 1 << 15, 12
 _WORD_BUCKETS, _WORD_SIZE = 1 << 12, 4
 _SHAPE_SIZE = 8
 _STATE_SIZE = 16
+_RATE = 0.02
 
 
 class Bags(NamedTuple):
@@ -162,12 +163,13 @@ def untrained_labeller(random: np.random.Generator, dtype: type = np.float32) ->
 
 
 def fit_labeller(
-    leaves: Leaves, labels: np.ndarray, n_steps: int = 300, batch_pages: int = 24, seed: int = 42
+    leaves: Leaves, labels: np.ndarray, n_steps: int = 500, batch_pages: int = 24, seed: int = 42
 ) -> BlockLabeller:
     """Fit to one label for each block, by backpropagation through whole pages."""
     random = np.random.default_rng(seed)
     model = untrained_labeller(random)
-    optimizer = Adam(vars(model), rate=0.02)
+    # Words are many and mostly rare, so at the full rate they would learn single blocks by heart.
+    optimizer, slowly = Adam(vars(model), _RATE), Adam({"words": model.words}, _RATE / 10)
     # A batch takes as many steps as its longest page has blocks, so like goes with like.
     sizes = np.diff(leaves.bounds)
     by_size = np.argsort(sizes * random.uniform(1, 2, len(sizes)))
@@ -175,9 +177,9 @@ def fit_labeller(
     for step in range(n_steps):
         batch, blocks = leaves.take(batches[random.integers(len(batches))])
         gradients = model.gradients(batch, labels[blocks])
-        optimizer.rate = 0.02 * min(1, 2 - 2 * step / n_steps)
+        optimizer.rate = _RATE * min(1, 2 - 2 * step / n_steps)
         optimizer.step_rows("paths", batch.paths.rows, gradients.pop("paths"))
-        optimizer.step_rows("words", batch.words.rows, gradients.pop("words"))
+        slowly.step_rows("words", batch.words.rows, gradients.pop("words"))
         for name, gradient in gradients.items():
             optimizer.step(name, gradient)
     return model

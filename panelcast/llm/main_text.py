@@ -6,7 +6,7 @@ page that is null or empty, or has no visible text, gives the empty text.
 
 from __future__ import annotations
 
-from itertools import chain, compress
+from itertools import chain, compress, cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,10 @@ def fit_extractor(
     chosen = sample.join(F.broadcast(draws), "draw").dropDuplicates(["draw"])
     parsed = [parse_blocks(html) for _, html in sorted(chosen.collect())]
 
-    layouts = Layouts([b.text for b in chain.from_iterable(parsed) if len(b.text) > 40] or [_FILLER])
-    examples = list(filter(None, map(label_by_landmarks, parsed)))
+    texts = [block.text for block in chain.from_iterable(parsed) if len(block.text) > 40]
+    layouts = Layouts(texts or [_FILLER])
+    # A small sample is repeated, so that the real pages always weigh the same against the layouts.
+    examples = islice(cycle(filter(None, map(label_by_landmarks, parsed))), max_pages)
     blocks, labels = zip(*examples, *(layouts.page() for _ in range(n_layouts)))
     return fit_labeller(Leaves.of(blocks), np.fromiter(chain.from_iterable(labels), np.float32))
 

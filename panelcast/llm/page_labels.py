@@ -49,7 +49,7 @@ _PHRASES = {
 }
 
 # A private-use character, which marks the article's blocks on their way through the parser.
-_MAIN = ""
+_MAIN = "\ue000"
 
 
 def label_by_landmarks(blocks: list[Block]) -> LabelledPage | None:
@@ -106,13 +106,16 @@ class Layouts:
         inserts = (self._advert, self._advert, self._sidebar, self._form, self._share, self._notice)
 
         def paragraph() -> str:
+            if self._chance(0.1):
+                # An article may quote any wording, so words alone must not decide.
+                return shape.format(_MAIN + self._random.choice(sum(_PHRASES.values(), ())))
             link = f" <a>{self._words(3)}</a> {self._words(30)}" if self._chance(0.2) else ""
             return shape.format(_MAIN + self._words(self._random.choice([8, 60, 90])) + link)
 
         def further() -> str:
             if self._chance(0.08 * max(self._name_share, 0.2)):
                 return self._random.choice(inserts)()
-            return self._feature() if self._chance(0.2) else paragraph()
+            return self._feature() if self._chance(0.3) else paragraph()
 
         body = paragraph() + self._several(0, self._random.choice([1, 6, 14]), further)
         return title + self._random.choice([body, self._boxed(body), f"<section>{body}</section>"])
@@ -121,7 +124,7 @@ class Layouts:
         def text(shape: str, at_most: int) -> str:
             return shape.format(_MAIN + self._words(at_most))
 
-        kind = self._random.choice("h2 h2 h3 h4 ul ol blockquote pre table figure".split())
+        kind = self._random.choice("h2 h2 h3 h4 ul ul ul ol blockquote pre table figure".split())
         if kind in ("ul", "ol"):
             inside = self._several(2, 5, lambda: text("<li>{}</li>", 20))
         elif kind == "table":
@@ -209,7 +212,7 @@ class Layouts:
 
     def _words(self, at_most: int) -> str:
         words = self._random.choice(self._texts)
-        count = self._random.randint((at_most + 3) // 4, at_most)
+        count = self._random.randint(1, min(at_most, 4) if self._chance(0.2) else at_most)
         return escape(" ".join(words[-count:] if self._chance(at_most / 30) else words[:count]))
 
     def _several(self, fewest: int, most: int, make: Callable[[], str]) -> str:
