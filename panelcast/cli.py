@@ -19,7 +19,14 @@ from panelcast.sources.schemas import TEST
 from panelcast.sources.tables import InputError, read_table
 
 # The ``Booster`` fields that can be changed for all models at once, with their types.
-_BUDGET = {"max_rounds": int, "patience": int, "max_depth": int, "learning_rate": float}
+_BUDGET = {
+    "max_rounds": int,
+    "patience": int,
+    "max_depth": int,
+    "learning_rate": float,
+    "row_share": float,
+    "feature_share": float,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -87,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     fits = argparse.ArgumentParser(add_help=False)
     fits.add_argument("--forecast-day", type=int, default=DEFAULT_TIMELINE.forecast_day)
     fits.add_argument("--profiles", help="profile store to use in place of the history")
-    fits.add_argument("--preset", choices=PRESETS, default="quick", help="how long to train")
+    fits.add_argument("--preset", choices=PRESETS, default="standard", help="how long to train")
     for name, kind in _BUDGET.items():
         fits.add_argument(f"--{name.replace('_', '-')}", type=kind, help="overrides the preset")
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from fractions import Fraction
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,8 +45,29 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def task_count(spark: SparkSession, n_rows: int, rows_per_task: tuple[int, int]) -> int:
-    """One task per core, as far as that leaves each between the fewest and the most rows."""
+def task_count(n_rows: int, rows_per_task: tuple[int, int], wanted: int) -> int:
+    """The ``wanted`` number of tasks, as far as each has between the fewest and the most rows."""
     fewest, most = rows_per_task
-    cores = spark.sparkContext.defaultParallelism
-    return math.ceil(max(1, n_rows / most, min(n_rows / fewest, cores)))
+    return math.ceil(max(1, n_rows / most, min(n_rows / fewest, wanted)))
+
+
+class SharedBudget:
+    """A limit on the work under way that holds across threads, however their pools are nested."""
+
+    def __init__(self) -> None:
+        self._free = Fraction(1)
+        self._changed = threading.Condition()
+
+    @contextmanager
+    def one_of(self, at_once: int) -> Iterator[None]:
+        """Wait for, and hold, so much of the budget that ``at_once`` such holders use it up."""
+        share = Fraction(1, at_once)
+        with self._changed:
+            self._changed.wait_for(lambda: self._free >= share)
+            self._free -= share
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._free += share
+                self._changed.notify_all()

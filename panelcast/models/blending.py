@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 
 from panelcast.models.joint_moments import Combination, JointMoments
+from panelcast.settings import SettingsError
 
 # The least and greatest weight of each member, and the step of the grid, all in percent.
 WEIGHT_BOUNDS = ((10, 75), (5, 75), (5, 100))
@@ -24,6 +25,12 @@ def weight_grid(step: int = WEIGHT_STEP) -> list[Percents]:
     return [percents for percents in product(*ranges) if sum(percents) == 100]
 
 
+def require_blendable(members: Sequence[str]) -> None:
+    """Refuse a number of models that the grid has no weights for."""
+    if len(members) != len(WEIGHT_BOUNDS):
+        raise SettingsError(f"an ensemble takes {len(WEIGHT_BOUNDS)} boosters, not {len(members)}")
+
+
 def blend_of(members: Sequence[str], percents: Percents) -> Combination:
     """The average of the members with these weights."""
     if len(members) != len(percents):

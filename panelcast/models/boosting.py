@@ -1,27 +1,43 @@
-"""One boosted-tree model, trained by MLlib without one fold and stopped early on that fold."""
+"""One boosted-tree model, trained by MLlib without one fold and stopped early on that fold.
+
+MLlib cannot add trees to a model. So trees are fitted in blocks, each on what the blocks before
+have left unexplained, and joined into one model.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import SharedBudget
 from panelcast.settings import Booster
 
+log = logging.getLogger(__name__)
+
 # Just inside the range of single precision.
 _LARGEST = "3e38F"
 
-# MLlib cannot add trees to a model, so one that needs more is fitted again, this much longer.
-_GROWTH = 4
+# Progress is logged at least this often.
+_MOST_ROUNDS_PER_BLOCK = 200
+
+# MLlib gives a fit's first tree the weight 1. On residuals that would mostly fit noise, so later
+# blocks are scaled down by this much, and their other trees make up for it with a higher rate.
+_LATER_BLOCK_WEIGHT = 0.5
 
 _QUEUED_TASKS_PER_CORE = 5
 
+# All fits of this process take turns here, also those of jobs that run side by side.
+_FITS = SharedBudget()
+
 
 class TrainingSet(NamedTuple):
     """Rows of ``(fold, demand, features)``, and how many there are in each fold that has any."""
@@ -29,11 +45,18 @@ class TrainingSet(NamedTuple):
     rows: DataFrame
     fold_sizes: Mapping[int, int]
     n_tasks: int
+    parallel_fits: int
 
-    def fits_at_once(self, at_most: int) -> int:
+    @property
+    def fits_at_once(self) -> int:
         """Enough fits to keep all cores busy, and no more: each caches its own copy of the rows."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return min(at_most, math.ceil(_QUEUED_TASKS_PER_CORE * cores / self.n_tasks))
+        return min(self.parallel_fits, math.ceil(_QUEUED_TASKS_PER_CORE * cores / self.n_tasks))
+
+
+class _Tree(NamedTuple):
+    java_model: JavaObject
+    weight: float
 
 
 @dataclass(frozen=True)
@@ -65,23 +88,36 @@ def feature_vector(names: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(finite)})")).alias("features")
 
 
-def fit_without_fold(training: TrainingSet, fold: int, booster: Booster) -> FoldModel:
-    """Fit on the other folds, and keep the trees up to the round that does best on this one."""
+def fit_without_fold(
+    training: TrainingSet, fold: int, booster: Booster, name: str = "booster"
+) -> FoldModel:
+    """Fit on the other folds, and keep the trees up to the round that does best on this one.
+
+    Without patience all rounds are kept. An empty fold cannot say when to stop, and gets one block.
+    """
     in_fold = F.col("fold") == fold
     held_out, rest = training.rows.where(in_fold), training.rows.where(~in_fold)
-    n_valid = training.fold_sizes.get(fold, 0)
-    if booster.patience is None or not n_valid:
-        return FoldModel(fold, _regressor(booster, booster.max_rounds).fit(rest))
-
-    rounds = booster.patience
-    while True:
-        rounds = min(rounds * _GROWTH, booster.max_rounds)
-        model = _regressor(booster, rounds).fit(rest)
-        errors = [math.sqrt(mse) for mse in model.evaluateEachIteration(held_out, "squared")]
-        best = best_round(errors, booster.patience)
-        if best + booster.patience <= rounds or rounds == booster.max_rounds:
-            kept = _first_trees(rest.sparkSession, model, best)
-            return FoldModel(fold, kept, n_valid, errors[: best + booster.patience])
+    spark, n_valid = rest.sparkSession, training.fold_sizes.get(fold, 0)
+    per_block = min(2 * (booster.patience or booster.max_rounds), _MOST_ROUNDS_PER_BLOCK)
+    last_round = best = min(per_block if booster.patience else math.inf, booster.max_rounds)
+    trees: list[_Tree] = []
+    errors: list[float] = []
+
+    with _FITS.one_of(training.fits_at_once):
+        while len(trees) < last_round:
+            n_rounds = min(per_block, booster.max_rounds - len(trees))
+            block = _fit_block(_residuals(rest, trees), booster, len(trees), n_rounds)
+            if booster.patience and n_valid:
+                unexplained = _residuals(held_out, trees)
+                squared = _model_of(spark, block).evaluateEachIteration(unexplained, "squared")
+                errors += map(math.sqrt, squared)
+                best = best_round(errors, booster.patience)
+                last_round = min(best + booster.patience, booster.max_rounds)
+                log.info("%s, fold %d, round %d: error %.5f", name, fold, len(errors), errors[-1])
+            trees += block
+
+    log.info("%s, fold %d: kept %d rounds%s", name, fold, best, _r2_remark(held_out, errors[:best]))
+    return FoldModel(fold, _model_of(spark, trees[:best]), n_valid, errors[:last_round])
 
 
 def best_round(errors: Sequence[float], patience: int) -> int:
@@ -95,26 +131,44 @@ def best_round(errors: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def _regressor(booster: Booster, rounds: int) -> GBTRegressor:
-    return GBTRegressor(
-        labelCol="demand",
+def _fit_block(rows: DataFrame, booster: Booster, n_before: int, n_rounds: int) -> list[_Tree]:
+    scale = max(_LATER_BLOCK_WEIGHT, booster.learning_rate) if n_before else 1.0
+    fitted = GBTRegressor(
         lossType="squared",
-        maxIter=rounds,
+        maxIter=n_rounds,
         # MLlib fits each tree to twice the residual.
-        stepSize=booster.learning_rate / 2,
+        stepSize=booster.learning_rate / scale / 2,
         maxDepth=booster.max_depth,
         maxBins=booster.max_bins,
         minInstancesPerNode=booster.min_leaf_rows,
         subsamplingRate=booster.row_share,
         featureSubsetStrategy="all" if booster.feature_share == 1 else str(booster.feature_share),
-        seed=booster.seed,
-    )
-
-
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model as it was after ``count`` rounds. Only the JVM class can be built from trees."""
-    if count == model.getNumTrees:
-        return model
-    build = getattr(spark._jvm, "org.apache.spark.ml.regression.GBTRegressionModel")
-    trees, weights = model._java_obj.trees()[:count], model._java_obj.treeWeights()[:count]
-    return GBTRegressionModel(build(model.uid, trees, weights, model.numFeatures))
+        seed=booster.seed + n_before,
+    ).fit(rows)
+    weights = (scale * weight for weight in fitted.treeWeights)
+    return list(map(_Tree, fitted._java_obj.trees(), weights))
+
+
+def _residuals(rows: DataFrame, trees: Sequence[_Tree]) -> DataFrame:
+    if not trees:
+        return rows.selectExpr("demand AS label", "features")
+    predicted = _model_of(rows.sparkSession, trees).transform(rows)
+    return predicted.selectExpr("demand - prediction AS label", "features")
+
+
+def _model_of(spark: SparkSession, trees: Sequence[_Tree]) -> GBTRegressionModel:
+    """Only the JVM class can be built from trees."""
+    gateway, package = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    models = gateway.new_array(package.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(spark._jvm.double, len(trees))
+    for at, tree in enumerate(trees):
+        models[at], weights[at] = tree
+    joined = package.GBTRegressionModel("boosted", models, weights, models[0].numFeatures())
+    return GBTRegressionModel(joined)
+
+
+def _r2_remark(held_out: DataFrame, errors: Sequence[float]) -> str:
+    if not errors or not log.isEnabledFor(logging.INFO):
+        return ""
+    variance = held_out.agg(F.var_pop("demand")).first()[0]
+    return f", R2 {1 - errors[-1] ** 2 / variance:.4f}" if variance else ""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -13,12 +14,17 @@ from pyspark.sql import functions as F
 from panelcast.concurrency import map_concurrently, task_count
 from panelcast.features.table import NON_FEATURES, feature_names
 from panelcast.models.boosting import FoldModel, TrainingSet, feature_vector, fit_without_fold
+from panelcast.models.finished_fits import FinishedFits
 from panelcast.operators.folds import own_fold_or_mean
+from panelcast.operators.rows import ROW_KEY
 from panelcast.settings import ForecastSettings
 from panelcast.sources.scratch import cached, materialize
 
-# Every task sends a histogram per tree node, so tasks should be few and full.
-_ROWS_PER_TASK = (50_000, 1_000_000)
+# Every task sends a histogram per tree node, so tasks should be few and full. Their number must
+# not follow the cores, or the size of the cluster would change the models.
+_WANTED_TASKS = 32
+
+_VECTOR_COLUMNS = ("fold", "demand", "features")
 
 # The fold models of each booster, by its name.
 Models = Mapping[str, Sequence[FoldModel]]
@@ -31,23 +37,34 @@ class CrossFit(NamedTuple):
     predictions: DataFrame
 
 
-def cross_fit(table: DataFrame, settings: ForecastSettings) -> CrossFit:
+def cross_fit(table: DataFrame, settings: ForecastSettings, work_dir: str | None = None) -> CrossFit:
     """Fit every booster without every fold, and predict all rows."""
-    models = fit_folds(table, settings)
+    models = fit_folds(table, settings, work_dir)
     return CrossFit(models, materialize(predict(table, models), "predictions"))
 
 
-def fit_folds(table: DataFrame, settings: ForecastSettings) -> Models:
-    """Fit every booster without every fold. Each fit is distributed, and several run at once."""
+def fit_folds(
+    table: DataFrame,
+    settings: ForecastSettings,
+    work_dir: str | None = None,
+    labels: DataFrame | None = None,
+) -> Models:
+    """Fit every booster without every fold. Each fit is distributed, and several run at once.
+
+    Finished fits are kept in ``work_dir``, if given, and are not repeated on the same rows.
+    ``labels`` are as in ``training_set``.
+    """
     fits = list(product(settings.boosters, range(settings.n_folds)))
-    with training_set(table) as training:
+    with training_set(table, settings, labels) as training:
+        fit_one = partial(fit_without_fold, training)
+        if work_dir:
+            fit_one = FinishedFits(training, work_dir).fit_or_load
 
         def fit(task: tuple[str, int]) -> FoldModel:
             name, fold = task
-            return fit_without_fold(training, fold, settings.boosters[name])
+            return fit_one(fold, settings.boosters[name], name)
 
-        at_once = training.fits_at_once(settings.parallel_fits)
-        fitted = map_concurrently(table.sparkSession, fit, fits, at_once)
+        fitted = map_concurrently(table.sparkSession, fit, fits, training.fits_at_once)
     models: dict[str, list[FoldModel]] = {name: [] for name in settings.boosters}
     for (name, _), model in zip(fits, fitted, strict=True):
         models[name].append(model)
@@ -55,22 +72,31 @@ def fit_folds(table: DataFrame, settings: ForecastSettings) -> Models:
 
 
 @contextmanager
-def training_set(table: DataFrame) -> Iterator[TrainingSet]:
-    """The rows of a feature table that have a fold, cached as vectors for any number of fits."""
-    rows = table.where(F.col("fold").isNotNull())
+def training_set(
+    table: DataFrame, settings: ForecastSettings, labels: DataFrame | None = None
+) -> Iterator[TrainingSet]:
+    """The rows of a feature table that have a fold, cached as vectors for any number of fits.
+
+    ``labels`` gives the rows other values of ``fold`` and ``demand``.
+    """
+    rows = (table if labels is None else labels).where(F.col("fold").isNotNull())
     fold_sizes = dict(rows.groupBy("fold").count().collect())
     if len(fold_sizes) < 2:
         raise ValueError("cross-fitting needs labelled rows of at least two locations")
-    n_tasks = task_count(table.sparkSession, sum(fold_sizes.values()), _ROWS_PER_TASK)
+    n_tasks = task_count(sum(fold_sizes.values()), settings.rows_per_task, _WANTED_TASKS)
+    features = feature_vector(feature_names(table))
     # Row sampling goes by position. Placing the rows by their key makes a fit repeatable, also
     # when a lost partition has to be computed again.
-    vectors = (
-        rows.repartition(n_tasks, "role", "row_index")
-        .sortWithinPartitions("role", "row_index")
-        .select("fold", "demand", feature_vector(feature_names(table)))
-    )
+    if labels is None:
+        placed = rows.repartition(n_tasks, *ROW_KEY).withColumn("features", features)
+    else:
+        # A join would choose its own partitions, and the wide rows would be shuffled twice.
+        halves = table.select(*ROW_KEY, features).unionByName(rows, allowMissingColumns=True)
+        whole = (F.first(name, ignorenulls=True).alias(name) for name in _VECTOR_COLUMNS)
+        placed = halves.repartition(n_tasks, *ROW_KEY).groupBy(*ROW_KEY).agg(*whole)
+    vectors = placed.dropna(subset="fold").sortWithinPartitions(*ROW_KEY).select(*_VECTOR_COLUMNS)
     with cached(vectors):
-        yield TrainingSet(vectors, fold_sizes, n_tasks)
+        yield TrainingSet(vectors, fold_sizes, n_tasks, settings.parallel_fits)
 
 
 def predict(table: DataFrame, models: Models, names: Sequence[str] | None = None) -> DataFrame:

@@ -159,7 +159,8 @@ def _from_values(
     crowded, n_ordinary_rows = take_census(rows, unit, limit)
 
     def in_place(rows: DataFrame) -> DataFrame:
-        n_tasks = task_count(rows.sparkSession, n_ordinary_rows, _ROWS_PER_TASK)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = task_count(n_ordinary_rows, _ROWS_PER_TASK, cores)
         placed = rows.repartition(n_tasks, unit)
         cells = collect_groups(placed, finest, values, *_summaries(statistics))
         groups = spread(cells, levels)

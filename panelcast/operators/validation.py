@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import clock, geohash
 from panelcast.settings import Timeline
-from panelcast.sources.schemas import ROAD_TYPES, WEATHER_TYPES
+from panelcast.sources.schemas import ROAD_TYPES, WEATHER_TYPES, InputTable
+from panelcast.sources.tables import InputError
 
 _READING_KEY = ("geohash", "day_no", "clock")
 
@@ -32,6 +36,24 @@ def summarise_history(readings: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
+def require_complete_rows(inputs: Mapping[InputTable, DataFrame]) -> None:
+    """Refuse tables in which an Index repeats or a required value is missing, in one aggregation.
+
+    A missing clock is let through, like any other invalid one.
+    """
+
+    def checked(table: InputTable) -> DataFrame:
+        needed = [field for field in table.fields if field.required and field.name != "clock"]
+        absent = F.coalesce(*(F.when(F.isnull(field.name), field.header) for field in needed))
+        return inputs[table].select(F.lit(table.name).alias("name"), "row_index", absent.alias("gap"))
+
+    indexes = reduce(DataFrame.union, map(checked, inputs)).groupBy("name", "row_index")
+    faults = indexes.agg(F.count("*").alias("n"), F.min("gap").alias("gap"))
+    if fault := faults.where("n > 1 OR gap IS NOT NULL").first():
+        problem = f"has no {fault.gap}" if fault.gap else f"occurs {fault.n} times"
+        raise InputError(f"{fault.name}: the row with Index {fault.row_index} {problem}")
+
+
 def count_faults(rows: DataFrame) -> DataFrame:
     """One row with ``n_rows`` and the number of rows that have each fault.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 DAYS_PER_WEEK = 7
 N_FOLDS = 5
@@ -68,8 +70,8 @@ class Booster:
 def _default_boosters() -> dict[str, Booster]:
     return {
         "full": Booster(),
-        "column_sampled": Booster(max_depth=7, max_bins=64, feature_share=0.8),
-        "row_column_sampled": Booster(max_bins=64, row_share=0.8, feature_share=0.8),
+        "column_sampled": Booster(max_depth=7, feature_share=0.8),
+        "row_column_sampled": Booster(row_share=0.8, feature_share=0.8),
     }
 
 
@@ -83,7 +85,8 @@ class ForecastSettings:
 
     ``refit_weights`` names the boosters that self-training fits again and their shares in its
     forecast; ``pseudo_share`` is the share of that forecast in the final mix. ``parallel_fits``
-    is the most fold models that are trained at the same time.
+    is the most fold models that are trained at the same time. ``rows_per_task`` bounds the
+    partitions of the training rows; MLlib samples by partition, so it is part of the model.
     """
 
     timeline: Timeline = Timeline()
@@ -93,6 +96,7 @@ class ForecastSettings:
     refit_weights: Mapping[str, float] = field(default_factory=_default_refit_weights)
     pseudo_share: float = 0.4
     parallel_fits: int = 15
+    rows_per_task: tuple[int, int] = (50_000, 1_000_000)
 
     def __post_init__(self) -> None:
         if self.n_folds < 2:
@@ -109,16 +113,21 @@ class ForecastSettings:
         """These settings with a single one of their boosters."""
         return replace(self, boosters={name: self.boosters[name]}, refit_weights={name: 1.0})
 
+    def recipe(self) -> dict[str, Any]:
+        """All that shapes the models, in the form that it has once stored as JSON."""
+        fields = {name: value for name, value in asdict(self).items() if name != "parallel_fits"}
+        return json.loads(json.dumps(fields))
+
 
 DEFAULT_TIMELINE = Timeline()
 
 # Thousands of small steps. MLlib runs one Spark job per tree level, so this takes many hours.
 THOROUGH = ForecastSettings()
 
-# A closer fit that still trains in minutes.
-STANDARD = THOROUGH.with_budget(max_rounds=80, patience=20, max_depth=5, learning_rate=0.25)
+# The default at every size of data: the same trees in larger steps, until they stop helping.
+STANDARD = THOROUGH.with_budget(learning_rate=0.4, patience=3)
 
-# A few large steps. The ready-made jobs use this unless told otherwise.
+# A few shallow trees, for tests and trial runs.
 QUICK = THOROUGH.with_budget(max_rounds=5, patience=2, max_depth=5, learning_rate=0.6)
 
 PRESETS = {"quick": QUICK, "standard": STANDARD, "thorough": THOROUGH}

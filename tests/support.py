@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.settings import QUICK
@@ -69,6 +70,8 @@ def r2_of(labels: np.ndarray, predictions: np.ndarray) -> float:
 
 
 def supplied_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import SharedBudget, map_concurrently
 from panelcast.models.boosting import TrainingSet, best_round, fit_without_fold
-from panelcast.models.cross_fit import cross_fit, predict, training_set
+from panelcast.models.cross_fit import cross_fit, predict, rounds_kept, training_set
 from panelcast.models.resumable import ResumableCrossFit
-from panelcast.settings import Booster, SettingsError
+from panelcast.models.self_training import refit_settings
+from panelcast.settings import STANDARD, Booster, SettingsError
 from panelcast.sources.scratch import materialize
 from tests.support import TINY, r2_of, rows_of
 
@@ -33,6 +39,16 @@ def table(spark):
     return materialize(rows, "features")
 
 
+@pytest.fixture
+def blocks(monkeypatch):
+    """The number of trees of every MLlib fit that is started."""
+    started, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(
+        GBTRegressor, "fit", lambda self, rows: started.append(self.getMaxIter()) or fit(self, rows)
+    )
+    return started
+
+
 @pytest.mark.parametrize(
     ("errors", "expected"),
     [([3, 2, 1], 3), ([1, 1, 1], 1), ([2, 3, 1, 5], 3), ([2, 3, 3, 1], 1)],
@@ -43,8 +59,8 @@ def test_the_best_round_is_the_earliest_lowest_before_patience_runs_out(errors,
 
 
 def test_fits_run_side_by_side_only_while_one_leaves_cores_idle(table):
-    assert TrainingSet(table, {}, n_tasks=1).fits_at_once(at_most=5) == 5
-    assert TrainingSet(table, {}, n_tasks=100_000).fits_at_once(at_most=5) == 1
+    assert TrainingSet(table, {}, n_tasks=1, parallel_fits=5).fits_at_once == 5
+    assert TrainingSet(table, {}, n_tasks=100_000, parallel_fits=5).fits_at_once == 1
 
 
 def test_missing_features_are_learnt_from_and_no_row_is_dropped(table):
@@ -72,7 +88,7 @@ def test_a_row_is_predicted_without_the_labels_of_its_fold(table):
 
 def test_early_stopping_keeps_the_model_of_the_best_round(table):
     booster = Booster(max_depth=1, learning_rate=0.9, max_rounds=500, patience=2)
-    with training_set(table) as training:
+    with training_set(table, FULL) as training:
         fitted = fit_without_fold(training, 0, booster)
     rows = predict(table.where("fold = 0"), {"kept": [fitted]}).toPandas()
 
@@ -106,3 +122,67 @@ def test_a_resumed_cross_fit_does_only_what_is_missing(spark, table, tmp_path):
         ResumableCrossFit(spark, str(tmp_path), replace(FULL, n_folds=4), "full")
     with pytest.raises(SettingsError):
         ResumableCrossFit(spark, str(tmp_path), FULL.with_budget(seed=1), "full")
+
+
+def test_the_default_boosters_keep_their_size_and_are_stopped_by_patience():
+    boosters = STANDARD.boosters.values()
+    assert [(each.max_depth, each.max_bins) for each in boosters] == [(8, 255), (7, 255), (8, 255)]
+    assert all(each.max_rounds == 6000 and each.patience for each in boosters)
+
+
+def test_a_long_fit_goes_on_where_it_was_and_logs_its_progress(table, blocks, caplog):
+    booster = Booster(max_depth=1, learning_rate=0.3, max_rounds=14, patience=2)
+    with caplog.at_level(logging.INFO, "panelcast"), training_set(table, FULL) as training:
+        fitted = fit_without_fold(training, 0, booster, "stumps")
+
+    assert blocks == [4, 4, 4, 2] and fitted.rounds_kept == 14
+    assert np.all(np.diff(fitted.valid_rmse) < 0)
+    assert "stumps, fold 0, round 8: error" in caplog.text
+    assert "stumps, fold 0: kept 14 rounds, R2 0." in caplog.text
+
+
+def test_the_number_of_cores_does_not_change_the_models(table, monkeypatch):
+    settings = replace(TINY.only("row_column_sampled"), rows_per_task=(100, 1000), n_folds=2)
+    outcomes = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        outcomes.append(rows_of(cross_fit(table.where("fold < 2"), settings).predictions))
+
+    with training_set(table, settings, table.select("role", "row_index", "fold", "demand")) as rows:
+        assert rows.n_tasks == rows.rows.select(F.spark_partition_id()).distinct().count() == 6
+    np.testing.assert_allclose(*([row[-1] for row in rows] for rows in outcomes), atol=1e-12)
+
+
+def test_nested_pools_share_one_budget(spark):
+    budget, running, peaks = SharedBudget(), [], []
+
+    def work(_):
+        with budget.one_of(3):
+            running.append(None)
+            peaks.append(len(running))
+            time.sleep(0.2)
+            running.pop()
+
+    map_concurrently(spark, lambda _: map_concurrently(spark, work, range(3)), range(3))
+    assert max(peaks) == 3
+
+
+def test_finished_fits_are_reused_only_for_the_same_rows_and_booster(table, blocks, tmp_path):
+    def n_fits(rows, settings):
+        blocks.clear()
+        results.append(cross_fit(rows, replace(settings, n_folds=2), str(tmp_path)))
+        return len(blocks)
+
+    rows, settings, results = table.where("fold < 2"), FULL.with_budget(patience=None), []
+    assert [n_fits(rows, settings), n_fits(rows.repartition(3), settings)] == [2, 0]
+    assert rows_of(results[0].predictions) == rows_of(results[1].predictions)
+    assert n_fits(rows, settings.with_budget(seed=1)) == 2
+    assert n_fits(rows.withColumn("signal", F.col("signal") + 0.01), settings) == 2
+
+
+def test_refits_take_the_next_seed_and_do_not_stop_early(table):
+    models = cross_fit(table, FULL).models
+    (refit,) = refit_settings(STANDARD.only("full"), models).boosters.values()
+
+    assert (refit.seed, refit.patience) == (43, None)
+    assert refit.max_rounds == max(rounds_kept(models)["full"])

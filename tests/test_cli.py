@@ -30,7 +30,7 @@ def test_an_absent_input_is_explained_in_one_line(spark, tmp_path, capsys):
 
 
 def test_contradictory_settings_are_explained_in_one_line(town_dir, capsys):
-    assert main(["run", "model_scoreboard", "--input", town_dir, "--patience", "99"]) == 1
+    assert main(["run", "model_scoreboard", "--input", town_dir, "--patience", "9999"]) == 1
     assert "patience must be positive and below max_rounds" in capsys.readouterr().err
 
 
@@ -40,7 +40,8 @@ def test_a_trained_ensemble_scores_a_csv_file_without_the_other_inputs(spark, to
     with open(tmp_path / "test.csv", "w", newline="") as file:
         csv.writer(file).writerows([[field.header for field in TEST.fields], *requests])
 
-    assert main(["train", "--input", town_dir, "--model", model, "--max-depth", "2"]) == 0
+    budget = ["--preset", "quick", "--max-depth", "2", "--row-share", "0.9"]
+    assert main(["train", "--input", town_dir, "--model", model, *budget]) == 0
     assert main(["score", "--input", str(tmp_path), "--model", model, "--output", output]) == 0
 
     assert read_forecasts(spark, output).where("demand BETWEEN 0 AND 1").count() == len(requests)
