@@ -9,7 +9,6 @@ from panelcast.concurrency import run_concurrently
 from panelcast.features import profile_store
 from panelcast.features.point_in_time import hourly_means_as_known
 from panelcast.operators.levels import PROFILE_KEY
-from panelcast.operators.rows import unusable_readings
 from panelcast.plans.inputs import read_tables
 from panelcast.settings import DAYS_PER_WEEK, DEFAULT_TIMELINE, Timeline
 from panelcast.sources.schemas import FEED, HISTORY
@@ -17,7 +16,7 @@ from panelcast.sources.scratch import output_folder
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_table
 from panelcast.stores.rolling_profile import RollingProfile
-from panelcast.stores.slot_history import SLOT_KEY, SlotHistory
+from panelcast.stores.slot_history import SLOT_KEY, Quarantine, SlotHistory
 
 
 def profile_store_build(
@@ -61,18 +60,14 @@ def profile_store_refresh(
 def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into a stored history with one demand per location, day and slot.
 
-    The first run seeds the table from the history. Unusable rows of both go to a quarantine.
+    Only the first run reads the history. Unusable rows of both go to a quarantine.
     """
     readings, messages = read_tables(spark, data_dir, HISTORY, FEED)
     folder = output_folder(spark, output_dir, "slot-history")
     history = SlotHistory(spark, f"{folder}/history")
-    unusable = unusable_readings(messages.unionByName(readings, allowMissingColumns=True))
-    run_concurrently(
-        spark,
-        lambda: history.seed(readings),
-        lambda: StoredTable(spark, f"{folder}/quarantine").replace(unusable),
-    )
-    history.merge(messages)
+    quarantine = Quarantine(spark, f"{folder}/quarantine")
+    run_concurrently(spark, lambda: history.seed(readings), lambda: quarantine.seed(readings))
+    run_concurrently(spark, lambda: history.merge(messages), lambda: quarantine.add(messages))
     changed = F.when(F.col("seeded"), "updated").otherwise("inserted")
     outcome = F.when(F.isnull("message_id"), "kept").otherwise(changed)
     return history.table.read().select(*SLOT_KEY, "demand", "message_id", outcome.alias("outcome"))

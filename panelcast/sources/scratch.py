@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 @cache
 def _scratch_root(spark: SparkSession, parent: str) -> str:
     root = f"{parent}/panelcast-scratch-{uuid4().hex}"
-    files.make_temporary_folder(spark, root)
+    files.NewFolder(spark, root).remove_at_exit()
     return root
 
 

@@ -1,20 +1,23 @@
-"""A Parquet table whose changes appear all at once."""
+"""Parquet tables whose changes appear all at once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.sources import files
-from panelcast.sources.versions import find_version, new_version, version_path
+from panelcast.sources.versions import find_version, new_version, version_numbers, version_path
 
 _PARTITION = "part"
 _WHOLE = "0"
 
+# A partition of a merged table is compacted once its rows lie in more versions than this.
+MOST_LAYERS = 16
+
 # For each partition, the versions that hold its rows.
 _Homes = Mapping[str, list[int]]
 
@@ -31,6 +34,7 @@ class StoredTable:
         self.folder = folder
         self.partition_by = partition_by
         self._version = find_version(spark, folder)
+        self._own_folders: dict[int, files.NewFolder] = {}
 
     @property
     def exists(self) -> bool:
@@ -52,34 +56,22 @@ class StoredTable:
         last = self._version.number
         return self._scan({value: [last] for value, home in self._homes.items() if last in home})
 
-    def replace(self, rows: DataFrame, **properties: Any) -> StoredTable:
+    def replace(self, rows: DataFrame, **properties: Any) -> Self:
         """Make these rows and properties the whole table."""
-        return self._write(rows, properties, lambda written: {})
+        return self._write(rows, properties, {})
 
-    def append(self, rows: DataFrame, **properties: Any) -> StoredTable:
+    def append(self, rows: DataFrame, **properties: Any) -> Self:
         """Add these rows."""
-        return self._write(rows, self.properties | properties, lambda written: self._homes)
-
-    def replace_partitions(self, rows: DataFrame, **properties: Any) -> StoredTable:
-        """Replace the partitions that these rows fall in, and keep the others."""
-
-        def untouched(written: list[str]) -> _Homes:
-            return {value: home for value, home in self._homes.items() if value not in written}
-
-        return self._write(rows, self.properties | properties, untouched)
+        return self._write(rows, self.properties | properties, self._homes)
 
-    def merge(
-        self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], **properties: Any
-    ) -> StoredTable:
-        """Rewrite only the partitions that ``changes`` touch.
+    def superseded(self) -> list[str]:
+        """The versions that the table no longer uses."""
+        return [version_path(self.folder, number) for number in self._unused()]
 
-        ``resolve`` gets their stored rows together with the changes and returns their new
-        content. The changes are read twice, so cache them if they are costly.
-        """
-        if self.exists:
-            touched = None if self.partition_by == _WHOLE else self.partitions_of(changes)
-            changes = self.read(touched).unionByName(changes)
-        return self.replace_partitions(resolve(changes), **properties)
+    def clear_superseded(self) -> None:
+        """Remove those of them that this object wrote. Rows read from them before become invalid."""
+        for number in self._own_folders.keys() & self._unused():
+            self._own_folders.pop(number).remove()
 
     def partitions_of(self, rows: DataFrame) -> set[int | str]:
         """The partitions that these rows fall in."""
@@ -95,32 +87,89 @@ class StoredTable:
     def _homes(self) -> _Homes:
         return self._manifest["partitions"] if self.exists else {}
 
+    def _unused(self) -> list[int]:
+        used = {number for home in self._homes.values() for number in home}
+        newest = self._version.number if self.exists else 0
+        return [n for n in version_numbers(self.spark, self.folder) if n < newest and n not in used]
+
+    def _path(self, number: int, partition: str) -> str:
+        return f"{version_path(self.folder, number)}/{_PARTITION}={partition}"
+
     def _scan(self, homes: _Homes, columns: Sequence[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(self._manifest["schema"])
         if columns is not None:
             schema = StructType([schema[name] for name in columns])
-        paths = [
-            f"{version_path(self.folder, number)}/{_PARTITION}={value}"
-            for value, numbers in sorted(homes.items())
-            for number in numbers
-        ]
+        paths = [self._path(n, value) for value, numbers in sorted(homes.items()) for n in numbers]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(
-        self, rows: DataFrame, properties: dict[str, Any], kept: Callable[[list[str]], _Homes]
-    ) -> StoredTable:
+    def _write(self, rows: DataFrame, properties: dict[str, Any], kept: _Homes) -> Self:
         with new_version(self.spark, self.folder) as version:
+            self._own_folders[version.number] = files.NewFolder(self.spark, version.path)
             marked = rows.withColumn(_PARTITION, F.expr(self.partition_by))
-            marked.write.partitionBy(_PARTITION).parquet(version.path)
+            marked.write.partitionBy(_PARTITION).parquet(version.path, mode="append")
             written = [
                 name.removeprefix(f"{_PARTITION}=")
                 for name in files.list_names(self.spark, version.path)
                 if name.startswith(f"{_PARTITION}=")
             ]
-            homes = dict(kept(written))
+            homes = dict(kept)
             homes |= {value: [*homes.get(value, []), version.number] for value in written}
             version.manifest.update(
                 properties=properties, partitions=homes, schema=rows.schema.jsonValue()
             )
         self._version = version
         return self
+
+
+class MergedTable(StoredTable):
+    """A table with one row per key, to which a merge writes only its changes.
+
+    ``resolve`` reduces rows to one per key, and must give the same result whether it sees them at
+    once or in stages. Reading applies it to the partitions that have several layers.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        resolve: Callable[[DataFrame], DataFrame],
+        partition_by: str = _WHOLE,
+    ) -> None:
+        super().__init__(spark, folder, partition_by)
+        self.resolve = resolve
+
+    def merge(self, changes: DataFrame, **properties: Any) -> Self:
+        """Add the changes as a new layer."""
+        self.append(self.resolve(changes), **properties)
+        deep = [value for value, home in self._homes.items() if len(home) > MOST_LAYERS]
+        return self._fold({value: self._light_layers(value) for value in deep})
+
+    def compact(self) -> Self:
+        """Bring every partition down to one layer."""
+        return self._fold({value: home for value, home in self._homes.items() if len(home) > 1})
+
+    def _light_layers(self, partition: str) -> list[int]:
+        """The newest layers, back to one that outweighs them all.
+
+        A row is thus rewritten only when its layer at least doubles.
+        """
+        layers = self._homes[partition]
+        sizes = [files.size(self.spark, self._path(number, partition)) for number in layers]
+        light = (at for at in range(len(layers)) if sizes[at] <= sum(sizes[at + 1 :]))
+        return layers[next(light, len(layers) - 2) :]
+
+    def _fold(self, layers: _Homes) -> Self:
+        if not layers:
+            return self
+        kept = {
+            value: [number for number in home if number not in layers.get(value, [])]
+            for value, home in self._homes.items()
+        }
+        return self._write(self._scan(layers), self.properties, kept)
+
+    def _scan(self, homes: _Homes, columns: Sequence[str] | None = None) -> DataFrame:
+        layered = {value: home for value, home in homes.items() if len(home) > 1}
+        rows = super()._scan({value: homes[value] for value in homes.keys() - layered.keys()})
+        if layered:
+            rows = rows.unionByName(self.resolve(super()._scan(layered)))
+        return rows.select(*columns or rows.columns)

@@ -42,7 +42,7 @@ def version_path(folder: str, number: int) -> str:
 
 def find_version(spark: SparkSession, folder: str) -> Version | None:
     """The newest complete version of an output, if it has one."""
-    for number in sorted(_numbers(spark, folder), reverse=True):
+    for number in sorted(version_numbers(spark, folder), reverse=True):
         manifest = f"{version_path(folder, number)}/{MANIFEST}"
         if files.exists(spark, manifest):
             return Version(folder, number, json.loads(files.read_text(spark, manifest)))
@@ -60,11 +60,12 @@ def current_version(spark: SparkSession, folder: str) -> Version:
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[Version]:
     """Yield the next version to fill, and publish it if the ``with`` block succeeds."""
-    version = Version(folder, max(_numbers(spark, folder), default=0) + 1, {})
+    version = Version(folder, max(version_numbers(spark, folder), default=0) + 1, {})
     yield version
     files.write_text(spark, f"{version.path}/{MANIFEST}", json.dumps(version.manifest, indent=1))
 
 
-def _numbers(spark: SparkSession, folder: str) -> list[int]:
+def version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The versions in a folder, complete or not."""
     names = files.list_names(spark, folder)
     return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]+", name)]

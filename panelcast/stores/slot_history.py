@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.rows import usable_readings
-from panelcast.settings import DAYS_PER_WEEK
-from panelcast.sources.stored_table import StoredTable
+from panelcast.operators.rows import unusable_readings, usable_readings
+from panelcast.sources.schemas import FEED
+from panelcast.sources.stored_table import MergedTable
 
 SLOT_KEY = ("geohash", "day_no", "time_slot")
 
-# New and late readings cluster in the last days, so a merge leaves older weeks untouched.
-BY_WEEK = f"floor(day_no / {DAYS_PER_WEEK})"
+# New and late readings cluster in the last days, so older ones keep a single layer.
+BY_DAY = "day_no"
 
 
 def latest_per_slot(rows: DataFrame, *others: Column) -> DataFrame:
@@ -29,7 +29,8 @@ class SlotHistory:
     """The stored table of ``SLOT_KEY``, ``demand``, its message and whether it was ``seeded``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, folder, BY_WEEK)
+        seeded = F.max("seeded").alias("seeded")
+        self.table = MergedTable(spark, folder, lambda rows: latest_per_slot(rows, seeded), BY_DAY)
 
     def seed(self, readings: DataFrame) -> None:
         """Start from the mean of each slot's usable readings, unless the table exists already."""
@@ -44,5 +45,22 @@ class SlotHistory:
         changes = usable_readings(messages).selectExpr(
             *SLOT_KEY, "false AS seeded", "sent_at", "message_id", "demand"
         )
-        seeded = F.max("seeded").alias("seeded")
-        self.table.merge(changes, lambda rows: latest_per_slot(rows, seeded))
+        self.table.merge(changes)
+
+
+class Quarantine:
+    """The unusable readings and messages of all batches, each once, with its ``fault``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        origin = "if(message_id IS NULL, 'history', 'feed')"
+        self.table = MergedTable(spark, folder, lambda rows: rows.distinct(), origin)
+
+    def seed(self, readings: DataFrame) -> None:
+        """Take those of the history, unless the table exists already."""
+        if not self.table.exists:
+            unsent = {"message_id": F.expr("bigint(NULL)"), "sent_at": F.expr("timestamp(NULL)")}
+            self.add(readings.withColumns(unsent))
+
+    def add(self, messages: DataFrame) -> None:
+        """Take those of a batch. Adding some of them again changes nothing."""
+        self.table.merge(unusable_readings(messages.select(*FEED.names)))

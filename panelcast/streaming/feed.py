@@ -20,9 +20,9 @@ from panelcast.operators.rows import history_until, usable_readings
 from panelcast.settings import DEFAULT_TIMELINE, Timeline
 from panelcast.sources.schemas import FEED, HISTORY
 from panelcast.sources.scratch import output_folder
-from panelcast.sources.stored_table import StoredTable
+from panelcast.sources.stored_table import MergedTable, StoredTable
 from panelcast.sources.tables import read_stream, read_table
-from panelcast.stores.slot_history import BY_WEEK, SLOT_KEY, latest_per_slot
+from panelcast.stores.slot_history import BY_DAY, SLOT_KEY, latest_per_slot
 from panelcast.streaming.sinks import (
     TableUpdate,
     appended_to,
@@ -46,12 +46,14 @@ def stream_location_hour_profile(
 ) -> DataFrame:
     """Keep each location's hourly demand profile up to date; corrections count as readings."""
     folder = output_folder(spark, output_dir, "live-hour-profile")
-    # A live batch holds few hours, so it rewrites only their part of the day.
-    profile = StoredTable(spark, f"{folder}/profile", "hour div 6")
+    profile = MergedTable(
+        spark,
+        f"{folder}/profile",
+        lambda rows: rows.groupBy(*LOCATION_HOUR.keys).agg(*_DEMAND.merge()),
+    )
     update = merged_into(
         profile,
         lambda batch: with_keys(batch).groupBy(*LOCATION_HOUR.keys).agg(*_DEMAND.summarise()),
-        lambda rows: rows.groupBy(*LOCATION_HOUR.keys).agg(*_DEMAND.merge()),
     )
     follow_messages(read_stream(spark, data_dir, FEED), folder, update)
     return profile.read().select(
@@ -70,7 +72,6 @@ def stream_area_hourly_demand(
 ) -> DataFrame:
     """Publish the demand of each small area and hour; late messages are counted and kept apart."""
     folder = output_folder(spark, output_dir, "live-area-demand")
-    hourly = StoredTable(spark, f"{folder}/hourly", BY_WEEK)
     late_messages = StoredTable(spark, f"{folder}/late_messages")
 
     key, late = ("geo_prefix5", "day_no", "hour"), is_late(day_one, deadline)
@@ -80,14 +81,14 @@ def stream_area_hourly_demand(
         "demand_sum": F.sum(F.when(~late, F.col("demand"))),
     }
     counted = [total.alias(name) for name, total in totals.items()]
+    added = [F.sum(name).alias(name) for name in totals]
+    hourly = MergedTable(
+        spark, f"{folder}/hourly", lambda rows: rows.groupBy(*key).agg(*added), BY_DAY
+    )
     follow_messages(
         read_stream(spark, data_dir, FEED),
         folder,
-        merged_into(
-            hourly,
-            lambda batch: with_keys(batch).groupBy(*key).agg(*counted),
-            lambda rows: rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in totals)),
-        ),
+        merged_into(hourly, lambda batch: with_keys(batch).groupBy(*key).agg(*counted)),
         appended_to(late_messages, lambda batch: with_keys(batch).where(late).select(*FEED.names)),
     )
     mean = F.try_divide("demand_sum", "n_on_time").alias("mean_demand")
@@ -99,22 +100,11 @@ def stream_previous_day_lag(
 ) -> DataFrame:
     """Pair each slot's latest demand with that of the day before, revising both on corrections."""
     folder = output_folder(spark, output_dir, "live-day-pairs")
-    pairs = StoredTable(spark, f"{folder}/pairs", BY_WEEK)
-    columns = [*SLOT_KEY, "sent_at", "message_id", "demand"]
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        if not pairs.exists:
-            pairs.replace(with_previous_demand(latest_per_slot(batch)), batch_id=batch_id)
-            return
-        # A reading changes its own row and the next day's. Each week needs the day before it.
-        next_days = batch.withColumn("day_no", F.col("day_no").cast("bigint") + 1)
-        weeks = pairs.partitions_of(batch.union(next_days))
-        known = pairs.read(weeks | {week - 1 for week in weeks}, columns)
-        revised = with_previous_demand(latest_per_slot(known.unionByName(batch)))
-        pairs.replace_partitions(revised.where(F.expr(BY_WEEK).isin(*weeks)), batch_id=batch_id)
-
-    messages = usable_readings(read_stream(spark, data_dir, FEED)).select(*columns)
-    update_tables(messages, folder, TableUpdate(pairs, revise))
+    # A pair spans two days, so the table is resolved as a whole and not day by day.
+    pairs = MergedTable(
+        spark, f"{folder}/pairs", lambda rows: with_previous_demand(latest_per_slot(rows))
+    )
+    update_tables(read_stream(spark, data_dir, FEED), folder, merged_into(pairs, usable_readings))
     change = difference("demand", "previous_demand").alias("day_change")
     return pairs.read().select(*SLOT_KEY, "demand", "previous_demand", change)
 
@@ -129,7 +119,6 @@ def stream_forecast_accuracy(
     folder = output_folder(spark, output_dir, "live-accuracy")
     past = history_until(read_table(spark, data_dir, HISTORY), timeline)
     lookup = fit_lookup_once(past, f"{folder}/lookup", timeline.cutoff_day)
-    scores = StoredTable(spark, f"{folder}/scores")
 
     def summarise(batch: DataFrame) -> DataFrame:
         # Condensed first, so that a busy location reaches the joins as a few rows.
@@ -145,8 +134,9 @@ def stream_forecast_accuracy(
         sums = (F.sum(name).alias(name) for name in ("error_sum", "sse"))
         return rows.groupBy("day_no").agg(*_DEMAND.merge(), *sums)
 
+    scores = MergedTable(spark, f"{folder}/scores", resolve)
     later = read_stream(spark, data_dir, FEED).where(F.col("day_no") > timeline.cutoff_day)
-    follow_messages(later, folder, merged_into(scores, summarise, resolve))
+    follow_messages(later, folder, merged_into(scores, summarise))
     n_scored = _DEMAND.statistic("cnt")
     return scores.read().select(
         "day_no",

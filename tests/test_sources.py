@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.sources import stored_table
 from panelcast.sources.deliveries import KINDS, ingest
 from panelcast.sources.forecast_files import read_forecasts, read_report, write_forecasts
 from panelcast.sources.schemas import HISTORY, TEST
-from panelcast.sources.stored_table import StoredTable
+from panelcast.sources.stored_table import MergedTable, StoredTable
 from panelcast.sources.tables import InputError, literal_table, read_table
 from panelcast.sources.versions import current_version
 from tests.support import rows_of, spark_settings
@@ -107,15 +108,21 @@ def test_a_rerun_replaces_forecasts_unless_it_fails(spark, tmp_path):
     assert rows_of(read_forecasts(spark, str(tmp_path))) == [("a", 1, None)]
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "id div 10").replace(spark.range(25), source="a")
+def test_small_merges_are_folded_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    def opened():
+        return MergedTable(spark, str(tmp_path), lambda rows: rows.distinct(), "id % 2")
 
-    table.merge(spark.range(23, 28), lambda rows: rows.distinct(), step=2)
+    monkeypatch.setattr(stored_table, "MOST_LAYERS", 3)
+    opened().replace(spark.range(20_000), source="a").merge(spark.range(1))
+    table = opened().merge(spark.range(2, 3)).merge(spark.range(-2, -1), step=4)
 
-    reopened = StoredTable(spark, str(tmp_path))
-    assert rows_of(reopened.read()) == rows_of(spark.range(28))
-    assert reopened.properties == {"source": "a", "step": 2}
-    assert [part.name for part in (tmp_path / "v000002").glob("part=*")] == ["part=2"]
+    assert rows_of(table.read_last_write()) == [(-2,), (0,), (2,)]
+    assert (opened().read().count(), opened().properties) == (20_001, {"source": "a", "step": 4})
+
+    table.compact().clear_superseded()
+
+    assert table.superseded() == [f"{tmp_path}/v000002"]
+    assert StoredTable(spark, str(tmp_path)).read().count() == 20_001
 
 
 def test_a_failed_write_changes_neither_rows_nor_properties(spark, tmp_path):

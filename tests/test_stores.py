@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
+from panelcast.jobs import all_jobs
 from panelcast.plans import features, features_sql, maintenance, maintenance_sql
 from panelcast.settings import Timeline
 from panelcast.sources.schemas import HISTORY
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import InputError, read_table
 from panelcast.stores.rolling_profile import RollingProfile
+from panelcast.stores.slot_history import Quarantine
+from panelcast.streaming.feed import START_OF_DAY_ONE
 from tests import town
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, rows_of, write_tables
 
 
 def test_the_feed_may_be_merged_in_overlapping_batches(spark, town_dir, tmp_path):
@@ -21,11 +27,45 @@ def test_the_feed_may_be_merged_in_overlapping_batches(spark, town_dir, tmp_path
         result = maintenance.history_upsert(spark, data_dir, f"{tmp_path}/store")
 
     assert_matches_sql(result, maintenance_sql.HISTORY_UPSERT, town_dir)
-    quarantine = StoredTable(spark, f"{tmp_path}/store/quarantine").read()
+    quarantine = Quarantine(spark, f"{tmp_path}/store/quarantine").table.read()
     faults = {"missing_geohash", "missing_day", "bad_clock", "missing_demand"}
     assert {row.fault for row in quarantine.collect()} == faults
 
 
+def test_the_quarantine_keeps_every_batch_once(spark, tmp_path):
+    for run, number in enumerate([1, 2, 2]):
+        feed = [(number, START_OF_DAY_ONE, "a", 1, "25:0", 0.5)]
+        data_dir = write_tables(tmp_path / str(run), demand_history=[], history_feed=feed)
+        maintenance.history_upsert(spark, data_dir, f"{tmp_path}/store")
+
+    quarantine = Quarantine(spark, f"{tmp_path}/store/quarantine").table.read()
+    assert rows_of(quarantine.select("message_id")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("history_upsert", "history"),
+        ("stream_location_hour_profile", "profile"),
+        ("stream_area_hourly_demand", "hourly"),
+        ("stream_previous_day_lag", "pairs"),
+    ],
+)
+@pytest.mark.parametrize("n_cells", [3, 300])
+def test_one_message_writes_one_row_however_large_the_table(spark, tmp_path, job, table, n_cells):
+    readings = [(f"{cell:05}x", day, "0:0", 0.5) for cell in range(n_cells) for day in (47, 48)]
+    data_dir, files = write_tables(tmp_path / "input", demand_history=readings), []
+    for number, batch in enumerate([readings, readings[:1]]):
+        feed = [(number, START_OF_DAY_ONE, *reading) for reading in batch]
+        if job == "history_upsert":
+            data_dir = write_tables(tmp_path / str(number), demand_history=readings)
+        write_tables(Path(data_dir), history_feed=feed)
+        all_jobs()[job](spark, data_dir, f"{tmp_path}/output")
+        files.append(set(tmp_path.glob(f"output/{table}/*/*/*.parquet")))
+
+    assert sum(pq.read_metadata(file).num_rows for file in files[1] - files[0]) == 1
+
+
 def test_a_profile_rolled_forward_in_steps_equals_a_rebuild(spark, town_dir, tmp_path):
     readings = read_table(spark, town_dir, HISTORY)
     RollingProfile(spark, str(tmp_path)).advance(readings, 38)
