@@ -74,20 +74,11 @@ def windows(timeline: Timeline) -> dict[str, Column]:
     }
 
 
-def profile_parts(
-    readings: DataFrame,
-    statistics: Collection[Statistic] = STATISTICS.values(),
-    timeline: Timeline = DEFAULT_TIMELINE,
-) -> list[DataFrame]:
-    """Profile the readings up to the cut-off day; later ones never reach a feature."""
-    return profiles.profile_parts(history_until(readings, timeline), statistics, windows(timeline))
-
-
 def profile(
     readings: DataFrame, statistics: Collection[Statistic], timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
-    """The ``profile_parts`` as one table."""
-    return profiles.combine(profile_parts(readings, statistics, timeline))
+    """Profile the readings up to the cut-off day; later ones never reach a feature."""
+    return profiles.build_profile(history_until(readings, timeline), statistics, windows(timeline))
 
 
 def with_statistics(

@@ -18,6 +18,7 @@ from panelcast.operators.folds import balanced_folds, with_train_folds
 from panelcast.operators.levels import HOUR
 from panelcast.operators.rows import labelled, stack_roles
 from panelcast.settings import DEFAULT_TIMELINE, Timeline
+from panelcast.sources.scratch import materialize
 
 TOLERANCE = 1e-9
 
@@ -100,6 +101,7 @@ def _compare(
     demand = F.col("demand")
     mirrored = source.withColumn("demand", F.when(altered, 1 - demand).otherwise(demand))
     before = with_feature(rows, source).select(*rows.columns, F.col("value").alias("before"))
+    before = materialize(before, "unaltered-feature")
     moved = F.abs(F.col("value") - F.col("before")) > TOLERANCE
     changed, guarded = moved | (F.isnull("value") != F.isnull("before")), F.col("guarded")
     counts = with_feature(before, mirrored).agg(

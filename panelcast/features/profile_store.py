@@ -3,52 +3,71 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from typing import Any
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from panelcast.concurrency import run_concurrently
 from panelcast.features import history
-from panelcast.operators.levels import Statistic, levels_of
+from panelcast.operators.grouping import Placed, place
+from panelcast.operators.levels import LARGE_AREA, LOCATION, Statistic, levels_of
 from panelcast.operators.lookup import store_profile
-from panelcast.operators.validation import summarise_history
+from panelcast.operators.profiles import combine, profile_parts
+from panelcast.operators.quantiles import GROUP_LIMIT
+from panelcast.operators.rows import history_until
 from panelcast.settings import DEFAULT_TIMELINE, Timeline
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import InputError
+from panelcast.stores.rolling_profile import DAY_TOTALS, day_totals
 
 # What a forecast knows of the past: readings of all days, or a store built from them.
 Past = DataFrame | StoredTable
 
 # Beyond what the features need, the store describes all its levels in these same terms.
-_AT_EVERY_LEVEL = ("cnt", "mean", "std", "recent_mean", "weekday_mean")
+_AT_EVERY_LEVEL = ("cnt", "mean", "std", "min", "max", "recent_mean", "weekday_mean")
+
+
+class Condensed(NamedTuple):
+    """Profiles that are yet to be combined, and the history's numbers of rows and locations."""
+
+    parts: list[DataFrame]
+    summary: dict[str, int]
 
 
 def build(readings: DataFrame, folder: str, timeline: Timeline = DEFAULT_TIMELINE) -> StoredTable:
-    """Store every history statistic of the features, with one partition per level."""
+    """Store all that the features need and all that rolling forward needs, level by level."""
     needed = list(history.STATISTICS.values())
     common = [Statistic(level, name) for level in levels_of(needed) for name in _AT_EVERY_LEVEL]
-    profile, counts = run_concurrently(
-        readings.sparkSession,
-        lambda: history.profile(readings, needed + common, timeline),
-        lambda: summary(readings, timeline),
-    )
+    placed = _by_location(readings, timeline)
+    parts = profile_parts(placed, needed + common, history.windows(timeline))
+    totals = reduce(DataFrame.union, (day_totals(rows, timeline) for rows in placed.shares))
     return store_profile(
-        profile, folder, cutoff_day=timeline.cutoff_day, timeline=asdict(timeline), summary=counts
+        combine([*parts, totals]),
+        folder,
+        cutoff_day=timeline.cutoff_day,
+        timeline=asdict(timeline),
+        summary=_summary(placed),
     )
 
 
-def profile_parts(past: Past, timeline: Timeline) -> list[DataFrame]:
+def condense(past: Past, timeline: Timeline) -> Condensed:
     """The history statistics of the features, computed or read."""
-    if isinstance(past, DataFrame):
-        return history.profile_parts(past, timeline=timeline)
-    return [_checked(past, timeline).read()]
+    if isinstance(past, StoredTable):
+        stored = _checked(past, timeline).read().drop(*DAY_TOTALS)
+        return Condensed([stored], past.properties["summary"])
+    placed = _by_location(past, timeline)
+    # With one recent mean the areas use ``day_no`` too, and so share the locations' shuffle.
+    statistics = [*history.STATISTICS.values(), Statistic(LARGE_AREA, "recent_mean")]
+    parts = profile_parts(placed, statistics, history.windows(timeline))
+    return Condensed(parts, _summary(placed))
+
+
+def _by_location(readings: DataFrame, timeline: Timeline) -> Placed:
+    return place(history_until(readings, timeline), LOCATION.place, GROUP_LIMIT)
 
 
-def summary(past: Past, timeline: Timeline) -> dict[str, Any]:
-    """How many rows and locations the history has."""
-    if isinstance(past, DataFrame):
-        return summarise_history(past, timeline).first().asDict()
-    return _checked(past, timeline).properties["summary"]
+def _summary(placed: Placed) -> dict[str, int]:
+    return {"n_rows": placed.census.n_rows, "n_locations": placed.census.n_keys}
 
 
 def _checked(store: StoredTable, timeline: Timeline) -> StoredTable:

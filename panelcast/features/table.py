@@ -56,9 +56,9 @@ def fit_features(
     so the rows are joined once per level and not once per level and family.
     """
     rows = stack_roles(train, test)
-    past_parts, lag_profile, folds, train_mean, median = run_concurrently(
+    condensed, lag_profile, folds, train_mean, median = run_concurrently(
         train.sparkSession,
-        lambda: profile_store.profile_parts(past, timeline),
+        lambda: profile_store.condense(past, timeline),
         lambda: previous_day.profile(train, timeline=timeline),
         lambda: balanced_folds(train, n_folds=n_folds),
         lambda: mean_label(train),
@@ -68,12 +68,13 @@ def fit_features(
     labels = encodings.target_profile(categories, n_folds=n_folds)
     dealt = spread(folds, [LOCATION]).select(*PROFILE_KEY, "fold")
     store = store_profile(
-        combine([lag_profile, *past_parts, encodings.frequency_profile(rows), labels, dealt]),
+        combine([lag_profile, *condensed.parts, encodings.frequency_profile(rows), labels, dealt]),
         folder,
         timeline=asdict(timeline),
         n_folds=n_folds,
         train_mean=train_mean,
         temperature_median=median,
+        history=condensed.summary,
     )
     return store, build_features(rows, store)
 

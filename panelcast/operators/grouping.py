@@ -8,32 +8,81 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import task_count
 from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import literal_table
 
 # Up to this many crowded keys become part of the plan; more are written as a table.
 _LISTED_KEYS = 1000
 
+# Readings are small but costly to collect, so their tasks are sized by rows and not by bytes.
+_ROWS_PER_TASK = (25_000, 1_000_000)
+
 
 class Census(NamedTuple):
-    """The keys with too many rows as a table of known size, if any, and the others' row count."""
+    """The keys with too many rows as a table of known size, if any, and what was counted."""
 
     crowded: DataFrame | None
     n_ordinary_rows: int
+    n_rows: int
+    n_keys: int
+
+
+class Placed(NamedTuple):
+    """Rows shuffled by a key, apart from those of crowded keys, which stay spread out.
+
+    Spark shuffles ``ordinary`` once for all parts of a plan that use the same columns of it.
+    """
+
+    key: str
+    ordinary: DataFrame
+    crowded: DataFrame | None
+    census: Census
+
+    @property
+    def shares(self) -> list[DataFrame]:
+        """All rows, in tables that have no key in common."""
+        return [rows for rows in (self.ordinary, self.crowded) if rows is not None]
 
 
 def take_census(rows: DataFrame, key: str, limit: int) -> Census:
-    """Find the values of a key, which is never null, that have more than ``limit`` rows."""
-    # All ordinary keys are counted together, under null.
-    if_crowded = F.when(F.col("count") > limit, F.col(key)).alias(key)
-    sizes = rows.groupBy(key).count().groupBy(if_crowded).sum("count")
-    listed = dict(sizes.orderBy(F.asc_nulls_first(key)).take(_LISTED_KEYS + 2))
-    n_ordinary_rows = listed.pop(None, 0)
-    crowded = sizes.select(key).dropna()
+    """Find the values of a key, null among them, that have more than ``limit`` rows."""
+    is_crowded = F.col("count") > limit
+    # All ordinary keys are counted together.
+    sizes = (
+        rows.groupBy(key)
+        .count()
+        .groupBy(is_crowded.alias("is_crowded"), F.when(is_crowded, F.col(key)).alias("value"))
+        .agg(F.sum("count").alias("n_rows"), F.count(key).alias("n_keys"))
+    )
+    listed = sizes.orderBy("is_crowded").take(_LISTED_KEYS + 1)
     if len(listed) > _LISTED_KEYS:
-        return Census(materialize(crowded, "crowded-keys"), n_ordinary_rows)
-    few = literal_table(rows.sparkSession, zip(listed), crowded.schema) if listed else None
-    return Census(few, n_ordinary_rows)
+        sizes = materialize(sizes, "crowded-keys")
+        crowded = sizes.where("is_crowded").select("value")
+        sums = (F.sum(name).alias(name) for name in ("n_rows", "n_keys"))
+        listed = sizes.groupBy("is_crowded").agg(*sums).collect()
+    else:
+        few = [(size.value,) for size in listed if size.is_crowded]
+        crowded = few and literal_table(rows.sparkSession, few, sizes.select("value").schema)
+    return Census(
+        crowded.toDF(key) if crowded else None,
+        sum(size.n_rows for size in listed if not size.is_crowded),
+        sum(size.n_rows for size in listed),
+        sum(size.n_keys for size in listed),
+    )
+
+
+def place(rows: DataFrame, key: str, limit: int) -> Placed:
+    """Take a census, and set the rows of crowded keys aside in one more pass if there are any."""
+    census = take_census(rows, key, limit)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = task_count(census.n_ordinary_rows, _ROWS_PER_TASK, cores)
+    crowded = None
+    if census.crowded is not None:
+        is_listed = rows[key].eqNullSafe(census.crowded[key])
+        crowded = materialize(rows.join(census.crowded, is_listed, "left_semi"), "crowded-rows")
+        rows = rows.join(census.crowded, is_listed, "left_anti")
+    return Placed(key, rows.repartition(n_tasks, key), crowded, census)
 
 
 def with_parts(rows: DataFrame, limit: int) -> DataFrame:

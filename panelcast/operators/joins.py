@@ -2,48 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import compress
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with this share of the rows is hot. The search for them returns at most a hundred.
 HOT_SHARE = 0.01
 
 # The columns that tell the rows of a hot key apart, as far as the rows have them.
-_SALT_SOURCES = ("row_index", "day_no", "clock", "hour")
+_SALT_SOURCES = ("row_index", "geohash", "day_no", "clock", "hour")
 
 
 class Dimension(NamedTuple):
-    """A table that is unique on its keys. A ``bounded`` one is small whatever the data."""
+    """A table that is unique on its keys. A ``bounded`` one is small whatever the data.
+
+    ``picks`` replace some of its columns right after the join, with the part that a row needs.
+    """
 
     table: DataFrame
     keys: list[str]
     bounded: bool = False
+    picks: Mapping[str, Column] | None = None
 
 
 def left_join_all(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Join the dimensions in turn, keeping every row.
 
-    Spark broadcasts a dimension while its known size allows. A larger one with a single key is
-    salted for the hot values of that key, which one pass finds for all dimensions. A second key
-    already divides a hot one; what is left of it, as in streams, adaptive execution splits.
+    Spark broadcasts a dimension while its known size allows. A larger one is salted for the hot
+    values of its first key. One pass over the rows finds those for all dimensions, so the rows
+    should be cheap to read. A stream has no such pass, and is not salted.
     """
-    at_risk = [each.keys[0] for each in dimensions if len(each.keys) == 1 and _is_shuffled(each)]
+    shuffled = [is_shuffled(dimension) for dimension in dimensions]
+    at_risk = sorted({each.keys[0] for each in compress(dimensions, shuffled)})
     hot = {}
     if at_risk and not rows.isStreaming:
         hot = dict(zip(at_risk, rows.freqItems(at_risk, HOT_SHARE).first(), strict=True))
 
-    for table, keys, bounded in dimensions:
-        if len(keys) == 1 and hot.get(keys[0]):
-            rows = _salted_left_join(rows, table, keys[0], hot[keys[0]])
+    for (table, keys, bounded, picks), is_large in zip(dimensions, shuffled, strict=True):
+        if is_large and hot.get(keys[0]):
+            rows = _salted_left_join(rows, table, keys, hot[keys[0]])
         else:
             rows = rows.join(F.broadcast(table) if bounded else table, keys, "left")
+        rows = rows.withColumns(picks) if picks else rows
     return rows
 
 
-def _is_shuffled(dimension: Dimension) -> bool:
+def is_shuffled(dimension: Dimension) -> bool:
+    """Whether Spark would find it too large to broadcast."""
     if dimension.bounded:
         return False
     plan = dimension.table._jdf.queryExecution()
@@ -51,11 +59,13 @@ def _is_shuffled(dimension: Dimension) -> bool:
     return plan.optimizedPlan().stats().sizeInBytes() > limit
 
 
-def _salted_left_join(rows: DataFrame, table: DataFrame, key: str, hot: list[Any]) -> DataFrame:
-    """Deal the rows of a hot key over all partitions, and repeat its table row for each share."""
+def _salted_left_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot: list[Any]
+) -> DataFrame:
+    """Deal the rows of a hot key over all partitions, and repeat its table rows for each."""
     n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.when(F.col(key).isin(hot), n_salts).otherwise(1)
-    identity = F.hash(key, *(name for name in _SALT_SOURCES if name in rows.columns))
+    shares = F.when(F.col(keys[0]).isin(hot), n_salts).otherwise(1)
+    identity = F.hash(keys[0], *(name for name in _SALT_SOURCES if name in rows.columns))
     dealt = rows.withColumn("salt", F.pmod(identity, shares))
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(repeated, [key, "salt"], "left").drop("salt")
+    return dealt.join(repeated, [*keys, "salt"], "left").drop("salt")

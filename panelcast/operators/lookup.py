@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.concurrency import map_concurrently
 from panelcast.functions.numeric import first_present_position
-from panelcast.operators.joins import Dimension, left_join_all
+from panelcast.operators.joins import Dimension, is_shuffled, left_join_all
 from panelcast.operators.levels import (
     HOUR,
     LARGE_AREA_HOUR,
@@ -22,7 +22,7 @@ from panelcast.operators.levels import (
     Statistic,
     with_keys,
 )
-from panelcast.operators.profiles import build_profile, keyed_like
+from panelcast.operators.profiles import build_profile, keyed_like, union_by_name
 from panelcast.settings import SettingsError
 from panelcast.sources.scratch import scratch_path
 from panelcast.sources.stored_table import StoredTable
@@ -30,6 +30,9 @@ from panelcast.sources.stored_table import StoredTable
 # The levels that a lookup tries, most specific first.
 FALLBACK_LEVELS = (LOCATION_CLOCK, LOCATION_HOUR, LOCATION, SMALL_AREA_HOUR, LARGE_AREA_HOUR, HOUR)
 
+# The time keys of which a place has few whatever the data. Clock text can be anything.
+_FEW_TIMES = ("hour", "time_slot")
+
 
 def store_profile(profile: DataFrame, folder: str | None = None, **properties: Any) -> StoredTable:
     """Write a profile with one partition per level; without a folder, for this run only."""
@@ -41,9 +44,9 @@ def store_profile(profile: DataFrame, folder: str | None = None, **properties: A
 def attach(rows: DataFrame, store: StoredTable, statistics: Mapping[str, Statistic]) -> DataFrame:
     """Add a column for each named statistic, null where the store lacks the row's key.
 
-    There is one left join per level, and the rows may be a stream. Levels with few columns go
-    first and bounded ones last, which keeps the shuffled rows narrow. A level travels as one
-    struct, which the later joins copy in one piece.
+    The rows may be a stream. Small levels are broadcast one by one. Where that would not do, the
+    levels of a place are nested into one row, so the rows are shuffled once per place and once for
+    the clock text. A level travels as one struct, which the later joins copy in one piece.
     """
     by_level: dict[Level, dict[str, Statistic]] = {}
     for column, statistic in statistics.items():
@@ -58,11 +61,33 @@ def attach(rows: DataFrame, store: StoredTable, statistics: Mapping[str, Statist
         table = keyed_like(stored, level, by_level[level], types).selectExpr(*level.keys, packed)
         return Dimension(table, level.keys, level.bounded)
 
+    # Levels with few columns go first and bounded ones last, which keeps the shuffled rows narrow.
     in_order = sorted(by_level, key=lambda level: (level.bounded, len(by_level[level])))
-    joined = left_join_all(rows, map_concurrently(rows.sparkSession, dimension, in_order))
+    families: dict[str, list[Dimension]] = {}
+    for level, each in zip(in_order, map_concurrently(rows.sparkSession, dimension, in_order)):
+        nests = level.place and level.time in (None, *_FEW_TIMES)
+        families.setdefault(f"of {level.place}" if nests else level.name, []).append(each)
+    joined = left_join_all(rows, [each for family in families.values() for each in _nested(family)])
     return joined.selectExpr(*types, *(f"at_{level.name}.*" for level in by_level))
 
 
+def _nested(family: list[Dimension]) -> list[Dimension]:
+    """The levels of one place as a single dimension, those with a time as maps; if that pays."""
+    if len(family) == 1 or not any(map(is_shuffled, family)):
+        return family
+    place, gathered, picks = family[0].keys[0], [], {}
+    for table, (_, *time), *_ in family:
+        packed = table.columns[-1]
+        if time:
+            entries = F.collect_list(F.when(F.isnotnull(packed), F.struct(*time, packed)))
+            gathered.append(F.map_from_entries(entries).alias(packed))
+            picks[packed] = F.try_element_at(packed, *time)
+        else:
+            gathered.append(F.first(packed, ignorenulls=True).alias(packed))
+    stacked = union_by_name(each.table for each in family)
+    return [Dimension(stacked.groupBy(place).agg(*gathered), [place], picks=picks)]
+
+
 def level_means(
     levels: Sequence[Level] = FALLBACK_LEVELS, name: str = "mean"
 ) -> dict[str, Statistic]:

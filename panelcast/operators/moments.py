@@ -26,6 +26,13 @@ _FROM_SUMMARIES = {
     "low": "min({m}_low) {over}",
     "high": "max({m}_high) {over}",
 }
+_FROM_STATISTICS = {
+    "n": "cnt",
+    "sum": "mean * cnt",
+    "m2": "zeroifnull(std * std * (cnt - 1))",
+    "low": "min",
+    "high": "max",
+}
 _STATISTICS = {
     "cnt": "{m}_n",
     "mean": "try_divide({m}_sum, {m}_n)",
@@ -51,6 +58,10 @@ class Moments:
         """Aggregates that make one summary out of a group of summaries."""
         return self._columns(_FROM_SUMMARIES)
 
+    def from_statistics(self) -> list[Column]:
+        """The summary that the columns ``cnt``, ``mean``, ``std``, ``min`` and ``max`` amount to."""
+        return self._columns(_FROM_STATISTICS)
+
     def merge_within(self, keys: list[str], into: Moments) -> list[Column]:
         """Window expressions that give each summary the merged one of all that share ``keys``."""
         return self._columns(_FROM_SUMMARIES, f"OVER (PARTITION BY {', '.join(keys)})", into)

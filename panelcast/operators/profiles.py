@@ -14,8 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.concurrency import task_count
-from panelcast.operators.grouping import collect_groups, take_census, with_parts
+from panelcast.operators.grouping import Placed, collect_groups, place, with_parts
 from panelcast.operators.levels import (
     PROFILE_KEY,
     Level,
@@ -32,14 +31,22 @@ from panelcast.sources.scratch import materialize
 
 QUANTILES = {"q25": 0.25, "med": 0.5, "q75": 0.75, "q90": 0.9}
 
-# Readings are small but costly to collect, so their tasks are sized by rows and not by bytes.
-_ROWS_PER_TASK = (25_000, 1_000_000)
-
 _DAILY = {"daily_cnt": F.count, "daily_mean": F.avg, "daily_std": F.stddev_samp}
 
-# Spark's skewness is the population form; this is the bias-corrected sample form.
-_SKEW = """CASE WHEN count({0}) < 3 THEN NULL WHEN min({0}) = max({0}) THEN 0
-    ELSE skewness({0}) * sqrt(count({0}) * (count({0}) - 1D)) / (count({0}) - 2) END AS skew"""
+# The sums of the first three powers of each value's distance from the group's mean. Taken about
+# the mean, they lose little to rounding; the first corrects for the rounding of the mean itself.
+_POWER_SUMS = """aggregate(values, struct(0D AS s1, 0D AS s2, 0D AS s3), (so_far, value) -> struct(
+    so_far.s1 + (value - centre) AS s1,
+    so_far.s2 + (value - centre) * (value - centre) AS s2,
+    so_far.s3 + (value - centre) * (value - centre) * (value - centre) AS s3))"""
+
+# The bias-corrected sample skewness.
+_SKEW = """CASE WHEN {n} < 3 THEN NULL WHEN value_all_low = value_all_high THEN 0 ELSE try_divide(
+    (powers.s3 - 3 * powers.s1 * powers.s2 / {n}) * {n} * sqrt({n} - 1D) / ({n} - 2),
+    pow(powers.s2, 1.5)) END""".format(n="value_all_n")
+
+_FROM_VALUES = (*QUANTILES, "skew")
+_ALL = Moments("value_all")
 
 
 def build_profile(
@@ -58,44 +65,52 @@ def build_profile(
 
 
 def profile_parts(
-    readings: DataFrame,
+    readings: DataFrame | Placed,
     statistics: Collection[Statistic],
     windows: Mapping[str, Column] | None = None,
     value: str = "demand",
     group_limit: int = GROUP_LIMIT,
 ) -> list[DataFrame]:
-    """What ``build_profile`` combines, for callers that have more to ``combine`` with it."""
+    """What ``build_profile`` combines, for callers that have more to ``combine`` with it.
+
+    Quantiles and skew need the readings placed by the key that all their levels start with. The
+    other statistics then come from that same shuffle, and not from scans of their own.
+    """
+    units = {s.level.keys[0] for s in statistics if s.name in _FROM_VALUES}
+    if units and isinstance(readings, DataFrame):
+        (unit,) = units
+        keyed = readings if unit in readings.columns else with_keys(readings)
+        readings = place(keyed, unit, group_limit)
     rules = {"": F.lit(True), **(windows or {})}
     measures = {_measure(window): F.when(rule, F.col(value)) for window, rule in rules.items()}
-    measured = with_keys(readings).withColumns(measures)
+    shares = [readings] if isinstance(readings, DataFrame) else readings.shares
+    shares = [with_keys(rows).withColumns(measures) for rows in shares]
 
     daily = [s for s in statistics if s.name in _DAILY]
-    skews = [s for s in statistics if s.name == "skew"]
-    mergeable = [s for s in statistics if s not in daily + skews]
-    by_levels = []
-    for unit in dict.fromkeys(s.level.keys[0] for s in statistics if s.name in QUANTILES):
-        below = [s for s in mergeable if s.level.keys[0] == unit]
-        mergeable = [s for s in mergeable if s not in below]
-        by_levels.append(_from_values(measured, below, unit, group_limit))
-    if mergeable:
-        by_levels.append(_from_moments(measured, mergeable))
-    parts = (
-        by_levels,
-        [_from_daily_means(measured, level, daily) for level in levels_of(daily)],
-        [_skew(measured, level) for level in levels_of(skews)],
-    )
-    return [_union(part) for part in parts if part]
+    below = [s for s in statistics if s not in daily and s.level.keys[0] in units]
+    above = [s for s in statistics if s not in daily + below]
+    by_levels = [_from_moments(shares, above)] if above else []
+    if below:
+        by_levels.append(_from_values(shares[0], below, readings.key))
+        by_levels += [_from_pieces(crowded, below, group_limit) for crowded in shares[1:]]
+    by_days = [_from_daily_means(rows, daily) for rows in shares if daily]
+    return [union_by_name(part) for part in (by_levels, by_days) if part]
 
 
 def combine(profiles: Sequence[DataFrame]) -> DataFrame:
     """Put profiles with different columns side by side, in one shuffle for all their levels."""
     if len(profiles) == 1:
         return profiles[0]
-    stacked = _union(profiles)
+    stacked = union_by_name(profiles)
     columns = [name for name in stacked.columns if name not in PROFILE_KEY]
     return stacked.groupBy(*PROFILE_KEY).agg(*(F.expr(f"max({c}) AS {c}") for c in columns))
 
 
+def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, with null in the columns that a table lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def level_profile(
     readings: DataFrame,
     statistics: Mapping[str, Statistic],
@@ -130,9 +145,9 @@ def nested_moments(
     return groups.select("*", *own.merge_within(parent.keys, into=around)).dropna(subset=level.keys)
 
 
-def _from_moments(measured: DataFrame, statistics: list[Statistic]) -> DataFrame:
+def _from_moments(shares: list[DataFrame], statistics: list[Statistic]) -> DataFrame:
     """Summarise the readings once at the finest grain, then merge upwards to every level."""
-    levels = levels_of(statistics)
+    measured, levels = union_by_name(shares), levels_of(statistics)
     finest = finest_keys(levels)
     if len(levels) == 1:
         groups = spread(measured.groupBy(*finest).agg(*_summaries(statistics)), levels)
@@ -142,63 +157,74 @@ def _from_moments(measured: DataFrame, statistics: list[Statistic]) -> DataFrame
     return _described(groups, statistics)
 
 
-def _from_values(
-    measured: DataFrame, statistics: list[Statistic], unit: str, limit: int
-) -> DataFrame:
-    """Like ``_from_moments``, with the values carried along for levels below one key, ``unit``.
+def _from_values(placed: DataFrame, statistics: list[Statistic], unit: str) -> DataFrame:
+    """Like ``_from_moments`` with the values carried along, in place, for levels below ``unit``."""
+    levels = levels_of(statistics)
+    groups = spread(_cells(placed, statistics), levels)
+    if len(levels) > 1:
+        joined = F.flatten(F.collect_list("values")).alias("values")
+        groups = collect_groups(groups, [unit, *PROFILE_KEY], joined, *_merged(statistics))
+    groups = _with_powers(groups.withColumn("centre", _ALL.statistic("mean")), statistics)
+    return _described(quantiles_of_lists(groups, _quantiles(statistics)), statistics)
 
-    After one shuffle by that key, all its levels are formed in place. The rows of a crowded key
-    are dealt out in parts instead, and its quantiles are found without bringing those together.
-    """
+
+def _from_pieces(crowded: DataFrame, statistics: list[Statistic], limit: int) -> DataFrame:
+    """Like ``_from_values``, with each key's values in parts that are never brought together."""
     levels = levels_of(statistics)
-    finest = finest_keys(levels)
-    quantiles = {name: QUANTILES[name] for name in _names(statistics) if name in QUANTILES}
-    rows = measured.select(*finest, *(each.measure for each in _moments(statistics)))
-    rows = rows.where(F.isnotnull(unit))
-    values = F.collect_list(_measure("")).alias("values")
-    crowded, n_ordinary_rows = take_census(rows, unit, limit)
-
-    def in_place(rows: DataFrame) -> DataFrame:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = task_count(n_ordinary_rows, _ROWS_PER_TASK, cores)
-        placed = rows.repartition(n_tasks, unit)
-        cells = collect_groups(placed, finest, values, *_summaries(statistics))
-        groups = spread(cells, levels)
-        if len(levels) > 1:
-            joined = F.flatten(F.collect_list("values")).alias("values")
-            groups = collect_groups(groups, [unit, *PROFILE_KEY], joined, *_merged(statistics))
-        return _described(quantiles_of_lists(groups, quantiles), statistics)
-
-    def in_parts(rows: DataFrame) -> DataFrame:
-        parted = with_parts(rows, limit)
-        cells = collect_groups(parted, [*finest, "part"], values, *_summaries(statistics))
-        pieces = spread(materialize(cells, "crowded-cells"), levels)
+    needed = crowded.select(*finest_keys(levels), *(each.measure for each in _moments(statistics)))
+    cells = _cells(with_parts(needed, limit), statistics, "part")
+    pieces = spread(materialize(cells, "crowded-cells"), levels)
+    groups = pieces.groupBy(*PROFILE_KEY).agg(*_merged(statistics))
+    if "skew" in _names(statistics):
+        centres = groups.select(*PROFILE_KEY, _ALL.statistic("mean").alias("centre"))
+        # Written down, the centres have a known small size and travel to the pieces.
+        centres = materialize(centres.where(_is_asked("skew", statistics)), "crowded-means")
+        sums = F.struct(*(F.sum(f"powers.{name}").alias(name) for name in ("s1", "s2", "s3")))
+        powers = _with_powers(pieces.join(centres, list(PROFILE_KEY)), statistics)
+        powers = powers.groupBy(*PROFILE_KEY).agg(sums.alias("powers"))
+        groups = groups.join(powers, list(PROFILE_KEY), "left")
+    if quantiles := _quantiles(statistics):
         found = quantiles_of_pieces(pieces, PROFILE_KEY, quantiles, limit)
-        groups = pieces.groupBy(*PROFILE_KEY).agg(*_merged(statistics))
-        return _described(groups.join(found, list(PROFILE_KEY), "left"), statistics)
-
-    if crowded is None:
-        return in_place(rows)
-    ordinary = in_place(rows.join(crowded, unit, "left_anti"))
-    return ordinary.unionByName(in_parts(rows.join(crowded, unit, "left_semi")))
+        groups = groups.join(found, list(PROFILE_KEY), "left")
+    return _described(groups, statistics)
 
 
-def _from_daily_means(measured: DataFrame, level: Level, daily: list[Statistic]) -> DataFrame:
+def _from_daily_means(measured: DataFrame, daily: list[Statistic]) -> DataFrame:
     """Describe each group's daily means; a day without a value is skipped, not zero."""
-    names = _names(statistic for statistic in daily if statistic.level == level)
-    groups = (
-        measured.groupBy(*level.keys, "day_no")
-        .agg(F.avg(_measure("")).alias("day_mean"))
-        .groupBy(*level.keys)
-        .agg(*(_DAILY[name]("day_mean").alias(name) for name in names))
+    levels = levels_of(daily)
+    days = measured.groupBy(*finest_keys(levels), "day_no").agg(*_ALL.summarise())
+    # Grouping by the keys that all levels share lets rows placed by one of them stay where they are.
+    keys = [key for key in levels[0].keys if all(key in level.keys for level in levels)]
+    days = spread(days, levels)
+    if len(levels) > 1:
+        days = days.groupBy(*keys, *PROFILE_KEY, "day_no").agg(*_ALL.merge())
+    described = (
+        F.when(F.expr(_is_asked(name, daily)), _DAILY[name](_ALL.statistic("mean"))).alias(name)
+        for name in _names(daily)
     )
-    return spread(groups, [level]).select(*PROFILE_KEY, *names)
+    return days.groupBy(*keys, *PROFILE_KEY).agg(*described).drop(*keys)
+
+
+def _cells(measured: DataFrame, statistics: list[Statistic], *more_keys: str) -> DataFrame:
+    keys = [*finest_keys(levels_of(statistics)), *more_keys]
+    values = F.collect_list(_ALL.measure).alias("values")
+    return collect_groups(measured, keys, values, *_summaries(statistics))
 
 
-def _skew(measured: DataFrame, level: Level) -> DataFrame:
-    """Taken from the readings, since merged third moments lose too much to rounding."""
-    groups = measured.groupBy(*level.keys).agg(F.expr(_SKEW.format(_measure(""))))
-    return spread(groups, [level]).select(*PROFILE_KEY, "skew")
+def _with_powers(groups: DataFrame, statistics: list[Statistic]) -> DataFrame:
+    if "skew" not in _names(statistics):
+        return groups
+    is_asked = F.expr(_is_asked("skew", statistics))
+    return groups.withColumn("powers", F.when(is_asked, F.expr(_POWER_SUMS)))
+
+
+def _quantiles(statistics: list[Statistic]) -> dict[str, float]:
+    return {name: QUANTILES[name] for name in _names(statistics) if name in QUANTILES}
+
+
+def _is_asked(name: str, statistics: list[Statistic]) -> str:
+    levels = ", ".join(f"'{s.level.name}'" for s in statistics if s.name == name)
+    return f"profile_level IN ({levels})"
 
 
 def _moments(statistics: list[Statistic]) -> list[Moments]:
@@ -218,17 +244,15 @@ def _described(groups: DataFrame, statistics: list[Statistic]) -> DataFrame:
     """The profile of groups that have their moments and quantiles."""
 
     def where_asked(name: str) -> str:
-        levels = ", ".join(f"'{s.level.name}'" for s in statistics if s.name == name)
-        value = name if name in QUANTILES else Moments(_measure(_window(name))).formula(_kind(name))
-        return f"CASE WHEN profile_level IN ({levels}) THEN {value} END AS {name}"
+        if name in _FROM_VALUES:
+            value = _SKEW if name == "skew" else name
+        else:
+            value = Moments(_measure(_window(name))).formula(_kind(name))
+        return f"CASE WHEN {_is_asked(name, statistics)} THEN {value} END AS {name}"
 
     return groups.selectExpr(*PROFILE_KEY, *map(where_asked, _names(statistics)))
 
 
-def _union(profiles: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), profiles)
-
-
 def _names(statistics: Iterable[Statistic]) -> list[str]:
     return list(dict.fromkeys(statistic.name for statistic in statistics))
 

@@ -17,7 +17,10 @@ from panelcast.models.blending import blend_of, optimal_blend, score_grid
 from panelcast.models.ensemble import fit_ensemble
 from panelcast.models.joint_moments import JointMoments, overall_moments
 from panelcast.models.self_training import pseudo_label
-from panelcast.operators.folds import balanced_folds, with_train_folds
+from panelcast.operators.folds import balanced_folds, fold_if_train
+from panelcast.operators.levels import LOCATION, PROFILE_KEY, Statistic, spread
+from panelcast.operators.lookup import attach, store_profile
+from panelcast.operators.profiles import union_by_name
 from panelcast.operators.rows import (
     ROW_KEY,
     TRAIN_ROLE,
@@ -187,22 +190,21 @@ def _train_moments(spark: SparkSession, data_dir: str, timeline: Timeline) -> Jo
     return overall_moments(_with_members(*_train_rows(spark, data_dir), timeline), MEMBERS)
 
 
-def _with_members(readings: DataFrame, rows: DataFrame, timeline: Timeline) -> DataFrame:
+def _with_members(
+    readings: DataFrame, rows: DataFrame, timeline: Timeline, *folds: DataFrame
+) -> DataFrame:
     statistics = history.pick("hgh_mean", "recent_gh_mean", "same_dow_gh")
-    attached, train_mean = run_concurrently(
-        rows.sparkSession,
-        lambda: history.with_statistics(rows, readings, statistics, timeline),
-        lambda: mean_label(labelled(rows)),
+    profile = union_by_name([history.profile(readings, statistics.values(), timeline), *folds])
+    store, train_mean = run_concurrently(
+        rows.sparkSession, lambda: store_profile(profile), lambda: mean_label(labelled(rows))
     )
+    dealt = {"fold": Statistic(LOCATION, "fold")} if folds else {}
+    attached = attach(rows, store, statistics | dealt)
     long_run = F.coalesce("hgh_mean", F.lit(train_mean))
     members = (F.coalesce(mean, long_run) for mean in statistics)
     return attached.withColumns(dict(zip(MEMBERS, members, strict=True)))
 
 
 def _with_members_and_folds(readings: DataFrame, rows: DataFrame, timeline: Timeline) -> DataFrame:
-    members, folds = run_concurrently(
-        rows.sparkSession,
-        lambda: _with_members(readings, rows, timeline),
-        lambda: balanced_folds(labelled(rows)),
-    )
-    return with_train_folds(members, folds)
+    dealt = spread(balanced_folds(labelled(rows)), [LOCATION]).select(*PROFILE_KEY, "fold")
+    return _with_members(readings, rows, timeline, dealt).withColumn("fold", fold_if_train())

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import run_concurrently
-from panelcast.features import profile_store
+from panelcast.features import history, profile_store
 from panelcast.features.point_in_time import hourly_means_as_known
-from panelcast.operators.levels import PROFILE_KEY
+from panelcast.operators.levels import LOCATION_HOUR, PROFILE_KEY, Statistic
+from panelcast.operators.profiles import keyed_like
 from panelcast.plans.inputs import read_tables
-from panelcast.settings import DAYS_PER_WEEK, DEFAULT_TIMELINE, Timeline
+from panelcast.settings import DAYS_PER_WEEK, DEFAULT_TIMELINE, SettingsError, Timeline
 from panelcast.sources.schemas import FEED, HISTORY
 from panelcast.sources.scratch import output_folder
 from panelcast.sources.stored_table import StoredTable
@@ -48,13 +51,22 @@ def profile_store_refresh(
     timeline: Timeline = DEFAULT_TIMELINE,
     new_days: int = DAYS_PER_WEEK,
 ) -> DataFrame:
-    """Store hourly profiles at the cut-off if there are none, then merge in the following days."""
+    """Roll a profile store forward by some days, and return its hourly profiles.
+
+    ``output_dir`` may hold a store from ``profile_store_build``; if not, one is built there first.
+    """
+    if new_days < 1:
+        raise SettingsError("new_days must be positive")
     readings = read_table(spark, data_dir, HISTORY)
-    folder = output_folder(spark, output_dir, "rolling-profile")
-    profile = RollingProfile(spark, folder, timeline.recent_days)
-    profile.advance(readings, timeline.cutoff_day)
+    profile = _rolling(readings, output_folder(spark, output_dir, "profile-store"), timeline)
     profile.advance(readings, timeline.cutoff_day + new_days)
-    return profile.read()
+    statistics = {
+        "n_values": Statistic(LOCATION_HOUR, "cnt"),
+        "n_added": Statistic(LOCATION_HOUR, "n_added"),
+        **history.pick("hgh_mean", "hgh_std", "hgh_min", "hgh_max", "recent_gh_mean"),
+    }
+    hourly = profile.table.read([LOCATION_HOUR.name])
+    return keyed_like(hourly, LOCATION_HOUR, statistics, {"geohash": "string", "hour": "int"})
 
 
 def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,13 +76,13 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     readings, messages = read_tables(spark, data_dir, HISTORY, FEED)
     folder = output_folder(spark, output_dir, "slot-history")
-    history = SlotHistory(spark, f"{folder}/history")
+    slots = SlotHistory(spark, f"{folder}/history")
     quarantine = Quarantine(spark, f"{folder}/quarantine")
-    run_concurrently(spark, lambda: history.seed(readings), lambda: quarantine.seed(readings))
-    run_concurrently(spark, lambda: history.merge(messages), lambda: quarantine.add(messages))
+    run_concurrently(spark, lambda: slots.seed(readings), lambda: quarantine.seed(readings))
+    run_concurrently(spark, lambda: slots.merge(messages), lambda: quarantine.add(messages))
     changed = F.when(F.col("seeded"), "updated").otherwise("inserted")
     outcome = F.when(F.isnull("message_id"), "kept").otherwise(changed)
-    return history.table.read().select(*SLOT_KEY, "demand", "message_id", outcome.alias("outcome"))
+    return slots.table.read().select(*SLOT_KEY, "demand", "message_id", outcome.alias("outcome"))
 
 
 def point_in_time_features(
@@ -83,3 +95,13 @@ def point_in_time_features(
     features = hourly_means_as_known(read_table(spark, data_dir, HISTORY), timeline)
     folder = output_folder(spark, output_dir, "point-in-time-features")
     return StoredTable(spark, folder).replace(features).read()
+
+
+def _rolling(readings: DataFrame, folder: str, timeline: Timeline) -> RollingProfile:
+    spark = readings.sparkSession
+    if not StoredTable(spark, folder).exists:
+        profile_store.build(readings, folder, timeline)
+    profile = RollingProfile(spark, folder)
+    if replace(profile.timeline, forecast_day=timeline.forecast_day) != timeline:
+        raise SettingsError(f"{folder} has the windows of {profile.timeline}, not of {timeline}")
+    return profile

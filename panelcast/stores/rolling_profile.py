@@ -1,88 +1,108 @@
-"""Hourly profiles per location that move on to a later cut-off without the older readings."""
+"""A profile store moved on to later cut-offs, without the older readings.
+
+Only what can be merged exactly is carried on: the moments at every level of the lookup, and each
+location's hourly recent and weekday means. Quantiles would need all readings again. The rolled
+profile lies beside the store, which stays valid for its own day.
+"""
 
 from __future__ import annotations
 
+from dataclasses import asdict, replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.levels import LOCATION_HOUR, with_keys
+from panelcast.functions import clock
+from panelcast.operators.levels import LOCATION_HOUR, PROFILE_KEY, spread, with_keys
+from panelcast.operators.lookup import FALLBACK_LEVELS, store_profile
 from panelcast.operators.moments import Moments
-from panelcast.settings import DEFAULT_TIMELINE, SettingsError
+from panelcast.settings import DAYS_PER_WEEK, Timeline
 from panelcast.sources.stored_table import StoredTable
+from panelcast.sources.tables import InputError
+
+# Counts and sums of each recent day, from the cut-off backwards, and of each weekday.
+DAY_TOTALS = ("day_counts", "day_sums", "weekday_counts", "weekday_sums")
 
 _DEMAND = Moments("demand")
-_PER_DAY = {"day_counts": "count", "day_sums": "sum"}
+_MOMENTS = ("cnt", "mean", "std", "min", "max")
 
 
-class RollingProfile:
-    """One stored row per location and hour, with mergeable moments of all its readings.
+def day_totals(readings: DataFrame, timeline: Timeline) -> DataFrame:
+    """``DAY_TOTALS`` per location and hour, as a profile, of readings up to the cut-off."""
+    days = with_keys(readings).groupBy(*LOCATION_HOUR.keys, "day_no")
+    days = days.agg(F.count("demand").alias("counts"), F.sum("demand").alias("sums"))
+    age = timeline.cutoff_day - F.col("day_no").cast("long")
+    days = days.withColumns({"day": age, "weekday": clock.weekday(F.col("day_no"))})
+    totals = _each_total(timeline, "sum(if({unit} = {at}, {value}, NULL))")
+    groups = days.groupBy(*LOCATION_HOUR.keys).agg(*totals)
+    return spread(groups, [LOCATION_HOUR]).select(*PROFILE_KEY, *DAY_TOTALS)
 
-    Days drop out of the recent mean as the cut-off moves, so the row also holds a count and a sum
-    for each recent day: ``day_counts`` and ``day_sums``, which start with the cut-off day.
-    """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, recent_days: int = DEFAULT_TIMELINE.recent_days
-    ) -> None:
-        self.table = StoredTable(spark, folder)
-        self.recent_days = self.table.properties.get("recent_days", recent_days)
-        if self.recent_days != recent_days:
-            raise SettingsError(f"{folder} keeps {self.recent_days} recent days, not {recent_days}")
+class RollingProfile:
+    """The newest state of a folder that holds a profile store. ``look_up`` can use its ``table``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = f"{folder}/rolled"
+        rolled = StoredTable(spark, self._folder)
+        self.table = rolled if rolled.exists else StoredTable(spark, folder)
+        if "cutoff_day" not in self.table.properties:
+            raise InputError(f"{folder} holds no profile store")
 
     @property
-    def cutoff_day(self) -> int | None:
-        return self.table.properties.get("cutoff_day")
+    def timeline(self) -> Timeline:
+        return Timeline(**self.table.properties["timeline"])
 
     def advance(self, readings: DataFrame, cutoff_day: int) -> None:
         """Take in the days after the stored cut-off, up to a new one; others are not read.
 
-        The cut-off is stored together with the rows, so no day is ever counted twice.
+        The cut-off is stored together with the rows, so no day is ever counted twice. ``n_added``
+        counts the values of this step.
         """
-        stored_cutoff = self.cutoff_day
-        if stored_cutoff is None:
-            rows = self._summarise(readings, cutoff_day)
-        elif stored_cutoff < cutoff_day:
-            added = self._summarise(readings.where(F.col("day_no") > stored_cutoff), cutoff_day)
-            rows = self._merge(self._aged(cutoff_day - stored_cutoff).unionByName(added))
-        else:
+        n_days = cutoff_day - self.timeline.cutoff_day
+        if n_days <= 0:
             return
-        self.table.replace(rows, cutoff_day=cutoff_day, recent_days=self.recent_days)
+        timeline = replace(self.timeline, forecast_day=self.timeline.forecast_day + n_days)
+        new = readings.where(F.col("day_no").between(cutoff_day - n_days + 1, cutoff_day))
+        cells = new.groupBy("geohash", "clock").agg(*_DEMAND.summarise())
+        rows = spread(cells.withColumn("n_added", _DEMAND.statistic("cnt")), FALLBACK_LEVELS)
+        for more in (day_totals(new, timeline), self._aged(n_days)):
+            rows = rows.unionByName(more, allowMissingColumns=True)
+        merged = rows.groupBy(*PROFILE_KEY).agg(
+            *_DEMAND.merge(),
+            F.zeroifnull(F.sum("n_added")).alias("n_added"),
+            *_each_total(timeline, "sum({name}[{at}])"),
+        )
 
-    def read(self) -> DataFrame:
-        """The statistics per location and hour; ``n_added`` counts the values of the last step."""
         total = "aggregate({}, 0D, (total, day) -> total + zeroifnull(day))".format
-        return self.table.read().select(
-            *LOCATION_HOUR.keys,
-            _DEMAND.statistic("cnt").alias("n_values"),
+        weekday = timeline.anchor_weekday
+        profile = merged.selectExpr(
+            *PROFILE_KEY,
+            *(f"{_DEMAND.formula(name)} AS {name}" for name in _MOMENTS),
             "n_added",
-            *_DEMAND.statistics("hgh", "mean", "std", "min", "max"),
-            F.expr(f"try_divide({total('day_sums')}, {total('day_counts')}) AS recent_gh_mean"),
+            f"try_divide({total('day_sums')}, {total('day_counts')}) AS recent_mean",
+            f"try_divide(weekday_sums[{weekday}], weekday_counts[{weekday}]) AS weekday_mean",
+            *(f"if(profile_level = '{LOCATION_HOUR.name}', {n}, NULL) AS {n}" for n in DAY_TOTALS),
+        )
+        self.table = store_profile(
+            profile, self._folder, cutoff_day=cutoff_day, timeline=asdict(timeline)
         )
 
-    def _summarise(self, readings: DataFrame, cutoff_day: int) -> DataFrame:
-        per_day = [
-            self._by_age(name, f"{aggregate}(if(day_no = {cutoff_day} - {{age}}, demand, NULL))")
-            for name, aggregate in _PER_DAY.items()
-        ]
-        return (
-            with_keys(readings.where(F.col("day_no") <= cutoff_day))
-            .groupBy(*LOCATION_HOUR.keys)
-            .agg(*_DEMAND.summarise(), F.count("demand").alias("n_added"), *per_day)
-            .dropna(subset=LOCATION_HOUR.keys)
+    def _aged(self, n_days: int) -> DataFrame:
+        levels = [level.name for level in FALLBACK_LEVELS]
+        stored = self.table.read(levels, [*PROFILE_KEY, *_MOMENTS, *DAY_TOTALS])
+        shifted = f"get({{name}}, {{at}} - if('{{unit}}' = 'day', {n_days}, 0))"
+        return stored.select(
+            *PROFILE_KEY, *_DEMAND.from_statistics(), *_each_total(self.timeline, shifted)
         )
 
-    def _aged(self, days: int) -> DataFrame:
-        stored = self.table.read()
-        per_day = [self._by_age(name, f"get({name}, {{age}} - {days})") for name in _PER_DAY]
-        unchanged = [name for name in stored.columns if name not in {"n_added", *_PER_DAY}]
-        return stored.select(*unchanged, F.expr("0L AS n_added"), *per_day)
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        per_day = [self._by_age(name, f"sum({name}[{{age}}])") for name in _PER_DAY]
-        return rows.groupBy(*LOCATION_HOUR.keys).agg(
-            *_DEMAND.merge(), F.sum("n_added").alias("n_added"), *per_day
+def _each_total(timeline: Timeline, formula: str) -> list[Column]:
+    """The four arrays, from a formula for element ``at`` of the array ``name``."""
+    lengths, arrays = {"day": timeline.recent_days, "weekday": DAYS_PER_WEEK}, []
+    for name in DAY_TOTALS:
+        unit, value = name.split("_")
+        elements = (
+            formula.format(name=name, unit=unit, value=value, at=at) for at in range(lengths[unit])
         )
-
-    def _by_age(self, name: str, formula: str) -> Column:
-        elements = (formula.format(age=age) for age in range(self.recent_days))
-        return F.expr(f"array({', '.join(elements)}) AS {name}")
+        arrays.append(F.expr(f"array({', '.join(elements)}) AS {name}"))
+    return arrays

@@ -52,6 +52,7 @@ def test_a_location_is_described_as_pandas_does(spark, group_limit):
 def test_crowded_locations_get_the_same_profile_at_every_level(spark, town_dir):
     arguments = history.STATISTICS.values(), history.windows(DEFAULT_TIMELINE)
     readings = read_history(spark, town_dir)
+    readings = readings.union(readings.selectExpr("string(NULL)", *readings.columns[1:]))
     assert_same_rows(
         build_profile(readings, *arguments, group_limit=280).toArrow(),
         build_profile(readings, *arguments).toArrow(),
@@ -60,9 +61,9 @@ def test_crowded_locations_get_the_same_profile_at_every_level(spark, town_dir):
 
 def test_very_many_crowded_keys_are_all_found(spark):
     rows = spark.range(9001).selectExpr("id div 3 AS key")
-    crowded, n_ordinary_rows = grouping.take_census(rows, "key", 2)
-    assert (crowded.count(), n_ordinary_rows) == (3000, 1)
-    assert grouping.take_census(rows, "key", 3) == (None, 9001)
+    crowded, *counts = grouping.take_census(rows, "key", 2)
+    assert (crowded.count(), *counts) == (3000, 1, 9001, 3001)
+    assert grouping.take_census(rows, "key", 3) == (None, 9001, 9001, 3001)
 
 
 def test_equal_rows_are_still_split_into_small_parts(spark):

@@ -66,19 +66,20 @@ def test_one_message_writes_one_row_however_large_the_table(spark, tmp_path, job
     assert sum(pq.read_metadata(file).num_rows for file in files[1] - files[0]) == 1
 
 
-def test_a_profile_rolled_forward_in_steps_equals_a_rebuild(spark, town_dir, tmp_path):
-    readings = read_table(spark, town_dir, HISTORY)
-    RollingProfile(spark, str(tmp_path)).advance(readings, 38)
-    for first_offered, cutoff in [(39, 48), (45, 49), (45, 49), (40, 44), (50, 54)]:
-        offered = readings.where(f"day_no >= {first_offered}")
-        RollingProfile(spark, str(tmp_path)).advance(offered, cutoff)
-
-    profile = RollingProfile(spark, str(tmp_path))
-    assert profile.cutoff_day == 54
-    rebuilt = f"SELECT * EXCLUDE (n_added) FROM ({maintenance_sql.PROFILE_STORE_REFRESH})"
-    assert_matches_sql(profile.read().drop("n_added"), rebuilt, town_dir)
-    with pytest.raises(ValueError, match="keeps 8 recent days"):
-        RollingProfile(spark, str(tmp_path), recent_days=3)
+def test_a_built_store_rolled_forward_in_steps_equals_a_rebuild(spark, town_dir, tmp_path):
+    readings, store = read_table(spark, town_dir, HISTORY), f"{tmp_path}/store"
+    maintenance.profile_store_build(spark, town_dir, store, Timeline(38))
+    for first_offered, cutoff in [(37, 46), (45, 47), (45, 47), (40, 44)]:
+        RollingProfile(spark, store).advance(readings.where(f"day_no >= {first_offered}"), cutoff)
+    new_days = [row for row in town.tables()["demand_history"] if (row[1] or 0) > 47]
+    data_dir = write_tables(tmp_path / "input", demand_history=new_days)
+
+    refreshed = maintenance.profile_store_refresh(spark, data_dir, store)
+
+    assert RollingProfile(spark, store).timeline.cutoff_day == 54
+    assert_matches_sql(refreshed, maintenance_sql.PROFILE_STORE_REFRESH, town_dir)
+    with pytest.raises(ValueError, match="has the windows of"):
+        maintenance.profile_store_refresh(spark, data_dir, store, Timeline(recent_days=3))
 
 
 def test_a_profile_store_stands_in_for_the_history_of_its_own_day(spark, town_dir, tmp_path):
