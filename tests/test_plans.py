@@ -7,10 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators.levels import LOCATION
-from panelcast.operators.lookup import FALLBACK_LEVELS, fit_lookup, look_up
-from panelcast.plans import features, features_sql, profiles
+from panelcast.operators import grouping, holdout
+from panelcast.operators.levels import LARGE_AREA_HOUR, LOCATION, LOCATION_CLOCK
+from panelcast.operators.lookup import fit_lookup, look_up
+from panelcast.operators.quantiles import GROUP_LIMIT
+from panelcast.plans import features, features_sql, maintenance, profiles
+from panelcast.sources import tables
+from panelcast.sources.schemas import HISTORY
 from panelcast.sources.scratch import materialize
+from tests import town
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan, spark_settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -45,6 +50,7 @@ def test_only_levels_of_fixed_size_are_broadcast_unchecked(spark, town_dir):
 
     broadcast_keys = set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan))
     assert broadcast_keys == {"hour", "time_slot", "period", "road_type_enc", "weather_enc"}
+    assert len(re.findall(r"SortMergeJoin \[geo", plan)) == 4
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
@@ -60,27 +66,51 @@ def skewed(spark):
     return materialize(rows, "skewed")
 
 
-def test_a_hot_location_is_salted_long_before_spark_would_split_it(spark, skewed):
-    store = fit_lookup(skewed.where("geohash > '4'"), [LOCATION])
-    expected = look_up(skewed, store, [LOCATION]).toArrow()
+@pytest.mark.parametrize("level", [LOCATION, LOCATION_CLOCK, LARGE_AREA_HOUR], ids=lambda lv: lv.name)
+def test_a_hot_key_is_spread_evenly_without_adaptive_execution(spark, skewed, level):
+    store = fit_lookup(skewed.where("geohash > '4'"), [level])
+    expected = look_up(skewed, store, [level]).toArrow()
 
     with spark_settings(spark, NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"}):
-        salted = look_up(skewed, store, [LOCATION]).withColumn("task", F.spark_partition_id())
+        salted = look_up(skewed, store, [level]).withColumn("task", F.spark_partition_id())
         actual = salted.toArrow()
 
     assert_same_rows(actual.drop_columns("task"), expected)
     assert actual["task"].to_pandas().value_counts(normalize=True).max() < 0.2
 
 
-def test_what_a_second_key_leaves_of_a_hot_location_is_split_by_spark(spark, skewed):
-    levels = [level for level in FALLBACK_LEVELS if len(level.keys) == 2]
-    store = fit_lookup(skewed, levels)
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with spark_settings(spark, NOTHING_IS_SMALL | scaled_down):
-        plan = executed_plan(look_up(skewed, store, levels).selectExpr("sum(forecast - demand)"))
+@pytest.mark.parametrize(
+    "job",
+    [features.feature_table_build, maintenance.profile_store_build, profiles.location_profile],
+)
+@pytest.mark.parametrize(("group_limit", "n_scans"), [(GROUP_LIMIT, 2), (1000, 3)])
+def test_the_history_is_scanned_twice_or_with_a_crowded_cell_three_times(
+    spark, town_dir, monkeypatch, job, group_limit, n_scans
+):
+    n_read = spark.sparkContext.accumulator(0)
+    read_parquet, take_census = tables.read_parquet, grouping.take_census
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def counted(spark, path, table):
+        rows = read_parquet(spark, path, table)
+        return rows.mapInArrow(count, rows.schema) if table is HISTORY else rows
+
+    monkeypatch.setattr(tables, "read_parquet", counted)
+    monkeypatch.setattr(grouping, "take_census", lambda *each: take_census(*each[:2], group_limit))
+    job(spark, town_dir).collect()
+
+    assert n_read.value / len(town.tables()["demand_history"]) == n_scans
+
+
+def test_a_backtest_joins_condensed_cells_and_no_readings(spark, skewed, monkeypatch):
+    joined, attach = [], holdout.attach
+    monkeypatch.setattr(holdout, "attach", lambda *each: joined.append(each[0]) or attach(*each))
+    readings = skewed.withColumn("day_no", (F.col("row_index") % 2).cast("int"))
+
+    scores = holdout.baseline_scores(readings, range(1, 2))
 
-    assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") == 4
+    assert [rows.count() for rows in joined] == [251] and scores.first().n_rows == 100_000
