@@ -5,40 +5,45 @@ the previous one or two ids. An id's probability is the weighted sum of all thre
 id the weights move towards each order's share in that sum.
 
 Every block starts from a blank model and carries a checksum, so it can be decoded and verified
-alone. Many blocks are coded side by side: each NumPy operation advances all of them by one id.
+alone. A block is cut into lanes, each with its own coder, which advance together and share the
+block's model. Each NumPy operation thus codes one id in every lane of many blocks.
 
-A block is its header, its distinct ids (as deflated differences) and the coder's 32-bit digits.
+A block is its header, a deflated list of its lanes' sizes and its distinct ids, the digits, and
+a CRC-32 of all that.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 
-from panelcast.llm.words import bounds_of, sorted_distinct
+from panelcast.llm.words import bounds_of, ranges, sorted_distinct
 
 MAX_BLOCK_IDS = 1 << 14
 
-# The number of ids, their CRC-32, and the bytes that the distinct ids take.
+# The number of ids, their CRC-32, and the bytes of the deflated list.
 _HEADER = struct.Struct("<III")
+_LANES = 32
 
-# Probabilities are parts of _TOTAL. The coder's range stays between 2 ** 30 and 2 ** 62.
-_PRECISION = 22
+# Probabilities are parts of _TOTAL. A coder's range is between one and two digits wide.
+_PRECISION = 20
 _TOTAL = 1 << _PRECISION
-_FLOOR_BITS = 30
-_FLOOR = 1 << _FLOOR_BITS
+_DIGIT_BITS = 24
+_DIGIT = 1 << _DIGIT_BITS
 
 _PAIR_SLOTS = 1 << 12
 _WEIGHT_SETS = 32
 _LEAST_WEIGHT = _TOTAL >> 9
-_WEIGHT_PER_SHARE = (_TOTAL - (_TOTAL >> 5)) >> 8
-_ADAPTION_SHIFT = 5
+_WEIGHT_TO_SHARE = _TOTAL - (_TOTAL >> 5)
+_ADAPTION_SHIFT = 4
 
-# The histogram's running sums are brought up to date whenever the block has doubled.
-_RECOUNT_STEPS = frozenset(1 << power for power in range(6, 14))
+# The histogram's running sums are brought up to date whenever the ids coded have doubled.
+_RECOUNT_STEPS = frozenset(1 << power for power in range(2, 9))
 
 
 class CorruptBlock(ValueError):
@@ -53,180 +58,191 @@ class _Mixture:
     orders agree, choose the set of weights.
     """
 
-    def __init__(self, alphabet_sizes: Sequence[int], symbols: np.ndarray) -> None:
-        n_blocks, bounds = len(alphabet_sizes), bounds_of(alphabet_sizes)
+    def __init__(self, alphabets: Sequence[np.ndarray], symbols: np.ndarray) -> None:
+        """``symbols`` has a row per step; its columns go through all blocks, lane by lane."""
+        self.sizes = np.array([len(alphabet) for alphabet in alphabets])
+        bounds, block = bounds_of(self.sizes), np.tile(np.arange(len(alphabets)), _LANES)
         self.symbols, self.n_counted = symbols, 0
-        self.sizes, self.first = np.asarray(alphabet_sizes), bounds[:-1]
+        self.starts, self.first = bounds[:-1], bounds[block]
+        self.ranks = ranges(np.zeros_like(self.sizes), self.sizes).astype(np.uint16)
         self.counts = np.ones(bounds[-1], np.int32)
-        self.successors = np.zeros(bounds[-1] + n_blocks * _PAIR_SLOTS, np.uint16)
-        self.first_pair = bounds[-1] + np.arange(n_blocks) * _PAIR_SLOTS
+        self.successors = np.zeros(bounds[-1] + len(alphabets) * _PAIR_SLOTS, np.uint16)
+        self.first_pair = bounds[-1] + block * _PAIR_SLOTS
         self.contexts = np.stack([self.first, self.first_pair])
-        self.previous = np.zeros(n_blocks, np.int32)
-        self.all_weights = np.full(2 * n_blocks * _WEIGHT_SETS, _TOTAL >> 3, np.int32)
-        self.first_set = np.arange(2 * n_blocks).reshape(2, -1) * _WEIGHT_SETS
+        self.previous = np.zeros(len(block), np.uint16)
+        self.all_weights = np.full((2, len(alphabets) * _WEIGHT_SETS), _TOTAL >> 4, np.int32)
+        self.first_set = block * _WEIGHT_SETS
+        # The weights are few, so a quarter of the lanes is enough to train them.
+        self.teachers = slice(len(block) // 4)
         self._recount(0)
 
     def predict(self, step: int) -> None:
-        """Set up the distribution of every block's next symbol."""
+        """Set up the distribution of every lane's next symbol."""
         if step in _RECOUNT_STEPS:
             self._recount(step)
-        remembered = self.successors.take(self.contexts).astype(np.int32)
+        remembered = self.successors.take(self.contexts)
         self.guesses, self.streaks = remembered >> 2, remembered & 3
         agree = self.guesses[0] == self.guesses[1]
         self.weight_sets = self.first_set + (self.streaks[0] * 8 + self.streaks[1] * 2 + agree)
-        self.weights = self.all_weights.take(self.weight_sets)
-        self.per_count = (_TOTAL - self.weights[0] - self.weights[1]) // self.totals
+        self.weights = self.all_weights.take(self.weight_sets, axis=1)
+        left_over = _TOTAL - self.weights[0] - self.weights[1]
+        self.per_count = (left_over / self.totals).astype(np.int32)
 
     def find(self, point: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold these points."""
         if self.symbol_at is None:
-            ranks = np.arange(len(self.counts)) - np.repeat(self.first, self.sizes)
-            self.symbol_at = np.repeat(ranks.astype(np.uint16), self.counts)
+            self.symbol_at = np.repeat(self.ranks, self.counts)
         # With the weights of the two guesses cut out, what is left is the histogram.
-        starts = self.below.take(self.first + self.guesses) * self.per_count
+        starts = (self.intervals.take(self.first + self.guesses) >> 16) * self.per_count
         swapped = self.guesses[1] < self.guesses[0]
         starts[0] += self.weights[1] * swapped
         starts[1] += self.weights[0] * ~swapped
-        passed = np.minimum(np.maximum(point - starts, 0), self.weights)
-        slot = np.minimum((point - passed[0] - passed[1]) // self.per_count, self.totals - 1)
-        return self.symbol_at.take(self.first_slot + slot)
+        passed = np.minimum(np.maximum(point, starts) - starts, self.weights)
+        slot = (point - passed[0] - passed[1]) / self.per_count
+        return self.symbol_at.take(self.first_slot + slot.astype(np.int64))
 
     def accept(self, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from the symbols of this step, and return the start and size of their intervals."""
-        symbol = self.symbols[step].astype(np.int32)
+        """Learn from the symbols of this step, and return the start and size of their intervals.
+
+        Where lanes write to the same place, the last one wins.
+        """
+        symbol, taught = self.symbols[step], self.teachers
         entry = self.first + symbol
-        right = self.guesses == symbol
+        right, interval = self.guesses == symbol, self.intervals.take(entry)
         earlier, gained = self.weights * (self.guesses < symbol), self.weights * right
-        start = self.below.take(entry) * self.per_count + earlier[0] + earlier[1]
-        size = self.counts.take(entry) * self.per_count + gained[0] + gained[1]
-
-        aim = (gained << 8) // size * _WEIGHT_PER_SHARE + _LEAST_WEIGHT
-        self.all_weights[self.weight_sets] = self.weights + (aim - self.weights >> _ADAPTION_SHIFT)
-        remembered = np.minimum(self.streaks, 2) * right + (symbol * 4 + 1)
-        self.successors[self.contexts] = remembered.astype(np.uint16)
+        start = (interval >> 16) * self.per_count + earlier[0] + earlier[1]
+        size = (interval & 0xFFFF) * self.per_count + gained[0] + gained[1]
+
+        aims = (gained[:, taught] / size[taught] * _WEIGHT_TO_SHARE).astype(np.int32)
+        for stored, used, aim in zip(self.all_weights, self.weights[:, taught], aims):
+            stored[self.weight_sets[taught]] = used + (aim + _LEAST_WEIGHT - used >> _ADAPTION_SHIFT)
+        longer = self.streaks - (self.streaks == 3)
+        self.successors[self.contexts.ravel()] = (longer * right + (symbol * 4 + 1)).ravel()
         self.contexts[0] = entry
         self.contexts[1] = self.first_pair + (self.previous * 2531 + symbol & _PAIR_SLOTS - 1)
         self.previous = symbol
         return start, size
 
     def _recount(self, step: int) -> None:
-        for symbol in self.symbols[self.n_counted : step]:
-            self.counts[self.first + symbol] += 1
-        self.n_counted = step
+        entries = (self.first + self.symbols[self.n_counted : step]).ravel()
+        self.counts += np.bincount(entries, minlength=len(self.counts))
+        self.n_counted, self.symbol_at = step, None
         running = np.cumsum(self.counts, dtype=np.int32) - self.counts
-        self.below = running - np.repeat(running[self.first], self.sizes)
+        below = running - np.repeat(running[self.starts], self.sizes)
+        self.intervals = below << 16 | self.counts
         self.first_slot = running[self.first].astype(np.int64)
-        self.totals = (self.sizes + step).astype(np.int32)
-        self.symbol_at = None
+        # Numbers this small divide exactly as doubles, and much faster than as integers.
+        self.totals = np.tile(self.sizes + step * _LANES, _LANES).astype(np.float64)
+
+
+class _Coded(NamedTuple):
+    n_ids: int
+    checksum: int
+    lane_sizes: np.ndarray
+    alphabet: np.ndarray
+    digits: bytes
 
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Code blocks of 1 to ``MAX_BLOCK_IDS`` ids. A block's bytes do not depend on the others."""
-    lengths = np.array([len(block) for block in blocks])
-    if not 0 < lengths.min() <= lengths.max() <= MAX_BLOCK_IDS:
+    if not all(0 < len(block) <= MAX_BLOCK_IDS for block in blocks):
         raise ValueError(f"a block holds 1 to {MAX_BLOCK_IDS} ids")
-    alphabets = [sorted_distinct(block) for block in blocks]
-    rank = np.empty(max(alphabet[-1] for alphabet in alphabets) + 1, np.uint16)
-    symbols = np.zeros((lengths.max(), len(blocks)), np.uint16)
-    for column, (block, alphabet) in enumerate(zip(blocks, alphabets)):
-        rank[alphabet] = np.arange(len(alphabet))
-        symbols[: len(block), column] = rank.take(block)
-
-    model = _Mixture([len(alphabet) for alphabet in alphabets], symbols)
-    coded = []
-    for block, alphabet, digits in zip(blocks, alphabets, _encode(model, lengths)):
-        listed = _pack_alphabet(alphabet)
-        coded.append(_HEADER.pack(len(block), _checksum(block), len(listed)) + listed + digits)
-    return coded
+    return [_packed(each) for _, alike in groupby(blocks, len) for each in _encode(list(alike))]
 
 
-def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
+def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
     """The ids of each block. Raises ``CorruptBlock`` if one of them is damaged."""
-    lengths, checksums, alphabets, codes = zip(*map(_parts, coded))
-    symbols = np.zeros((max(lengths), len(coded)), np.uint16)
-    _decode(_Mixture([len(alphabet) for alphabet in alphabets], symbols), codes)
-    blocks = [
-        alphabet.take(symbols[:length, column])
-        for column, (alphabet, length) in enumerate(zip(alphabets, lengths))
-    ]
-    if tuple(map(_checksum, blocks)) != checksums:
-        raise CorruptBlock("a block of token ids does not match its checksum")
-    return blocks
-
-
-def _encode(model: _Mixture, lengths: np.ndarray) -> list[bytes]:
-    n_steps, n_blocks = model.symbols.shape
-    room = n_steps * (_PRECISION + 1) // 32 + 3
-    digits, first = np.zeros(n_blocks * room, np.int64), np.arange(n_blocks) * room
-    at, ends, last_steps = first.copy(), first.copy(), set((lengths - 1).tolist())
-    low, width = np.zeros(n_blocks, np.int64), np.full(n_blocks, _FLOOR << 32)
+    by_length = groupby(map(_unpacked, blocks), lambda coded: coded.n_ids)
+    return [ids for _, alike in by_length for ids in _decode(list(alike))]
+
+
+def _encode(blocks: list[np.ndarray]) -> Iterator[_Coded]:
+    n_ids, alphabets = len(blocks[0]), [sorted_distinct(block) for block in blocks]
+    n_steps, n_lanes = -(-n_ids // _LANES), len(blocks) * _LANES
+    rank = np.empty(max(alphabet[-1] for alphabet in alphabets) + 1, np.uint16)
+    symbols = np.zeros((len(blocks), _LANES * n_steps), np.uint16)
+    for row, block, alphabet in zip(symbols, blocks, alphabets):
+        rank[alphabet] = np.arange(len(alphabet))
+        row[:n_ids] = rank.take(block)
+    model = _Mixture(alphabets, symbols.reshape(-1, _LANES, n_steps).T.reshape(n_steps, n_lanes))
+
+    digits, first = np.empty(n_lanes * (n_steps + 2), np.int32), np.arange(n_lanes) * (n_steps + 2)
+    at, low, width = first.copy(), np.zeros(n_lanes, np.int64), np.full(n_lanes, _DIGIT**2)
     for step in range(n_steps):
         model.predict(step)
         start, size = model.accept(step)
         unit = width >> _PRECISION
         low += unit * start
         width = unit * size
-        narrow = (width < _FLOOR).nonzero()[0]
+        narrow = (width < _DIGIT).nonzero()[0]
         settled, place = low[narrow], at[narrow]
-        digits[place] = settled >> _FLOOR_BITS
-        at[narrow] = place + 1
-        low[narrow] = (settled & _FLOOR - 1) << 32
-        width[narrow] <<= 32
-        if step in last_steps:
-            # A short block ends here; the digits that its padding adds later are left out.
-            done = (lengths == step + 1).nonzero()[0]
-            digits[at[done]] = low[done] >> _FLOOR_BITS
-            digits[at[done] + 1] = (low[done] & _FLOOR - 1) << 32 - _FLOOR_BITS
-            ends[done] = at[done] = at[done] + 2
-    return [_with_carries(digits[start:end]) for start, end in zip(first, ends)]
-
-
-def _with_carries(digits: np.ndarray) -> bytes:
-    """Digits of 33 bits as one big-endian number, in which each top bit is carried over."""
-    number, carries = (int.from_bytes(part.astype(">u4")) for part in (digits, digits >> 32))
-    return (number + (carries << 32)).to_bytes(4 * len(digits))
-
-
-def _decode(model: _Mixture, codes: Sequence[bytes]) -> None:
-    n_steps, n_blocks = model.symbols.shape
-    stored = np.frombuffer(b"".join([*codes, bytes(4 * n_steps + 4)]), ">u4").astype(np.uint32)
-    at = bounds_of([len(code) // 4 for code in codes])[:-1]
-    offset = stored[at].astype(np.int64) << _FLOOR_BITS | stored[at + 1] >> 32 - _FLOOR_BITS
-    # The first two digits leave two bits over, so all further ones are read that much shifted.
-    digits = stored[1:-1] << _FLOOR_BITS | stored[2:] >> 32 - _FLOOR_BITS
-    width = np.full(n_blocks, _FLOOR << 32)
+        digits[place], at[narrow] = settled >> _DIGIT_BITS, place + 1
+        low[narrow] = (settled & _DIGIT - 1) << _DIGIT_BITS
+        width[narrow] <<= _DIGIT_BITS
+    digits[at], digits[at + 1] = low >> _DIGIT_BITS, low & _DIGIT - 1
+
+    first, sizes = (each.reshape(_LANES, -1).T for each in (first, at + 2 - first))
+    digits = digits[ranges(first.ravel(), sizes.ravel())]
+    while len(overflowing := np.flatnonzero(digits >= _DIGIT)):
+        digits[overflowing] -= _DIGIT
+        digits[overflowing - 1] += 1
+    by_block = np.split(digits, np.cumsum(sizes.sum(axis=1))[:-1])
+    for block, lane_sizes, alphabet, own in zip(blocks, sizes, alphabets, by_block):
+        yield _Coded(n_ids, _checksum(block), lane_sizes, alphabet, _byte_planes(own, 3))
+
+
+def _decode(blocks: list[_Coded]) -> Iterator[np.ndarray]:
+    n_steps, n_lanes = -(-blocks[0].n_ids // _LANES), len(blocks) * _LANES
+    model = _Mixture([block.alphabet for block in blocks], np.zeros((n_steps, n_lanes), np.uint16))
+    digits = np.concatenate([_from_byte_planes(block.digits, 3) for block in blocks])
+    at = bounds_of([block.lane_sizes for block in blocks])[:-1].reshape(-1, _LANES).T.ravel() + 2
+    offset = digits[at - 2].astype(np.int64) << _DIGIT_BITS | digits[at - 1]
+    width = np.full(n_lanes, _DIGIT**2)
     for step in range(n_steps):
         model.predict(step)
         unit = width >> _PRECISION
-        # The mask only matters past the end of a short block, and in a damaged one.
-        model.symbols[step] = model.find((offset // unit).astype(np.int32) & _TOTAL - 1)
+        model.symbols[step] = model.find((offset / unit).astype(np.int32))
         start, size = model.accept(step)
         offset -= unit * start
         width = unit * size
-        narrow = (width < _FLOOR).nonzero()[0]
+        narrow = (width < _DIGIT).nonzero()[0]
         place = at[narrow]
-        offset[narrow] = offset[narrow] << 32 | digits[place]
-        at[narrow] = place + 1
-        width[narrow] <<= 32
+        offset[narrow], at[narrow] = offset[narrow] << _DIGIT_BITS | digits[place], place + 1
+        width[narrow] <<= _DIGIT_BITS
+
+    by_block = model.symbols.reshape(n_steps, _LANES, -1).T.reshape(len(blocks), -1)
+    for block, symbols in zip(blocks, by_block):
+        ids = block.alphabet.take(symbols[: block.n_ids])
+        if _checksum(ids) != block.checksum:
+            raise CorruptBlock("a block of token ids does not match its checksum")
+        yield ids
 
 
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4"))
 
 
-def _pack_alphabet(alphabet: np.ndarray) -> bytes:
-    byte_planes = np.diff(alphabet, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return zlib.compress(byte_planes.tobytes(), 1)
+def _byte_planes(numbers: np.ndarray, n_bytes: int) -> bytes:
+    """The lowest bytes of all numbers, then the next higher ones, and so on."""
+    return b"".join((numbers >> 8 * plane).astype(np.uint8).tobytes() for plane in range(n_bytes))
+
+
+def _from_byte_planes(planes: bytes, n_bytes: int) -> np.ndarray:
+    rows = np.frombuffer(planes, np.uint8).reshape(n_bytes, -1).astype(np.uint32)
+    return sum(row << 8 * plane for plane, row in enumerate(rows))
+
+
+def _packed(block: _Coded) -> bytes:
+    numbers = np.concatenate([block.lane_sizes, block.alphabet[:1], np.diff(block.alphabet)])
+    listed = zlib.compress(_byte_planes(numbers, 4), 1)
+    content = _HEADER.pack(block.n_ids, block.checksum, len(listed)) + listed + block.digits
+    return content + zlib.crc32(content).to_bytes(4, "little")
 
 
-def _parts(block: bytes) -> tuple[int, int, np.ndarray, bytes]:
-    try:
-        length, checksum, n_listed = _HEADER.unpack_from(block)
-        planes = np.frombuffer(zlib.decompress(block[_HEADER.size :][:n_listed]), np.uint8)
-    except (struct.error, zlib.error) as error:
-        raise CorruptBlock("a block of token ids has a damaged header") from error
-    code = block[_HEADER.size + n_listed :]
-    if not 0 < length <= MAX_BLOCK_IDS or len(code) < 8 or len(code) % 4:
-        raise CorruptBlock("a block of token ids has an impossible length")
-    gaps = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
-    return length, checksum, np.cumsum(gaps, dtype="<u4"), code
+def _unpacked(block: bytes) -> _Coded:
+    if zlib.crc32(block[:-4]).to_bytes(4, "little") != block[-4:]:
+        raise CorruptBlock("the bytes of a block do not match their checksum")
+    n_ids, checksum, n_listed = _HEADER.unpack_from(block)
+    listed, digits = block[_HEADER.size :][:n_listed], block[_HEADER.size + n_listed : -4]
+    numbers = _from_byte_planes(zlib.decompress(listed), 4)
+    return _Coded(n_ids, checksum, numbers[:_LANES], numbers[_LANES:].cumsum(dtype="<u4"), digits)

@@ -17,8 +17,8 @@ column functions: they look at no other column and no other row.
 from __future__ import annotations
 
 import math
-import struct
-from collections.abc import Iterator, Mapping, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
 
@@ -48,7 +48,7 @@ class PieceLattice:
         self._endings = {piece[start:] for piece in scores for start in range(len(piece))}
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
 
-    def split(self, words: Sequence[str]) -> Iterator[tuple[str, list[str]]]:
+    def split(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word with its pieces, in sorted order."""
         # Entry n holds the best score of the current word's first n characters, and the last piece.
         path, previous = [(0.0, "")], ""
@@ -102,24 +102,24 @@ class _Codec:
     def __init__(self, model: bytes) -> None:
         self._model = processor = SentencePieceProcessor(model_proto=model)
         scores, surfaces = {}, []
-        self._ids: dict[str, bytes] = {}
-        self._byte_ids: dict[int, bytes] = {}
+        self._ids: dict[str, int] = {}
+        self._byte_ids: dict[int, int] = {}
         for number in range(processor.vocab_size()):
-            piece, packed = processor.id_to_piece(number), struct.pack("=i", number)
+            piece = processor.id_to_piece(number)
             if processor.is_byte(number):
-                self._byte_ids[int(piece[1:-1], 16)] = packed
+                self._byte_ids[int(piece[1:-1], 16)] = number
                 surfaces.append(bytes.fromhex(piece[3:-1]))
             elif processor.is_control(number) or processor.is_unknown(number):
                 surfaces.append(" ⁇ ".encode() if processor.is_unknown(number) else b"")
             else:
-                scores[piece], self._ids[piece] = processor.get_score(number), packed
+                scores[piece], self._ids[piece] = processor.get_score(number), number
                 surfaces.append(piece.replace(MARK, " ").encode())
         if any(MARK in piece.lstrip(MARK) for piece in scores):
             raise ValueError("the vocabulary has pieces that reach across words")
         self._surfaces = pa.array(surfaces, pa.binary())
         self._added_space = " " if processor.normalize("a").startswith(MARK) else ""
         self._lattice = PieceLattice(scores, all(score.is_integer() for score in scores.values()))
-        self._encoder = WordEncoder(self._encode_words, max_bytes=64 << 20)
+        self._encoder = WordEncoder(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         marked = [self._model.normalize(text).encode() for text in texts.to_pylist()]
@@ -136,17 +136,22 @@ class _Codec:
             parts.append(pa.array(texts, pa.string()))
         return pa.concat_arrays(parts)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        packed = {
-            word: b"".join([self._ids.get(piece) or self._spell(piece) for piece in pieces])
-            for word, pieces in self._lattice.split(words)
-        }
-        return [packed[word] for word in words]
-
-    def _spell(self, character: str) -> bytes:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        ids, bounds = array("i"), array("i", [0])
+        for _, pieces in self._lattice.split(words.to_numpy(zero_copy_only=False)):
+            for piece in pieces:
+                if piece in self._ids:
+                    ids.append(self._ids[piece])
+                else:
+                    ids.extend(self._spell(piece))
+            bounds.append(len(ids))
+        in_sorted_order = pa.ListArray.from_arrays(np.array(bounds), np.array(ids))
+        return in_sorted_order.take(pc.rank(words).to_numpy() - 1)
+
+    def _spell(self, character: str) -> list[int]:
         if not self._byte_ids:
-            return struct.pack("=i", self._model.unk_id())
-        return b"".join(self._byte_ids[byte] for byte in character.encode())
+            return [self._model.unk_id()]
+        return [self._byte_ids[byte] for byte in character.encode()]
 
 
 class SentencePieces:
@@ -157,7 +162,11 @@ class SentencePieces:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text, without any for its start or end."""
-        return map_texts(text, lambda texts: _codec(self._model).encode(texts), "array<int>")
+
+        def encode(texts: pa.Array) -> pa.Array:
+            return _codec(self._model).encode(texts)
+
+        return map_texts(text, encode, "array<int>", WordEncoder.SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some ids. Control ids and nulls add nothing; broken bytes give U+FFFD."""

@@ -62,11 +62,16 @@ def map_column(values: Column, work: Callable[[pa.Array], pa.Array], result_type
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)
 
 
-def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(
+    text: Column | str,
+    work: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """``work`` applied to slices of a text column, in which it never meets a null."""
 
     def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(part) for part in slices(texts)])
+        return pa.concat_arrays([work(part) for part in slices(texts, slice_bytes)])
 
     return map_column(or_empty(text), by_slice, result_type)
 

@@ -14,7 +14,6 @@ import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
 
@@ -22,13 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from panelcast.llm import task_files
 from panelcast.llm.columns import or_empty
 from panelcast.llm.range_coder import CorruptBlock, decode_blocks, encode_blocks
 from panelcast.llm.tasks import map_partitions, slices, tuples_of
-from panelcast.llm.words import WordEncoder, split_words
+from panelcast.llm.tokenizing import load_tokenizer
+from panelcast.llm.words import WordEncoder
 from panelcast.sources import files
 from panelcast.sources.versions import current_version, new_version
 
@@ -39,8 +38,7 @@ _TRAILER = struct.Struct("<QQI8s")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _LISTING_SCHEMA = "file string, n_documents long, n_tokens long, n_bytes long"
 
-_BLOCKS_AT_ONCE = 1024
-_WORDS_AT_ONCE = 1024
+_BLOCKS_AT_ONCE = 192
 
 
 @dataclass(frozen=True)
@@ -73,7 +71,7 @@ def write_token_files(
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             if (first := next(batches, None)) is not None:
-                tokenize = _tokenizer(definition.value, token_format.by_word)
+                tokenize = load_tokenizer(definition.value, token_format.by_word)
                 yield _write_file(chain([first], batches), target, tokenize, token_format)
 
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -107,27 +105,6 @@ def _listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_LISTING_SCHEMA).parquet(f"{path}/listing")
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: bytes, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def whole_texts(texts: pa.Array) -> pa.ListArray:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def single_words(words: list[str]) -> Iterator[bytes]:
-        for some in batched(words, _WORDS_AT_ONCE):
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, np.int32).tobytes()
-            cuts = (4 * np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))).tolist()
-            yield from (ids[start:end] for start, end in zip(cuts, cuts[1:]))
-
-    encoder = WordEncoder(single_words)
-    return (lambda texts: encoder(split_words(texts))) if by_word else whole_texts
-
-
 def _write_file(
     batches: Iterable[pa.RecordBatch],
     folder: str,
@@ -139,7 +116,7 @@ def _write_file(
     def runs() -> Iterator[np.ndarray]:
         for batch in batches:
             doc_ids.extend(batch["doc_id"].to_pylist())
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], WordEncoder.SLICE_BYTES):
                 ids = tokenize(texts)
                 ends = ids.offsets.to_numpy()
                 lengths.extend((np.diff(ends) + 1).tolist())

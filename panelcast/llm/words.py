@@ -15,9 +15,6 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…"
 
-# What Python spends on one dictionary entry with its key and value, besides their content.
-_ENTRY_BYTES = 130
-
 
 class Words(NamedTuple):
     """Text ``i`` consists of ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -49,6 +46,11 @@ class Words(NamedTuple):
         """Each text's sum of an integer given for every word."""
         return np.diff(bounds_of(per_word)[self.bounds])
 
+    def joined(self, per_distinct_word: pa.ListArray) -> pa.ListArray:
+        """For each text, the lists of its words laid end to end."""
+        in_order = per_distinct_word.take(self.codes)
+        return pa.ListArray.from_arrays(in_order.offsets.take(self.bounds), in_order.values)
+
 
 def bounds_of(lengths: Iterable[int]) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, and where the last one ends."""
@@ -97,34 +99,33 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Token ids for texts, from a function that turns distinct words into packed 32-bit ids.
+    """Token ids for texts, from a function that gives the ids of each of some distinct words.
 
-    Words are remembered from one call to the next. Beyond ``max_bytes`` the later half is
-    forgotten: frequent words are met early.
+    Words are remembered from one call to the next, in Arrow arrays, which take a fifth of the room
+    of a dictionary. Beyond ``max_bytes`` the later half is forgotten: frequent words are met early.
     """
 
-    def __init__(
-        self, encode: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 96 << 20
-    ) -> None:
+    # Every call goes through all remembered words, so it should bring much text.
+    SLICE_BYTES = 6 << 20
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20) -> None:
         self._encode = encode
         self._max_bytes = max_bytes
-        self._known: dict[str, bytes] = {}
-        self._n_bytes = 0
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, words: Words) -> pa.ListArray:
         """The ids of each text."""
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(unknown, self._encode([distinct[at] for at in unknown]), strict=True):
-            packed[at] = self._known[distinct[at]] = ids
-            self._n_bytes += _ENTRY_BYTES + len(distinct[at]) + len(ids)
-        if self._n_bytes > self._max_bytes:
-            while self._n_bytes > self._max_bytes // 2:
-                word, ids = self._known.popitem()
-                self._n_bytes -= _ENTRY_BYTES + len(word) + len(ids)
-
-        bounds = bounds_of(np.fromiter(map(len, packed), np.int64, len(packed))) // 4
-        by_word = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
-        in_order = by_word.take(words.codes)
-        return pa.ListArray.from_arrays(in_order.offsets.take(words.bounds), in_order.values)
+        distinct = words.distinct.cast(pa.string())
+        wanted = pc.index_in(self._words, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        if len(unknown := np.flatnonzero(places < 0)):
+            places[unknown] = len(self._words) + np.arange(len(unknown))
+            self._ids = pa.concat_arrays([self._ids, self._encode(distinct.take(unknown))])
+            self._words = pa.concat_arrays([self._words, distinct.take(unknown)])
+        by_text = words.joined(self._ids.take(places))
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        return by_text

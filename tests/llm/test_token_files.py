@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from contextlib import suppress
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from panelcast.llm.queries import WORD_TOKENIZER, token_file_round_trip, tokenizer_file
 from panelcast.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from panelcast.llm.token_files import TokenFormat, read_token_files, write_token_files
+from panelcast.llm.words import WordEncoder, split_words
 from tests.llm.support import prose
 from tests.support import spark_settings
 
@@ -34,11 +35,12 @@ def test_blocks_decode_to_their_ids_and_do_not_depend_on_each_other(lists):
 
 def test_each_order_lowers_the_cost_of_what_it_can_predict():
     random, n_ids = np.random.default_rng(1), MAX_BLOCK_IDS
-    every_pair_once = [s for a in range(8) for b in range(a, 8) for s in ([a] if a == b else [a, b])]
+    every_pair_once = [s for a in range(5) for b in range(a, 5) for s in ([a] if a == b else [a, b])]
+    # Odd periods, so that the lanes of a block do not all meet each pair at the same step.
     blocks = {
         "noise": random.integers(0, 50_000, n_ids),
         "order 0": random.choice(64, n_ids, p=[0.937] + [0.001] * 63),
-        "order 1": np.resize(random.permutation(64), n_ids),
+        "order 1": np.resize(random.permutation(67), n_ids),
         "order 2": np.resize(every_pair_once, n_ids),
     }
     coded = encode_blocks(list(blocks.values()))
@@ -48,19 +50,24 @@ def test_each_order_lowers_the_cost_of_what_it_can_predict():
     assert bits["order 0"] < 0.9 and bits["order 1"] < 0.3 and bits["order 2"] < 0.3
 
 
-def test_a_flipped_bit_is_noticed_wherever_it_matters():
-    ids = np.random.default_rng(2).integers(0, 40, 120)
-    (block,) = encode_blocks([ids])
-    n_harmless = 0
+def test_every_flipped_bit_is_noticed():
+    (block,) = encode_blocks([np.random.default_rng(2).integers(0, 40, 120)])
     for at in range(len(block)):
         # Deliberately corrupted for the test.
-        damaged = block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :]
-        with suppress(CorruptBlock):
-            assert np.array_equal(decode_blocks([damaged])[0], ids)
-            n_harmless += 1
+        with pytest.raises(CorruptBlock):
+            decode_blocks([block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :]])
 
-    # The coder's last digits have bits to spare, and deflate can say one thing in several ways.
-    assert n_harmless < 12
+
+def test_words_are_encoded_once_until_they_have_to_be_forgotten():
+    def code_points(words: pa.Array) -> pa.Array:
+        asked.extend(words.to_pylist())
+        return pa.array([list(map(ord, word)) for word in words.to_pylist()], pa.list_(pa.int32()))
+
+    asked, encoder = [], WordEncoder(code_points, max_bytes=4000)
+    for text in ["first words", *(prose(seed % 9) + " first" for seed in range(18))]:
+        assert encoder(split_words(pa.array([text])))[0].as_py() == [*map(ord, "".join(text.split()))]
+
+    assert asked.count("first") == 1 and len(asked) > len(set(asked))
 
 
 def test_the_files_hold_the_tokenizers_ids_in_order(spark, corpus_dir, documents, tmp_path):
