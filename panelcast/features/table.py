@@ -1,7 +1,8 @@
 """The 122 model features: fitted once into a store, then looked up for any rows.
 
 Training, later scoring and streams all go through ``build_features``, so a feature cannot mean
-one thing in training and another in service.
+one thing in training and another in service. Further numeric columns that both the labelled rows
+and the rows to forecast bring are features too, as they are.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from panelcast.operators.rows import (
 )
 from panelcast.settings import DEFAULT_TIMELINE, N_FOLDS, Timeline
 from panelcast.sources.stored_table import StoredTable
+from panelcast.sources.tables import InputError, extra_columns
 
 NON_FEATURES = (*ROW_KEY, "geohash", "demand", "fold")
 
@@ -75,6 +77,7 @@ def fit_features(
         train_mean=train_mean,
         temperature_median=median,
         history=condensed.summary,
+        extras=sorted(set(extra_columns(train)) & set(test.columns)),
     )
     return store, build_features(rows, store)
 
@@ -82,6 +85,8 @@ def fit_features(
 def build_features(rows: DataFrame, store: StoredTable) -> DataFrame:
     """``NON_FEATURES`` and the features of stacked rows, from the store alone."""
     fitted = store.properties
+    if absent := [name for name in fitted["extras"] if name not in rows.columns]:
+        raise InputError(f"the rows lack the numeric columns {', '.join(absent)}")
     statistics = (
         history.STATISTICS
         | previous_day.STATISTICS
@@ -105,7 +110,7 @@ def build_features(rows: DataFrame, store: StoredTable) -> DataFrame:
     rows = attach(encodings.with_categories(rows), store, statistics)
     rows = rows.withColumn("fold", fold_if_train())
     rows = with_constant(rows, "train_mean", fitted["train_mean"]).withColumns(formulas)
-    return rows.selectExpr(*NON_FEATURES, *sorted([*as_they_are, *formulas]))
+    return rows.selectExpr(*NON_FEATURES, *sorted([*as_they_are, *fitted["extras"], *formulas]))
 
 
 def request_features(requests: DataFrame, store: StoredTable) -> DataFrame:

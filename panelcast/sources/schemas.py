@@ -36,11 +36,15 @@ class Field:
 
 @dataclass(frozen=True)
 class InputTable:
-    """An input and its columns. One that is also delivered as CSV files has a ``kind``."""
+    """An input and its columns. One that is also delivered as CSV files has a ``kind``.
+
+    The CSV files of one that is ``open_ended`` may bring further columns, and free text.
+    """
 
     name: str
     fields: tuple[Field, ...]
     kind: str | None = None
+    open_ended: bool = False
 
     @property
     def file_names(self) -> list[str]:
@@ -60,6 +64,7 @@ _CELL = Field("geohash", "string", required=True)
 _DAY = Field("day_no", "int", csv_name="day", required=True)
 _CLOCK = Field("clock", "string", csv_name="timestamp", required=True)
 _DEMAND = Field("demand", "double")
+_LABEL = replace(_DEMAND, required=True)
 _READING = (replace(_CELL, parquet_name="geohash6"), _DAY, _CLOCK, _DEMAND)
 _ROW = (_INDEX, _CELL, _DAY, _CLOCK)
 _COVARIATES = (
@@ -72,8 +77,8 @@ _COVARIATES = (
 )
 
 HISTORY = InputTable("demand_history", _READING, "history")
-TRAIN = InputTable("demand_train", (*_ROW, replace(_DEMAND, required=True), *_COVARIATES), "train")
-TEST = InputTable("demand_test", (*_ROW, *_COVARIATES), "test")
+TRAIN = InputTable("demand_train", (*_ROW, _LABEL, *_COVARIATES), "train", open_ended=True)
+TEST = InputTable("demand_test", (*_ROW, *_COVARIATES), "test", open_ended=True)
 FEED = InputTable(
     "history_feed", (Field("message_id", "bigint"), Field("sent_at", "timestamp"), *_READING)
 )

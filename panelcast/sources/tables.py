@@ -5,6 +5,7 @@ Whatever the format, the result has the library's column names and null in place
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from panelcast.functions.numeric import nan_to_null
 from panelcast.sources import files
 from panelcast.sources.schemas import MISSING_TOKENS, Field, InputTable
 
+EXTRA_PREFIX = "extra_"
+
 # Stored types that the Parquet reader turns into a declared type without loss.
 _READABLE_AS = {
     "int": {"tinyint", "smallint"},
@@ -50,12 +53,27 @@ def read_csv(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
     """Read trusted CSV files that share one header, binding columns by header name.
 
     Nothing is inferred, since a clock looks like a time and some geohashes look like numbers.
-    Text where a number belongs stops the job; ``sources.deliveries`` sets such lines aside.
+    Text where a number belongs stops the job; ``sources.deliveries`` sets such lines aside. A whole
+    number may be written as a decimal. An open-ended table keeps its undeclared numeric columns,
+    under ``EXTRA_PREFIX``; as its fields may hold line breaks, each of its files is read by one task.
     """
-    texts = spark.read.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    _require_columns(path, texts.columns, [field.header for field in table.fields])
-    typed = texts.select(*(_from_text(field).alias(field.column) for field in table.fields))
-    return _conform(typed, table)
+    options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
+    texts = spark.read.csv(path, multiLine=table.open_ended, **options)
+    headers = [field.header for field in table.fields]
+    _require_columns(path, texts.columns, headers)
+    values, extras = {field.column: _from_text(field) for field in table.fields}, {}
+    if table.open_ended:
+        # These rows must all be kept, so a location or a clock counts as written, even if empty.
+        keys = [field for field in table.fields if field.required and field.dtype == "string"]
+        values |= {field.column: F.coalesce(field.header, F.lit("")) for field in keys}
+        extras = _numeric_columns(texts.drop(*headers))
+    typed = texts.select(*(value.alias(name) for name, value in (values | extras).items()))
+    return _conform(typed, table, *extras)
+
+
+def extra_columns(rows: DataFrame) -> list[str]:
+    """The undeclared numeric columns that the rows came with."""
+    return [name for name in rows.columns if name.startswith(EXTRA_PREFIX)]
 
 
 def read_stream(
@@ -96,12 +114,30 @@ def _require_columns(path: str, present: Sequence[str], required: Sequence[str])
 def _from_text(field: Field) -> Column:
     text = F.col(field.header)
     complaint = F.raise_error(F.concat(F.lit(f"{field.header} is no {field.dtype}: "), text))
-    return F.when(~text.isin(*MISSING_TOKENS), F.coalesce(text.try_cast(field.dtype), complaint))
-
-
-def _conform(rows: DataFrame, table: InputTable) -> DataFrame:
+    plain = F.regexp_replace(text, r"\.0*$", "") if field.dtype in ("int", "bigint") else text
+    return F.when(~text.isin(*MISSING_TOKENS), F.coalesce(plain.try_cast(field.dtype), complaint))
+
+
+def _numeric_columns(texts: DataFrame) -> dict[str, Column]:
+    """The columns that hold nothing but numbers and gaps, by a plain name."""
+    if not texts.columns:
+        return {}
+    quoted = (F.col(f"`{header.replace('`', '``')}`") for header in texts.columns)
+    present = [F.when(~text.isin(*MISSING_TOKENS), text) for text in quoted]
+    n_texts = texts.agg(*(F.count(text) - F.count(text.try_cast("double")) for text in present))
+    numeric = {}
+    for header, text, count in zip(texts.columns, present, n_texts.first(), strict=True):
+        name = EXTRA_PREFIX + re.sub("[^a-z0-9]", "_", header.lower())
+        if name in numeric:
+            raise InputError(f"two further columns would both be called {name}")
+        if not count:
+            numeric[name] = nan_to_null(text.try_cast("double"))
+    return numeric
+
+
+def _conform(rows: DataFrame, table: InputTable, *extras: str) -> DataFrame:
     def value(field: Field) -> Column:
         stored = F.col(field.column)
         return nan_to_null(stored) if field.dtype == "double" else stored
 
-    return rows.select(*(value(field).alias(field.name) for field in table.fields))
+    return rows.select(*(value(field).alias(field.name) for field in table.fields), *extras)

@@ -27,6 +27,18 @@ def test_csv_columns_are_bound_by_name_and_nothing_is_inferred(spark, tmp_path):
     ]
 
 
+def test_rows_to_forecast_may_bring_decimal_lanes_and_further_columns(spark, tmp_path):
+    header = ",".join(field.header for field in TEST.fields)
+    (tmp_path / "test.csv").write_text(
+        f'\ufeff{header},Event size.1,remark\r\n1,a,49,3:0,,2.0,,"x\ny",,,1e2,7\r\n2,a,49,3:0,,,,,,,NA,b'
+    )
+    rows = read_table(spark, str(tmp_path), TEST)
+
+    assert rows.columns == [*TEST.names, "extra_event_size_1"]
+    shown = rows.select("row_index", "lanes", "landmarks", "extra_event_size_1")
+    assert rows_of(shown) == [(1, 2, "x\ny", 100), (2, None, None, None)]
+
+
 def test_text_in_a_numeric_csv_column_stops_the_job(spark, tmp_path):
     # The corrupt day is made up for the test.
     (tmp_path / "demand_history.csv").write_text("geohash6,day,timestamp,demand\na,4x,0:0,1")
