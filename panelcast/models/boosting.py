@@ -26,6 +26,10 @@ log = logging.getLogger(__name__)
 # Just inside the range of single precision.
 _LARGEST = "3e38F"
 
+# Features are snapped to a fine grid. Else the difference of two equal means, which is 0 or 1e-17
+# by the order of summation, would give the trees something to split on.
+_GRID = f"{2**32}D"
+
 # Progress is logged at least this often.
 _MOST_ROUNDS_PER_BLOCK = 200
 
@@ -84,7 +88,8 @@ def feature_vector(names: Sequence[str]) -> Column:
     MLlib takes neither null nor infinity. A missing value becomes the lowest number there is,
     so that one split can set it apart from all real values, and no row has to be dropped.
     """
-    finite = (f"least(greatest(cast({name} AS float), -{_LARGEST}), {_LARGEST})" for name in names)
+    snapped = (f"cast(rint({name} * {_GRID}) / {_GRID} + 0 AS float)" for name in names)
+    finite = (f"least(greatest({value}, -{_LARGEST}), {_LARGEST})" for value in snapped)
     return array_to_vector(F.expr(f"array({', '.join(finite)})")).alias("features")
 
 
