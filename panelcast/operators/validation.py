@@ -37,13 +37,10 @@ def summarise_history(readings: DataFrame, timeline: Timeline) -> DataFrame:
 
 
 def require_complete_rows(inputs: Mapping[InputTable, DataFrame]) -> None:
-    """Refuse tables in which an Index repeats or a required value is missing, in one aggregation.
-
-    A missing clock is let through, like any other invalid one.
-    """
+    """Refuse tables in which an Index repeats or a required value is missing, in one pass."""
 
     def checked(table: InputTable) -> DataFrame:
-        needed = [field for field in table.fields if field.required and field.name != "clock"]
+        needed = [field for field in table.fields if field.required]
         absent = F.coalesce(*(F.when(F.isnull(field.name), field.header) for field in needed))
         return inputs[table].select(F.lit(table.name).alias("name"), "row_index", absent.alias("gap"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.concurrency import run_concurrently
 from panelcast.features import history, profile_store
 from panelcast.features.point_in_time import hourly_means_as_known
+from panelcast.operators.day_ahead import forecast_day
 from panelcast.operators.levels import LOCATION_HOUR, PROFILE_KEY, Statistic
 from panelcast.operators.profiles import keyed_like
 from panelcast.plans.inputs import read_tables
@@ -19,7 +20,7 @@ from panelcast.sources.scratch import output_folder
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_table
 from panelcast.stores.rolling_profile import RollingProfile
-from panelcast.stores.slot_history import SLOT_KEY, Quarantine, SlotHistory
+from panelcast.stores.slot_history import BY_DAY, SLOT_KEY, Quarantine, SlotHistory
 
 
 def profile_store_build(
@@ -69,6 +70,30 @@ def profile_store_refresh(
     return keyed_like(hourly, LOCATION_HOUR, statistics, {"geohash": "string", "hour": "int"})
 
 
+def daily_forecast_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    new_days: int = DAYS_PER_WEEK,
+) -> DataFrame:
+    """Day after day, publish a forecast for all locations and slots and roll the store forward.
+
+    ``output_dir`` is as for ``profile_store_refresh``. A stopped cycle carries on where it was.
+    """
+    readings = read_table(spark, data_dir, HISTORY)
+    folder = output_folder(spark, output_dir, "profile-store")
+    profile = _rolling(readings, folder, timeline)
+    published = StoredTable(spark, f"{folder}/forecasts", BY_DAY)
+    while True:
+        cutoff_day = profile.timeline.cutoff_day
+        if published.properties.get("cutoff_day") != cutoff_day:
+            published.append(forecast_day(profile.table, readings), cutoff_day=cutoff_day)
+        if cutoff_day >= timeline.cutoff_day + new_days:
+            return published.read()
+        profile.advance(readings, cutoff_day + 1)
+
+
 def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into a stored history with one demand per location, day and slot.
 

@@ -1,12 +1,15 @@
 """The content of the stored tables, restated as DuckDB SQL that builds each from scratch."""
 
 from panelcast.plans.shared_sql import (
+    KEYS,
     LATEST_MESSAGES,
     LEVEL_KEYS,
     READINGS,
     RECENT_MEAN,
     WEEKDAY_MEAN,
     by_level,
+    join_grouped,
+    looked_up,
 )
 
 PROFILE_STORE_BUILD = f"""
@@ -25,6 +28,28 @@ SELECT geohash, hour, count(demand) AS n_values, count(demand) FILTER (day_no >=
 FROM readings WHERE day_no <= 54 AND geohash IS NOT NULL AND hour IS NOT NULL
 GROUP BY geohash, hour"""
 
+_HOURLY_MEANS = """avg(demand) FILTER (day_no >= cutoff - 7) AS recent_gh_mean,
+    avg(demand) FILTER (day_no >= 1 AND (cutoff - day_no) % 7 = 6) AS same_dow_gh"""
+
+DAILY_FORECAST_CYCLE = f"""
+WITH {READINGS},
+known AS (SELECT * FROM readings JOIN range(47, 55) days(cutoff) ON day_no <= cutoff + 1),
+past AS (SELECT * FROM known WHERE day_no <= cutoff),
+yesterday AS (SELECT * FROM known WHERE day_no = cutoff + 1),
+slots AS (
+    SELECT *, {KEYS}
+    FROM (SELECT DISTINCT cutoff, geohash FROM known WHERE geohash NOTNULL AND demand NOTNULL),
+        (SELECT (slot // 4) || ':' || (slot % 4 * 15) AS clock FROM range(96) quarters(slot))
+),
+with_past AS ({looked_up("slots", "past", "past", "cutoff, ")}),
+with_both AS ({looked_up("with_past", "yesterday", "lag", "cutoff, ")})
+SELECT (cutoff + 2)::INT AS day_no, geohash, time_slot, past AS history_forecast,
+    past_level AS level_used, coalesce(lag, day_mean) AS previous_day_forecast, recent_gh_mean,
+    same_dow_gh
+FROM with_both
+{join_grouped("yesterday", "cutoff", "avg(demand) AS day_mean")}
+{join_grouped("past", "cutoff, geohash, hour", _HOURLY_MEANS)}"""
+
 HISTORY_UPSERT = f"""
 WITH {READINGS}, {LATEST_MESSAGES}
 SELECT geohash, day_no, time_slot, coalesce(demand, mean) AS demand, message_id,
