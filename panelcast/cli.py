@@ -1,4 +1,4 @@
-"""The ``panelcast`` command: run a job, train a forecaster or score with one."""
+"""The ``panelcast`` command: run a job, train or use a forecaster, or evaluate forecasts."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from panelcast.jobs import all_jobs, options_of, purpose_of
 from panelcast.models.forecaster import load_forecaster, train_forecaster
+from panelcast.plans.evaluation import score_published
 from panelcast.plans.inputs import read_inputs
 from panelcast.settings import DEFAULT_TIMELINE, PRESETS, ForecastSettings, SettingsError, Timeline
 from panelcast.sources.forecast_files import write_forecasts
@@ -77,6 +78,11 @@ def _score(options: argparse.Namespace) -> None:
     write_forecasts(forecasts, {"forecast": "forecast"}, options.output)
 
 
+def _evaluate(options: argparse.Namespace) -> None:
+    scores = score_published(read_inputs(_session(), options.input), options.forecasts)
+    scores.orderBy("segment", "method").show(100, truncate=False)
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("panelcast").getOrCreate()
 
@@ -116,4 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True, help="folder that it is stored in")
     score.add_argument("--output", required=True, help="folder for the CSV forecast")
     score.set_defaults(command=_score)
+
+    evaluate = commands.add_parser("evaluate", parents=[reads], help="score published forecasts")
+    evaluate.add_argument("--forecasts", required=True, help="folder that they were published in")
+    evaluate.set_defaults(command=_evaluate)
     return parser
