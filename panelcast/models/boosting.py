@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -33,9 +34,12 @@ _GRID = f"{2**32}D"
 # Progress is logged at least this often.
 _MOST_ROUNDS_PER_BLOCK = 200
 
-# MLlib gives a fit's first tree the weight 1. On residuals that would mostly fit noise, so later
-# blocks are scaled down by this much, and their other trees make up for it with a higher rate.
-_LATER_BLOCK_WEIGHT = 0.5
+# MLlib gives a fit's first tree the weight 1, which would overfit. So trees are fitted singly, each
+# scaled by the learning rate, until no more than this share of the signal can be left.
+_LEFT_FOR_BLOCKS = 0.1
+
+# Whole blocks are then scaled down by this much, and their later trees get a higher rate instead.
+_BLOCK_WEIGHT = 0.5
 
 _QUEUED_TASKS_PER_CORE = 5
 
@@ -98,19 +102,22 @@ def fit_without_fold(
 ) -> FoldModel:
     """Fit on the other folds, and keep the trees up to the round that does best on this one.
 
-    Without patience all rounds are kept. An empty fold cannot say when to stop, and gets one block.
+    Without patience all rounds are kept. An empty fold cannot stop a fit, so one block does.
     """
     in_fold = F.col("fold") == fold
     held_out, rest = training.rows.where(in_fold), training.rows.where(~in_fold)
     spark, n_valid = rest.sparkSession, training.fold_sizes.get(fold, 0)
     per_block = min(2 * (booster.patience or booster.max_rounds), _MOST_ROUNDS_PER_BLOCK)
-    last_round = best = min(per_block if booster.patience else math.inf, booster.max_rounds)
+    n_single = next(n for n in count(1) if (1 - booster.learning_rate) ** n <= _LEFT_FOR_BLOCKS)
+    last_round = best = booster.max_rounds
+    if booster.patience:
+        last_round = best = min(n_single + per_block, booster.max_rounds)
     trees: list[_Tree] = []
     errors: list[float] = []
 
     with _FITS.one_of(training.fits_at_once):
         while len(trees) < last_round:
-            n_rounds = min(per_block, booster.max_rounds - len(trees))
+            n_rounds = min(1 if len(trees) < n_single else per_block, booster.max_rounds - len(trees))
             block = _fit_block(_residuals(rest, trees), booster, len(trees), n_rounds)
             if booster.patience and n_valid:
                 unexplained = _residuals(held_out, trees)
@@ -137,7 +144,11 @@ def best_round(errors: Sequence[float], patience: int) -> int:
 
 
 def _fit_block(rows: DataFrame, booster: Booster, n_before: int, n_rounds: int) -> list[_Tree]:
-    scale = max(_LATER_BLOCK_WEIGHT, booster.learning_rate) if n_before else 1.0
+    scale = max(_BLOCK_WEIGHT if n_rounds > 1 else 0, booster.learning_rate)
+    if not n_before:
+        # Raised so that the first tree, once scaled, starts from the mean and not from zero.
+        mean = round(rows.agg(F.avg("label")).first()[0], 6)
+        rows = rows.withColumn("label", F.col("label") + mean / scale - mean)
     fitted = GBTRegressor(
         lossType="squared",
         maxIter=n_rounds,

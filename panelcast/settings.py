@@ -65,6 +65,8 @@ class Booster:
     def __post_init__(self) -> None:
         if self.patience is not None and not 0 < self.patience < self.max_rounds:
             raise SettingsError("patience must be positive and below max_rounds")
+        if not 0 < self.learning_rate <= 1:
+            raise SettingsError("learning_rate must be above 0 and at most 1")
 
 
 def _default_boosters() -> dict[str, Booster]:

@@ -135,7 +135,7 @@ def test_a_long_fit_goes_on_where_it_was_and_logs_its_progress(table, blocks, ca
     with caplog.at_level(logging.INFO, "panelcast"), training_set(table, FULL) as training:
         fitted = fit_without_fold(training, 0, booster, "stumps")
 
-    assert blocks == [4, 4, 4, 2] and fitted.rounds_kept == 14
+    assert blocks == [*[1] * 7, 4, 3] and fitted.rounds_kept == 14
     assert np.all(np.diff(fitted.valid_rmse) < 0)
     assert "stumps, fold 0, round 8: error" in caplog.text
     assert "stumps, fold 0: kept 14 rounds, R2 0." in caplog.text
@@ -171,7 +171,7 @@ def test_finished_fits_are_reused_only_for_the_same_rows_and_booster(table, bloc
     def n_fits(rows, settings):
         blocks.clear()
         results.append(cross_fit(rows, replace(settings, n_folds=2), str(tmp_path)))
-        return len(blocks)
+        return sum(blocks) // 3
 
     rows, settings, results = table.where("fold < 2"), FULL.with_budget(patience=None), []
     assert [n_fits(rows, settings), n_fits(rows.repartition(3), settings)] == [2, 0]
