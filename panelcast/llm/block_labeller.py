@@ -129,7 +129,7 @@ class BlockLabeller:
             admit, keep, show, content = np.split(gates, 4, axis=2)
             outer = at_hidden[:, :count] + error * self.output.swapaxes(1, 2)
             inner = at_cell[:, :count] + outer * show * (1 - squashed**2)
-            by_gate = [inner * (2 * content - 1), inner * before, outer * squashed, 2 * inner * admit]
+            by_gate = inner * (2 * content - 1), inner * before, outer * squashed, 2 * inner * admit
             at_gates = np.concatenate(by_gate, axis=2) * gates * (1 - gates)
             at_seen = at_gates @ self.gates.swapaxes(1, 2)
             found["output"] += hidden.swapaxes(1, 2) @ error

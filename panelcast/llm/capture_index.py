@@ -83,9 +83,8 @@ class CaptureIndex:
         n_shards = max(n_captures // _CAPTURES_PER_SHARD, min(n_captures // block_lines, cores), 1)
         order = ("url_key", "file", "offset")
         ordered = captures.repartitionByRange(min(n_shards, _MAX_SHARDS), *order)
-        shards = map_partitions(
-            ordered.sortWithinPartitions(*order), write_shard, "name string, low string, high string"
-        )
+        ordered = ordered.sortWithinPartitions(*order)
+        shards = map_partitions(ordered, write_shard, "name string, low string, high string")
         return cls(folder, sorted(map(tuple, shards.collect())))
 
     def look_up(self, keys: DataFrame, as_prefix: bool = False) -> DataFrame:

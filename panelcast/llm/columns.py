@@ -36,7 +36,7 @@ def prefix_sums(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
 
     def all_rounds(values: Column) -> Column:
         last = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")

@@ -80,8 +80,10 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFram
 def _roots(docs: DataFrame, nodes: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
     """``(node, root)`` for the nodes that are linked to a smaller one."""
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n_rows"))
-    shared = materialize(shared.where("n_rows > 1"), "shared-buckets")
+    buckets = entries.groupBy("bucket").agg(
+        F.min("node").alias("first"), F.count("*").alias("n_rows")
+    )
+    shared = materialize(buckets.where("n_rows > 1"), "shared-buckets")
     members = materialize(join_spread(entries, shared, "bucket", "node").drop("salt"), "members")
     sets = _sets_of(docs, nodes.join(members.select("node").distinct(), "node"), minhash)
 

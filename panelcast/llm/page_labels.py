@@ -173,7 +173,8 @@ class Layouts:
         return self._part("sidebar", self._heading("sidebar") + self._boxed(inside))
 
     def _comments(self) -> str:
-        tag = self._random.choice(["div", "div", "li", "article" if self._landmark_share else "div"])
+        landmark = "article" if self._landmark_share else "div"
+        tag = self._random.choice(["div", "div", "li", landmark])
         name = self._name("comments")
         author = self._random.choice(["<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""])
         reply = self._random.choice(["<a>Reply</a>", ""])

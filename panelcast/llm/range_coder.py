@@ -115,7 +115,8 @@ class _Mixture:
 
         aims = (gained[:, taught] / size[taught] * _WEIGHT_TO_SHARE).astype(np.int32)
         for stored, used, aim in zip(self.all_weights, self.weights[:, taught], aims):
-            stored[self.weight_sets[taught]] = used + (aim + _LEAST_WEIGHT - used >> _ADAPTION_SHIFT)
+            nudge = (aim + _LEAST_WEIGHT - used) >> _ADAPTION_SHIFT
+            stored[self.weight_sets[taught]] = used + nudge
         longer = self.streaks - (self.streaks == 3)
         self.successors[self.contexts.ravel()] = (longer * right + (symbol * 4 + 1)).ravel()
         self.contexts[0] = entry

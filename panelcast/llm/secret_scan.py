@@ -173,7 +173,8 @@ def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with a mask for each run of overlapping spans. Null stays null."""
 
     def edges(name: str, step: int) -> Column:
-        return F.transform(spans, lambda s: F.struct(s[name].alias("at"), F.lit(step).alias("step")))
+        change = F.lit(step).alias("step")
+        return F.transform(spans, lambda span: F.struct(span[name].alias("at"), change))
 
     def outer(ordered: Column) -> Column:
         # A start counts down, so that it sorts before an end at the same place.

@@ -133,7 +133,7 @@ def _untrained(
         embeddings,
         filters.reshape(len(widths), -1),
         np.where(reads_evidence, -random.uniform(0, 1, len(widths)), 0.1),
-        np.where(reads_evidence, 8 / settings.filters_per_width, random.normal(0, 0.1, len(widths))),
+        np.where(reads_evidence, 8 / reads_evidence.sum(), random.normal(0, 0.1, len(widths))),
         np.array([-3.0]),
     )
     return TextCnn(buckets, *(each.astype(np.float32) for each in weights))

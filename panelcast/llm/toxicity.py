@@ -37,7 +37,8 @@ def fit_toxicity(
     once they hold ``words_per_label``. Only their hashed words leave the executors.
     """
     sample = labelled_sample(docs, labels, rows_per_label)
-    hashed = sample.select("draw", "label", map_texts("text", _buckets, "array<int>").alias("words"))
+    words = map_texts("text", _buckets, "array<int>")
+    hashed = sample.select("draw", "label", words.alias("words"))
     earlier = F.sum(F.size("words")).over(Window.partitionBy("label").orderBy("draw"))
     bounded = hashed.withColumn("earlier", earlier - F.size("words"))
     table = bounded.where(F.col("earlier") < words_per_label).toArrow().sort_by("draw")
@@ -98,4 +99,5 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def _buckets(texts: pa.Array) -> pa.ListArray:
     words = split_words(texts)
-    return pa.ListArray.from_arrays(words.bounds, hash_terms(words.distinct, N_BUCKETS)[words.codes])
+    buckets = hash_terms(words.distinct, N_BUCKETS)[words.codes]
+    return pa.ListArray.from_arrays(words.bounds, buckets)

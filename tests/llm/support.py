@@ -13,9 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 _SCHEMAS = {
-    "documents": [("doc_id", "int64"), ("text", "string"), ("lang", "string"), ("source", "string")],
-    "pages": [("page_id", "int64"), ("url", "string"), ("html", "string")],
-    "labels": [("doc_id", "int64"), ("quality", "int32"), ("toxic", "int32")],
+    "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string"},
+    "pages": {"page_id": "int64", "url": "string", "html": "string"},
+    "labels": {"doc_id": "int64", "quality": "int32", "toxic": "int32"},
 }
 _SYLLABLES = "ka lo mi ne su ra té ün po di the of Ba Zu".split()
 

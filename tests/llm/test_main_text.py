@@ -25,7 +25,8 @@ LAYOUTS = {
     "<aside><p>{y}</p></aside><footer>{z}</footer>",
     "names": f"<div class=cookie-bar>{{x}}</div><div id=topMenu>{MENU}</div><div id=page>"
     f"<div class=sidebar><p>{{y}}</div><div class=entry-content>{STORY}</div>"
-    "<div class=comment-list><div class=comment><p>{z}</div></div></div><div id=footer>© Site</div>",
+    "<div class=comment-list><div class=comment><p>{z}</div></div></div>"
+    "<div id=footer>© Site</div>",
     "inserts": "<article><h1>The title</h1><p>{a}</p><div class=ad-slot>{x}</div><p>{b}</p>"
     "<h2>A heading</h2><ul><li>one item<li>another</ul><form><p>{y}</p><button>Go</button></form>"
     "<p>{c}</p><div class=comments><p>{z}</p></div></article>",

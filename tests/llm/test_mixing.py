@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,11 +38,13 @@ def test_every_source_gives_its_target_and_reruns_agree(spark, corpus_dir, docum
     result = source_mix(spark, corpus_dir)
     rows, targets = result.collect(), targets_of(sizes)
 
-    assert Counter(row[:2] for row in rows) == Counter((d[0], len(words_of(d[1]))) for d in documents)
+    expected = Counter((doc_id, len(words_of(text))) for doc_id, text, *_ in documents)
+    assert Counter(row[:2] for row in rows) == expected
     for row in rows:
         taken[row.source] += row.taken
         assert 0 <= row.taken <= 2 * row.size
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", executed_plan(result))
     with spark_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
@@ -50,7 +53,7 @@ def test_every_source_gives_its_target_and_reruns_agree(spark, corpus_dir, docum
 
 def test_shards_are_full_and_mixed_and_hold_the_words_of_the_documents(spark):
     rows = [(n, "abc"[n % 3], prose(n, 20 + n % 50), "extra") for n in range(300)]
-    docs = spark.createDataFrame(rows + rows[:2], "doc_id long, source string, text string, row string")
+    docs = spark.createDataFrame(rows + rows[:2], ["doc_id", "source", "text", "row"])
     settings = MixSettings(budget=0.8, block_words=16, shard_blocks=100)
     mix = mix_sources(docs, named_weights({"a": 3.0, "b": 1.0}), settings)
 
@@ -61,12 +64,13 @@ def test_shards_are_full_and_mixed_and_hold_the_words_of_the_documents(spark):
     shares = (full.source == "a").groupby(full.shard).mean()
     assert shares.between(0.6, 0.9).all() and shares.nunique() > 1
     assert (blocks.words.map(len) != 16).sum() <= 3 and set(blocks.source) == {"a", "b"}
-    assert Counter(blocks.words.explode()) == Counter(w for d in documents for w in words_of(d.text))
+    taken = words_of(" ".join(document.text for document in documents))
+    assert Counter(blocks.words.explode()) == Counter(taken)
     assert {row for row in rows if row[1] == "a"} <= set(map(tuple, documents))
 
 
 def test_the_shuffle_is_a_permutation_that_follows_its_key(spark):
-    sizes = spark.createDataFrame([(n, key) for n in (1, 2, 97, 1024) for key in (1, 2)], "n long, k int")
+    sizes = spark.createDataFrame(list(product((1, 2, 97, 1024), (1, 2))), "n long, k int")
     numbers = F.sequence(F.lit(0), sizes.n - 1)
     shuffled = F.transform(numbers, lambda index: permuted(index, sizes.n, sizes.k))
     orders = {(n, key): order for n, key, order in sizes.select("n", "k", shuffled).collect()}

@@ -50,7 +50,7 @@ def test_no_link_is_lost_in_crowded_buckets_of_borderline_texts(spark, tmp_path)
 def test_exactly_one_row_of_each_group_stays(spark):
     odd = odd_documents()
     copies = [(None, prose(907), "en", "x"), (999, prose(905, 60_000) + " more", "en", "x")]
-    docs = spark.createDataFrame(odd + copies, "doc_id long, text string, node string, row_key string")
+    docs = spark.createDataFrame(odd + copies, ["doc_id", "text", "node", "row_key"])
 
     assert bag(drop_near_duplicates(docs)) == Counter(set(odd))
 

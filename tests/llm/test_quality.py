@@ -58,8 +58,8 @@ def test_held_out_junk_goes_and_clean_documents_stay(spark):
     forest = fit_quality(docs, labels.where("doc_id % 2 = 0"))
 
     held_out = docs.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    rows = held_out.select("label", quality_verdict("text", forest).alias("v")).select("label", "v.*")
-    rows = rows.toPandas().query("not base_failed")
+    judged = held_out.withColumn("verdict", quality_verdict("text", forest))
+    rows = judged.select("label", "verdict.*").toPandas().query("not base_failed")
 
     assert rows.kept[rows.label == 1].mean() > 0.98 and rows.kept[rows.label == 0].mean() < 0.1
     assert keep_good(held_out.withColumnRenamed("lang", "kept"), forest).count() == rows.kept.sum()

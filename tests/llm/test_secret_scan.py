@@ -16,7 +16,7 @@ from tests.support import executed_plan
 
 # Every credential in this file is made up for the test.
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "EXAMPLE0" * 2
-FRAGMENTS = [*"= : ' \" \n 😀 é token Password api_key APIKEY ſecret abc abcdef AKIA".split(" "), " "]
+FRAGMENTS = [*"=:'\" \n😀é", *"token Password api_key APIKEY ſecret abc abcdef AKIA".split()]
 OTHER_KINDS = {
     "private_key": "-----BEGIN TEST PRIVATE KEY-----\nTUFERSBVUA==\n-----END TEST PRIVATE KEY-----",
     "web_token": "eyJmadeupxx.eyJmadeupxx.signature",
@@ -24,8 +24,9 @@ OTHER_KINDS = {
     "bearer": "Bearer " + "made-up-" * 3,
     "url_password": "https://user:madeup@example.org/",
 }
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 BASE = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGN, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]

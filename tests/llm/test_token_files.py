@@ -35,7 +35,7 @@ def test_blocks_decode_to_their_ids_and_do_not_depend_on_each_other(lists):
 
 def test_each_order_lowers_the_cost_of_what_it_can_predict():
     random, n_ids = np.random.default_rng(1), MAX_BLOCK_IDS
-    every_pair_once = [s for a in range(5) for b in range(a, 5) for s in ([a] if a == b else [a, b])]
+    every_pair_once = [each for a in range(5) for b in range(a, 5) for each in sorted({a, b})]
     # Odd periods, so that the lanes of a block do not all meet each pair at the same step.
     blocks = {
         "noise": random.integers(0, 50_000, n_ids),
@@ -65,7 +65,8 @@ def test_words_are_encoded_once_until_they_have_to_be_forgotten():
 
     asked, encoder = [], WordEncoder(code_points, max_bytes=4000)
     for text in ["first words", *(prose(seed % 9) + " first" for seed in range(18))]:
-        assert encoder(split_words(pa.array([text])))[0].as_py() == [*map(ord, "".join(text.split()))]
+        (ids,) = encoder(split_words(pa.array([text]))).to_pylist()
+        assert ids == [*map(ord, "".join(text.split()))]
 
     assert asked.count("first") == 1 and len(asked) > len(set(asked))
 

@@ -20,8 +20,9 @@ URL = "https://example.org/a"
 
 
 def test_equal_payloads_revisit_the_page_with_the_smallest_id(spark, tmp_path):
-    pages = [(n, f"http://h{n % 9}.example.org/{n % 700}", f"<p>{n % 3 and n}") for n in range(2400)]
-    pages += [(-1, None, None), (-2, "", ""), (-3, "no url\r\n\r\n😀", "é\r\n\r\nWARC/1.1\r\n" * 99_999)]
+    pages = [(n, f"http://h{n % 9}.test/{n % 700}", f"<p>{n % 3 and n}") for n in range(2400)]
+    pages += [(-1, None, None), (-2, "", "")]
+    pages += [(-3, "no url\r\n\r\n😀", "é\r\n\r\nWARC/1.1\r\n" * 99_999)]
     data_dir = write_corpus(tmp_path, pages=pages)
 
     assert_matches_sql(warc_round_trip(spark, data_dir), queries_sql.WARC_RECORDS, data_dir)
@@ -38,8 +39,8 @@ def test_the_files_are_plain_warc_with_one_response_among_repeated_rows(spark, t
         [(2, "response", None, b"same"), (2, "revisit", 2, None), (None, "revisit", 2, None)]
     )
     content = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*/*.warc.gz"))
-    ids, referred = (re.findall(name + rb": (\S+)", content) for name in (b"Record-ID", b"Refers-To"))
-    assert len(set(ids)) == 4 and set(referred) < set(ids)
+    ids = set(re.findall(rb"Record-ID: (\S+)", content))
+    assert len(ids) == 4 and len(ids & set(re.findall(rb"Refers-To: (\S+)", content))) == 1
     while content:
         head, content = content.split(b"\r\n\r\n", 1)
         length = int(re.search(rb"Content-Length: (\d+)", head)[1])

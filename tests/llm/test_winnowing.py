@@ -47,7 +47,8 @@ def test_a_very_long_text_is_winnowed_as_one(text):
 
 def test_likeness_follows_the_shared_text(spark):
     text, other = prose(1, 900), prose(2, 900)
-    pairs = [(text, text), (text, text[:3000] + other[3000:]), (text, other), (None, ""), ("a", None)]
+    pairs = [(text, text), (text, text[:3000] + other[3000:]), (text, other)]
+    pairs += [(None, ""), ("a", None)]
     fingerprint = Winnowing().fingerprint
     prints = spark.createDataFrame(pairs, "position string, hash string").select(
         fingerprint("position").alias("a"), fingerprint("hash").alias("b")
