@@ -117,7 +117,8 @@ def fit_without_fold(
 
     with _FITS.one_of(training.fits_at_once):
         while len(trees) < last_round:
-            n_rounds = min(1 if len(trees) < n_single else per_block, booster.max_rounds - len(trees))
+            wanted = 1 if len(trees) < n_single else per_block
+            n_rounds = min(wanted, booster.max_rounds - len(trees))
             block = _fit_block(_residuals(rest, trees), booster, len(trees), n_rounds)
             if booster.patience and n_valid:
                 unexplained = _residuals(held_out, trees)

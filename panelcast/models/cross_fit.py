@@ -37,7 +37,9 @@ class CrossFit(NamedTuple):
     predictions: DataFrame
 
 
-def cross_fit(table: DataFrame, settings: ForecastSettings, work_dir: str | None = None) -> CrossFit:
+def cross_fit(
+    table: DataFrame, settings: ForecastSettings, work_dir: str | None = None
+) -> CrossFit:
     """Fit every booster without every fold, and predict all rows."""
     models = fit_folds(table, settings, work_dir)
     return CrossFit(models, materialize(predict(table, models), "predictions"))

@@ -59,7 +59,7 @@ class Moments:
         return self._columns(_FROM_SUMMARIES)
 
     def from_statistics(self) -> list[Column]:
-        """The summary that the columns ``cnt``, ``mean``, ``std``, ``min`` and ``max`` amount to."""
+        """The summary that columns ``cnt``, ``mean``, ``std``, ``min`` and ``max`` amount to."""
         return self._columns(_FROM_STATISTICS)
 
     def merge_within(self, keys: list[str], into: Moments) -> list[Column]:

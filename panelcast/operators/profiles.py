@@ -193,7 +193,7 @@ def _from_daily_means(measured: DataFrame, daily: list[Statistic]) -> DataFrame:
     """Describe each group's daily means; a day without a value is skipped, not zero."""
     levels = levels_of(daily)
     days = measured.groupBy(*finest_keys(levels), "day_no").agg(*_ALL.summarise())
-    # Grouping by the keys that all levels share lets rows placed by one of them stay where they are.
+    # Grouping by the keys that all levels share lets rows placed by one of them stay in place.
     keys = [key for key in levels[0].keys if all(key in level.keys for level in levels)]
     days = spread(days, levels)
     if len(levels) > 1:

@@ -42,7 +42,8 @@ def require_complete_rows(inputs: Mapping[InputTable, DataFrame]) -> None:
     def checked(table: InputTable) -> DataFrame:
         needed = [field for field in table.fields if field.required]
         absent = F.coalesce(*(F.when(F.isnull(field.name), field.header) for field in needed))
-        return inputs[table].select(F.lit(table.name).alias("name"), "row_index", absent.alias("gap"))
+        name = F.lit(table.name).alias("name")
+        return inputs[table].select(name, "row_index", absent.alias("gap"))
 
     indexes = reduce(DataFrame.union, map(checked, inputs)).groupBy("name", "row_index")
     faults = indexes.agg(F.count("*").alias("n"), F.min("gap").alias("gap"))

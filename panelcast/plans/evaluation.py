@@ -37,7 +37,8 @@ def score_published(inputs: ForecastInputs, folder: str) -> DataFrame:
 
     segment = F.explode(F.array("segment", F.lit("all")))
     scored = rows.withColumn("segment", segment).select("segment", "demand", F.inline("lines"))
-    scores = scored.groupBy("method", "segment").agg(F.count("demand").alias("n_scored"), *accuracy())
+    n_scored = F.count("demand").alias("n_scored")
+    scores = scored.groupBy("method", "segment").agg(n_scored, *accuracy())
     validated = {method: r2.get("pooled") for method, r2 in report.get("r2", {}).items()}
     validated["best"] = validated.get(report.get("winner"))
     expected = literal_table(

@@ -69,7 +69,7 @@ class StoredTable:
         return [version_path(self.folder, number) for number in self._unused()]
 
     def clear_superseded(self) -> None:
-        """Remove those of them that this object wrote. Rows read from them before become invalid."""
+        """Remove those that this object wrote. Rows read from them before become invalid."""
         for number in self._own_folders.keys() & self._unused():
             self._own_folders.pop(number).remove()
 

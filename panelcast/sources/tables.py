@@ -55,7 +55,7 @@ def read_csv(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
     Nothing is inferred, since a clock looks like a time and some geohashes look like numbers.
     Text where a number belongs stops the job; ``sources.deliveries`` sets such lines aside. A whole
     number may be written as a decimal. An open-ended table keeps its undeclared numeric columns,
-    under ``EXTRA_PREFIX``; as its fields may hold line breaks, each of its files is read by one task.
+    under ``EXTRA_PREFIX``; as its fields may hold line breaks, each file is read by one task.
     """
     options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
     texts = spark.read.csv(path, multiLine=table.open_ended, **options)

@@ -39,7 +39,7 @@ def day_totals(readings: DataFrame, timeline: Timeline) -> DataFrame:
 
 
 class RollingProfile:
-    """The newest state of a folder that holds a profile store. ``look_up`` can use its ``table``."""
+    """The newest state of a folder with a profile store. ``look_up`` can use its ``table``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = f"{folder}/rolled"

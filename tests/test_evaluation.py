@@ -15,7 +15,8 @@ ROWS = "row_index bigint, geohash string, day_no int, clock string, demand doubl
 def scores_of(spark, folder, lines: str):
     rows = [(1, "a", 49, "3:0", 0.2), (2, "a", 49, "4:0", 0.6), (3, "b", 49, "3:0", None)]
     table = literal_table(spark, rows, ROWS)
-    write_forecasts(table.limit(0), {"own": "demand"}, str(folder), {"r2": {"own": {"pooled": 0.9}}})
+    report = {"r2": {"own": {"pooled": 0.9}}}
+    write_forecasts(table.limit(0), {"own": "demand"}, str(folder), report)
     (folder / "v000001/own/more.csv").write_text(f"Index,demand\n{lines}")
     inputs = ForecastInputs(table, table.where("geohash = 'a'"), table.drop("demand"))
     return {row.segment: row[2:] for row in score_published(inputs, str(folder)).collect()}

@@ -66,7 +66,7 @@ def skewed(spark):
     return materialize(rows, "skewed")
 
 
-@pytest.mark.parametrize("level", [LOCATION, LOCATION_CLOCK, LARGE_AREA_HOUR], ids=lambda lv: lv.name)
+@pytest.mark.parametrize("level", [LOCATION, LOCATION_CLOCK, LARGE_AREA_HOUR])
 def test_a_hot_key_is_spread_evenly_without_adaptive_execution(spark, skewed, level):
     store = fit_lookup(skewed.where("geohash > '4'"), [level])
     expected = look_up(skewed, store, [level]).toArrow()

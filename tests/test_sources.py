@@ -30,7 +30,8 @@ def test_csv_columns_are_bound_by_name_and_nothing_is_inferred(spark, tmp_path):
 def test_rows_to_forecast_may_bring_decimal_lanes_and_further_columns(spark, tmp_path):
     header = ",".join(field.header for field in TEST.fields)
     (tmp_path / "test.csv").write_text(
-        f'\ufeff{header},Event size.1,remark\r\n1,a,49,3:0,,2.0,,"x\ny",,,1e2,7\r\n2,a,49,3:0,,,,,,,NA,b'
+        f"\ufeff{header},Event size.1,remark\r\n"
+        '1,a,49,3:0,,2.0,,"x\ny",,,1e2,7\r\n2,a,49,3:0,,,,,,,NA,b'
     )
     rows = read_table(spark, str(tmp_path), TEST)
 
