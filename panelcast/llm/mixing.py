@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.columns import SPACE, WORD, let, or_empty, quotient, quotient_up
-from panelcast.llm.skew import first_per_key, join_spread, with_total_before
+from panelcast.llm.skew import first_per_key, join_spread, shuffle_width, with_total_before
 from panelcast.sources.scratch import materialize
 
 # Gives a source's weight from its name and its rank by code point, from 0 and with null last.
@@ -130,7 +130,7 @@ class Mix:
         return first_per_key(rows, "row_key").join(uses, "row_key")
 
 
-def mix_sources(docs: DataFrame, weighting: Weighting, settings: MixSettings = MixSettings()) -> Mix:
+def mix_sources(docs: DataFrame, weighting: Weighting, settings: MixSettings) -> Mix:
     """Plan the mix of ``(doc_id, source, text)``. This reads the texts once, and moves none."""
     # One string per source, which is never null and sorts as the sources do.
     key = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("null")).alias("key")
@@ -144,7 +144,8 @@ def mix_sources(docs: DataFrame, weighting: Weighting, settings: MixSettings = M
     placed = with_total_before(bucketed, F.col("size"), ["key"], ["row_key", "row"])
     placed = materialize(placed.withColumnRenamed("before", "start").drop("bucket"), "packing")
     sources = _with_targets(_weighted_sources(sizes, weighting), settings)
-    slots = _slots(shard_counts(sources, settings), settings)
+    # Stored, since Spark would judge the slots by the few counts they come from and broadcast them.
+    slots = materialize(_slots(shard_counts(sources, settings), settings), "slots")
     return Mix(docs, settings, sources, placed, slots)
 
 
@@ -165,7 +166,7 @@ def shard_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
     numbers = (
         with_total_before(giving, F.col("n_draws"), [], ["key"])
         .withColumn("run", F.explode(F.sequence("before", last, F.lit(_ROWS_PER_RUN))))
-        .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), run)
+        .repartition(shuffle_width(sources), run)
         .withColumn("number", F.explode(F.sequence(run, F.least(run + _ROWS_PER_RUN - 1, last))))
     )
     slot = permuted(F.col("number"), F.lit(n_slots), F.lit(settings.seed))
@@ -185,7 +186,8 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         swaps = F.xxhash64(key, round_number, F.greatest(own, partner)) < 0
         return F.when(swaps, partner).otherwise(own)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+    rounds = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    return F.aggregate(rounds, index.cast("long"), swap_or_not)
 
 
 def _weighted_sources(sizes: DataFrame, weighting: Weighting) -> DataFrame:
@@ -215,10 +217,11 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
 
 def _slots(counts: DataFrame, settings: MixSettings) -> DataFrame:
     """``(shard, slot, key, epoch, block, block_words)``; a source's draws go on across shards."""
-    runs = materialize(counts.withColumn("bucket", quotient(F.col("shard"), _ROWS_PER_RUN)), "counts")
+    bucket = quotient(F.col("shard"), _ROWS_PER_RUN)
+    runs = materialize(counts.withColumn("bucket", bucket), "shard-counts")
     own_draws = F.sequence("before", F.col("before") + F.col("n_slots") - 1)
     draws = with_total_before(runs, F.col("n_slots"), ["key"], ["shard"])
-    draws = draws.repartition("shard").withColumn("draw", F.explode(own_draws))
+    draws = draws.repartition(shuffle_width(runs), "shard").withColumn("draw", F.explode(own_draws))
 
     length, size = settings.block_words, F.col("source_size")
     n_full, n_blocks = quotient(size, length), quotient_up(size, length)

@@ -48,6 +48,11 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's shuffle partitions. Naming them stops Spark from merging small, costly ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def first_per_key(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """One row for each key. Spark thins out every task's rows before it shuffles them."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order or [key]))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from panelcast.llm import task_files
 from panelcast.llm.capture_index import CAPTURE_SCHEMA, GZIP, CaptureIndex, url_key
 from panelcast.llm.columns import or_empty, quotient
-from panelcast.llm.skew import join_spread
+from panelcast.llm.skew import join_spread, shuffle_width
 from panelcast.llm.tasks import map_partitions, tuples_of
 from panelcast.sources import files
 from panelcast.sources.scratch import materialize
@@ -77,10 +77,8 @@ class Archive:
                     for _, offset, length in wanted:
                         yield _parse(zlib.decompress(stream.read_at(length, offset), GZIP))
 
-        # A fixed count, since these small rows say nothing of how much there is to read.
-        n_tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         stretches = captures.select("file", "offset", "length").repartition(
-            n_tasks, "file", quotient(F.col("offset"), _BYTES_PER_READER)
+            shuffle_width(captures), "file", quotient(F.col("offset"), _BYTES_PER_READER)
         )
         in_order = stretches.sortWithinPartitions("file", "offset")
         return map_partitions(in_order, read_ranges, RECORD_SCHEMA)
@@ -121,7 +119,7 @@ def open_archive(spark: SparkSession, folder: str) -> Archive:
 def _planned(pages: DataFrame) -> DataFrame:
     """The URL key and the arguments of ``_record`` for each page, in a repeatable order."""
     payload, page_id = or_empty("html").cast("binary"), F.col("page_id").cast("long")
-    page = F.struct(page_id.isNull().alias("last"), page_id.alias("id"), or_empty("url").alias("url"))
+    page = F.struct(page_id.isNull(), page_id.alias("id"), or_empty("url").alias("url"))
     rows = pages.select(
         page.alias("page"), payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest")
     )
@@ -169,7 +167,7 @@ def _record(
             "WARC-Refers-To-Date": date,
             "WARC-Refers-To-Page-ID": first_id,
         }
-    lines = "".join([f"{name}: {value}\r\n" for name, value in headers.items() if value is not None])
+    lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block)
 
 
