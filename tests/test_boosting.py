@@ -137,7 +137,7 @@ def test_a_long_fit_goes_on_where_it_was_and_logs_its_progress(table, blocks, ca
 
     assert blocks == [*[1] * 7, 4, 3] and fitted.rounds_kept == 14
     assert np.all(np.diff(fitted.valid_rmse) < 0)
-    assert "stumps, fold 0, round 8: error" in caplog.text
+    assert "stumps, fold 0, round 11: error" in caplog.text
     assert "stumps, fold 0: kept 14 rounds, R2 0." in caplog.text
 
 
