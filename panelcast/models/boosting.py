@@ -32,7 +32,7 @@ _LARGEST = "3e38F"
 _GRID = f"{2**32}D"
 
 # Progress is logged at least this often.
-_MOST_ROUNDS_PER_BLOCK = 200
+_BLOCK_ROUNDS = 200
 
 # MLlib gives a fit's first tree the weight 1, which would overfit. So trees are fitted singly, each
 # scaled by the learning rate, until no more than this share of the signal can be left.
@@ -102,23 +102,22 @@ def fit_without_fold(
 ) -> FoldModel:
     """Fit on the other folds, and keep the trees up to the round that does best on this one.
 
-    Without patience all rounds are kept. An empty fold cannot stop a fit, so one block does.
+    Without patience all rounds are kept. An empty fold cannot stop a fit, and gets a short one.
     """
     in_fold = F.col("fold") == fold
     held_out, rest = training.rows.where(in_fold), training.rows.where(~in_fold)
     spark, n_valid = rest.sparkSession, training.fold_sizes.get(fold, 0)
-    per_block = min(2 * (booster.patience or booster.max_rounds), _MOST_ROUNDS_PER_BLOCK)
     n_single = next(n for n in count(1) if (1 - booster.learning_rate) ** n <= _LEFT_FOR_BLOCKS)
     last_round = best = booster.max_rounds
     if booster.patience:
-        last_round = best = min(n_single + per_block, booster.max_rounds)
+        last_round = best = min(n_single + booster.patience, booster.max_rounds)
     trees: list[_Tree] = []
     errors: list[float] = []
 
     with _FITS.one_of(training.fits_at_once):
         while len(trees) < last_round:
-            wanted = 1 if len(trees) < n_single else per_block
-            n_rounds = min(wanted, booster.max_rounds - len(trees))
+            # A block ends where patience would run out, so no tree is fitted in vain.
+            n_rounds = min(1 if len(trees) < n_single else _BLOCK_ROUNDS, last_round - len(trees))
             block = _fit_block(_residuals(rest, trees), booster, len(trees), n_rounds)
             if booster.patience and n_valid:
                 unexplained = _residuals(held_out, trees)

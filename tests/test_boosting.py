@@ -135,7 +135,7 @@ def test_a_long_fit_goes_on_where_it_was_and_logs_its_progress(table, blocks, ca
     with caplog.at_level(logging.INFO, "panelcast"), training_set(table, FULL) as training:
         fitted = fit_without_fold(training, 0, booster, "stumps")
 
-    assert blocks == [*[1] * 7, 4, 3] and fitted.rounds_kept == 14
+    assert blocks == [*[1] * 7, 2, 2, 2, 1] and fitted.rounds_kept == 14
     assert np.all(np.diff(fitted.valid_rmse) < 0)
     assert "stumps, fold 0, round 11: error" in caplog.text
     assert "stumps, fold 0: kept 14 rounds, R2 0." in caplog.text
@@ -185,4 +185,4 @@ def test_refits_take_the_next_seed_and_do_not_stop_early(table):
     (refit,) = refit_settings(STANDARD.only("full"), models).boosters.values()
 
     assert (refit.seed, refit.patience) == (43, None)
-    assert refit.max_rounds == max(rounds_kept(models)["full"])
+    assert refit.max_rounds == np.ceil(np.mean(rounds_kept(models)["full"]))
