@@ -38,7 +38,7 @@ class CnnSettings:
     batch_size: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.05
-    label_noise: float = 0.1
+    label_noise: float = 0.03
     seed: int = 42
 
 
@@ -161,4 +161,4 @@ def _evidence(
         credit = chances * np.bincount(words, (1 / (1 - missed))[owners], len(buckets))
         chances = credit / (n_texts + _DOUBT)
     share = np.bincount(words, minlength=len(buckets)) / (n_texts + _DOUBT)
-    return buckets[common], (share * credit / (credit + _DOUBT))[common]
+    return buckets[common], (share * credit / (credit + 0.5))[common]
