@@ -30,6 +30,7 @@ _CLOSES = {
 # As in browsers, elements nested deeper than this become siblings.
 _MAX_DEPTH = 256
 
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -50,8 +51,8 @@ def parse_blocks(html: str) -> list[Block]:
     Any markup is accepted. A line break is a space, and two in a row end a block.
     """
     parser = _BlockParser()
-    # A marked section is a comment to browsers, but some forms of it stop this parser.
-    parser.feed(html.replace("<![", "<! ["))
+    # Browsers take marked sections and numeric references of any length; this parser does not.
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     parser.close()
     parser.end_block()
     return parser.blocks

@@ -47,8 +47,9 @@ def labeller(spark):
         ("<title>t</title><script>x='</p>'</script>a<style>p{}</style><!-- <p>c -->b", ["ab"]),
         ("a<br> <br>b</div></p><![oops]>c<hr>d", ["a", "bc", "d"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     ],
-    ids=["inline", "invisible", "broken", "deep"],
+    ids=["inline", "invisible", "broken", "deep", "huge numbers"],
 )
 def test_markup_becomes_blocks_of_visible_text(markup, expected):
     assert [block.text for block in parse_blocks(markup)] == expected
