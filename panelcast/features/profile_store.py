@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.features import history
 from panelcast.operators.grouping import Placed, place
 from panelcast.operators.levels import LARGE_AREA, LOCATION, Statistic, levels_of
 from panelcast.operators.lookup import store_profile
-from panelcast.operators.profiles import combine, profile_parts
+from panelcast.operators.profiles import combine, profile_parts, union_by_name
 from panelcast.operators.quantiles import GROUP_LIMIT
 from panelcast.operators.rows import history_until
 from panelcast.settings import DEFAULT_TIMELINE, Timeline
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import InputError
-from panelcast.stores.rolling_profile import DAY_TOTALS, day_totals
+from panelcast.stores.rolling_profile import DAY_TOTALS, TOTALS_PARTITION, day_totals
 
 # What a forecast knows of the past: readings of all days, or a store built from them.
 Past = DataFrame | StoredTable
 
+LEVELS = levels_of(history.STATISTICS.values())
+
 # Beyond what the features need, the store describes all its levels in these same terms.
 _AT_EVERY_LEVEL = ("cnt", "mean", "std", "min", "max", "recent_mean", "weekday_mean")
 
@@ -37,12 +39,13 @@ class Condensed(NamedTuple):
 def build(readings: DataFrame, folder: str, timeline: Timeline = DEFAULT_TIMELINE) -> StoredTable:
     """Store all that the features need and all that rolling forward needs, level by level."""
     needed = list(history.STATISTICS.values())
-    common = [Statistic(level, name) for level in levels_of(needed) for name in _AT_EVERY_LEVEL]
+    common = [Statistic(level, name) for level in LEVELS for name in _AT_EVERY_LEVEL]
     placed = _by_location(readings, timeline)
     parts = profile_parts(placed, needed + common, history.windows(timeline))
-    totals = reduce(DataFrame.union, (day_totals(rows, timeline) for rows in placed.shares))
+    totals = union_by_name(day_totals(rows, timeline) for rows in placed.shares)
+    totals = totals.withColumn("profile_level", F.lit(TOTALS_PARTITION))
     return store_profile(
-        combine([*parts, totals]),
+        union_by_name([combine(parts), totals]),
         folder,
         cutoff_day=timeline.cutoff_day,
         timeline=asdict(timeline),
@@ -50,11 +53,15 @@ def build(readings: DataFrame, folder: str, timeline: Timeline = DEFAULT_TIMELIN
     )
 
 
+def read_levels(store: StoredTable) -> DataFrame:
+    """A store's statistics at all its ``LEVELS``."""
+    return store.read([level.name for level in LEVELS]).drop(*DAY_TOTALS)
+
+
 def condense(past: Past, timeline: Timeline) -> Condensed:
     """The history statistics of the features, computed or read."""
     if isinstance(past, StoredTable):
-        stored = _checked(past, timeline).read().drop(*DAY_TOTALS)
-        return Condensed([stored], past.properties["summary"])
+        return Condensed([read_levels(_checked(past, timeline))], past.properties["summary"])
     placed = _by_location(past, timeline)
     # With one recent mean the areas use ``day_no`` too, and so share the locations' shuffle.
     statistics = [*history.STATISTICS.values(), Statistic(LARGE_AREA, "recent_mean")]

@@ -35,7 +35,7 @@ def profile_store_build(
     """
     folder = output_folder(spark, output_dir, "profile-store")
     store = profile_store.build(read_table(spark, data_dir, HISTORY), folder, timeline)
-    return store.read().selectExpr(
+    return profile_store.read_levels(store).selectExpr(
         *PROFILE_KEY,
         "cnt AS n_values",
         "mean AS demand_mean",

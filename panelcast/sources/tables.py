@@ -138,6 +138,9 @@ def _numeric_columns(texts: DataFrame) -> dict[str, Column]:
 def _conform(rows: DataFrame, table: InputTable, *extras: str) -> DataFrame:
     def value(field: Field) -> Column:
         stored = F.col(field.column)
-        return nan_to_null(stored) if field.dtype == "double" else stored
+        if field.dtype == "double":
+            return nan_to_null(stored).alias(field.name)
+        # Spark drops a needless alias in only some branches, which then share no shuffle.
+        return stored if field.column == field.name else stored.alias(field.name)
 
-    return rows.select(*(value(field).alias(field.name) for field in table.fields), *extras)
+    return rows.select(*map(value, table.fields), *extras)

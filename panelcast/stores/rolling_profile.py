@@ -23,6 +23,9 @@ from panelcast.sources.tables import InputError
 # Counts and sums of each recent day, from the cut-off backwards, and of each weekday.
 DAY_TOTALS = ("day_counts", "day_sums", "weekday_counts", "weekday_sums")
 
+# A built store keeps them in a partition of their own, which forecasts do not read.
+TOTALS_PARTITION = "day_totals"
+
 _DEMAND = Moments("demand")
 _MOMENTS = ("cnt", "mean", "std", "min", "max")
 
@@ -89,7 +92,9 @@ class RollingProfile:
 
     def _aged(self, n_days: int) -> DataFrame:
         levels = [level.name for level in FALLBACK_LEVELS]
-        stored = self.table.read(levels, [*PROFILE_KEY, *_MOMENTS, *DAY_TOTALS])
+        stored = self.table.read([*levels, TOTALS_PARTITION]).replace(
+            TOTALS_PARTITION, LOCATION_HOUR.name, "profile_level"
+        )
         shifted = f"get({{name}}, {{at}} - if('{{unit}}' = 'day', {n_days}, 0))"
         return stored.select(
             *PROFILE_KEY, *_DEMAND.from_statistics(), *_each_total(self.timeline, shifted)
