@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import on_all_cores
-from panelcast.llm.columns import or_empty
 from panelcast.llm.main_text import fit_extractor, main_text
 from panelcast.llm.mixing import MixSettings, cyclic_weights, mix_sources
 from panelcast.llm.near_duplicates import group_near_duplicates
@@ -105,13 +104,9 @@ def sentence_piece_round_trip(
 ) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     pieces = SentencePieces(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = on_all_cores(read_documents(spark, data_dir)).withColumn("ids", pieces.encode("text"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (pieces.decode("ids") == or_empty("text")).alias("round_trip"),
-    )
+    docs = on_all_cores(read_documents(spark, data_dir))
+    encoded = docs.select("doc_id", pieces.encode_checked("text").alias("encoded"))
+    return encoded.select("doc_id", "encoded.*").withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,6 +168,21 @@ class SentencePieces:
 
         return map_texts(text, encode, "array<int>", WordEncoder.SLICE_BYTES)
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and ``round_trip``: whether they decode to that text.
+
+        This takes one Python worker for each task, where ``encode`` and ``decode`` would take two.
+        """
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            codec = _codec(self._model)
+            ids = codec.encode(texts)
+            is_same = pc.equal(codec.decode(ids), texts)
+            return pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
+
+        fields = "ids: array<int>, round_trip: boolean"
+        return map_texts(text, both_ways, f"struct<{fields}>", WordEncoder.SLICE_BYTES)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of some ids. Control ids and nulls add nothing; broken bytes give U+FFFD."""
         column = F.col(ids) if isinstance(ids, str) else ids
