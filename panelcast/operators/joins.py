@@ -33,7 +33,7 @@ def left_join_all(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame
 
     Spark broadcasts a dimension while its known size allows. A larger one is salted for the hot
     values of its first key. One pass over the rows finds those for all dimensions, so the rows
-    should be cheap to read. A stream has no such pass, and is not salted.
+    should be cheap to read. A stream has no such pass, so join its batches one by one.
     """
     shuffled = [is_shuffled(dimension) for dimension in dimensions]
     at_risk = sorted({each.keys[0] for each in compress(dimensions, shuffled)})

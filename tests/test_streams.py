@@ -6,14 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelcast.jobs import all_jobs
+from panelcast.operators import joins
 from panelcast.plans import ingestion_sql
 from panelcast.settings import SettingsError
 from panelcast.sources import files
 from panelcast.sources.deliveries import IngestedLines
 from panelcast.sources.stored_table import StoredTable
-from panelcast.streaming import feed, intake, results_sql
+from panelcast.streaming import feed, intake, requests, results_sql
 from tests import town
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import assert_matches_sql, rows_of, spark_settings, write_tables
 
 STREAMED_TABLE = {
     "stream_csv_intake": "csv_drops",
@@ -74,6 +75,33 @@ def test_intake_stores_every_line_once_after_a_failure(spark, town_dir, tmp_path
     assert_matches_sql(lines, ingestion_sql.INGEST_HISTORY_CSV, town_dir)
 
 
+def test_every_request_is_answered_once_after_a_failure(spark, town_dir, tmp_path):
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(StreamingQueryException):
+        fail_to_publish(monkeypatch, "answers")
+        requests.stream_lookup_scoring(spark, town_dir, str(tmp_path))
+
+    answers = requests.stream_lookup_scoring(spark, town_dir, str(tmp_path))
+
+    assert_matches_sql(answers, results_sql.STREAM_LOOKUP_SCORING, town_dir)
+
+
+def test_requests_are_salted_once_the_lookups_are_too_large_to_broadcast(
+    spark, town_dir, monkeypatch
+):
+    salted, join = set(), joins._salted_left_join
+
+    def noted(rows, table, keys, hot):
+        salted.add(keys[0])
+        return join(rows, table, keys, hot)
+
+    monkeypatch.setattr(joins, "_salted_left_join", noted)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        answers = requests.stream_lookup_scoring(spark, town_dir)
+
+    assert salted == {"geohash", "geo_prefix5", "geo_prefix4"}
+    assert_matches_sql(answers, results_sql.STREAM_LOOKUP_SCORING, town_dir)
+
+
 def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, town_dir, tmp_path):
     StoredTable(spark, f"{tmp_path}/pairs").replace(spark.range(1), batch_id=5)
     with pytest.raises(StreamingQueryException, match="is at batch 5, but its stream at 0"):
