@@ -32,9 +32,12 @@ _ARROW_TYPES = {
 
 
 def local_session(warehouse: Path) -> SparkSession:
-    """A session in a time zone other than UTC, so that a result that depends on it shows."""
+    """A session in a time zone other than UTC, so that a result that depends on it shows.
+
+    A task that fails gets a second attempt, as it would on a cluster.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.sql.warehouse.dir", str(warehouse))
