@@ -135,6 +135,16 @@ class BlobLedger:
         found = join_spread(addressed, materialize(lookup, "findings"), "blob", "path", "left")
         return found.select("row.*", F.coalesce("spans", _no_spans()).alias("spans"))
 
+    def compact(self) -> None:
+        """Merge all segments into one, which holds the entries of this ledger's rules alone.
+
+        Other rule versions have to be scanned again if they return. No file is removed.
+        """
+        entries = self._current_entries()
+        with new_version(self.spark, self.folder) as segment:
+            entries.write.parquet(f"{segment.path}/entries")
+            segment.manifest["segments"] = [segment.number]
+
     def _scan_unseen(self, texts: DataFrame, blobs: DataFrame) -> None:
         segments, wanted = self._segments(), F.lit(list(self.rules))
         if segments:

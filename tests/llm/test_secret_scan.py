@@ -70,6 +70,20 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     assert scan(stricter, HEX, ACCESS) == ([[], ["access"]], 11)
 
 
+def test_compacting_forgets_retired_rules_and_causes_no_new_scan(spark, tmp_path):
+    versions = spark.createDataFrame([("a", HEX), ("b", ACCESS)], "path string, text string")
+    BlobLedger(spark, str(tmp_path), BASE_RULES).scan(versions.where("path = 'a'"))
+    ledger = BlobLedger(spark, str(tmp_path), BASE_RULES[1:])
+    ledger.scan(versions)
+
+    ledger.compact()
+
+    found = ledger.scan(versions).select("path", "spans.kind")
+    assert dict(found.collect()) == {"a": ["hex"], "b": ["access"]}
+    assert ledger.entries().count() == 4
+    assert all("/v000003/" in file for file in ledger.entries().inputFiles())
+
+
 def test_every_kind_is_masked_and_overlapping_spans_only_once(spark, tmp_path):
     texts = {**OTHER_KINDS, "assign": f"﻿😀 token='{HEX}xyz', {HEX}{ACCESS} é", "none": None}
     rows = spark.createDataFrame(list(texts.items()), "salt string, text string")
