@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import let
-from panelcast.llm.tasks import map_texts
+from panelcast.llm.tasks import map_column, map_texts
 from panelcast.llm.words import MULTIPLIER, bounds_of
 
 # Longer texts are worked through in overlapping stretches of this many windows.
@@ -83,12 +82,21 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def shared_positions(first: Column, second: Column) -> Column:
-    """The ascending positions in the first fingerprint whose hash is also in the second."""
+    """The ascending positions in the first fingerprint whose hash is also in the second.
 
-    def shared(common: Column) -> Column:
-        return F.filter(first, lambda pair: F.array_contains(common, pair["hash"]))["position"]
+    Null if either is null. The hashes are sorted, so long texts do not take quadratic time.
+    """
 
-    return let(F.array_intersect(first["hash"], second["hash"]), shared)
+    def shared(pairs: pa.StructArray) -> pa.Array:
+        rows = zip(*(field.to_numpy(zero_copy_only=False) for field in pairs.flatten()))
+        found = [
+            None if own is None or other is None else positions[np.isin(own, other)]
+            for positions, own, other in rows
+        ]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    hashes = first["hash"].alias("own"), second["hash"].alias("other")
+    return map_column(F.struct(first["position"].alias("positions"), *hashes), shared, "array<int>")
 
 
 def rolling_hashes(text: str, gram: int) -> np.ndarray:
