@@ -63,3 +63,13 @@ def test_likeness_follows_the_shared_text(spark):
     assert equal == (True, False, False, True, False)
     assert 3000 - Winnowing().guarantee <= max(shared[1]) < 3000
     assert prints.limit(0).isEmpty()
+
+
+def test_long_fingerprints_share_all_repeats_of_a_hash_and_a_missing_one_gives_null(spark):
+    pairs = "transform(sequence(0, 299999), n -> struct(n AS position, bigint({}) AS hash))"
+    first, second = pairs.format("n % 200000"), pairs.format("-n")
+    prints = spark.range(2).selectExpr(f"{first} AS a", f"if(id = 0, {second}, NULL) AS b")
+
+    shared = prints.select(shared_positions(prints.a, prints.b))
+
+    assert [row[0] for row in shared.collect()] == [[0, 200_000], None]
