@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import batched
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from panelcast.llm.words import WordEncoder, split_words
+from panelcast.llm.words import WordEncoder, Words, split_words
 
 _WORDS_AT_ONCE = 256
 _IDS = pa.list_(pa.int32())
+_MARKS = ".,;:!?"
 
 
 @lru_cache(maxsize=1)
@@ -23,10 +25,51 @@ def load_tokenizer(definition: bytes, by_word: bool) -> Callable[[pa.Array], pa.
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if by_word:
-        encoder = WordEncoder(_SingleWords(tokenizer))
-        return lambda texts: encoder(split_words(texts))
-    return lambda texts: pa.array([_ids(tokenizer, text) for text in texts.to_pylist()], _IDS)
+    if not by_word:
+        return lambda texts: pa.array([_ids(tokenizer, text) for text in texts.to_pylist()], _IDS)
+    encoder, by_stem = WordEncoder(_SingleWords(tokenizer)), _sees_only_stems(tokenizer)
+
+    def tokenize(texts: pa.Array) -> pa.ListArray:
+        words = split_words(texts)
+        if by_stem:
+            return words.joined(encoder(_stems_and_marks(words.distinct)))
+        return encoder(words)
+
+    return tokenize
+
+
+def _sees_only_stems(tokenizer: Tokenizer) -> bool:
+    """Whether it lowers the case, and parts letters from a following mark, before it merges."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = (token.content.strip(_MARKS) for token in tokenizer.get_added_tokens_decoder().values())
+    return (
+        normalizer is not None
+        and splitter is not None
+        and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        and all(splitter.pre_tokenize_str(f"a{mark}")[-1][0] == mark for mark in _MARKS)
+        and not any(map(str.isalpha, added))
+    )
+
+
+def _stems_and_marks(words: pa.Array) -> Words:
+    """The parts of each word: ``Word,`` is ``word`` and a comma, so its forms are encoded once.
+
+    A word stays whole unless it is letters ending in A to Z, and then one mark at most. Other
+    letters can be normalised into combining accents, which would join the mark.
+    """
+    stems = pc.ascii_rtrim(words, _MARKS)
+    n_marks = pc.subtract(pc.binary_length(words), pc.binary_length(stems)).to_numpy()
+    letters = pc.and_(pc.utf8_is_alpha(stems), pc.ascii_is_alpha(_last_character(stems)))
+    is_plain = letters.to_numpy(zero_copy_only=False) & (n_marks <= 1)
+    heads = pc.if_else(is_plain, pc.ascii_lower(stems), words)
+    marks = pc.if_else(is_plain & (n_marks == 1), _last_character(words), "")
+    in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+    parts = pa.concat_arrays([heads, marks]).take(in_turn)
+    return Words.of(pa.ListArray.from_arrays(2 * np.arange(len(words) + 1), parts))
+
+
+def _last_character(words: pa.Array) -> pa.Array:
+    return pc.utf8_slice_codeunits(words, -1)
 
 
 class _SingleWords:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from tokenizers import Tokenizer
 from panelcast.llm.queries import WORD_TOKENIZER, token_file_round_trip, tokenizer_file
 from panelcast.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from panelcast.llm.token_files import TokenFormat, read_token_files, write_token_files
+from panelcast.llm.tokenizing import load_tokenizer
 from panelcast.llm.words import WordEncoder, split_words
 from tests.llm.support import prose
 from tests.support import spark_settings
@@ -71,6 +74,18 @@ def test_words_are_encoded_once_until_they_have_to_be_forgotten():
     assert asked.count("first") == 1 and len(asked) > len(set(asked))
 
 
+def test_encoding_by_stem_gives_the_ids_of_the_whole_text():
+    random, path = Random(3), Path(tokenizer_file(WORD_TOKENIZER))
+    fragments = [*".,;:!?'-7   \n", *"word Word WORD s T é É İ Σ ß 漢 😀".split()]
+    fragments += ["\u0301", "\u0958", "\u212a", "\xa0", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(random.choices(fragments, k=n % 40)) for n in range(3000)]
+    tokenize, tokenizer = load_tokenizer(path.read_bytes(), True), Tokenizer.from_file(str(path))
+
+    for some in ([""], texts[:50], texts):
+        expected = tokenizer.encode_batch(some, add_special_tokens=False)
+        assert tokenize(pa.array(some)).to_pylist() == [each.ids for each in expected]
+
+
 def test_the_files_hold_the_tokenizers_ids_in_order(spark, corpus_dir, documents, tmp_path):
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows = token_file_round_trip(spark, corpus_dir, str(tmp_path)).orderBy("start").collect()
