@@ -59,9 +59,9 @@ class _Mixture:
     """
 
     def __init__(self, alphabets: Sequence[np.ndarray], symbols: np.ndarray) -> None:
-        """``symbols`` has a row per step; its columns go through all blocks, lane by lane."""
+        """``symbols`` has a row per step. A block's lanes are adjacent, as they share tables."""
         self.sizes = np.array([len(alphabet) for alphabet in alphabets])
-        bounds, block = bounds_of(self.sizes), np.tile(np.arange(len(alphabets)), _LANES)
+        bounds, block = bounds_of(self.sizes), np.repeat(np.arange(len(alphabets)), _LANES)
         self.symbols, self.n_counted = symbols, 0
         self.starts, self.first = bounds[:-1], bounds[block]
         self.ranks = ranges(np.zeros_like(self.sizes), self.sizes).astype(np.uint16)
@@ -73,7 +73,7 @@ class _Mixture:
         self.all_weights = np.full((2, len(alphabets) * _WEIGHT_SETS), _TOTAL >> 4, np.int32)
         self.first_set = block * _WEIGHT_SETS
         # The weights are few, so a quarter of the lanes is enough to train them.
-        self.teachers = slice(len(block) // 4)
+        self.teachers = slice(None, None, 4)
         self._recount(0)
 
     def predict(self, step: int) -> None:
@@ -133,7 +133,7 @@ class _Mixture:
         self.intervals = below << 16 | self.counts
         self.first_slot = running[self.first].astype(np.int64)
         # Numbers this small divide exactly as doubles, and much faster than as integers.
-        self.totals = np.tile(self.sizes + step * _LANES, _LANES).astype(np.float64)
+        self.totals = np.repeat(self.sizes + step * _LANES, _LANES).astype(np.float64)
 
 
 class _Coded(NamedTuple):
@@ -165,7 +165,7 @@ def _encode(blocks: list[np.ndarray]) -> Iterator[_Coded]:
     for row, block, alphabet in zip(symbols, blocks, alphabets):
         rank[alphabet] = np.arange(len(alphabet))
         row[:n_ids] = rank.take(block)
-    model = _Mixture(alphabets, symbols.reshape(-1, _LANES, n_steps).T.reshape(n_steps, n_lanes))
+    model = _Mixture(alphabets, symbols.reshape(n_lanes, n_steps).T.copy())
 
     digits, first = np.empty(n_lanes * (n_steps + 2), np.int32), np.arange(n_lanes) * (n_steps + 2)
     at, low, width = first.copy(), np.zeros(n_lanes, np.int64), np.full(n_lanes, _DIGIT**2)
@@ -182,7 +182,7 @@ def _encode(blocks: list[np.ndarray]) -> Iterator[_Coded]:
         width[narrow] <<= _DIGIT_BITS
     digits[at], digits[at + 1] = low >> _DIGIT_BITS, low & _DIGIT - 1
 
-    first, sizes = (each.reshape(_LANES, -1).T for each in (first, at + 2 - first))
+    first, sizes = (each.reshape(-1, _LANES) for each in (first, at + 2 - first))
     digits = digits[ranges(first.ravel(), sizes.ravel())]
     while len(overflowing := np.flatnonzero(digits >= _DIGIT)):
         digits[overflowing] -= _DIGIT
@@ -196,7 +196,7 @@ def _decode(blocks: list[_Coded]) -> Iterator[np.ndarray]:
     n_steps, n_lanes = -(-blocks[0].n_ids // _LANES), len(blocks) * _LANES
     model = _Mixture([block.alphabet for block in blocks], np.zeros((n_steps, n_lanes), np.uint16))
     digits = np.concatenate([_from_byte_planes(block.digits, 3) for block in blocks])
-    at = bounds_of([block.lane_sizes for block in blocks])[:-1].reshape(-1, _LANES).T.ravel() + 2
+    at = bounds_of([block.lane_sizes for block in blocks])[:-1] + 2
     offset = digits[at - 2].astype(np.int64) << _DIGIT_BITS | digits[at - 1]
     width = np.full(n_lanes, _DIGIT**2)
     for step in range(n_steps):
@@ -211,7 +211,7 @@ def _decode(blocks: list[_Coded]) -> Iterator[np.ndarray]:
         offset[narrow], at[narrow] = offset[narrow] << _DIGIT_BITS | digits[place], place + 1
         width[narrow] <<= _DIGIT_BITS
 
-    by_block = model.symbols.reshape(n_steps, _LANES, -1).T.reshape(len(blocks), -1)
+    by_block = model.symbols.T.reshape(len(blocks), -1)
     for block, symbols in zip(blocks, by_block):
         ids = block.alphabet.take(symbols[: block.n_ids])
         if _checksum(ids) != block.checksum:

@@ -31,7 +31,7 @@ from panelcast.llm.words import WordEncoder
 from panelcast.sources import files
 from panelcast.sources.versions import current_version, new_version
 
-_MAGIC = b"TOKENS01"
+_MAGIC = b"TOKENS02"
 
 # The numbers of blocks and documents, the CRC-32 of their two tables, and the magic bytes.
 _TRAILER = struct.Struct("<QQI8s")
