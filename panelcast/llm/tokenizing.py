@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import batched
 from string import ascii_lowercase, ascii_uppercase
 
@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from panelcast.llm.words import WordEncoder, Words, split_words
 
@@ -51,15 +52,27 @@ def _sees_only_stems(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _for_small_letters(tokenizer: Tokenizer) -> Tokenizer:
+    """Its model alone, if the costly steps before that leave words of a to z as they are."""
+    if not _sees_only_stems(tokenizer):
+        return tokenizer
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(ascii_lowercase)
+    if [piece for piece, _ in pieces] != [ascii_lowercase]:
+        return tokenizer
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    return bare
+
+
 def _stems_and_marks(words: pa.Array) -> Words:
     """The parts of each word: ``Word,`` is ``word`` and a comma, so its forms are encoded once.
 
-    A word stays whole unless it is letters ending in A to Z, and then one mark at most. Other
-    letters can be normalised into combining accents, which would join the mark.
+    A word stays whole unless it is letters, the last one in Latin-1, and then one mark at most.
+    Other letters can be normalised into combining accents, which would join the mark.
     """
     stems = pc.ascii_rtrim(words, _MARKS)
     n_marks = pc.subtract(pc.binary_length(words), pc.binary_length(stems)).to_numpy()
-    letters = pc.and_(pc.utf8_is_alpha(stems), pc.ascii_is_alpha(_last_character(stems)))
+    letters = pc.and_(pc.utf8_is_alpha(stems), pc.less_equal(_last_character(stems), "ÿ"))
     is_plain = letters.to_numpy(zero_copy_only=False) & (n_marks <= 1)
     heads = pc.if_else(is_plain, pc.ascii_lower(stems), words)
     marks = pc.if_else(is_plain & (n_marks == 1), _last_character(words), "")
@@ -77,6 +90,7 @@ class _SingleWords:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        self._bare = _for_small_letters(tokenizer)
         vocabulary = tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
@@ -84,16 +98,20 @@ class _SingleWords:
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
         is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        is_small = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
+        kinds = is_plain.astype(np.int8) + is_small.to_numpy(zero_copy_only=False)
+        at_once = (partial(self._as_one_text, each) for each in (self._tokenizer, self._bare))
         listed = words.to_numpy(zero_copy_only=False)
         lists = [
-            *map(self._one_by_one, batched(listed[~is_plain], _WORDS_AT_ONCE)),
-            *map(self._as_one_text, batched(listed[is_plain], _WORDS_AT_ONCE)),
+            encode(some)
+            for kind, encode in enumerate([self._one_by_one, *at_once])
+            for some in batched(listed[kinds == kind], _WORDS_AT_ONCE)
         ]
-        return pa.concat_arrays(lists).take(np.argsort(np.argsort(is_plain, kind="stable")))
+        return pa.concat_arrays(lists).take(np.argsort(np.argsort(kinds, kind="stable")))
 
-    def _as_one_text(self, words: Sequence[str]) -> pa.ListArray:
+    def _as_one_text(self, tokenizer: Tokenizer, words: Sequence[str]) -> pa.ListArray:
         """Twice as fast, where the ids show the end of each word and of nothing else."""
-        ids = np.array(_ids(self._tokenizer, " ".join(words)), np.int32)
+        ids = np.array(_ids(tokenizer, " ".join(words)), np.int32)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):
             return self._one_by_one(words)

@@ -79,6 +79,7 @@ def test_encoding_by_stem_gives_the_ids_of_the_whole_text():
     fragments = [*".,;:!?'-7   \n", *"word Word WORD s T é É İ Σ ß 漢 😀".split()]
     fragments += ["\u0301", "\u0958", "\u212a", "\xa0", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(random.choices(fragments, k=n % 40)) for n in range(3000)]
+    texts += [f"A{chr(point)}, {chr(point)}b." for point in range(0x600)]
     tokenize, tokenizer = load_tokenizer(path.read_bytes(), True), Tokenizer.from_file(str(path))
 
     for some in ([""], texts[:50], texts):
