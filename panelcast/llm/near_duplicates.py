@@ -51,13 +51,15 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFram
     sketches = sketches.select("doc_id", "row_key", "sketch.*")
     # Once stored, these numbers are stable. A set's first row is its node.
     rows = materialize(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
+    # Equal sets have equal buckets, so each task passes them on once for all its copies.
+    first_row = F.min_by(F.struct("node", "row_key", "n_shingles", "buckets"), "node")
     distinct = rows.groupBy("digest").agg(
-        F.min("node").alias("node"), F.min("doc_id").alias("least_id"), F.count("*").alias("n_rows")
+        first_row.alias("first"), F.min("doc_id").alias("least_id"), F.count("*").alias("n_rows")
     )
-    distinct = materialize(distinct, "distinct-sets")
-    nodes = rows.where("n_shingles > 0").join(distinct.select("node"), "node", "semi")
+    distinct = materialize(distinct.select("*", "first.*").drop("first"), "distinct-sets")
+    roots = _roots(docs, distinct.where("n_shingles > 0"), minhash, block_shingles)
 
-    in_components = _with_component(distinct, _roots(docs, nodes, minhash, block_shingles))
+    in_components = _with_component(distinct.select("digest", "node", "least_id", "n_rows"), roots)
     in_components = materialize(in_components, "set-components")
     components = in_components.groupBy("component").agg(
         F.min("least_id").alias("component_id"), F.count("*").alias("n_rows")
