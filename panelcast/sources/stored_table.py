@@ -15,7 +15,7 @@ from panelcast.sources.versions import find_version, new_version, version_number
 _PARTITION = "part"
 _WHOLE = "0"
 
-# A partition of a merged table is compacted once its rows lie in more versions than this.
+# A partition is folded when its rows would lie in more versions, its layers, than this.
 MOST_LAYERS = 16
 
 # For each partition, the versions that hold its rows.
@@ -61,9 +61,17 @@ class StoredTable:
         return self._write(rows, properties, {})
 
     def append(self, rows: DataFrame, **properties: Any) -> Self:
-        """Add these rows."""
+        """Add these rows as a new layer.
+
+        Layers that have piled up are folded first, so that these rows remain the last write.
+        """
+        self._fold_beyond(MOST_LAYERS - 1)
         return self._write(rows, self.properties | properties, self._homes)
 
+    def compact(self) -> Self:
+        """Bring every partition down to one layer."""
+        return self._fold({value: home for value, home in self._homes.items() if len(home) > 1})
+
     def superseded(self) -> list[str]:
         """The versions that the table no longer uses."""
         return [version_path(self.folder, number) for number in self._unused()]
@@ -102,11 +110,37 @@ class StoredTable:
         paths = [self._path(n, value) for value, numbers in sorted(homes.items()) for n in numbers]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _fold_beyond(self, n_layers: int) -> Self:
+        deep = [value for value, home in self._homes.items() if len(home) > n_layers]
+        return self._fold({value: self._light_layers(value) for value in deep})
+
+    def _light_layers(self, partition: str) -> list[int]:
+        """The newest layers, back to one that outweighs them all.
+
+        A row is thus rewritten only when its layer at least doubles.
+        """
+        layers = self._homes[partition]
+        sizes = [files.size(self.spark, self._path(number, partition)) for number in layers]
+        light = (at for at in range(len(layers)) if sizes[at] <= sum(sizes[at + 1 :]))
+        return layers[next(light, len(layers) - 2) :]
+
+    def _fold(self, layers: _Homes) -> Self:
+        if not layers:
+            return self
+        kept = {
+            value: [number for number in home if number not in layers.get(value, [])]
+            for value, home in self._homes.items()
+        }
+        in_full_files = self._marked(self._scan(layers)).hint("rebalance", _PARTITION)
+        return self._write(in_full_files.drop(_PARTITION), self.properties, kept)
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PARTITION, F.expr(self.partition_by))
+
     def _write(self, rows: DataFrame, properties: dict[str, Any], kept: _Homes) -> Self:
         with new_version(self.spark, self.folder) as version:
             self._own_folders[version.number] = files.NewFolder(self.spark, version.path)
-            marked = rows.withColumn(_PARTITION, F.expr(self.partition_by))
-            marked.write.partitionBy(_PARTITION).parquet(version.path, mode="append")
+            self._marked(rows).write.partitionBy(_PARTITION).parquet(version.path, mode="append")
             written = [
                 name.removeprefix(f"{_PARTITION}=")
                 for name in files.list_names(self.spark, version.path)
@@ -140,32 +174,8 @@ class MergedTable(StoredTable):
 
     def merge(self, changes: DataFrame, **properties: Any) -> Self:
         """Add the changes as a new layer."""
-        self.append(self.resolve(changes), **properties)
-        deep = [value for value, home in self._homes.items() if len(home) > MOST_LAYERS]
-        return self._fold({value: self._light_layers(value) for value in deep})
-
-    def compact(self) -> Self:
-        """Bring every partition down to one layer."""
-        return self._fold({value: home for value, home in self._homes.items() if len(home) > 1})
-
-    def _light_layers(self, partition: str) -> list[int]:
-        """The newest layers, back to one that outweighs them all.
-
-        A row is thus rewritten only when its layer at least doubles.
-        """
-        layers = self._homes[partition]
-        sizes = [files.size(self.spark, self._path(number, partition)) for number in layers]
-        light = (at for at in range(len(layers)) if sizes[at] <= sum(sizes[at + 1 :]))
-        return layers[next(light, len(layers) - 2) :]
-
-    def _fold(self, layers: _Homes) -> Self:
-        if not layers:
-            return self
-        kept = {
-            value: [number for number in home if number not in layers.get(value, [])]
-            for value, home in self._homes.items()
-        }
-        return self._write(self._scan(layers), self.properties, kept)
+        self._write(self.resolve(changes), self.properties | properties, self._homes)
+        return self._fold_beyond(MOST_LAYERS)
 
     def _scan(self, homes: _Homes, columns: Sequence[str] | None = None) -> DataFrame:
         layered = {value: home for value, home in homes.items() if len(home) > 1}
