@@ -34,7 +34,7 @@ BASE = [
 
 def expected_row(doc_id: int | None, text: str | None) -> tuple:
     found = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -56,6 +56,14 @@ def test_the_findings_equal_those_of_plain_regular_expressions(spark, tmp_path):
     assert not re.search("Python|Arrow|Pandas", executed_plan(result))
 
 
+def test_an_assignment_is_reported_from_its_name_on_if_its_value_is_long_enough(spark, tmp_path):
+    rows = [(1, f"😀 token = {HEX} password=short", "en", "web")]
+
+    (found,) = secret_findings(spark, write_corpus(tmp_path, documents=rows)).collect()
+
+    assert (found.n_assign, found.spans) == (1, "assign:2:42,hex:10:42")
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     def scan(rules, *texts):
         versions = spark.createDataFrame(list(enumerate(texts)), "blob int, text string")
