@@ -1,53 +1,106 @@
-"""A whole day's forecast from a stored profile and the readings of the day before."""
+"""A whole day's forecast from a stored profile and the readings of the day before.
+
+The work is done on one row per location and hour, which becomes four slots only at the very end.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import run_concurrently
-from panelcast.functions.clock import HOURS_PER_DAY, SLOT_MINUTES
+from panelcast.functions.clock import HOURS_PER_DAY, SLOT_MINUTES, SLOTS_PER_HOUR
 from panelcast.functions.numeric import first_present_position
-from panelcast.operators.levels import LOCATION, LOCATION_HOUR, PROFILE_KEY, Statistic
+from panelcast.operators.levels import LOCATION, LOCATION_HOUR, PROFILE_KEY, with_keys
 from panelcast.operators.lookup import FALLBACK_LEVELS, attach, level_means, store_profile
-from panelcast.operators.profiles import build_profile, combine
+from panelcast.operators.profiles import build_profile, combine, union_by_name
 from panelcast.operators.rows import lag_day_rows, mean_label
-from panelcast.settings import Timeline
-from panelcast.sources.stored_table import StoredTable
+from panelcast.stores.rolling_profile import RolledStore
+
+# The lookup's levels from the location on. The two before are the location's clock and its hour.
+_N_FINE_LEVELS = FALLBACK_LEVELS.index(LOCATION)
+_COARSE_LEVELS = FALLBACK_LEVELS[_N_FINE_LEVELS:]
 
-_HOURLY = {
-    "recent_gh_mean": Statistic(LOCATION_HOUR, "recent_mean"),
-    "same_dow_gh": Statistic(LOCATION_HOUR, "weekday_mean"),
-}
+# An hour's clocks fall into parts: the plainly written start of each slot, and then all others.
+_PARTS = range(SLOTS_PER_HOUR + 1)
 
 
-def forecast_day(store: StoredTable, readings: DataFrame) -> DataFrame:
+def forecast_day(store: RolledStore, readings: DataFrame) -> DataFrame:
     """Both lookups for every slot of every location with a value, on the store's forecast day.
 
     Of the readings, only the lag day is read.
     """
-    timeline = Timeline(**store.properties["timeline"])
-    yesterday = lag_day_rows(readings, timeline)
-    past, lagged = level_means(), level_means(name="lag_mean")
-    columns = [*PROFILE_KEY, "mean", *(statistic.name for statistic in _HOURLY.values())]
+    yesterday = lag_day_rows(readings, store.timeline)
+    hours = _coarse_forecasts(store, yesterday).join(
+        _fine_sums(store, yesterday), LOCATION_HOUR.keys, "left"
+    )
+
+    def fine_means(source: str, slot: int) -> list[Column]:
+        return [_mean([f"{source}_{slot}"]), _mean(f"{source}_{part}" for part in _PARTS)]
+
+    def forecasts(slot: int) -> Column:
+        at_clock, in_hour = fine_means("past", slot)
+        level = F.when(at_clock.isNotNull(), 1).when(in_hour.isNotNull(), 2)
+        return F.struct(
+            (F.col("hour") * SLOTS_PER_HOUR + slot).alias("time_slot"),
+            F.coalesce(at_clock, in_hour, "coarse_past").alias("history_forecast"),
+            level.otherwise(F.col("coarse_level")).alias("level_used"),
+            F.coalesce(*fine_means("lag", slot), "coarse_lag").alias("previous_day_forecast"),
+        )
+
+    return hours.select(
+        F.lit(store.timeline.forecast_day).alias("day_no"),
+        "geohash",
+        F.inline(F.array(*map(forecasts, range(SLOTS_PER_HOUR)))),
+        _mean(["recent"]).alias("recent_gh_mean"),
+        _mean(["weekday"]).alias("same_dow_gh"),
+    )
+
+
+def _coarse_forecasts(store: RolledStore, yesterday: DataFrame) -> DataFrame:
+    """What both lookups fall back to, for every hour of every location with a value."""
+    past, lagged = level_means(_COARSE_LEVELS), level_means(_COARSE_LEVELS, "lag_mean")
     parts = [
-        store.read([level.name for level in FALLBACK_LEVELS], columns),
+        store.read([level.name for level in _COARSE_LEVELS], [*PROFILE_KEY, "mean"]),
         build_profile(yesterday, past.values()).withColumnRenamed("mean", "lag_mean"),
     ]
     means, day_mean = run_concurrently(
         store.spark, lambda: store_profile(combine(parts)), lambda: mean_label(yesterday)
     )
-
-    minutes = range(0, HOURS_PER_DAY * 60, SLOT_MINUTES)
-    clocks = F.lit([f"{minute // 60}:{minute % 60}" for minute in minutes])
     known = means.read([LOCATION.name]).where("coalesce(mean, lag_mean) IS NOT NULL")
-    slots = known.select(F.col("geo_key").alias("geohash"), F.explode(clocks).alias("clock"))
-    return attach(slots, means, past | lagged | _HOURLY).select(
-        F.lit(timeline.forecast_day).alias("day_no"),
-        "geohash",
-        "time_slot",
-        F.coalesce(*past).alias("history_forecast"),
-        first_present_position(past).alias("level_used"),
-        F.coalesce(*lagged, F.lit(day_mean)).alias("previous_day_forecast"),
-        *_HOURLY,
+    every_hour = F.explode(F.lit(list(range(HOURS_PER_DAY)))).alias("hour")
+    hours = known.select(F.col("geo_key").alias("geohash"), every_hour)
+    return attach(hours, means, past | lagged).select(
+        *LOCATION_HOUR.keys,
+        F.coalesce(*past).alias("coarse_past"),
+        (first_present_position(past) + _N_FINE_LEVELS).alias("coarse_level"),
+        F.coalesce(*lagged, F.lit(day_mean)).alias("coarse_lag"),
     )
+
+
+def _fine_sums(store: RolledStore, yesterday: DataFrame) -> DataFrame:
+    """Counts and sums per location and hour: the one shuffle that the large levels go through."""
+    values = "bigint(demand IS NOT NULL) AS lag_counts", "demand AS lag_sums"
+    past = store.clock_sums().withColumnsRenamed({"counts": "past_counts", "sums": "past_sums"})
+    by_clock = with_keys(union_by_name([past, yesterday.selectExpr("geohash", "clock", *values)]))
+    minutes = range(0, HOURS_PER_DAY * 60, SLOT_MINUTES)
+    starts_slot = F.col("clock").isin([f"{minute // 60}:{minute % 60}" for minute in minutes])
+    part = F.when(starts_slot, F.col("time_slot") % SLOTS_PER_HOUR).otherwise(_PARTS[-1])
+
+    rows = union_by_name([by_clock.withColumn("part", part), store.window_sums()])
+    totals = []
+    for kind in ("counts", "sums"):
+        totals += [f"sum({window}_{kind}) AS {window}_{kind}" for window in ("recent", "weekday")]
+        totals += [
+            f"sum(if(part = {part}, {source}_{kind}, NULL)) AS {source}_{part}_{kind}"
+            for source in ("past", "lag")
+            for part in _PARTS
+        ]
+    return rows.groupBy(*LOCATION_HOUR.keys).agg(*map(F.expr, totals))
+
+
+def _mean(parts: Iterable[str]) -> Column:
+    total = " + ".join(f"zeroifnull({part}_{{0}})" for part in parts).format
+    return F.expr(f"try_divide({total('sums')}, {total('counts')})")

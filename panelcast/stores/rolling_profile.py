@@ -3,19 +3,26 @@
 Only what can be merged exactly is carried on: the moments at every level of the lookup, and each
 location's hourly recent and weekday means. Quantiles would need all readings again. The rolled
 profile lies beside the store, which stays valid for its own day.
+
+A step writes only the moments of its own days, and reading merges them in. The whole profile is
+written again only when many days have piled up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.features.history import windows
 from panelcast.functions import clock
-from panelcast.operators.levels import LOCATION_HOUR, PROFILE_KEY, spread, with_keys
+from panelcast.operators.levels import LOCATION_CLOCK, LOCATION_HOUR, PROFILE_KEY, spread, with_keys
 from panelcast.operators.lookup import FALLBACK_LEVELS, store_profile
 from panelcast.operators.moments import Moments
+from panelcast.operators.profiles import union_by_name
 from panelcast.settings import DAYS_PER_WEEK, Timeline
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import InputError
@@ -26,58 +33,60 @@ DAY_TOTALS = ("day_counts", "day_sums", "weekday_counts", "weekday_sums")
 # A built store keeps them in a partition of their own, which forecasts do not read.
 TOTALS_PARTITION = "day_totals"
 
+# With this many days beside the profile, the next step first folds them into it.
+MOST_LOOSE_DAYS = 14
+
 _DEMAND = Moments("demand")
 _MOMENTS = ("cnt", "mean", "std", "min", "max")
 
 
 def day_totals(readings: DataFrame, timeline: Timeline) -> DataFrame:
     """``DAY_TOTALS`` per location and hour, as a profile, of readings up to the cut-off."""
-    days = with_keys(readings).groupBy(*LOCATION_HOUR.keys, "day_no")
-    days = days.agg(F.count("demand").alias("counts"), F.sum("demand").alias("sums"))
-    age = timeline.cutoff_day - F.col("day_no").cast("long")
-    days = days.withColumns({"day": age, "weekday": clock.weekday(F.col("day_no"))})
-    totals = _each_total(timeline, "sum(if({unit} = {at}, {value}, NULL))")
-    groups = days.groupBy(*LOCATION_HOUR.keys).agg(*totals)
-    return spread(groups, [LOCATION_HOUR]).select(*PROFILE_KEY, *DAY_TOTALS)
+    counted = {"counts": F.isnotnull("demand").cast("long"), "sums": F.col("demand")}
+    return _totals_by_day(readings.withColumns(counted), timeline)
 
 
-class RollingProfile:
-    """The newest state of a folder with a profile store. ``look_up`` can use its ``table``."""
+class RolledStore:
+    """A stored profile and the days taken in since, read as one profile at the newest cut-off."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = f"{folder}/rolled"
-        rolled = StoredTable(spark, self._folder)
-        self.table = rolled if rolled.exists else StoredTable(spark, folder)
-        if "cutoff_day" not in self.table.properties:
-            raise InputError(f"{folder} holds no profile store")
+    def __init__(self, base: StoredTable, days: StoredTable) -> None:
+        self.spark = base.spark
+        self.base = base
+        self.days = days
+
+    @property
+    def n_loose_days(self) -> int:
+        """By how many days the cut-off is ahead of that of ``base``."""
+        folded = self.base.properties["cutoff_day"]
+        return max(0, self.days.properties.get("cutoff_day", folded) - folded)
+
+    @property
+    def properties(self) -> dict[str, Any]:
+        return (self.days if self.n_loose_days else self.base).properties
 
     @property
     def timeline(self) -> Timeline:
-        return Timeline(**self.table.properties["timeline"])
+        return Timeline(**self.properties["timeline"])
 
-    def advance(self, readings: DataFrame, cutoff_day: int) -> None:
-        """Take in the days after the stored cut-off, up to a new one; others are not read.
+    def read(
+        self, partitions: Iterable[str] | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The current statistics, or only some of their levels or columns.
 
-        The cut-off is stored together with the rows, so no day is ever counted twice. ``n_added``
-        counts the values of this step.
+        ``n_added`` counts the values of the last step.
         """
-        n_days = cutoff_day - self.timeline.cutoff_day
-        if n_days <= 0:
-            return
-        timeline = replace(self.timeline, forecast_day=self.timeline.forecast_day + n_days)
-        new = readings.where(F.col("day_no").between(cutoff_day - n_days + 1, cutoff_day))
-        cells = new.groupBy("geohash", "clock").agg(*_DEMAND.summarise())
-        rows = spread(cells.withColumn("n_added", _DEMAND.statistic("cnt")), FALLBACK_LEVELS)
-        for more in (day_totals(new, timeline), self._aged(n_days)):
-            rows = rows.unionByName(more, allowMissingColumns=True)
-        merged = rows.groupBy(*PROFILE_KEY).agg(
+        if not self.n_loose_days:
+            return self.base.read(partitions, columns)
+        names = [level.name for level in FALLBACK_LEVELS] if partitions is None else [*partitions]
+        merged = self._unmerged(names).groupBy(*PROFILE_KEY)
+        merged = merged.agg(
             *_DEMAND.merge(),
             F.zeroifnull(F.sum("n_added")).alias("n_added"),
-            *_each_total(timeline, "sum({name}[{at}])"),
+            *_each_total(self.timeline, "sum({name}[{at}])"),
         )
 
         total = "aggregate({}, 0D, (total, day) -> total + zeroifnull(day))".format
-        weekday = timeline.anchor_weekday
+        weekday = self.timeline.anchor_weekday
         profile = merged.selectExpr(
             *PROFILE_KEY,
             *(f"{_DEMAND.formula(name)} AS {name}" for name in _MOMENTS),
@@ -86,21 +95,110 @@ class RollingProfile:
             f"try_divide(weekday_sums[{weekday}], weekday_counts[{weekday}]) AS weekday_mean",
             *(f"if(profile_level = '{LOCATION_HOUR.name}', {n}, NULL) AS {n}" for n in DAY_TOTALS),
         )
-        self.table = store_profile(
-            profile, self._folder, cutoff_day=cutoff_day, timeline=asdict(timeline)
-        )
+        return profile.select(*columns or profile.columns)
 
-    def _aged(self, n_days: int) -> DataFrame:
-        levels = [level.name for level in FALLBACK_LEVELS]
-        stored = self.table.read([*levels, TOTALS_PARTITION]).replace(
-            TOTALS_PARTITION, LOCATION_HOUR.name, "profile_level"
+    def clock_sums(self) -> DataFrame:
+        """``(geohash, clock, counts, sums)`` of all values, with any number of rows for a key."""
+        stored = self.base.read([LOCATION_CLOCK.name]).selectExpr(
+            "geo_key AS geohash", "time_key AS clock", "cnt AS counts", "mean * cnt AS sums"
         )
-        shifted = f"get({{name}}, {{at}} - if('{{unit}}' = 'day', {n_days}, 0))"
-        return stored.select(
-            *PROFILE_KEY, *_DEMAND.from_statistics(), *_each_total(self.timeline, shifted)
+        if not self.n_loose_days:
+            return stored
+        return stored.unionByName(self._loose_cells().select(*stored.columns))
+
+    def window_sums(self) -> DataFrame:
+        """Likewise ``recent_counts``, ``weekday_sums`` and so on, by location and hour."""
+        elements = {
+            "recent": ("day", range(self.timeline.recent_days - self.n_loose_days)),
+            "weekday": ("weekday", [self.timeline.anchor_weekday]),
+        }
+        old, new = [], []
+        for window, within in windows(self.timeline).items():
+            unit, places = elements[window]
+            for kind in ("counts", "sums"):
+                terms = ["0", *(f"zeroifnull({unit}_{kind}[{at}])" for at in places)]
+                old.append(f"{' + '.join(terms)} AS {window}_{kind}")
+                new.append(F.when(within, F.col(kind)).alias(f"{window}_{kind}"))
+        keys = "geo_key AS geohash", "int(time_key) AS hour"
+        stored = self.base.read([LOCATION_HOUR.name, TOTALS_PARTITION])
+        stored = stored.dropna(subset="day_counts").selectExpr(*keys, *old)
+        if not self.n_loose_days:
+            return stored
+        return stored.unionByName(with_keys(self._loose_cells()).select(*LOCATION_HOUR.keys, *new))
+
+    def _loose_cells(self) -> DataFrame:
+        totals = {"counts": _DEMAND.statistic("cnt"), "sums": F.col("demand_sum")}
+        return self.days.read().withColumns(totals)
+
+    def _unmerged(self, names: list[str]) -> DataFrame:
+        """The stored rows of some levels, with their days aged, and those of the loose days."""
+        has_totals = LOCATION_HOUR.name in names
+        stored = self.base.read([*names, TOTALS_PARTITION] if has_totals else names)
+        stored = stored.replace(TOTALS_PARTITION, LOCATION_HOUR.name, "profile_level")
+        shifted = f"get({{name}}, {{at}} - if('{{unit}}' = 'day', {self.n_loose_days}, 0))"
+        aged = _each_total(self.timeline, shifted)
+
+        cells = self._loose_cells()
+        added = F.when(F.col("day_no") > self.properties["previous_cutoff_day"], F.col("counts"))
+        parts = [
+            stored.select(*PROFILE_KEY, *_DEMAND.from_statistics(), *aged),
+            spread(cells.withColumn("n_added", added), FALLBACK_LEVELS),
+        ]
+        if has_totals:
+            parts.append(_totals_by_day(cells, self.timeline))
+        carried_on = [level.name for level in FALLBACK_LEVELS if level.name in names]
+        return union_by_name(parts).where(F.col("profile_level").isin(carried_on))
+
+
+class RollingProfile:
+    """The newest state of a folder with a profile store. ``look_up`` can use its ``table``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = f"{folder}/rolled"
+        rolled = StoredTable(spark, self._folder)
+        base = rolled if rolled.exists else StoredTable(spark, folder)
+        if "cutoff_day" not in base.properties:
+            raise InputError(f"{folder} holds no profile store")
+        self.table = RolledStore(base, StoredTable(spark, f"{folder}/days"))
+        begun_after = self.table.days.properties.get("base_cutoff_day")
+        if self.table.n_loose_days and begun_after != base.properties["cutoff_day"]:
+            raise InputError(f"{folder} was rolled on from day {begun_after}, and then rebuilt")
+
+    @property
+    def timeline(self) -> Timeline:
+        return self.table.timeline
+
+    def advance(self, readings: DataFrame, cutoff_day: int) -> None:
+        """Take in the days after the stored cut-off, up to a new one; others are not read.
+
+        The cut-off is stored together with the rows, so no day is ever counted twice.
+        """
+        before, table = self.timeline, self.table
+        n_days = cutoff_day - before.cutoff_day
+        if n_days <= 0:
+            return
+        if table.n_loose_days >= MOST_LOOSE_DAYS:
+            table.base = store_profile(table.read(), self._folder, **table.properties)
+        new = readings.where(F.col("day_no").between(before.cutoff_day + 1, cutoff_day))
+        write = table.days.append if table.n_loose_days else table.days.replace
+        write(
+            new.groupBy("geohash", "clock", "day_no").agg(*_DEMAND.summarise()),
+            cutoff_day=cutoff_day,
+            previous_cutoff_day=before.cutoff_day,
+            base_cutoff_day=table.base.properties["cutoff_day"],
+            timeline=asdict(replace(before, forecast_day=before.forecast_day + n_days)),
         )
 
 
+def _totals_by_day(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    """``day_totals`` of rows that have ``counts`` and ``sums``."""
+    age = timeline.cutoff_day - F.col("day_no").cast("long")
+    days = with_keys(rows).withColumns({"day": age, "weekday": clock.weekday(F.col("day_no"))})
+    totals = _each_total(timeline, "sum(if({unit} = {at}, {value}, NULL))")
+    groups = days.groupBy(*LOCATION_HOUR.keys).agg(*totals)
+    return spread(groups, [LOCATION_HOUR]).select(*PROFILE_KEY, *DAY_TOTALS)
+
+
 def _each_total(timeline: Timeline, formula: str) -> list[Column]:
     """The four arrays, from a formula for element ``at`` of the array ``name``."""
     lengths, arrays = {"day": timeline.recent_days, "weekday": DAYS_PER_WEEK}, []

@@ -13,6 +13,7 @@ from panelcast.settings import Timeline
 from panelcast.sources.schemas import HISTORY
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import InputError, read_table
+from panelcast.stores import rolling_profile
 from panelcast.stores.rolling_profile import RollingProfile
 from panelcast.stores.slot_history import Quarantine
 from panelcast.streaming.feed import START_OF_DAY_ONE
@@ -94,3 +95,25 @@ def test_a_profile_store_stands_in_for_the_history_of_its_own_day(spark, town_di
     assert StoredTable(spark, store).properties["cutoff_day"] == 47
     with pytest.raises(InputError, match="holds no history profiles"):
         features.feature_table_build(spark, data_dir, Timeline(48), store)
+
+
+def test_a_new_day_writes_its_own_cells_and_not_the_profile(spark, tmp_path):
+    readings = [(f"{cell:05}x", 47, "0:0", 0.5) for cell in range(300)] + [("a", 48, "0:0", 0.1)]
+    data_dir, store = write_tables(tmp_path / "input", demand_history=readings), tmp_path / "store"
+    maintenance.profile_store_build(spark, data_dir, str(store))
+    built = set(store.rglob("*.parquet"))
+
+    RollingProfile(spark, str(store)).advance(read_table(spark, data_dir, HISTORY), 48)
+
+    added = set(store.rglob("*.parquet")) - built
+    assert sum(pq.read_metadata(file).num_rows for file in added) == 1
+
+
+def test_folding_loose_days_changes_no_forecast(spark, town_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(rolling_profile, "MOST_LOOSE_DAYS", 1)
+
+    published = maintenance.daily_forecast_cycle(spark, town_dir, str(tmp_path), new_days=2)
+
+    assert StoredTable(spark, f"{tmp_path}/rolled").properties["cutoff_day"] == 48
+    first_days = f"SELECT * FROM ({maintenance_sql.DAILY_FORECAST_CYCLE}) WHERE day_no <= 51"
+    assert_matches_sql(published, first_days, town_dir)
