@@ -12,7 +12,7 @@ from panelcast.features import history
 from panelcast.operators.grouping import Placed, place
 from panelcast.operators.levels import LARGE_AREA, LOCATION, Statistic, levels_of
 from panelcast.operators.lookup import store_profile
-from panelcast.operators.profiles import combine, profile_parts, union_by_name
+from panelcast.operators.profiles import build_profile, union_by_name
 from panelcast.operators.quantiles import GROUP_LIMIT
 from panelcast.operators.rows import history_until
 from panelcast.settings import DEFAULT_TIMELINE, Timeline
@@ -41,11 +41,11 @@ def build(readings: DataFrame, folder: str, timeline: Timeline = DEFAULT_TIMELIN
     needed = list(history.STATISTICS.values())
     common = [Statistic(level, name) for level in LEVELS for name in _AT_EVERY_LEVEL]
     placed = _by_location(readings, timeline)
-    parts = profile_parts(placed, needed + common, history.windows(timeline))
+    profile = build_profile(placed, needed + common, history.windows(timeline))
     totals = union_by_name(day_totals(rows, timeline) for rows in placed.shares)
     totals = totals.withColumn("profile_level", F.lit(TOTALS_PARTITION))
     return store_profile(
-        union_by_name([combine(parts), totals]),
+        union_by_name([profile, totals]),
         folder,
         cutoff_day=timeline.cutoff_day,
         timeline=asdict(timeline),
@@ -65,8 +65,8 @@ def condense(past: Past, timeline: Timeline) -> Condensed:
     placed = _by_location(past, timeline)
     # With one recent mean the areas use ``day_no`` too, and so share the locations' shuffle.
     statistics = [*history.STATISTICS.values(), Statistic(LARGE_AREA, "recent_mean")]
-    parts = profile_parts(placed, statistics, history.windows(timeline))
-    return Condensed(parts, _summary(placed))
+    profile = build_profile(placed, statistics, history.windows(timeline))
+    return Condensed([profile], _summary(placed))
 
 
 def _by_location(readings: DataFrame, timeline: Timeline) -> Placed:

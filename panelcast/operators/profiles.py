@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.grouping import Placed, collect_groups, place, with_parts
+from panelcast.operators.in_place import Recipe, describe_in_place
 from panelcast.operators.levels import (
+    LOCATION,
+    LOCATION_CLOCK,
     PROFILE_KEY,
     Level,
     Statistic,
@@ -26,7 +29,7 @@ from panelcast.operators.levels import (
     with_keys,
 )
 from panelcast.operators.moments import Moments
-from panelcast.operators.quantiles import GROUP_LIMIT, quantiles_of_lists, quantiles_of_pieces
+from panelcast.operators.quantiles import GROUP_LIMIT, quantiles_of_pieces
 from panelcast.sources.scratch import materialize
 
 QUANTILES = {"q25": 0.25, "med": 0.5, "q75": 0.75, "q90": 0.9}
@@ -50,7 +53,7 @@ _ALL = Moments("value_all")
 
 
 def build_profile(
-    readings: DataFrame,
+    readings: DataFrame | Placed,
     statistics: Collection[Statistic],
     windows: Mapping[str, Column] | None = None,
     value: str = "demand",
@@ -60,41 +63,27 @@ def build_profile(
 
     ``windows`` gives the condition of each window. A column is null at the levels that it was
     not asked for. No task gathers more than about ``group_limit`` values of one key.
-    """
-    return combine(profile_parts(readings, statistics, windows, value, group_limit))
-
 
-def profile_parts(
-    readings: DataFrame | Placed,
-    statistics: Collection[Statistic],
-    windows: Mapping[str, Column] | None = None,
-    value: str = "demand",
-    group_limit: int = GROUP_LIMIT,
-) -> list[DataFrame]:
-    """What ``build_profile`` combines, for callers that have more to ``combine`` with it.
-
-    Quantiles and skew need the readings placed by the key that all their levels start with. The
-    other statistics then come from that same shuffle, and not from scans of their own.
+    Where the readings are placed by a key, all statistics come from that one shuffle, and those
+    of the levels that start with the key need no other.
     """
-    units = {s.level.keys[0] for s in statistics if s.name in _FROM_VALUES}
-    if units and isinstance(readings, DataFrame):
-        (unit,) = units
+    if isinstance(readings, DataFrame) and (unit := _placing_key(statistics)):
         keyed = readings if unit in readings.columns else with_keys(readings)
         readings = place(keyed, unit, group_limit)
     rules = {"": F.lit(True), **(windows or {})}
     measures = {_measure(window): F.when(rule, F.col(value)) for window, rule in rules.items()}
-    shares = [readings] if isinstance(readings, DataFrame) else readings.shares
-    shares = [with_keys(rows).withColumns(measures) for rows in shares]
+    if isinstance(readings, DataFrame):
+        return _aggregated(with_keys(readings).withColumns(measures), [*statistics], group_limit)
 
-    daily = [s for s in statistics if s.name in _DAILY]
-    below = [s for s in statistics if s not in daily and s.level.keys[0] in units]
-    above = [s for s in statistics if s not in daily + below]
-    by_levels = [_from_moments(shares, above)] if above else []
+    ordinary, *crowded = (with_keys(rows).withColumns(measures) for rows in readings.shares)
+    below = [s for s in statistics if s.level.keys[0] == readings.key]
+    above = [s for s in statistics if s not in below]
+    parts = [_aggregated(union_by_name([ordinary, *crowded]), above, group_limit)] if above else []
     if below:
-        by_levels.append(_from_values(shares[0], below, readings.key))
-        by_levels += [_from_pieces(crowded, below, group_limit) for crowded in shares[1:]]
-    by_days = [_from_daily_means(rows, daily) for rows in shares if daily]
-    return [union_by_name(part) for part in (by_levels, by_days) if part]
+        recipes = {name: _recipe(name) for name in _names(below)}
+        parts.append(describe_in_place(ordinary, below, recipes))
+        parts += [_aggregated(rows, below, group_limit) for rows in crowded]
+    return union_by_name(parts)
 
 
 def combine(profiles: Sequence[DataFrame]) -> DataFrame:
@@ -145,9 +134,34 @@ def nested_moments(
     return groups.select("*", *own.merge_within(parent.keys, into=around)).dropna(subset=level.keys)
 
 
-def _from_moments(shares: list[DataFrame], statistics: list[Statistic]) -> DataFrame:
+def _placing_key(statistics: Collection[Statistic]) -> str | None:
+    """The key to place the readings by, if the statistics call for that."""
+    # Quantiles and skew need all values of a group, so their levels must start with one key.
+    if units := {s.level.keys[0] for s in statistics if s.name in _FROM_VALUES}:
+        (unit,) = units
+        return unit
+    return None
+
+
+def _recipe(name: str) -> Recipe:
+    how = "count" if _kind(name) == "cnt" else QUANTILES.get(name, _kind(name))
+    return (_ALL.measure, how, "day_no") if name in _DAILY else (_measure(_window(name)), how, None)
+
+
+def _aggregated(measured: DataFrame, statistics: list[Statistic], limit: int) -> DataFrame:
+    """The profile of readings whose groups may be spread over any number of tasks."""
+    daily = [s for s in statistics if s.name in _DAILY]
+    plain = [s for s in statistics if s not in daily]
+    if any(s.name in _FROM_VALUES for s in plain):
+        parts = [_from_pieces(measured, plain, limit)]
+    else:
+        parts = [_from_moments(measured, plain)] if plain else []
+    return combine([*parts, _from_daily_means(measured, daily)] if daily else parts)
+
+
+def _from_moments(measured: DataFrame, statistics: list[Statistic]) -> DataFrame:
     """Summarise the readings once at the finest grain, then merge upwards to every level."""
-    measured, levels = union_by_name(shares), levels_of(statistics)
+    levels = levels_of(statistics)
     finest = finest_keys(levels)
     if len(levels) == 1:
         groups = spread(measured.groupBy(*finest).agg(*_summaries(statistics)), levels)
@@ -157,19 +171,8 @@ def _from_moments(shares: list[DataFrame], statistics: list[Statistic]) -> DataF
     return _described(groups, statistics)
 
 
-def _from_values(placed: DataFrame, statistics: list[Statistic], unit: str) -> DataFrame:
-    """Like ``_from_moments`` with the values carried along, in place, for levels below ``unit``."""
-    levels = levels_of(statistics)
-    groups = spread(_cells(placed, statistics), levels)
-    if len(levels) > 1:
-        joined = F.flatten(F.collect_list("values")).alias("values")
-        groups = collect_groups(groups, [unit, *PROFILE_KEY], joined, *_merged(statistics))
-    groups = _with_powers(groups.withColumn("centre", _ALL.statistic("mean")), statistics)
-    return _described(quantiles_of_lists(groups, _quantiles(statistics)), statistics)
-
-
 def _from_pieces(crowded: DataFrame, statistics: list[Statistic], limit: int) -> DataFrame:
-    """Like ``_from_values``, with each key's values in parts that are never brought together."""
+    """Like ``_from_moments``, with each key's values in parts that are never brought together."""
     levels = levels_of(statistics)
     needed = crowded.select(*finest_keys(levels), *(each.measure for each in _moments(statistics)))
     cells = _cells(with_parts(needed, limit), statistics, "part")

@@ -20,12 +20,6 @@ GROUP_LIMIT = 500_000
 _BUCKETS = 4096
 
 
-def quantiles_of_lists(groups: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
-    """Turn the array ``values`` of each row into a column for each of ``quantiles``."""
-    ordered = groups.withColumns({"by_rank": F.sort_array("values"), "n_sorted": F.size("values")})
-    return ordered.withColumns(_interpolated(quantiles)).drop("values", "by_rank", "n_sorted")
-
-
 def quantiles_of_pieces(
     pieces: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], limit: int = GROUP_LIMIT
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from panelcast.plans import features, profiles
 from panelcast.plans.inputs import read_history, read_rows
 from panelcast.settings import DEFAULT_TIMELINE
 from panelcast.sources.tables import literal_table
-from tests.support import assert_same_rows, supplied_data
+from tests.support import assert_same_rows, executed_plan, supplied_data
 
 CHANCE = np.random.default_rng(3)
 GROUPS = {
@@ -127,3 +127,11 @@ def test_estimated_location_counts_are_close(spark, town_dir):
         active = readings.geohash[readings.day_no == day.day_no].nunique()
         so_far = readings.geohash[readings.day_no <= day.day_no].nunique()
         assert (day.active_locations, day.locations_so_far) == pytest.approx((active, so_far), 0.02)
+
+
+def test_all_statistics_of_a_location_come_from_one_pass_without_a_sort(spark, town_dir):
+    statistics = [s for s in history.STATISTICS.values() if s.level.place == LOCATION.place]
+
+    plan = executed_plan(history.profile(read_history(spark, town_dir), statistics))
+
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
