@@ -140,6 +140,11 @@ def _placing_key(statistics: Collection[Statistic]) -> str | None:
     if units := {s.level.keys[0] for s in statistics if s.name in _FROM_VALUES}:
         (unit,) = units
         return unit
+    # A location's times, day by day, are nearly as many as its readings. Aggregated where they
+    # are read, they would take memory in proportion to the size of the input files.
+    by_day = levels_of(s for s in statistics if s.name in _DAILY)
+    if any(level.place == LOCATION.place and level.time for level in by_day):
+        return LOCATION.place
     return None
 
 
