@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import compress
 from typing import Any, NamedTuple
@@ -9,9 +10,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with this share of the rows is hot. The search for them returns at most a hundred.
+# A key with this share of the rows is hot. So there are at most a hundred of them.
 HOT_SHARE = 0.01
 
+# So many parts of a hot key have as many rows as an average task, unless the key is huge.
+_PARTS_PER_TASK = 16
+
 # The columns that tell the rows of a hot key apart, as far as the rows have them.
 _SALT_SOURCES = ("row_index", "geohash", "day_no", "clock", "hour")
 
@@ -20,12 +24,16 @@ class Dimension(NamedTuple):
     """A table that is unique on its keys. A ``bounded`` one is small whatever the data.
 
     ``picks`` replace some of its columns right after the join, with the part that a row needs.
+    A ``large`` one is never broadcast. Given ``gathered``, the table becomes unique only through
+    these aggregates, which then share their shuffle with the join.
     """
 
     table: DataFrame
     keys: list[str]
     bounded: bool = False
     picks: Mapping[str, Column] | None = None
+    large: bool = False
+    gathered: Sequence[Column] = ()
 
 
 def left_join_all(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
@@ -39,33 +47,59 @@ def left_join_all(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame
     at_risk = sorted({each.keys[0] for each in compress(dimensions, shuffled)})
     hot = {}
     if at_risk and not rows.isStreaming:
-        hot = dict(zip(at_risk, rows.freqItems(at_risk, HOT_SHARE).first(), strict=True))
+        hot = hot_values(rows, at_risk)
 
-    for (table, keys, bounded, picks), is_large in zip(dimensions, shuffled, strict=True):
-        if is_large and hot.get(keys[0]):
-            rows = _salted_left_join(rows, table, keys, hot[keys[0]])
+    for each, is_large in zip(dimensions, shuffled, strict=True):
+        if is_large and hot.get(each.keys[0]):
+            rows = _salted_left_join(rows, each, each.keys, hot[each.keys[0]])
         else:
-            rows = rows.join(F.broadcast(table) if bounded else table, keys, "left")
-        rows = rows.withColumns(picks) if picks else rows
+            rows = _left_join(rows, each)
     return rows
 
 
 def is_shuffled(dimension: Dimension) -> bool:
     """Whether Spark would find it too large to broadcast."""
-    if dimension.bounded:
-        return False
+    if dimension.bounded or dimension.large:
+        return dimension.large
     plan = dimension.table._jdf.queryExecution()
     limit = plan.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
     return plan.optimizedPlan().stats().sizeInBytes() > limit
 
 
+def hot_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[Any, float]]:
+    """Each key's hot values with their shares. They are counted exactly, as each costs copies."""
+    groups = rows.groupingSets([[], *([key] for key in keys)], *keys)
+    sizes = groups.agg(F.count("*").alias("n_rows")).orderBy(F.desc("n_rows"))
+    # The largest group is that of all rows.
+    largest = sizes.take(1 + len(keys) * round(1 / HOT_SHARE))
+    hot = [group for group in largest if group.n_rows >= HOT_SHARE * largest[0].n_rows]
+    return {
+        key: {each[key]: each.n_rows / largest[0].n_rows for each in hot if each[key] is not None}
+        for key in keys
+    }
+
+
+def _left_join(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    table, keys, bounded, picks, large, gathered = dimension
+    if gathered:
+        table = table.groupBy(*keys).agg(*gathered)
+    if bounded or large:
+        table = table.hint("merge" if large else "broadcast")
+    joined = rows.join(table, keys, "left")
+    return joined.withColumns(picks) if picks else joined
+
+
 def _salted_left_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot: list[Any]
+    rows: DataFrame, dimension: Dimension, keys: list[str], hot: Mapping[Any, float]
 ) -> DataFrame:
-    """Deal the rows of a hot key over all partitions, and repeat its table rows for each."""
-    n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.when(F.col(keys[0]).isin(hot), n_salts).otherwise(1)
+    """Deal the rows of a hot key into small parts, and repeat its table rows for each."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = (
+        F.when(F.col(keys[0]) == value, math.ceil(n_tasks * min(4, _PARTS_PER_TASK * share)))
+        for value, share in hot.items()
+    )
+    shares = F.coalesce(*n_parts, F.lit(1))
     identity = F.hash(keys[0], *(name for name in _SALT_SOURCES if name in rows.columns))
     dealt = rows.withColumn("salt", F.pmod(identity, shares))
-    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(repeated, [*keys, "salt"], "left").drop("salt")
+    repeated = dimension.table.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return _left_join(dealt, dimension._replace(table=repeated, keys=[*keys, "salt"])).drop("salt")

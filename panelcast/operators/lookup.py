@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import map_concurrently
+from panelcast.functions import clock
 from panelcast.functions.numeric import first_present_position
 from panelcast.operators.joins import Dimension, is_shuffled, left_join_all
 from panelcast.operators.levels import (
@@ -24,14 +26,16 @@ from panelcast.operators.levels import (
 )
 from panelcast.operators.profiles import build_profile, keyed_like, union_by_name
 from panelcast.settings import SettingsError
-from panelcast.sources.scratch import scratch_path
+from panelcast.sources.scratch import materialize, scratch_path
 from panelcast.sources.stored_table import StoredTable
 
 # The levels that a lookup tries, most specific first.
 FALLBACK_LEVELS = (LOCATION_CLOCK, LOCATION_HOUR, LOCATION, SMALL_AREA_HOUR, LARGE_AREA_HOUR, HOUR)
 
-# The time keys of which a place has few whatever the data. Clock text can be anything.
-_FEW_TIMES = ("hour", "time_slot")
+# The time keys of which a place has few whatever the data, once invalid clocks are set aside.
+_FEW_TIMES = ("hour", "time_slot", "clock")
+
+_NUMBERS = ("int", "bigint", "double")
 
 
 def store_profile(profile: DataFrame, folder: str | None = None, **properties: Any) -> StoredTable:
@@ -45,47 +49,73 @@ def attach(rows: DataFrame, store: StoredTable, statistics: Mapping[str, Statist
     """Add a column for each named statistic, null where the store lacks the row's key.
 
     The rows may be a stream. Small levels are broadcast one by one. Where that would not do, the
-    levels of a place are nested into one row, so the rows are shuffled once per place and once for
-    the clock text. A level travels as one struct, which the later joins copy in one piece.
+    levels of a place are nested into one row, so the rows are shuffled once per place. A level
+    of numbers travels as one array: with a hundred fields, rows are copied anew in every join.
     """
     by_level: dict[Level, dict[str, Statistic]] = {}
     for column, statistic in statistics.items():
         by_level.setdefault(statistic.level, {})[column] = statistic
     rows = with_keys(rows)
-    types = dict(rows.dtypes)
+    types, stored_types = dict(rows.dtypes), {}
 
     def dimension(level: Level) -> Dimension:
         names = dict.fromkeys(statistic.name for statistic in by_level[level].values())
         stored = store.read([level.name], ["geo_key", "time_key", *names])
-        packed = f"struct({', '.join(by_level[level])}) AS at_{level.name}"
-        table = keyed_like(stored, level, by_level[level], types).selectExpr(*level.keys, packed)
-        return Dimension(table, level.keys, level.bounded)
+        table = keyed_like(stored, level, by_level[level], types)
+        stored_types[level] = dict(table.dtypes)
+        # Spark takes an array for a single value, so the size is judged before packing.
+        large = is_shuffled(Dimension(table, level.keys, level.bounded))
+        packed = f"struct({', '.join(by_level[level])})"
+        if all(stored_types[level][name] in _NUMBERS for name in by_level[level]):
+            packed = f"array({', '.join(by_level[level])})"
+        table = table.selectExpr(*level.keys, f"{packed} AS at_{level.name}")
+        return Dimension(table, level.keys, level.bounded, large=large)
 
-    # Levels with few columns go first and bounded ones last, which keeps the shuffled rows narrow.
-    in_order = sorted(by_level, key=lambda level: (level.bounded, len(by_level[level])))
     families: dict[str, list[Dimension]] = {}
-    for level, each in zip(in_order, map_concurrently(rows.sparkSession, dimension, in_order)):
+    widths: Counter[str] = Counter()
+    for level, each in zip(by_level, map_concurrently(rows.sparkSession, dimension, by_level)):
         nests = level.place and level.time in (None, *_FEW_TIMES)
-        families.setdefault(f"of {level.place}" if nests else level.name, []).append(each)
-    joined = left_join_all(rows, [each for family in families.values() for each in _nested(family)])
-    return joined.selectExpr(*types, *(f"at_{level.name}.*" for level in by_level))
+        family = f"of {level.place}" if nests else level.name
+        families.setdefault(family, []).append(each)
+        widths[family] += len(by_level[level])
+    # A shuffle carries all that was joined before it, so wide families go late and broadcasts last.
+    in_order = [each for name in sorted(widths, key=widths.get) for each in _nested(families[name])]
+    joined = left_join_all(rows, sorted(in_order, key=is_shuffled, reverse=True))
+
+    unpacked, packings = [], dict(joined.dtypes)
+    for level, columns in by_level.items():
+        holders = sorted({f"at_{level.name}", f"invalid_at_{level.name}"} & packings.keys())
+        for at, column in enumerate(columns):
+            part = f"[{at}]" if packings[holders[0]].startswith("array") else f".{column}"
+            value = f"coalesce({', '.join(holder + part for holder in holders)})"
+            unpacked.append(f"cast({value} AS {stored_types[level][column]}) AS {column}")
+    return joined.selectExpr(*types, *unpacked)
 
 
 def _nested(family: list[Dimension]) -> list[Dimension]:
-    """The levels of one place as a single dimension, those with a time as maps; if that pays."""
+    """The levels of one place as a single dimension, those with a time as maps; if that pays.
+
+    Invalid clocks can be any text and thus any number, so they form a dimension of their own.
+    """
     if len(family) == 1 or not any(map(is_shuffled, family)):
         return family
-    place, gathered, picks = family[0].keys[0], [], {}
+    place, tables, gathered, picks, apart = family[0].keys[0], [], [], {}, []
     for table, (_, *time), *_ in family:
         packed = table.columns[-1]
+        if time == ["clock"]:
+            is_valid = clock.is_valid(F.col("clock"))
+            invalid = table.where(~is_valid).withColumnRenamed(packed, f"invalid_{packed}")
+            apart.append(Dimension(materialize(invalid, "invalid-clocks"), [place, *time]))
+            table = table.where(is_valid)
+        tables.append(table)
         if time:
             entries = F.collect_list(F.when(F.isnotnull(packed), F.struct(*time, packed)))
             gathered.append(F.map_from_entries(entries).alias(packed))
             picks[packed] = F.try_element_at(packed, *time)
         else:
             gathered.append(F.first(packed, ignorenulls=True).alias(packed))
-    stacked = union_by_name(each.table for each in family)
-    return [Dimension(stacked.groupBy(place).agg(*gathered), [place], picks=picks)]
+    stacked = union_by_name(tables)
+    return [*apart, Dimension(stacked, [place], picks=picks, large=True, gathered=gathered)]
 
 
 def level_means(

@@ -7,13 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import grouping, holdout
+from panelcast.operators import grouping, holdout, joins
 from panelcast.operators.levels import LARGE_AREA_HOUR, LOCATION, LOCATION_CLOCK
 from panelcast.operators.lookup import fit_lookup, look_up
 from panelcast.operators.quantiles import GROUP_LIMIT
 from panelcast.plans import features, features_sql, maintenance, profiles
 from panelcast.sources import tables
-from panelcast.sources.schemas import HISTORY
+from panelcast.sources.schemas import HISTORY, TEST
 from panelcast.sources.scratch import materialize
 from tests import town
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan, spark_settings
@@ -114,3 +114,21 @@ def test_a_backtest_joins_condensed_cells_and_no_readings(spark, skewed, monkeyp
     scores = holdout.baseline_scores(readings, range(1, 2))
 
     assert [rows.count() for rows in joined] == [251] and scores.first().n_rows == 100_000
+
+
+def test_only_keys_that_are_hot_are_salted(skewed):
+    hot = joins.hot_values(skewed, ["geohash", "row_index"])
+    assert hot == {"geohash": {"u10b00": pytest.approx(1 / 3, abs=1e-4)}, "row_index": {}}
+
+
+def test_no_shuffle_carries_the_statistics_of_a_location_along_with_the_rows(spark, town_dir):
+    store = fit_lookup(tables.read_table(spark, town_dir, HISTORY))
+    rows = tables.read_table(spark, town_dir, TEST)
+    expected = look_up(rows, store).toArrow()
+
+    with spark_settings(spark, NOTHING_IS_SMALL):
+        answered = look_up(rows, store)
+        last, *_, first = re.findall(r"SortMergeJoin \[(.*?)\]", executed_plan(answered))
+        assert_same_rows(answered.toArrow(), expected)
+
+    assert last.startswith("geohash") and "clock" not in last and first.startswith("geo_prefix")
