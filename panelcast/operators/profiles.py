@@ -145,6 +145,9 @@ def _placing_key(statistics: Collection[Statistic]) -> str | None:
     by_day = levels_of(s for s in statistics if s.name in _DAILY)
     if any(level.place == LOCATION.place and level.time for level in by_day):
         return LOCATION.place
+    # Its clocks are many too, and would be shuffled a second time along with the other levels.
+    if {s.level for s in statistics} > {LOCATION_CLOCK}:
+        return LOCATION.place
     return None
 
 

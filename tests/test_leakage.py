@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.features import encodings, history, leakage, previous_day
 from panelcast.plans.diagnostics import leakage_audit
-from panelcast.plans.inputs import read_rows
+from panelcast.plans.inputs import read_history, read_rows
 from panelcast.settings import DEFAULT_TIMELINE
+from tests.support import executed_plan
 
 
 def test_altered_demand_moves_only_unguarded_features(spark, town_dir):
@@ -33,3 +34,20 @@ def test_the_audit_notices_a_missing_lag_mask(spark, town_dir, monkeypatch):
 def test_the_audit_notices_an_encoding_that_sees_its_own_fold(spark, town_dir, monkeypatch):
     monkeypatch.setattr(encodings, "mean_outside_fold", lambda *_: F.col("hour_label_mean"))
     assert leakage.check_out_of_fold(read_rows(spark, town_dir)).guarded_changed
+
+
+def test_the_lookups_of_the_audit_carry_no_covariates(spark, town_dir, monkeypatch):
+    carried, attach = set(), previous_day.attach
+    monkeypatch.setattr(
+        previous_day, "attach", lambda *each: carried.update(each[0].columns) or attach(*each)
+    )
+
+    leakage.check_lag_mask(read_rows(spark, town_dir), DEFAULT_TIMELINE)
+
+    assert carried == {"role", "row_index", "geohash", "day_no", "clock", "before"}
+
+
+def test_the_means_of_a_location_and_its_clocks_share_one_shuffle(spark, town_dir):
+    means = history.pick("hgts_mean", "hgh_mean", "hgeo_mean").values()
+    profile = history.profile(read_history(spark, town_dir), means)
+    assert executed_plan(profile).count("Exchange") == 1
