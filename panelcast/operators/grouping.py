@@ -75,14 +75,18 @@ def take_census(rows: DataFrame, key: str, limit: int) -> Census:
 def place(rows: DataFrame, key: str, limit: int) -> Placed:
     """Take a census, and set the rows of crowded keys aside in one more pass if there are any."""
     census = take_census(rows, key, limit)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = task_count(census.n_ordinary_rows, _ROWS_PER_TASK, cores)
     crowded = None
     if census.crowded is not None:
         is_listed = rows[key].eqNullSafe(census.crowded[key])
         crowded = materialize(rows.join(census.crowded, is_listed, "left_semi"), "crowded-rows")
         rows = rows.join(census.crowded, is_listed, "left_anti")
-    return Placed(key, rows.repartition(n_tasks, key), crowded, census)
+    return Placed(key, deal(rows, census.n_ordinary_rows, key), crowded, census)
+
+
+def deal(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Shuffle this many rows by some keys. More rows make more tasks, and not larger ones."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(task_count(n_rows, _ROWS_PER_TASK, cores), *keys)
 
 
 def with_parts(rows: DataFrame, limit: int) -> DataFrame:

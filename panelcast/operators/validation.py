@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import clock, geohash
+from panelcast.operators.grouping import deal
 from panelcast.settings import Timeline
 from panelcast.sources.schemas import ROAD_TYPES, WEATHER_TYPES, InputTable
 from panelcast.sources.tables import InputError
@@ -57,12 +58,18 @@ def count_faults(rows: DataFrame) -> DataFrame:
 
     Rows are grouped by location, day and clock, which finds the repeats and lets each key be
     checked once. A fault counts 0 where the table lacks its column.
+
+    Nearly every row has a key of its own, so a task's memory follows its rows. They are therefore
+    dealt into tasks of a bounded size before they are grouped.
     """
     value_faults = {
-        name: F.count_if(fault if column in rows.columns else F.lit(False)).alias(name)
+        name: (fault if column in rows.columns else F.lit(False)).alias(name)
         for name, (column, fault) in _value_faults().items()
     }
-    keys = rows.groupBy(*_READING_KEY).agg(F.count("*").alias("n"), *value_faults.values())
+    dealt = deal(rows.select(*_READING_KEY, *value_faults.values()), rows.count(), *_READING_KEY)
+    keys = dealt.groupBy(*_READING_KEY).agg(
+        F.count("*").alias("n"), *(F.count_if(name).alias(name) for name in value_faults)
+    )
     counts = {
         "n_rows": F.col("n"),
         **{name: F.when(fault, F.col("n")) for name, fault in _key_faults().items()},

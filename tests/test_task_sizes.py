@@ -8,6 +8,7 @@ import pytest
 
 from panelcast.features import history
 from panelcast.operators import grouping
+from panelcast.operators.validation import count_faults
 from tests.support import executed_plan
 
 ROWS_PER_TASK = 100
@@ -30,3 +31,10 @@ def test_daily_means_are_taken_in_bounded_tasks_after_a_single_shuffle(readings)
 
     assert first_shuffle_width(profile) == readings.count() // ROWS_PER_TASK
     assert executed_plan(profile).count("Exchange") == 1
+
+
+def test_repeated_keys_are_counted_in_bounded_tasks(readings):
+    faults = count_faults(readings)
+
+    assert first_shuffle_width(faults) == readings.count() // ROWS_PER_TASK
+    assert faults.first().repeated_keys == readings.count() // 10
