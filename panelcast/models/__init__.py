@@ -1 +1 @@
-"""Boosted trees on MLlib, and the cross-fitting, ensembling and self-training around them."""
+"""Boosted trees, and the cross-fitting, ensembling and self-training around them."""
