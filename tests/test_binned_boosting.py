@@ -12,6 +12,7 @@ from panelcast.models import histogram_trees
 from panelcast.models.binning import bin_edges, binned_blocks
 from panelcast.models.cross_fit import cross_fit, fit_folds, predict
 from panelcast.models.histogram_trees import Residuals
+from panelcast.models.resumable import ResumableCrossFit
 from panelcast.sources.scratch import materialize
 from tests.support import TINY, r2_of
 
@@ -95,6 +96,18 @@ def test_each_fit_stops_by_itself_and_keeps_its_best_round(table, rounds, monkey
         assert error == pytest.approx(min(fitted.valid_rmse))
 
 
+def test_a_resumed_cross_fit_grows_its_missing_folds_together(spark, table, rounds, tmp_path):
+    settings = SPREAD.with_budget(max_rounds=1, patience=None, min_leaf_rows=1000)
+    resumable = ResumableCrossFit(spark, str(tmp_path), settings, "full")
+    resumable.attempt(lambda: table, folds=[0])
+    resumable.attempt(lambda: table)
+    rows = resumable.predictions().toPandas()
+
+    assert rounds == [1, 2] and len(rows) == 600
+    means = {fold: rows.demand[rows.fold != fold].mean() for fold in range(3)}
+    np.testing.assert_allclose(rows.prediction, rows.fold.map(means), atol=1e-6)
+
+
 def test_every_row_is_binned_and_the_bins_are_even(spark):
     rows = spark.range(30_000, numPartitions=2).selectExpr(
         "'train' role", "id row_index", "0 fold", "id demand", "array(float(id)) features"
