@@ -11,11 +11,13 @@ of the rows nor their partitions can change a tree.
 
 from __future__ import annotations
 
+import gc
 import math
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,9 @@ _FEATURES_PER_GROUP = 16
 # Each round adds to the lineage of the residuals, which must stay short enough to be sent.
 _CHECKPOINT_ROUNDS = 50
 
+# A worker's imported modules have more objects than this, and a task has far fewer.
+_MANY_OBJECTS = 20_000
+
 
 @dataclass
 class Node:
@@ -75,7 +80,7 @@ class Residuals:
         self._units: dict[int, float] = {}
         numbers = range(len(fits))
         self._blocks = blocks
-        self._keep(blocks.map(lambda block: (*block[:3], dict.fromkeys(numbers, block[3]))))
+        self._keep(blocks.flatMap(lambda b: _columns(*b[:3], dict.fromkeys(numbers, b[3]))))
 
     def add_trees(self, numbers: Iterable[int]) -> dict[int, tuple[Tree, float]]:
         """One more tree for each of these fits, and the squared error then left on its fold.
@@ -92,19 +97,22 @@ class Residuals:
                 node.value = start + rate * node.mean
             steps[number] = _splits_of(tree), np.array([node.value for node in tree])
         self._n_rounds += 1
-        errors = self._keep(self._blocks.map(partial(_less_trees, steps)))
+        errors = self._keep(self._each_block(_less_trees, steps))
         return {number: (tree, errors[number]) for number, tree in trees.items()}
 
     def close(self) -> None:
         """Release the cached blocks."""
         self._blocks.unpersist()
 
+    def _each_block(self, work: Callable[..., Iterable], *arguments: object) -> RDD:
+        return self._blocks.mapPartitions(partial(_on_block, partial(work, *arguments)))
+
     def _keep(self, blocks: RDD) -> dict[int, float]:
         before, self._blocks = self._blocks, blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if self._n_rounds and self._n_rounds % _CHECKPOINT_ROUNDS == 0:
             blocks.checkpoint()
         try:
-            parts = blocks.map(partial(_summary, [fold for fold, _ in self._fits])).collect()
+            parts = self._each_block(_summary, [fold for fold, _ in self._fits]).collect()
         finally:
             before.unpersist()
         errors = {}
@@ -129,7 +137,7 @@ class Residuals:
                     number: self._level(number, trees[number], *frontier, depth=len(searched))
                     for number, frontier in frontiers.items()
                 }
-                parts = self._blocks.flatMap(partial(_histograms, levels, self._n_bins))
+                parts = self._each_block(_histograms, levels, self._n_bins)
                 sums = parts.partitionBy(n_tasks).mapPartitions(_added_up, True)
                 families = (sums.union(searched[-1]) if searched else sums).groupByKey(n_tasks)
                 found = families.flatMap(partial(_search, levels, n_groups), True)
@@ -197,7 +205,21 @@ def _splits_of(tree: Tree) -> np.ndarray:
     return np.array(splits, np.int32)
 
 
-def _rows_by_leaf(splits: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+def _columns(keys: np.ndarray, folds: np.ndarray, bins: Iterable, residuals: Mapping) -> list:
+    """A block as one record per column: small records reach a Python worker faster."""
+    return [list(residuals), keys, folds, *residuals.values(), *bins]
+
+
+def _on_block(work: Callable[[tuple], Iterable], partition: Iterator) -> Iterator:
+    # A worker collects garbage after every task, which takes long unless its modules are exempt.
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.freeze()
+    if records := list(partition):
+        numbers, keys, folds, *columns = records
+        yield from work((keys, folds, columns[len(numbers) :], dict(zip(numbers, columns))))
+
+
+def _rows_by_leaf(splits: np.ndarray, bins: Sequence, rows: np.ndarray) -> dict[int, np.ndarray]:
     leaves = {0: rows}
     for at, feature, cut, left in splits.tolist():
         rows = leaves.pop(at)
@@ -206,16 +228,16 @@ def _rows_by_leaf(splits: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> dic
     return leaves
 
 
-def _less_trees(steps: Mapping[int, tuple[np.ndarray, np.ndarray]], block: tuple) -> tuple:
+def _less_trees(steps: Mapping[int, tuple[np.ndarray, np.ndarray]], block: tuple) -> list:
     keys, folds, bins, before = block
     residuals = {number: before[number].copy() for number in steps}
     for number, (splits, values) in steps.items():
         for leaf, rows in _rows_by_leaf(splits, bins, np.arange(len(keys))).items():
             residuals[number][rows] -= values[leaf]
-    return keys, folds, bins, residuals
+    return _columns(keys, folds, bins, residuals)
 
 
-def _summary(held_out: Sequence[int], block: tuple) -> dict[int, tuple[int, float, float]]:
+def _summary(held_out: Sequence[int], block: tuple) -> Iterator[dict[int, tuple]]:
     """By fit, the number and the largest of its own residuals, and its fold's squared error."""
     _, folds, _, residuals = block
     found = {}
@@ -223,13 +245,13 @@ def _summary(held_out: Sequence[int], block: tuple) -> dict[int, tuple[int, floa
         in_fold = folds == held_out[number]
         learnt = np.abs(left[~in_fold])
         found[number] = len(learnt), learnt.max(initial=0), np.square(left[in_fold]).sum()
-    return found
+    yield found
 
 
 def _histograms(levels: Mapping[int, _Level], n_bins: int, block: tuple) -> Iterator[tuple]:
     """A block's histograms of shape (feature, node, bin), keyed by fit and group of features."""
     keys, folds, bins, residuals = block
-    groups = np.split(bins, range(_FEATURES_PER_GROUP, len(bins), _FEATURES_PER_GROUP))
+    groups = list(batched(bins, _FEATURES_PER_GROUP))
     for number, level in levels.items():
         used = folds != level.fold
         if level.row_share < 1:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -118,3 +119,12 @@ def test_every_row_is_binned_and_the_bins_are_even(spark):
     assert sorted(values) == list(range(30_000))
     np.testing.assert_array_equal(bins, (values[:, None] > edges[0]).sum(axis=1))
     np.testing.assert_allclose(np.bincount(bins), [3_000] * 10, rtol=0.1)
+
+
+def test_no_cached_record_is_larger_than_a_column(spark):
+    keys = np.arange(100, dtype=np.uint64)
+    block = keys, keys % 2, np.zeros((20, 100), np.uint8), np.ones(100)
+    blocks, fits = spark.sparkContext.parallelize([block], 2), [(0, TINY.boosters["full"])]
+
+    with closing(Residuals(blocks, [np.array([0.5])] * 20, fits)) as residuals:
+        assert max(map(np.size, residuals._blocks.collect())) == 100
