@@ -97,6 +97,17 @@ def test_each_fit_stops_by_itself_and_keeps_its_best_round(table, rounds, monkey
         assert error == pytest.approx(min(fitted.valid_rmse))
 
 
+def test_a_waiting_fit_takes_the_place_of_one_that_has_ended(table, rounds):
+    sampled = replace(SPREAD.boosters["row_column_sampled"], patience=None)
+    boosters = {"short": replace(sampled, max_rounds=1), "long": sampled}
+    settings = replace(SPREAD, n_folds=2, boosters=boosters, refit_weights={})
+    in_turns = fit_folds(table, replace(settings, parallel_fits=3))
+
+    assert rounds == [3, 2, 1]
+    at_once = fit_folds(table, settings)
+    np.testing.assert_array_equal(predictions_of(table, in_turns), predictions_of(table, at_once))
+
+
 def test_a_resumed_cross_fit_grows_its_missing_folds_together(spark, table, rounds, tmp_path):
     settings = SPREAD.with_budget(max_rounds=1, patience=None, min_leaf_rows=1000)
     resumable = ResumableCrossFit(spark, str(tmp_path), settings, "full")
