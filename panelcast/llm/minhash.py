@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from xxhash import xxh3_128_digest
 
-from panelcast.llm.tasks import map_texts
+from panelcast.llm.tasks import map_texts, worker_cache
 from panelcast.llm.words import bounds_of, hash_strings, hash_windows, sorted_distinct, split_words
 
 _UNIVERSE = 1 << 21
@@ -95,7 +94,7 @@ class MinHash:
         )
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def _tables(settings: MinHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first permutation, the rotations of the second, and the factors that hash a band."""
     # NumPy promises that this generator gives the same numbers in every version.

@@ -29,7 +29,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from panelcast.llm.tasks import map_column, map_texts
+from panelcast.llm.tasks import map_column, map_texts, worker_cache
 from panelcast.llm.words import WordEncoder, Words, bounds_of
 
 MARK = "▁"
@@ -189,7 +189,7 @@ class SentencePieces:
         return map_column(column, lambda lists: _codec(self._model).decode(lists), "string")
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def _codec(model: bytes) -> _Codec:
     return _Codec(model)
 
