@@ -5,8 +5,9 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
+import pytest
 
-from panelcast.models.histogram_trees import _added_up, _with_siblings
+from panelcast.models.histogram_trees import _added_up, _packed, _unpacked, _with_siblings
 
 
 def sparse(histogram: np.ndarray) -> tuple:
@@ -26,6 +27,17 @@ def test_the_histograms_of_many_blocks_add_up_exactly():
     np.testing.assert_equal(total["counted"], sparse(parts.sum(axis=0).swapaxes(0, 1)))
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+@pytest.mark.parametrize("largest, n_bytes", [(0, 8), (2**39, 8), (2**40, 16)])
+def test_a_cell_is_one_integer_unless_its_sum_could_overflow(sign, largest, n_bytes):
+    multiples = sign * np.array([largest] * 4090 + [-3] * 3 + [5, -5], float)
+    values, count_bits = _packed(multiples)
+    *_, found = _unpacked((), (), np.add.reduceat(values, [0, 4090, 4093]), count_bits)
+
+    assert values.itemsize == n_bytes
+    assert found.tolist() == [4090 * (sign * largest + 1j), -9 * sign + 3j, 2j]
+
+
 def test_a_sibling_has_what_the_counted_node_leaves_of_their_parent():
     smaller, larger = histograms(2, 4, 3, 50)
     found = _with_siblings(sparse(smaller[[0, 3]]), sparse(smaller + larger), [0, 3])
