@@ -120,6 +120,15 @@ def test_a_resumed_cross_fit_grows_its_missing_folds_together(spark, table, roun
     np.testing.assert_allclose(rows.prediction, rows.fold.map(means), atol=1e-6)
 
 
+@pytest.mark.parametrize("numbers, n_tasks", [(range(5), 8), ([0, 3, 6], 12), (range(15), 16)])
+def test_the_search_is_shared_evenly_whichever_fits_are_left(numbers, n_tasks):
+    tasks = histogram_trees._search_tasks(numbers, 8, n_tasks)
+    groups = [[key % 8 for key in tasks if tasks[key] == task] for task in range(n_tasks)]
+
+    assert sum(map(len, groups)) == 8 * len(numbers) and np.ptp([*map(len, groups)]) <= 1
+    assert all(len(set(own)) == len(own) for own in groups)
+
+
 def test_every_row_is_binned_and_the_bins_are_even(spark):
     rows = spark.range(30_000, numPartitions=2).selectExpr(
         "'train' role", "id row_index", "0 fold", "id demand", "array(float(id)) features"
