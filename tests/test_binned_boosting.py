@@ -141,6 +141,19 @@ def test_every_row_is_binned_and_the_bins_are_even(spark):
     np.testing.assert_allclose(np.bincount(bins), [3_000] * 10, rtol=0.1)
 
 
+def test_rows_reach_their_block_in_whole_batches(spark):
+    rows = spark.range(900, numPartitions=1).selectExpr(
+        *("'train' role", "id row_index", "id fold", "nullif(id, 7) demand"),
+        "array(float(id), float(899 - id)) features",
+    )
+    blocks = binned_blocks(rows, [np.arange(899) + 0.5] * 2, 1)
+    ((keys, folds, bins, demand),) = blocks.collect()
+
+    assert blocks.prev.count() == 1 and len(set(keys)) == 900
+    np.testing.assert_array_equal([folds, *bins], [range(900), range(900), range(899, -1, -1)])
+    np.testing.assert_array_equal(demand, np.where(folds == 7, np.nan, folds))
+
+
 def test_no_cached_record_is_larger_than_a_column(spark):
     keys = np.arange(100, dtype=np.uint64)
     block = keys, keys % 2, np.zeros((20, 100), np.uint8), np.ones(100)
