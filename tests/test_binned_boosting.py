@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import replace
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from panelcast.models import histogram_trees
+from panelcast.models import boosting, histogram_trees
 from panelcast.models.binning import bin_edges, binned_blocks
 from panelcast.models.cross_fit import cross_fit, fit_folds, predict
 from panelcast.models.histogram_trees import Residuals
@@ -108,6 +109,18 @@ def test_a_waiting_fit_takes_the_place_of_one_that_has_ended(table, rounds):
     np.testing.assert_array_equal(predictions_of(table, in_turns), predictions_of(table, at_once))
 
 
+def test_fits_take_the_places_that_another_job_gives_up(table, rounds, monkeypatch):
+    settings = replace(SPREAD.only("full").with_budget(patience=None), parallel_fits=3)
+    add_trees = Residuals.add_trees
+
+    with ThreadPoolExecutor() as pool, boosting._FITS.several_of(3) as other_job:
+        assert other_job(2) == 2
+        monkeypatch.setattr(Residuals, "add_trees", lambda *args: other_job(0) or add_trees(*args))
+        pool.submit(fit_folds, table, settings).result(timeout=600)
+
+    assert rounds == [1, 3, 2]
+
+
 def test_a_resumed_cross_fit_grows_its_missing_folds_together(spark, table, rounds, tmp_path):
     settings = SPREAD.with_budget(max_rounds=1, patience=None, min_leaf_rows=1000)
     resumable = ResumableCrossFit(spark, str(tmp_path), settings, "full")
