@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from panelcast.models import boosting, histogram_trees
 from panelcast.models.binning import bin_edges, binned_blocks
-from panelcast.models.cross_fit import cross_fit, fit_folds, predict
+from panelcast.models.cross_fit import cross_fit, fit_folds, predict, training_set
 from panelcast.models.histogram_trees import Residuals
 from panelcast.models.resumable import ResumableCrossFit
 from panelcast.sources.scratch import materialize
@@ -85,6 +85,16 @@ def test_neither_partitions_nor_held_out_labels_change_a_model(table):
     np.testing.assert_array_equal(*predictions_of(table, {"before": [before], "after": [after]}).T)
 
 
+def test_features_are_packed_before_they_meet_new_labels(table, capsys):
+    labels = table.selectExpr("role", "row_index", "int(row_index % 3) fold", "0.5D demand")
+    with training_set(table, SPREAD, labels) as training:
+        training.to_bin.explain()
+        assert training.to_bin.where("demand = 0.5 AND size(features) = 20").count() == 700
+
+    after_join, before_join = capsys.readouterr().out.split("Join", 1)
+    assert "x00" in before_join and "x00" not in after_join
+
+
 def test_each_fit_stops_by_itself_and_keeps_its_best_round(table, rounds, monkeypatch):
     monkeypatch.setattr(histogram_trees, "_CHECKPOINT_ROUNDS", 2)
     settings = SPREAD.only("full").with_budget(max_depth=1, learning_rate=1.0, max_rounds=99)
