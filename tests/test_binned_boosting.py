@@ -8,6 +8,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor
 
 from panelcast.models import boosting, histogram_trees
@@ -95,6 +96,13 @@ def test_features_are_packed_before_they_meet_new_labels(table, capsys):
     assert "x00" in before_join and "x00" not in after_join
 
 
+def test_a_labelled_row_is_scored_by_the_model_of_its_fold_alone(table):
+    query = "SELECT *, if(fold != {0}, raise_error('other fold'), {0}D) prediction FROM __THIS__"
+    models = [boosting.FoldModel(no, SQLTransformer(statement=query.format(no))) for no in range(3)]
+
+    assert predictions_of(table, {"own": models}).ravel().tolist() == [0, 1, 2] * 200 + [1] * 100
+
+
 def test_each_fit_stops_by_itself_and_keeps_its_best_round(table, rounds, monkeypatch):
     monkeypatch.setattr(histogram_trees, "_CHECKPOINT_ROUNDS", 2)
     settings = SPREAD.only("full").with_budget(max_depth=1, learning_rate=1.0, max_rounds=99)
